@@ -4,8 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 import pyarrow as pa
@@ -83,6 +84,11 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables with the same columns."""
+    return reduce(lambda left, right: left.unionByName(right), tables)
+
+
 def constant_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows as part of the plan. Unlike a table made from a plain list, it needs no Python
     worker to be read, and the optimizer knows its size."""
@@ -98,11 +104,20 @@ class Lookup:
     rows: DataFrame
     n_rows: int
     fits_broadcast: bool
+    metrics: Mapping[str, Any]
+
+    @classmethod
+    def of(cls, df: DataFrame, **aggregates: str) -> "Lookup":
+        """Materialize ``df`` and measure its size, along with any further SQL aggregates."""
+        n_bytes = f"coalesce(sum({_row_bytes(df.schema)}), 0)"
+        rows, metrics = measure(df, n_rows="count(*)", n_bytes=n_bytes, **aggregates)
+        return cls(rows, metrics["n_rows"], metrics["n_bytes"] <= BROADCAST_BYTES.of(df), metrics)
 
     @classmethod
-    def of(cls, df: DataFrame) -> "Lookup":
-        rows, size = measure(df, n_rows="count(*)", n_bytes=f"sum({_row_bytes(df.schema)})")
-        return cls(rows, size["n_rows"], (size["n_bytes"] or 0) <= BROADCAST_BYTES.of(df))
+    def of_constant(cls, df: DataFrame) -> "Lookup":
+        """Measure a selection from a constant table, which Spark does without starting a job."""
+        sizes = [size for (size,) in df.selectExpr(_row_bytes(df.schema)).collect()]
+        return cls(df, len(sizes), sum(sizes) <= BROADCAST_BYTES.of(df), {})
 
     def join_to(
         self, facts: DataFrame, on: Sequence[str], how: str = "inner", condition: str = "true"

@@ -5,8 +5,9 @@ With one bitmap per item, one machine instruction tests 64 baskets. Baskets arri
 arrays of distinct, non-null items.
 """
 
+import itertools
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Working arrays are cut to about this many 64-bit words.
-_WORKING_WORDS = 1 << 21
+_WORKING_WORDS = 1 << 20
 
 
 def _lengths(lists: pa.ListArray) -> np.ndarray:
@@ -55,7 +56,7 @@ def _bitmaps(
     codes, slot = codes[codes >= 0], _owners(laid_out)[codes >= 0]
     bits = np.zeros((len(items), len(word_weights)), np.uint64)
     masks = np.uint64(1) << (slot & 63).astype(np.uint64)
-    np.add.at(bits.reshape(-1), codes * len(word_weights) + (slot >> 6), masks)
+    np.bitwise_or.at(bits.reshape(-1), codes * len(word_weights) + (slot >> 6), masks)
     return bits, np.array(word_weights, np.int64)
 
 
@@ -101,55 +102,92 @@ def frequent_subsets(
         yield from extend((), frequent.to_pylist(), bitmaps)
 
 
-class SetCounter:
-    """Running counts of given non-empty itemsets. Sets that start alike share their work."""
+class SetMatcher:
+    """Tests given non-empty itemsets against baskets. Sets that start alike share their work."""
 
-    def __init__(self, sets: pa.ListArray):
-        self.freq = np.zeros(len(sets), np.int64)
-        self._items = sets.flatten().unique()
-        self._levels = []
-        codes, sizes = _codes(sets, self._items), _lengths(sets)
-        starts = np.cumsum(sizes) - sizes
-        prefix = np.zeros(len(sets), np.int64)
-        for depth in range(sizes.max()):
+    def __init__(self, sets: pa.ListArray, *other_items: pa.Array):
+        self.items = pa.concat_arrays([sets.flatten(), *other_items]).unique()
+        self._n_sets, self._levels = len(sets), []
+        codes, sizes = _codes(sets, self.items), _lengths(sets)
+        starts, prefix = np.cumsum(sizes) - sizes, np.zeros(len(sets), np.int64)
+        for depth in range(sizes.max(initial=0)):
             longer, ending = np.flatnonzero(sizes > depth), np.flatnonzero(sizes == depth + 1)
-            steps = prefix[longer] * len(self._items) + codes[starts[longer] + depth]
+            steps = prefix[longer] * len(self.items) + codes[starts[longer] + depth]
             steps, prefix[longer] = np.unique(steps, return_inverse=True)
-            self._levels.append((*np.divmod(steps, len(self._items)), ending, prefix[ending]))
-        self._block_rows = 64 * max(1, _WORKING_WORDS // max(len(sets), len(self._items)))
-
-    def add(self, baskets: pa.ListArray, weights: np.ndarray) -> None:
-        """Add each basket's weight to the count of every set that it contains."""
-        for start in range(0, len(baskets), self._block_rows):
-            block = slice(start, start + self._block_rows)
-            bits, word_weights = _bitmaps(baskets[block], weights[block], self._items)
-            holders = ~np.zeros((1, len(word_weights)), np.uint64)
-            for parents, items, ending, ending_rows in self._levels:
-                holders = holders[parents] & bits[items]
-                self.freq[ending] += (np.bitwise_count(holders) @ word_weights)[ending_rows]
+            self._levels.append((*np.divmod(steps, len(self.items)), ending, prefix[ending]))
+
+    def blocks(self, n_baskets: int) -> Iterator[slice]:
+        """Runs of baskets that are short enough for the working arrays."""
+        size = 64 * max(1, _WORKING_WORDS // max(self._n_sets, len(self.items), 1))
+        return (slice(start, start + size) for start in range(0, n_baskets, size))
+
+    def holders(self, bits: np.ndarray) -> np.ndarray:
+        """The bitmap of each set, from the bitmaps of ``self.items``."""
+        found = np.empty((self._n_sets, bits.shape[1]), np.uint64)
+        prefixes = ~np.zeros((1, bits.shape[1]), np.uint64)
+        for parents, items, ending, ending_rows in self._levels:
+            prefixes = prefixes[parents] & bits[items]
+            found[ending] = prefixes[ending_rows]
+        return found
+
+    def count(self, baskets: pa.ListArray, weights: np.ndarray) -> np.ndarray:
+        """For each set, the weight of the baskets that contain it."""
+        freq = np.zeros(self._n_sets, np.int64)
+        for block in self.blocks(len(baskets)):
+            bits, word_weights = _bitmaps(baskets[block], weights[block], self.items)
+            freq += np.bitwise_count(self.holders(bits)) @ word_weights
+        return freq
+
+
+def fire_rules(
+    baskets: pa.ListArray, antecedents: SetMatcher, consequents: pa.Array, best_steps: int | None
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Add the consequents of applying rules to the baskets; yield step, basket and rule numbers.
+
+    Rules stand best first. Only a basket's best rule fires, ``best_steps`` times over; if that is
+    None, the best rule of every consequent fires, until none applies.
+    """
+    targets = pc.index_in(consequents, antecedents.items).to_numpy()
+    for block in antecedents.blocks(len(baskets)):
+        bits, _ = _bitmaps(baskets[block], np.ones(len(baskets[block]), int), antecedents.items)
+        for step in itertools.islice(itertools.count(1), best_steps):
+            applies = antecedents.holders(bits) & ~bits[targets]
+            if best_steps:
+                applies[1:] &= ~np.bitwise_or.accumulate(applies)[:-1]
+            rule, word = applies.nonzero()
+            if not len(rule):
+                break
+            np.bitwise_or.at(bits, (targets[rule], word), applies[rule, word])
+            bit = np.flatnonzero(np.unpackbits(applies[rule, word].view(np.uint8), bitorder="little"))
+            rule, row = rule[bit >> 6], block.start + 64 * word[bit >> 6] + (bit & 63)
+            _, first = np.unique(row * len(bits) + targets[rule], return_index=True)
+            yield step, row[first], rule[first]
 
 
 def co_occurrences(
-    left: pa.ListArray, right: pa.ListArray, min_count: int, ascending: bool
+    left: pa.ListArray,
+    right: pa.ListArray,
+    min_count: int,
+    is_own: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> Iterator[pa.RecordBatch]:
     """Count the rows in which a ``left`` item meets a ``right`` item: a sparse matrix product.
 
-    The left items are taken a few at a time, so memory does not grow with the square of a long
-    row, and only counts that reach ``min_count`` leave the task. With ``ascending`` only pairs
-    whose left item is the smaller are counted.
+    The left items, or those that ``is_own`` picks, are taken a few at a time, so memory does not
+    grow with the square of a long row, and only counts that reach ``min_count`` leave the task.
+    If both sides are the same array, each pair is counted once, under its smaller item.
     """
-    items = pa.concat_arrays([left.flatten(), right.flatten()]).unique().sort()
-    left_codes = _codes(left, items)
+    items = pa.concat_arrays([left.flatten().unique(), right.flatten().unique()]).unique().sort()
+    own = is_own(left.flatten().to_numpy()) if is_own else slice(None)
+    left_codes, rows = _codes(left, items)[own], _owners(left)[own]
     order = left_codes.argsort()
-    left_codes, rows = left_codes[order], _owners(left)[order]
-    sizes = _lengths(right)
+    left_codes, rows, sizes = left_codes[order], rows[order], _lengths(right)
     partners = pa.LargeListArray.from_arrays(np.append(0, sizes.cumsum()), _codes(right, items))
     work = np.bincount(left_codes, sizes[rows]).cumsum() // _WORKING_WORDS
     cuts = np.flatnonzero(np.diff(work[left_codes])) + 1
     for codes, members in zip(np.split(left_codes, cuts), np.split(rows, cuts)):
         a, b = np.repeat(codes, sizes[members]), partners.take(members).flatten().to_numpy()
         cells = a * len(items) + b
-        cells, freq = np.unique(cells[a < b] if ascending else cells, return_counts=True)
+        cells, freq = np.unique(cells[a < b] if left is right else cells, return_counts=True)
         a, b = np.divmod(cells[freq >= min_count], len(items))
         yield pa.record_batch(
             {"item_a": items.take(a), "item_b": items.take(b), "freq": freq[freq >= min_count]}

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UNROLLED_ITEMS = 8
+_UNROLLED_ITEMS = 6
 
 
 def distinct_items(column: str) -> Column:

@@ -22,6 +22,20 @@ def hide_one_item(baskets: DataFrame) -> DataFrame:
     return trials.withColumn("items", F.expr("array_remove(items, hidden_item)"))
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """Invert a positive definite matrix by Gauss-Jordan elimination.
+
+    ``numpy.linalg.inv`` can deadlock in OpenBLAS once the process has forked, as PySpark's has.
+    """
+    size = len(matrix)
+    both = np.hstack([matrix, np.eye(size)])
+    for index in range(size):
+        pivot_row = both[index] / both[index, index]
+        both -= np.outer(both[:, index], pivot_row)
+        both[index] = pivot_row
+    return both[:, size:]
+
+
 @dataclass(frozen=True)
 class MissingItemModel:
     """A ridge regression of each item of a vocabulary on the others (EASE; Steck, 2019).
@@ -54,7 +68,7 @@ class MissingItemModel:
         cells = partial.groupBy("cell").agg(F.expr("sum(n) AS n")).toArrow()
         gram = ridge * np.eye(len(vocabulary))
         gram.flat[cells["cell"].to_numpy()] += cells["n"].to_numpy()
-        precision = np.linalg.inv(gram)
+        precision = _inverse(gram)
         # Whole-number weights add up exactly, so equal baskets get equal scores in any batch.
         return cls(vocabulary, np.rint(-precision / precision.diagonal() * 2**30), counts)
 

@@ -1,12 +1,11 @@
 """Kinds of shopping trip: k-means over the frequent items of each basket."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from basketmine.execution import materialize
-from basketmine.operators.baskets import compact_baskets, order_by_rank
+from basketmine.operators.baskets import compact_baskets, prune_baskets
 from basketmine.operators.items import Census, rank_items
 
 
@@ -25,15 +24,19 @@ def basket_segments(
     """
     census = Census.of(baskets)
     ranked = rank_items(census.frequent(min_support))
-    n_items, variance = ranked.selectExpr(
-        "count(*)", f"sum(freq * (1 - freq / {census.n_baskets}))"
-    ).first()
+    # The frequent items are the model's dimensions, which Spark ML holds in one place in any case.
+    dimensions = ranked.orderBy("rank").collect()
+    variance = sum(row.freq * (1 - row.freq / census.n_baskets) for row in dimensions)
     if not variance:
         return baskets.selectExpr("basket_id", "0 AS segment")
-    encoded = order_by_rank(baskets, ranked).withColumn("items", F.col("ranks"))
-    flags = f"transform(sequence(0, {n_items - 1}), rank -> double(array_contains(items, rank)))"
-    features = array_to_vector(F.expr(flags)).alias("features")
-    points = materialize(compact_baskets(encoded).select(features, "weight"))
+    encoder = CountVectorizerModel.from_vocabulary(
+        [str(row.item) for row in dimensions], inputCol="words", outputCol="features"
+    )
+
+    def encoded(rows: DataFrame) -> DataFrame:
+        return encoder.transform(rows.selectExpr("*", "CAST(items AS ARRAY<STRING>) AS words"))
+
+    points = materialize(encoded(compact_baskets(prune_baskets(baskets, ranked))).select("features", "weight"))
     trainer = KMeans(k=n_segments, weightCol="weight", predictionCol="segment", tol=0.02)
     fits = []
     for seed in range(attempts):
@@ -41,4 +44,4 @@ def basket_segments(
         if fits[-1].summary.trainingCost <= good_fit * variance:
             break
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return best.transform(encoded.select("basket_id", features)).select("basket_id", "segment")
+    return best.transform(encoded(baskets)).select("basket_id", "segment")

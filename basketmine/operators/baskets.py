@@ -123,10 +123,10 @@ def conditional_baskets(ordered: DataFrame, item: object = None) -> DataFrame:
 
 
 def relabel_baskets(baskets: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace each item by its labels (``item``, ``label``), such as its categories.
+    """Replace each ``item`` by its array of ``labels``, such as its categories.
 
     Items without a label vanish; a basket that is left empty keeps its row.
     """
     members = baskets.selectExpr("basket_id", "explode_outer(items) AS item")
-    labelled = Lookup.of(labels).join_to(members, ["item"], "left")
-    return labelled.groupBy("basket_id").agg(F.expr("collect_set(label) AS items"))
+    labelled = Lookup.of(labels).join_to(members, ["item"], "left").groupBy("basket_id")
+    return labelled.agg(distinct_items("flatten(collect_list(labels))").alias("items"))

@@ -34,7 +34,7 @@ def category_ancestors(categories: DataFrame) -> DataFrame:
 
 def category_itemsets(baskets: DataFrame, products: DataFrame, min_support: float) -> DataFrame:
     """The frequent sets of categories. ``products`` gives each ``item`` its ``category_id``."""
-    labels = products.selectExpr("item", "category_id AS label")
+    labels = products.selectExpr("item", "array(category_id) AS labels")
     return mine(materialize(relabel_baskets(baskets, labels).select("items")), min_support).itemsets
 
 
@@ -47,7 +47,7 @@ def cross_level_rules(
     """
     lineage = category_ancestors(categories)
     labels = products.join(lineage, "category_id", "left").selectExpr(
-        "item", "explode(array_append(coalesce(ancestors, array()), category_id)) AS label"
+        "item", "array_append(coalesce(ancestors, array()), category_id) AS labels"
     )
     touched = materialize(relabel_baskets(baskets, labels).select("items"))
     related = lineage.selectExpr("category_id", "explode(ancestors) AS ancestor").selectExpr(

@@ -3,38 +3,44 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.execution import materialize, measure
+from basketmine.execution import Lookup, materialize, measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of a two-column edge table with the smallest node it is connected to, ``root``.
 
     Every node hooks on to its smallest neighbour, the resulting trees are flattened by pointer
-    doubling, and each tree becomes one node of a smaller graph. Both loops need a number of passes
+    jumping, and each tree becomes one node of a smaller graph. Both loops need a number of passes
     that is logarithmic in the size of a component, and a hub costs only a partial minimum.
     """
-    edges, roots = materialize(edges.toDF("a", "b")), None
+    edges, members = materialize(edges.toDF("a", "b")), None
     while True:
-        ends = edges.selectExpr("explode(array(a, b)) AS node", "least(a, b) AS root")
-        trees = _flatten(ends.groupBy("node").agg(F.expr("min(root) AS root")))
-        roots = trees if roots is None else materialize(_follow(roots, "root", trees))
+        ends = edges.selectExpr("explode(array(a, b)) AS source", "least(a, b) AS target")
+        trees = _flatten(ends.groupBy("source").agg(F.expr("min(target) AS target")))
+        if members is None:
+            members = trees.rows.selectExpr("source AS node", "target AS root")
+        else:
+            members = _follow(members, "root", trees)
         between = _follow(_follow(edges, "a", trees), "b", trees).where("a != b").distinct()
         edges, size = measure(between, n="count(*)")
         if size["n"] == 0:
-            return roots.select("node", "root")
+            return members
 
 
-def _follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
-    """Replace each node in ``column`` by the root that it points to, if any."""
-    targets = pointers.selectExpr(f"node AS {column}", "root AS target")
-    moved = rows.join(targets, column, "left").withColumn(column, F.coalesce("target", column))
-    return moved.drop("target")
+def _follow(rows: DataFrame, column: str, pointers: Lookup) -> DataFrame:
+    """Replace each node in ``column`` that is the ``source`` of a pointer by its ``target``."""
+    moved = pointers.join_to(rows.selectExpr("*", f"{column} AS source"), ["source"], "left")
+    return moved.withColumn(column, F.coalesce("target", column)).select(rows.columns)
 
 
-def _flatten(pointers: DataFrame) -> DataFrame:
-    """Make every node of a forest point straight to the root of its tree."""
+def _flatten(forest: DataFrame) -> Lookup:
+    """Make every node point straight to the root of its tree, four times as far in each pass."""
+    pointers = Lookup.of(forest)
     while True:
-        jumped = _follow(pointers.selectExpr("node", "root", "root AS before"), "root", pointers)
-        pointers, change = measure(jumped, n="count_if(root != before)")
-        if change["n"] == 0:
-            return pointers.drop("before")
+        walk = pointers.rows.selectExpr("source AS node", "target AS reached")
+        for _ in range(3):
+            walk = _follow(walk.selectExpr("node", "reached", "reached AS before"), "reached", pointers)
+        jumped = walk.selectExpr("node AS source", "reached AS target", "reached != before AS moving")
+        pointers = Lookup.of(jumped, n_moving="count_if(moving)")
+        if pointers.metrics["n_moving"] == 0:
+            return pointers

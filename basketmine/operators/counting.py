@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.execution import Lookup, materialize, measure
-from basketmine.functions.kernels import SetCounter, split_groups
+from basketmine.functions.kernels import SetMatcher, split_groups
 from basketmine.operators.baskets import weighted
 from basketmine.operators.containment import PatternIndex
 
@@ -21,35 +21,59 @@ def count_itemsets(
     only the baskets of its own group. Itemsets within the broadcast limit are counted where the
     baskets lie and only their sums are shuffled; more itemsets than that are joined to them.
     """
-    numbered = Lookup.of(itemsets.drop("freq").withColumn("_set", F.monotonically_increasing_id()))
-    sets = numbered.rows.selectExpr(*by, "_set", f"{column} AS _members")
-    count = _count_in_place if numbered.fits_broadcast else _count_by_join
-    totals = count(weighted(baskets, by), sets, by).groupBy("_set").agg(F.expr("sum(weight) AS n"))
-    counted = numbered.rows.join(totals, "_set", "left")
-    return counted.withColumn("freq", F.expr("coalesce(n, 0)")).drop("_set", "n")
+    return itemset_counter(itemsets, by, column)(baskets)
 
 
-def _count_in_place(baskets: DataFrame, sets: DataFrame, by: Sequence[str]) -> DataFrame:
-    shared = baskets.sparkSession.sparkContext.broadcast(sets.toArrow())
+def itemset_counter(
+    itemsets: DataFrame, by: Sequence[str] = (), column: str = "items"
+) -> Callable[[DataFrame], DataFrame]:
+    """Prepare :func:`count_itemsets` once for many basket tables."""
+    itemsets = itemsets.drop("freq")
+    numbered = Lookup.of(itemsets.selectExpr("*", "monotonically_increasing_id() AS _set"))
+    sets = numbered.rows.selectExpr(*by, "_set", f"{column} AS _members")
+    if numbered.fits_broadcast:
+        match = _bitmap_matcher(sets, by)
+    else:
+        match = PatternIndex.of(sets, "_members", by).join_to
+    uncounted = numbered.rows.selectExpr("_set", "0L AS weight", "struct(* EXCEPT (_set)) AS row")
+
+    def count(baskets: DataFrame) -> DataFrame:
+        sums = match(weighted(baskets, by))
+        if not numbered.fits_broadcast:
+            sums = sums.groupBy("_set").agg(F.expr("sum(weight) AS weight"))
+        return (
+            uncounted.union(sums.selectExpr("_set", "weight", "NULL"))
+            .groupBy("_set")
+            .agg(F.expr("any_value(row, true) AS row"), F.expr("sum(weight) AS freq"))
+            .selectExpr("row.*", "freq")
+        )
+
+    return count
+
+
+def _bitmap_matcher(sets: DataFrame, by: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function from weighted baskets to each task's summed ``weight`` per ``_set``."""
+    shared = sets.sparkSession.sparkContext.broadcast(sets.toArrow())
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, counters = dict(split_groups(shared.value, by)), {}
+        wanted, matchers, totals = dict(split_groups(shared.value, by)), {}, {}
         for batch in batches:
             for group, rows in split_groups(batch, by):
-                if group in wanted:
-                    if group not in counters:
-                        counters[group] = SetCounter(wanted[group]["_members"].combine_chunks())
-                    counters[group].add(rows["items"], rows["weight"].to_numpy())
-        for group, counter in counters.items():
-            sums = pa.table({"_set": wanted[group]["_set"], "weight": counter.freq})
-            yield from sums.filter(counter.freq != 0).to_batches()
-
-    rows = baskets.sortWithinPartitions(*by) if by else baskets
-    return rows.mapInArrow(count_partition, "_set bigint, weight bigint")
-
-
-def _count_by_join(baskets: DataFrame, sets: DataFrame, by: Sequence[str]) -> DataFrame:
-    return PatternIndex.of(sets, "_members", by).join_to(baskets)
+                if group not in wanted:
+                    continue
+                if group not in matchers:
+                    matchers[group] = SetMatcher(wanted[group]["_members"].combine_chunks())
+                counts = matchers[group].count(rows["items"], rows["weight"].to_numpy())
+                totals[group] = totals.get(group, 0) + counts
+        for group, freq in totals.items():
+            sums = pa.table({"_set": wanted[group]["_set"], "weight": freq})
+            yield from sums.filter(freq != 0).to_batches()
+
+    def match(baskets: DataFrame) -> DataFrame:
+        rows = baskets.sortWithinPartitions(*by) if by else baskets
+        return rows.mapInArrow(count_partition, "_set bigint, weight bigint")
+
+    return match
 
 
 def extensions(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketmine.execution import constant_table, materialize
 from basketmine.functions.sets import array_literal, spaced
 from basketmine.operators.baskets import compact_baskets, item_type, prune_baskets, weighted
-from basketmine.operators.counting import count_itemsets
+from basketmine.operators.counting import count_itemsets, itemset_counter
 from basketmine.operators.mining import Model
 
 
@@ -17,11 +17,11 @@ def bundle_cover(baskets: DataFrame, model: Model, n_bundles: int, min_size: int
     then the one that prints first. ``n_covered`` is the running total.
     """
     unreached = _distinct_baskets(baskets, model)
-    candidates = model.itemsets.where(f"size(items) >= {min_size}")
+    count = itemset_counter(model.itemsets.where(f"size(items) >= {min_size}"))
     order = [F.desc("freq"), F.size("items").desc(), spaced("items")]
     picks, n_covered = [], 0
     for step in range(1, n_bundles + 1):
-        best = count_itemsets(unreached, candidates).where("freq > 0").orderBy(*order).first()
+        best = count(unreached).where("freq > 0").orderBy(*order).first()
         if best is None:
             break
         n_covered += best.freq
@@ -60,7 +60,7 @@ def itemset_summary(baskets: DataFrame, model: Model, n_itemsets: int) -> DataFr
                 share = n_saved / n_mentions
                 picks.append((len(picks) + 1, row["items"], row.total, row.freq, row.saving, share))
                 residue = _without(residue, row["items"])
-        residue = materialize(compact_baskets(residue).where("size(items) > 1"))
+        residue = materialize(residue).where("size(items) > 1")
     schema = (
         f"place int, items array<{item_type(baskets)}>, freq bigint, "
         "n_used bigint, n_saved bigint, share_saved double"

@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.execution import materialize, shuffle_partitions
+from basketmine.execution import materialize, shuffle_partitions, union_all
 from basketmine.functions.thresholds import support_count
 from basketmine.operators.baskets import prune_baskets
 from basketmine.operators.mining import mine
-from basketmine.operators.ordering import sorted_ids
-from basketmine.operators.recommend import index_rules, recommend
+from basketmine.operators.recommend import recommend
 from basketmine.operators.rules import all_rules, improving_rules
 
 
@@ -36,44 +35,37 @@ def holdout_hit_rate(
     """Hide each item of each test basket in turn and see whether the best rule offers it.
 
     One row per ``support`` and ``confidence`` with ``n_trials``, ``n_offers`` and ``n_hits``.
-    The training baskets are mined once, at the lowest support. Each distinct test basket is
-    matched once, whole, and a matching rule is then credited to the trials in which it applies.
+    The training baskets are mined once, at the lowest support. Test baskets that are equal in
+    their frequent items share their trials, and the best rule's confidence answers all settings.
     """
     model = mine(training, min(supports), min_count=min_count)
-    floors = [support_count(model.census.n_baskets, support, min_count) for support in supports]
-    rules = improving_rules(materialize(all_rules(model.itemsets)))
-    rules = materialize(sorted_ids(rules, [F.desc("confidence"), "consequent"], "priority"))
-
-    # Hiding an infrequent item changes no match, so one trial, with a null item, stands for all.
+    rules = materialize(improving_rules(all_rules(model.itemsets)))
     pruned = prune_baskets(test.selectExpr("items", "size(items) AS n_items"), model.ranked)
     distinct = pruned.groupBy("items").agg(
         F.expr("count(*) AS n_baskets"), F.expr("sum(n_items - size(items)) AS n_infrequent")
     )
-    distinct = distinct.repartition(shuffle_partitions(test), "items")
-    distinct = materialize(distinct.withColumn("basket_id", F.monotonically_increasing_id()))
-    matches = index_rules(rules).join_to(
-        distinct.selectExpr("*", "concat(items, array(NULL)) AS hideable")
-    )
-    hidden = "explode(IF(array_contains(items, consequent), array(consequent), hideable)) AS hidden"
-    credited = matches.selectExpr("*", hidden).where(
-        "hidden IS NULL OR NOT array_contains(antecedent, hidden)"
+    # Hiding an infrequent item changes no match, so one trial, of a null item, stands for all.
+    trials = materialize(
+        distinct.repartition(shuffle_partitions(test), "items", "n_baskets")
+        .selectExpr("*", "explode(concat(items, array(NULL))) AS hidden")
+        .selectExpr(
+            "monotonically_increasing_id() AS trial",
+            "hidden",
+            "IF(hidden IS NULL, n_infrequent, n_baskets) AS weight",
+            "array_except(items, array(hidden)) AS items",
+        )
     )
 
-    winners, cells = [], []
-    for level, (support, floor) in enumerate(zip(supports, floors)):
-        priority = f"IF(freq >= {floor}, priority, NULL)"
-        winners.append(F.expr(f"min_by(confidence, {priority}) AS confidence_{level}"))
-        winners.append(F.expr(f"min_by(consequent <=> hidden, {priority}) AS hit_{level}"))
-        for confidence in confidences:
-            offered = f"confidence_{level} >= {confidence!r}D"
-            cells.append(
-                f"""struct({support!r}D AS support, {confidence!r}D AS confidence,
-                    coalesce(sum(n_trials), 0) AS n_trials,
-                    coalesce(sum(weight) FILTER (WHERE {offered}), 0) AS n_offers,
-                    coalesce(sum(weight) FILTER (WHERE {offered} AND hit_{level}), 0) AS n_hits)"""
-            )
-    weight = F.expr("first(IF(hidden IS NULL, n_infrequent, n_baskets)) AS weight")
-    answered = credited.groupBy("basket_id", "hidden").agg(weight, *winners)
-    asked = distinct.selectExpr("n_baskets * size(items) + n_infrequent AS n_trials")
-    trials = answered.unionByName(asked, allowMissingColumns=True)
-    return trials.selectExpr(f"inline(array({', '.join(cells)}))")
+    def outcome(support: float) -> DataFrame:
+        floor = support_count(model.census.n_baskets, support, min_count)
+        rows = [
+            f"""struct({support!r}D AS support, {least!r}D AS confidence,
+                coalesce(sum(weight), 0) AS n_trials,
+                coalesce(sum(IF(item IS NOT NULL AND confidence >= {least!r}D, weight, 0)), 0) AS n_offers,
+                coalesce(sum(IF(item = hidden AND confidence >= {least!r}D, weight, 0)), 0) AS n_hits)"""
+            for least in confidences
+        ]
+        offers = recommend(trials, rules.where(f"freq >= {floor}"), default=None)
+        return offers.selectExpr(f"inline(array({', '.join(rows)}))")
+
+    return union_all(map(outcome, supports))

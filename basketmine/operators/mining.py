@@ -103,14 +103,15 @@ def mine_anchors(
     num_partitions: int | None = None,
 ) -> DataFrame:
     """The itemsets of ``anchors``, which are rows of ``ranked`` that each have a ``min_count``."""
-    budget = TASK_ITEMS.of(baskets)
+    as_lookup = Lookup.of_constant if anchors.isLocal() else Lookup.of
     gathered = "least(volume, freq * (rank + 1D))"
-    anchors = anchors.selectExpr("*", f"{budget} / {gathered} AS share")
+    anchors = anchors.selectExpr("*", f"{TASK_ITEMS.of(baskets)} / {gathered} AS share")
     light, heavy = anchors.where("share >= 1"), anchors.where("share < 1")
     ordered = prune_baskets(weighted(baskets, by), ranked, by)
 
     def search(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-        return _search(rows, chosen, by, max_size, num_partitions or shuffle_partitions(baskets))
+        lookup = as_lookup(chosen.selectExpr(*by, "item", "min_count", "share"))
+        return _search(rows, lookup, by, max_size, num_partitions or shuffle_partitions(baskets))
 
     if heavy.isEmpty():
         found = search(compact_baskets(ordered, by), light)
@@ -127,14 +128,12 @@ def mine_anchors(
 
 
 def _search(
-    ordered: DataFrame, anchors: DataFrame, by: Sequence[str], max_size: int | None, partitions: int
+    ordered: DataFrame, anchors: Lookup, by: Sequence[str], max_size: int | None, partitions: int
 ) -> DataFrame:
     """For each anchor ``item``, the sets of ``items`` that reach its ``min_count`` in a ``share``
     of its conditional baskets."""
     keys = [*by, "item"]
-    prefixes = Lookup.of(anchors.select(*keys, "min_count", "share")).join_to(
-        item_prefixes(ordered, by), keys
-    )
+    prefixes = anchors.join_to(item_prefixes(ordered, by), keys)
     # Rounding at random keeps each basket's expected weight in proportion, however large it is.
     thinned = "IF(share < 1, floor(weight * share + rand(0)), weight) AS weight"
     prefixes = prefixes.selectExpr(*keys, "min_count", "items", thinned).where("weight > 0")

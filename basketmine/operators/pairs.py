@@ -5,10 +5,12 @@ to each lane in which it has an item, and the lane's task sums up the companions
 A very long basket is thus shared among all lanes, and pairs that are too rare never leave the task.
 A lane that would overload a task, as that of a best seller does, is salted and summed afterwards.
 
-The operators here take one row per basket, with a ``basket_id`` and without weights.
+The operators here take one row per basket, with a ``basket_id``, integer items and no weight.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +25,9 @@ from basketmine.operators.counting import count_itemsets
 from basketmine.operators.items import Census, item_counts
 from basketmine.operators.ordering import top_per_group
 
+# Ids are reduced by a prime before they are dealt, so a regular spacing favours no lane.
+_LANE_PRIME = 8191
+
 
 def pair_counts(baskets: DataFrame, min_count: int = 1) -> DataFrame:
     """The pairs ``item_a < item_b`` that share at least ``min_count`` baskets, with that ``freq``."""
@@ -35,26 +40,30 @@ def cross_counts(rows: DataFrame, left: str, right: str, min_count: int = 1) ->
 
 
 def _lane_counts(rows: DataFrame, left: str, right: str, min_count: int) -> DataFrame:
-    n_lanes, budget = shuffle_partitions(rows), TASK_ITEMS.of(rows)
-    copies = rows.selectExpr(
-        "*", f"transform({left}, item -> pmod(hash(item), {n_lanes})) AS lanes"
-    ).selectExpr("*", "explode(array_distinct(lanes)) AS lane")
+    partitions, budget = shuffle_partitions(rows), TASK_ITEMS.of(rows)
+    n_lanes = min(partitions, _LANE_PRIME)
+    lanes = f"array_distinct(transform({left}, item -> int(pmod(item, {_LANE_PRIME})) % {n_lanes}))"
+    copies = rows.selectExpr("*", f"explode({lanes}) AS lane")
     loads = dict(copies.groupBy("lane").agg(F.sum(F.size(right))).collect())
     salts = [loads.get(lane, 0) // budget + 1 for lane in range(n_lanes)]
-    tiles = copies.withColumn("salts", array_literal(salts, "int")).selectExpr(
-        f"int(lane + {n_lanes + 1} * pmod(xxhash64(basket_id), salts[lane])) AS tile",
-        f"IF(salts[lane] = 1, {min_count}, 1) AS min_count",
-        f"filter({left}, (item, position) -> lanes[position] = lane) AS own",
-        f"{right} AS companions",
+    first_tiles = list(accumulate(salts, initial=0))
+    tiles = copies.withColumns(
+        {"salts": array_literal(salts, "int"), "first_tiles": array_literal(first_tiles, "int")}
+    ).selectExpr(
+        "first_tiles[lane] + pmod(hash(basket_id), salts[lane]) AS tile", *sorted({left, right})
     )
 
-    def count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lane = bisect_right(first_tiles, key[0].as_py()) - 1
         tile = pa.concat_batches(list(batches))
-        floor = tile["min_count"][0].as_py()
-        return co_occurrences(tile["own"], tile["companions"], floor, ascending=left == right)
+        sides = {side: tile[side] for side in (left, right)}
+        floor = min_count if salts[lane] == 1 else 1
+        return co_occurrences(
+            sides[left], sides[right], floor, lambda items: items % _LANE_PRIME % n_lanes == lane
+        )
 
     pairs = (
-        tiles.repartitionById(n_lanes, "tile")
+        tiles.repartitionById(partitions, "tile")
         .groupBy("tile")
         .applyInArrow(count_tile, _pair_schema(item_type(rows, left)))
     )
@@ -148,8 +157,8 @@ def approx_heavy_pairs(baskets: DataFrame, min_support: float, error: float) ->
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in batches:
-            floor = int(error * len(block)) + 1
-            yield from co_occurrences(block["items"], block["items"], floor, ascending=True)
+            items = block["items"]
+            yield from co_occurrences(items, items, int(error * len(block)) + 1)
 
     survivors = baskets.select("items").mapInArrow(count_blocks, _pair_schema(item_type(baskets)))
     estimates = survivors.groupBy("item_a", "item_b").agg(F.expr("sum(freq) AS freq"))

@@ -2,52 +2,83 @@
 
 A rule applies if the basket contains its antecedent but not its consequent. The best rule is the
 most confident one, ties the one with the smallest consequent.
+
+The general plan is the containment join. Two cases make it slow: the rules of a mined model, which
+are so crowded on few items that a basket meets thousands of them, and chains of steps, each of
+which would shuffle all baskets. In those, a rule table within the broadcast limit is applied to
+bitmaps of the baskets where they lie.
 """
 
-from functools import reduce
-from itertools import count
+from collections.abc import Iterator
+from functools import cached_property
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from basketmine.execution import measure
+from basketmine.execution import Lookup, measure, union_all
+from basketmine.functions.kernels import SetMatcher, fire_rules
 from basketmine.operators.containment import PatternIndex
 from basketmine.operators.ordering import top_per_group
 
 _NOT_OWNED = "NOT array_contains(items, consequent)"
 # Rows that matched no rule are null throughout; the test keeps them out of the minimum.
-_BEST_RULE = "min(IF(consequent IS NULL, NULL, struct(-confidence AS doubt, consequent)))"
+_BEST_RULE = "min(IF(consequent IS NULL, NULL, struct(-confidence AS doubt, consequent))) AS best"
+# Rules count as crowded from this many per consequent on.
+_CROWDED_RULES = 16
+
+
+class RuleSet:
+    """Rules prepared for matching. The functions here accept it in place of a rule table, which
+    saves the preparation when the same rules serve many basket tables."""
 
+    def __init__(self, rules: DataFrame):
+        self.table = Lookup.of(rules, n_consequents="approx_count_distinct(consequent, 0.2)")
+        self.is_crowded = self.table.n_rows > _CROWDED_RULES * self.table.metrics["n_consequents"]
 
-def index_rules(rules: DataFrame | PatternIndex) -> PatternIndex:
-    """Prepare rules for matching. Every function here accepts the result in place of the rules,
-    which saves the work when the same rules serve many basket tables."""
-    return rules if isinstance(rules, PatternIndex) else PatternIndex.of(rules, "antecedent")
+    @classmethod
+    def of(cls, rules: "DataFrame | RuleSet") -> "RuleSet":
+        return rules if isinstance(rules, RuleSet) else cls(rules)
 
+    @cached_property
+    def index(self) -> PatternIndex:
+        return PatternIndex.of(self.table.rows, "antecedent")
 
-def match_rules(baskets: DataFrame, rules: DataFrame | PatternIndex) -> DataFrame:
+    @cached_property
+    def best_first(self) -> Broadcast:
+        rules = self.table.rows.select("antecedent", "consequent", "confidence")
+        ordered = rules.toArrow().sort_by([("confidence", "descending"), ("consequent", "ascending")])
+        return rules.sparkSession.sparkContext.broadcast(ordered)
+
+
+def match_rules(baskets: DataFrame, rules: DataFrame | RuleSet) -> DataFrame:
     """One row per basket and rule that applies to it, with the columns of both."""
-    return index_rules(rules).join_to(baskets, condition=_NOT_OWNED)
+    index = rules.index if isinstance(rules, RuleSet) else PatternIndex.of(rules, "antecedent")
+    return index.join_to(baskets, condition=_NOT_OWNED)
 
 
-def recommend(
-    baskets: DataFrame, rules: DataFrame | PatternIndex, default: object = 0
-) -> DataFrame:
+def recommend(baskets: DataFrame, rules: DataFrame | RuleSet, default: object = 0) -> DataFrame:
     """Replace each basket's ``items`` by the ``item`` and ``confidence`` of its best rule.
 
     The other columns, such as ``basket_id``, must identify the basket. Where no rule applies or
     ``items`` is null, the answer is ``default`` with a confidence of 0.0, which no rule has.
     """
-    keys = [column for column in baskets.columns if column != "items"]
-    matches = index_rules(rules).join_to(baskets, "left", _NOT_OWNED)
-    return matches.groupBy(*keys).agg(F.expr(f"{_BEST_RULE} AS best")).select(
-        *keys,
-        F.coalesce("best.consequent", F.lit(default)).alias("item"),
-        F.expr("coalesce(-best.doubt, 0D) AS confidence"),
-    )
-
-
-def top_recommendations(baskets: DataFrame, rules: DataFrame | PatternIndex, n: int) -> DataFrame:
+    rules, keys = RuleSet.of(rules), baskets.drop("items").columns
+    if rules.is_crowded and rules.table.fits_broadcast:
+        offers = _fire_in_place(baskets, rules, best_steps=1, keep_unanswered=True)
+    else:
+        matches = rules.index.join_to(baskets, "left", _NOT_OWNED)
+        best = matches.groupBy(*keys).agg(F.expr(_BEST_RULE))
+        offers = best.selectExpr("*", "best.consequent AS item", "-best.doubt AS confidence")
+    item = F.coalesce("item", F.lit(default)).alias("item")
+    return offers.select(*keys, item, F.expr("coalesce(confidence, 0D) AS confidence"))
+
+
+def top_recommendations(baskets: DataFrame, rules: DataFrame | RuleSet, n: int) -> DataFrame:
     """Up to ``n`` offers per basket by ``place``, each with the ``rule_id`` that backs it best."""
     offers = (
         match_rules(baskets, rules)
@@ -70,41 +101,66 @@ def rule_usage(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def complete_baskets(baskets: DataFrame, rules: DataFrame | PatternIndex, steps: int) -> DataFrame:
-    """Accept the best offer and ask again, up to ``steps`` times: one row per accepted ``item``,
-    with its ``step`` from 1 and its ``confidence``."""
-    index, accepted = index_rules(rules), []
-    for step in range(1, steps + 1):
-        best = (
-            match_rules(baskets, index)
-            .groupBy("basket_id")
-            .agg(F.expr("first(items) AS items"), F.expr(f"{_BEST_RULE} AS best"))
-        )
-        best, size = measure(best, n="count(*)")
-        accepted.append(
-            best.selectExpr(
-                "basket_id", f"{step} AS step", "best.consequent AS item", "-best.doubt AS confidence"
-            )
-        )
-        if size["n"] == 0:
-            break
-        baskets = best.selectExpr("basket_id", "array_append(items, best.consequent) AS items")
-    return reduce(lambda earlier, later: earlier.union(later), accepted)
+def complete_baskets(baskets: DataFrame, rules: DataFrame | RuleSet, steps: int) -> DataFrame:
+    """Accept the best offer and ask again, up to ``steps`` times: one row per ``basket_id`` and
+    accepted ``item``, with its ``step`` from 1 and its ``confidence``."""
+    if steps < 1:
+        raise ValueError(f"steps must be at least 1, not {steps}")
+    return _fire(baskets, RuleSet.of(rules), steps).select("basket_id", "step", "item", "confidence")
 
 
-def rule_closure(baskets: DataFrame, rules: DataFrame | PatternIndex) -> DataFrame:
+def rule_closure(baskets: DataFrame, rules: DataFrame | RuleSet) -> DataFrame:
     """Add the consequents of all rules that apply, again and again until none does: one row per
-    added ``item``, with its ``step`` from 1. Only baskets that grew take part in the next step."""
-    index, added = index_rules(rules), []
-    for step in count(1):
-        grown = (
-            match_rules(baskets, index)
-            .groupBy("basket_id")
-            .agg(F.expr("first(items) AS items"), F.expr("collect_set(consequent) AS new"))
-        )
+    ``basket_id`` and added ``item``, with its ``step`` from 1."""
+    return _fire(baskets, RuleSet.of(rules), None).select("basket_id", "item", "step")
+
+
+def _fire(baskets: DataFrame, rules: RuleSet, best_steps: int | None) -> DataFrame:
+    """Fire each basket's best rule ``best_steps`` times or, for None, all rules to the end."""
+    plan = _fire_in_place if rules.table.fits_broadcast else _fire_by_joins
+    return plan(baskets.select("basket_id", "items"), rules, best_steps)
+
+
+def _fire_by_joins(baskets: DataFrame, rules: RuleSet, best_steps: int | None) -> DataFrame:
+    fired = []
+    for step in islice(count(1), best_steps):
+        contest = ["basket_id", "items"] if best_steps else ["basket_id", "items", "consequent"]
+        winners = match_rules(baskets, rules).groupBy(*contest).agg(F.expr(_BEST_RULE))
+        grown = winners.groupBy("basket_id", "items").agg(F.expr("collect_list(best) AS added"))
         grown, size = measure(grown, n="count(*)")
-        added.append(grown.selectExpr("basket_id", "explode(new) AS item", f"{step} AS step"))
+        fired.append(grown.selectExpr("basket_id", f"{step} AS step", "inline(added)"))
         if size["n"] == 0:
             break
-        baskets = grown.selectExpr("basket_id", "concat(items, new) AS items")
-    return reduce(lambda earlier, later: earlier.union(later), added)
+        baskets = grown.selectExpr("basket_id", "concat(items, added.consequent) AS items")
+    return union_all(fired).selectExpr("basket_id", "step", "consequent AS item", "-doubt AS confidence")
+
+
+def _fire_in_place(
+    baskets: DataFrame, rules: RuleSet, best_steps: int | None, keep_unanswered: bool = False
+) -> DataFrame:
+    shared, keys = rules.best_first, baskets.drop("items").schema
+
+    def fire_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        antecedents, items, confidences = (part.combine_chunks() for part in shared.value.columns)
+        matcher = SetMatcher(antecedents, items)
+
+        def answers(batch: pa.RecordBatch, step: int, rows: np.ndarray, fired) -> pa.RecordBatch:
+            return pa.record_batch(
+                {
+                    **{key: batch[key].take(rows) for key in keys.names},
+                    "step": np.full(len(rows), step, np.int32),
+                    "item": items.take(fired),
+                    "confidence": confidences.take(fired),
+                }
+            )
+
+        for batch in batches:
+            unanswered = np.full(len(batch), keep_unanswered)
+            for step, rows, fired in fire_rules(batch["items"], matcher, items, best_steps):
+                unanswered[rows] = False
+                yield answers(batch, step, rows, fired)
+            yield answers(batch, 0, np.flatnonzero(unanswered), pa.nulls(unanswered.sum(), pa.int64()))
+
+    item_type = rules.table.rows.schema["consequent"].dataType
+    schema = StructType(list(keys)).add("step", "integer").add("item", item_type).add("confidence", "double")
+    return baskets.mapInArrow(fire_partition, schema)

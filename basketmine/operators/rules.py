@@ -53,7 +53,7 @@ def confident_rules(
 def interest_measures(itemsets: DataFrame, n_baskets: int) -> DataFrame:
     """All rules with ``support``, ``lift`` and ``conviction`` (null for a rule that never fails)."""
     shares = itemsets.where("size(items) = 1").selectExpr(
-        "items[0] AS consequent", f"freq / {n_baskets} AS share"
+        "get(items, 0) AS consequent", f"freq / {n_baskets} AS share"
     )
     return all_rules(itemsets).join(shares, "consequent").selectExpr(
         "antecedent",

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.execution import Lookup, shuffle_partitions
+from basketmine.execution import Lookup, measure, shuffle_partitions, union_all
 from basketmine.operators.baskets import prune_baskets
 from basketmine.operators.containment import PatternIndex
 from basketmine.operators.mining import Model
-from basketmine.operators.ordering import top_per_group
+from basketmine.operators.ordering import number_rows, top_per_group
 from basketmine.operators.recommend import match_rules
 
 
@@ -41,20 +41,51 @@ def campaign_audiences(baskets: DataFrame, rules: DataFrame, items: DataFrame, n
     return top_per_group(prospects, "item", "confidence DESC, shopper_id", n)
 
 
-def itemset_reach(baskets: DataFrame, model: Model, sketch_bits: int = 14) -> DataFrame:
+def itemset_reach(
+    baskets: DataFrame, model: Model, relative_error: float = 0.01, first_panel: int = 32_768
+) -> DataFrame:
     """The model's itemsets with ``n_shoppers``, an estimate of the distinct shoppers behind each.
 
-    Every task keeps one HyperLogLog sketch of ``2 ** sketch_bits`` registers per itemset (14 bits
-    give a standard error of 0.8%), and only the sketches are shuffled.
+    Shoppers are put in random order, and the buyers of each set are counted exactly among the
+    ``first_panel`` of them (distinct sampling; Gibbons, 2001). A set whose standard error is still
+    above ``relative_error`` goes on to a panel four times as large, and in the end to everyone.
+    So only sets with few buyers cost more to match as the data grows.
     """
     known = baskets.where("shopper_id IS NOT NULL").select("shopper_id", "items")
-    sets = model.itemsets.selectExpr("items AS itemset", "freq", "monotonically_increasing_id() AS id")
-    index = PatternIndex.of(sets, "itemset")
-    reach = (
-        index.join_to(prune_baskets(known, model.ranked))
+    shoppers = known.select("shopper_id").distinct()
+    shoppers = number_rows(shoppers, [F.xxhash64("shopper_id"), "shopper_id"], "seat")
+    n_shoppers, n_seen = shoppers.count(), 0
+    open_sets = model.itemsets.selectExpr("items AS itemset", "freq", "0L AS n_buyers")
+    estimates = []
+    while True:
+        start, n_seen = n_seen, min(max(first_panel, 4 * n_seen), n_shoppers)
+        panel = Lookup.of(shoppers.where(f"seat >= {start} AND seat < {n_seen}"))
+        seated = prune_baskets(panel.join_to(known, ["shopper_id"]), model.ranked)
+        share = n_seen / n_shoppers if n_shoppers else 1.0
+        variance = f"(1 - n_buyers / {max(n_seen, 1)}) * {1 - share!r}D"
+        is_settled = f"{variance} <= n_buyers * {relative_error**2!r}D"
+        counted, rest = measure(_add_buyers(seated, open_sets), n=f"count_if(NOT {is_settled})")
+        estimate = f"bigint(rint(n_buyers / {share!r}D)) AS n_shoppers"
+        estimates.append(counted.where(is_settled).selectExpr("itemset AS items", "freq", estimate))
+        if rest["n"] == 0:
+            return union_all(estimates)
+        open_sets = counted.where(f"NOT {is_settled}")
+
+
+def _add_buyers(seated: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add to ``n_buyers`` the distinct seats whose baskets hold each ``itemset``. Seats are merged
+    as bits, 64 to a row, so even a shared account's baskets need not meet in one task."""
+    index = PatternIndex.of(sets.selectExpr("*", "monotonically_increasing_id() AS id"), "itemset")
+    words = seated.repartition(shuffle_partitions(seated), "items", "seat").selectExpr(
+        "items", "seat DIV 64 AS word", "shiftleft(1L, int(seat % 64)) AS bits"
+    )
+    found = (
+        index.join_to(words)
+        .groupBy("id", "word")
+        .agg(F.expr("bit_count(bit_or(bits)) AS n"))
         .groupBy("id")
-        .agg(F.expr(f"hll_sketch_estimate(hll_sketch_agg(shopper_id, {sketch_bits})) AS reach"))
+        .agg(F.expr("sum(n) AS n"))
     )
-    return index.lookup.rows.join(reach, "id", "left").selectExpr(
-        "itemset AS items", "freq", "coalesce(reach, 0) AS n_shoppers"
+    return index.lookup.rows.join(found, "id", "left").selectExpr(
+        "itemset", "freq", "n_buyers + coalesce(n, 0) AS n_buyers"
     )

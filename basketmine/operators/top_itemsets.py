@@ -3,19 +3,16 @@
 import math
 from itertools import count
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.execution import Lookup, materialize, measure
 from basketmine.functions.sets import spaced
-from basketmine.operators.baskets import prune_baskets
-from basketmine.operators.items import Census, rank_items
+from basketmine.operators.baskets import compact_baskets, prune_baskets, weighted
+from basketmine.operators.items import Census, frequent_items, rank_items
 from basketmine.operators.mining import mine_anchors
 from basketmine.operators.ordering import number_rows
-from basketmine.operators.pairs import both_ways, pair_counts, with_item_counts
-
-# Basket values are tallied in classes that differ by this factor.
-_VALUE_STEP = 1.05
+from basketmine.operators.pairs import pair_counts, with_item_counts
 
 
 def top_k_itemsets(baskets: DataFrame, k: int) -> DataFrame:
@@ -27,32 +24,35 @@ def top_k_itemsets(baskets: DataFrame, k: int) -> DataFrame:
     repeated long basket cannot flood a pass with its subsets.
     """
     census = Census.of(baskets)
-    order = [F.desc("freq"), F.size("items"), spaced("items")]
-    longest = next(size for size in count(2) if 2 ** (size + 1) - size - 2 > k)
-
-    def mined(min_count: int, longer_than: int, max_size: int) -> DataFrame:
-        ranked = rank_items(census.frequent(0, min_count))
-        found = mine_anchors(baskets, ranked, ranked, max_size=max_size)
-        return found.where(f"size(items) > {longer_than}").select("items", "freq")
-
-    def first_k(itemsets: DataFrame) -> tuple[DataFrame, int]:
-        """The best of ``itemsets``, and the count of the k-th, or 0 if there are fewer."""
-        best, last = measure(itemsets.orderBy(*order).limit(k), n="count(*)", freq="min(freq)")
-        return best, last["freq"] if last["n"] == k else 0
-
-    # It takes more than sqrt(2k) items to form k pairs, and a pair is no commoner than its items.
+    # It takes more than sqrt(2k) items to form k pairs, and a set is no commoner than its items.
     leaders = census.counts.orderBy(F.desc("freq")).limit(math.isqrt(2 * k) + 1)
     floor = min((row.freq for row in leaders.collect()), default=1)
     while True:
-        floor = max(floor // 16, 1)
-        best, cutoff = first_k(mined(floor, 1, 2))
-        if cutoff or floor == 1:
-            break
-    size = 2
+        best, is_full = _best_from(baskets, rank_items(census.frequent(0, floor)), k)
+        if is_full or floor == 1:
+            numbered = number_rows(best, _best_first(), "place")
+            return numbered.selectExpr("int(place + 1) AS place", "items", "freq")
+        floor = max(floor // 4, 1)
+
+
+def _best_first() -> list[Column]:
+    return [F.desc("freq"), F.size("items"), spaced("items")]
+
+
+def _best_from(baskets: DataFrame, ranked: DataFrame, k: int) -> tuple[DataFrame, bool]:
+    """The best itemsets that reach the ``min_count`` of ``ranked``, and whether there are ``k``."""
+    distinct = materialize(compact_baskets(prune_baskets(weighted(baskets), ranked)))
+    longest = next(size for size in count(2) if 2 ** (size + 1) - size - 2 > k)
+    best, anchors, size = None, ranked, 1
     while size < longest:
         shorter, size = size, 2 * size if 2 * size + 1 < longest else longest
-        best, cutoff = first_k(best.union(mined(cutoff + 1, shorter, size)))
-    return number_rows(best, order, "place").selectExpr("int(place + 1) AS place", "items", "freq")
+        found = mine_anchors(distinct, ranked, anchors, max_size=size).drop("anchor")
+        found = found.where(f"size(items) > {shorter}")
+        leading = (found if best is None else best.union(found)).orderBy(*_best_first()).limit(k)
+        best, last = measure(leading, n="count(*)", freq="min(freq)")
+        if last["n"] == k:
+            anchors = ranked.withColumn("min_count", F.expr(f"{last['freq'] + 1}L"))
+    return best, last["n"] == k
 
 
 def high_revenue_itemsets(
@@ -61,19 +61,19 @@ def high_revenue_itemsets(
     """The itemsets whose ``revenue``, their count times their members' summed ``price``, is
     positive and at least one part in ``one_in`` of all revenue. Prices are whole numbers.
 
-    A set may earn enough although its subsets do not, so revenue cannot prune a search. But it
-    implies a least count: one for all itemsets, from the values of the baskets, and a tighter one
-    for each anchor, from the prices of its companions. The miner runs at those counts.
+    A set may earn enough although its subsets do not, so revenue cannot prune a search. But the
+    prices of an anchor's companions imply a least count for its itemsets, and the miner runs at
+    those counts. Most items have no such count within reach and are never searched.
     """
     census = Census.of(baskets)
     prices = Lookup.of(prices.where("price > 0").select("item", "price"))
-    classes = _value_classes(baskets, prices)
-    target = max(1, -(-sum(row.revenue for row in classes) // one_in))
-    floor = max(min_count, _least_count(classes, target))
-    ranked = rank_items(census.frequent(0, floor))
-    pruned = prune_baskets(baskets.select("basket_id", "items"), ranked)
-    anchors = ranked.drop("min_count").join(_anchor_floors(pruned, ranked, prices, floor, target), "item")
-    members = mine_anchors(pruned, ranked, materialize(anchors)).selectExpr("*", "explode(items) AS item")
+    (total,) = prices.join_to(census.counts, ["item"]).selectExpr("sum(freq * price)").first()
+    target = max(1, -(-(total or 0) // one_in))
+    floors = _anchor_floors(baskets, census.counts, prices, min_count, target)
+    floors, rarest = measure(census.counts.join(floors, "item"), freq="min(freq)")
+    ranked = rank_items(frequent_items(census.counts, F.lit(rarest["freq"])))
+    anchors = materialize(ranked.join(floors.select("item", "min_count"), "item"))
+    members = mine_anchors(baskets, ranked, anchors).selectExpr("*", "explode_outer(items) AS item")
     return (
         prices.join_to(members, ["item"])
         .groupBy("items", "freq")
@@ -82,46 +82,25 @@ def high_revenue_itemsets(
     )
 
 
-def _value_classes(baskets: DataFrame, prices: Lookup) -> list[Row]:
-    """A histogram of basket values, dearest first. Its classes grow geometrically, so there are
-    fewer than a thousand."""
-    members = prices.join_to(baskets.selectExpr("basket_id", "explode_outer(items) AS item"), ["item"])
-    values = members.groupBy("basket_id").agg(F.expr("sum(price) AS value"))
-    classes = values.groupBy(F.expr(f"floor(log({_VALUE_STEP}, value))")).agg(
-        F.expr("count(*) AS n"), F.expr("max(value) AS dearest"), F.expr("sum(value) AS revenue")
-    )
-    return sorted(classes.collect(), reverse=True)
-
-
-def _least_count(classes: list[Row], target: int) -> int:
-    """A count below which nothing earns ``target``: a set in f baskets costs no more than the
-    f-th dearest basket."""
-    dearer = 0
-    for row in classes:
-        needed = max(dearer + 1, -(-target // row.dearest))
-        dearer += row.n
-        if needed <= dearer:
-            return needed
-    return dearer + 1
-
-
 def _anchor_floors(
-    baskets: DataFrame, ranked: DataFrame, prices: Lookup, floor: int, target: int
+    baskets: DataFrame, counts: DataFrame, prices: Lookup, min_count: int, target: int
 ) -> DataFrame:
     """The ``min_count`` of each anchor ``item`` whose itemsets can earn ``target`` at all.
 
     A set in f baskets holds only companions that meet its anchor f times, which caps its price.
     """
-    pairs = with_item_counts(both_ways(pair_counts(baskets, floor)), ranked)
-    companions = pairs.where("freq_b > freq_a OR (freq_b = freq_a AND item_b < item_a)")
-    members = companions.selectExpr("item_a AS anchor", "item_b AS item", "freq").union(
-        ranked.select("item", "item", "freq")
-    )
-    steps = prices.join_to(members, ["item"]).groupBy("anchor", "freq").sum("price")
-    cap = "sum(`sum(price)`) OVER (PARTITION BY anchor ORDER BY freq DESC)"
+    pairs = with_item_counts(pair_counts(baskets, min_count), counts)
+    members = pairs.selectExpr(
+        "IF(freq_a < freq_b, item_a, item_b) AS anchor",
+        "IF(freq_a < freq_b, item_b, item_a) AS item",
+        "freq",
+    ).union(frequent_items(counts, min_count).select("item", "item", "freq"))
+    steps = prices.join_to(members, ["item"]).groupBy("anchor", "freq")
+    cap = "sum(price) OVER (PARTITION BY anchor ORDER BY freq DESC)"
     return (
-        steps.selectExpr("anchor AS item", "freq", f"({target} - 1) DIV {cap} + 1 AS needed")
+        steps.agg(F.expr("sum(price) AS price"))
+        .selectExpr("anchor AS item", "freq", f"{target - 1} DIV {cap} + 1 AS needed")
         .where("needed <= freq")
         .groupBy("item")
-        .agg(F.expr(f"greatest(min(needed), {floor}) AS min_count"))
+        .agg(F.expr(f"greatest(min(needed), {min_count}) AS min_count"))
     )

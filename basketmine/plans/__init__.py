@@ -1,5 +1,6 @@
 """Batch jobs: operators put together between an input and a published output.
 
 A job refuses an output folder that exists, and its output appears whole or not at all. Faulty
-input goes to ``<output>/_quarantine``, or with ``strict=True`` fails the job.
+input goes to ``<output>/_quarantine``, or with ``strict=True`` fails the job. Input tables have
+the columns of the warehouse's, so a basket table brings a raw array ``item_ids``.
 """

@@ -34,7 +34,8 @@ def merge_baskets_job(
     with publishing(baskets.sparkSession, output) as draft:
         tallies = Quarantine.within(draft, strict).screen(tallies, "weight < 1", "tallies")
         accepted = tallies.where("weight IS NULL OR weight >= 1")
-        merge_baskets(as_baskets(baskets), as_baskets(accepted)).write.mode("append").parquet(draft)
+        merged = merge_baskets(as_baskets(baskets, "item_ids"), as_baskets(accepted, "item_ids"))
+        merged.write.mode("append").parquet(draft)
 
 
 def cart_baskets_job(events: DataFrame, output: str) -> DataFrame:

@@ -21,7 +21,7 @@ from basketmine.sources.versioned import VersionedTable
 def model_export_job(baskets: DataFrame, output: str, min_support: float = JOB_SUPPORT) -> None:
     """Mine a basket table and save the model as the text folders ``itemsets`` and ``ranking``."""
     with publishing(baskets.sparkSession, output) as draft:
-        model = mine(baskets, min_support)
+        model = mine(as_baskets(baskets, "item_ids"), min_support)
         write_counted_itemsets(model.itemsets, model.ranked, f"{draft}/itemsets")
         write_frequent_items(model.ranked, f"{draft}/ranking")
 

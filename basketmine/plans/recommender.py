@@ -9,7 +9,7 @@ from basketmine.functions.thresholds import JOB_SUPPORT, SAMPLE_FRACTION, SAMPLE
 from basketmine.operators.baskets import prune_baskets
 from basketmine.operators.mining import mine
 from basketmine.operators.recommend import recommend
-from basketmine.operators.rules import all_rules, improving_rules
+from basketmine.operators.rules import all_rules
 from basketmine.plans.rules import checked_rules
 from basketmine.sources.folders import exists, fingerprint, publishing
 from basketmine.sources.model_files import read_frequent_items, read_itemsets
@@ -52,7 +52,7 @@ def recommend_job(
         baskets = read_baskets(spark, training, quarantine, "training", fraction, seed)
         user_baskets = read_baskets(spark, users, quarantine, "users")
         model = mine(baskets, min_support)
-        _answer(user_baskets, materialize(all_rules(model.itemsets)), model.ranked, draft)
+        write_recommendations(recommend(user_baskets, all_rules(model.itemsets)), draft, "append")
 
 
 def saved_model_recommend_job(
@@ -67,9 +67,11 @@ def saved_model_recommend_job(
     """Write one item, or 0, per user line from a saved itemset file and ranking file."""
     with publishing(spark, output) as draft:
         quarantine = Quarantine.within(draft, strict)
-        rules = checked_rules(read_itemsets(spark, itemsets, quarantine, wide_counts), quarantine)
+        saved = materialize(read_itemsets(spark, itemsets, quarantine, wide_counts))
+        rules = checked_rules(saved, quarantine)
         ranked = read_frequent_items(spark, ranking, quarantine)
-        _answer(read_baskets(spark, users, quarantine, "users"), rules, ranked, draft)
+        baskets = prune_baskets(read_baskets(spark, users, quarantine, "users"), ranked)
+        write_recommendations(recommend(baskets, rules), draft, "append")
 
 
 def mine_and_recommend_job(
@@ -116,9 +118,4 @@ def mine_and_recommend_job(
     with publishing(spark, f"{output}/recommendations") as draft:
         quarantine = Quarantine.within(draft, strict)
         users = read_baskets(spark, f"{source}/{users_name}", quarantine, "users")
-        _answer(users, materialize(all_rules(itemsets)), ranked, draft)
-
-
-def _answer(users: DataFrame, rules: DataFrame, ranked: DataFrame, draft: str) -> None:
-    answers = recommend(prune_baskets(users, ranked), improving_rules(rules))
-    write_recommendations(answers, draft, "append")
+        write_recommendations(recommend(users, all_rules(itemsets)), draft, "append")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from basketmine.functions.thresholds import JOB_SUPPORT, MIN_CONFIDENCE, check_share
+from basketmine.operators.baskets import as_baskets
 from basketmine.operators.mining import frequent_itemsets
 from basketmine.operators.rules import (
     IS_USABLE_RULE,
@@ -34,9 +35,14 @@ def confident_rules_job(
     min_confidence: float = MIN_CONFIDENCE,
 ) -> None:
     """Mine a basket table and write the rules that reach a confidence as a Parquet table."""
-    check_share("min_confidence", min_confidence)
     with publishing(baskets.sparkSession, output) as draft:
-        confident_rules(frequent_itemsets(baskets, min_support), min_confidence).write.parquet(draft)
+        _mined_rules(baskets, min_support, min_confidence).write.parquet(draft)
+
+
+def _mined_rules(baskets: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+    check_share("min_confidence", min_confidence)
+    itemsets = frequent_itemsets(as_baskets(baskets, "item_ids"), min_support)
+    return confident_rules(itemsets, min_confidence)
 
 
 def rule_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -59,8 +65,7 @@ def rule_table_merge_job(
     The first run creates the table from the usable ``stored_rules``; later runs build on the table.
     """
     spark = baskets.sparkSession
-    check_share("min_confidence", min_confidence)
-    fresh = confident_rules(frequent_itemsets(baskets, min_support), min_confidence)
+    fresh = _mined_rules(baskets, min_support, min_confidence)
     if exists(spark, table):
         rules = rule_table(spark, table)
         rules.replace(merge_rules(rules.read(), fresh))

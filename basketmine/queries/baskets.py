@@ -76,9 +76,8 @@ GROUP BY ALL"""
 
 def merge_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baskets and the older tills' tallies as one weighted collection."""
-    tallies = read_table(spark, data_dir, "weighted_baskets").withColumnRenamed("item_ids", "items")
-    output = scratch_folder(spark)
-    merge_baskets_job(purchases(spark, data_dir), tallies, output)
+    output, tallies = scratch_folder(spark), read_table(spark, data_dir, "weighted_baskets")
+    merge_baskets_job(read_table(spark, data_dir, "baskets"), tallies, output)
     return spark.read.parquet(output).select(spaced("items").alias("basket"), "weight")
 
 

@@ -8,7 +8,7 @@ from basketmine.functions.thresholds import JOB_SUPPORT, MIN_CONFIDENCE
 from basketmine.operators import evaluation, shoppers
 from basketmine.operators import recommend as recommender
 from basketmine.operators.mining import frequent_itemsets
-from basketmine.operators.rules import all_rules, improving_rules
+from basketmine.operators.rules import all_rules
 from basketmine.queries import sql
 from basketmine.sources.warehouse import (
     catalogue,
@@ -152,7 +152,7 @@ GROUP BY setting.support_permille, confidence_percent"""
 def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How users' offers would move if rules mined from the training file replaced the stored ones."""
     itemsets = frequent_itemsets(materialize(training_baskets(spark, data_dir)), JOB_SUPPORT)
-    fresh = improving_rules(materialize(all_rules(itemsets)))
+    fresh = all_rules(itemsets)
     users = user_baskets(spark, data_dir).where("items IS NOT NULL")
     return evaluation.recommendation_changes(users, rules_in_service(spark, data_dir), fresh)
 

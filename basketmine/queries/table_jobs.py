@@ -7,7 +7,7 @@ from basketmine.functions.sets import spaced
 from basketmine.operators.itemsets import compare_models
 from basketmine.plans import baskets, models, rules
 from basketmine.queries import sql
-from basketmine.sources.warehouse import purchases, read_table
+from basketmine.sources.warehouse import read_table
 
 _FRESH_RULES = f"(FROM {sql.rules(sql.itemsets(sql.PURCHASES))} WHERE confidence >= 0.8)"
 
@@ -15,7 +15,7 @@ _FRESH_RULES = f"(FROM {sql.rules(sql.itemsets(sql.PURCHASES))} WHERE confidence
 def confident_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of confident rules that the job publishes for the baskets."""
     output = scratch_folder(spark)
-    rules.confident_rules_job(purchases(spark, data_dir), output)
+    rules.confident_rules_job(read_table(spark, data_dir, "baskets"), output)
     return spark.read.parquet(output).withColumn("antecedent", spaced("antecedent"))
 
 
@@ -26,7 +26,7 @@ SELECT {sql.spaced("antecedent")} AS antecedent, consequent, freq, confidence FR
 def rule_table_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules in service after freshly mined confident rules are merged into them."""
     table, stored = scratch_folder(spark), read_table(spark, data_dir, "stored_rules")
-    rules.rule_table_merge_job(purchases(spark, data_dir), stored, table)
+    rules.rule_table_merge_job(read_table(spark, data_dir, "baskets"), stored, table)
     return rules.rule_table(spark, table).read().withColumn("antecedent", spaced("antecedent"))
 
 

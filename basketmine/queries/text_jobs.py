@@ -1,7 +1,6 @@
 """The jobs, readers and writers that work on text files, run on the warehouse's tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketmine.execution import scratch_folder
 from basketmine.functions.sets import spaced
@@ -16,7 +15,7 @@ from basketmine.sources import model_files, text
 from basketmine.sources.quarantine import Quarantine
 from basketmine.sources.replay import export_lines
 from basketmine.sources.warehouse import (
-    purchases,
+    read_table,
     rules_in_service,
     tallied_purchases,
     training_baskets,
@@ -111,7 +110,7 @@ FROM {sql.lines("basket_lines")}"""
 def model_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the itemset file and the ranking file that the export job writes."""
     output = scratch_folder(spark)
-    models.model_export_job(purchases(spark, data_dir), output)
+    models.model_export_job(read_table(spark, data_dir, "baskets"), output)
     itemsets, ranking = (
         spark.read.text(f"{output}/{name}").selectExpr(f"'{name}' AS folder", "value AS line")
         for name in ("itemsets", "ranking")

@@ -43,7 +43,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         n_before += last - first + 1
     # One row per split: no more than the file listing that Spark holds for the scan anyway.
     schema = "file string, start bigint, first bigint, last bigint, shift bigint"
-    located = Lookup.of(constant_table(spark, offsets, schema)).join_to(lines, ["file", "start"], "left")
+    offsets = Lookup.of_constant(constant_table(spark, offsets, schema))
+    located = offsets.join_to(lines, ["file", "start"], "left")
     unknown = "raise_error('the input changed while it was read')"
     return located.selectExpr(f"IF(id BETWEEN first AND last, id + shift, {unknown}) AS line_no", "line")
 

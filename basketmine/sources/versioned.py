@@ -98,6 +98,8 @@ class VersionedTable:
         folders = self._folders()
         if version is None:
             version = max((number + 1 for _, number in folders), default=0)
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
         if (kind, version) not in folders:
             with publishing(self.spark, f"{self.path}/{kind}={version}") as draft:
                 rows.write.partitionBy(*self.partition_by).parquet(draft)

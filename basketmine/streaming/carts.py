@@ -15,7 +15,7 @@ from basketmine.operators.carts import (
     visit_pieces,
 )
 from basketmine.operators.ordering import top_per_group
-from basketmine.operators.recommend import index_rules, recommend
+from basketmine.operators.recommend import RuleSet, recommend
 from basketmine.operators.rules import usable_rules
 from basketmine.sources.warehouse import SCHEMAS
 from basketmine.streaming.job import StreamJob
@@ -69,7 +69,7 @@ class CartOfferStream(StreamJob):
 
     def __init__(self, spark: SparkSession, source: str, folder: str, rules: DataFrame):
         super().__init__(spark, source, folder)
-        self.rules = index_rules(usable_rules(rules))
+        self.rules = RuleSet(usable_rules(rules))
         self.moves = self._table(
             "moves",
             "cart_id bigint, item int, "

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketmine.functions.thresholds import JOB_SUPPORT, check_share
 from basketmine.operators.incremental import refresh_itemsets, track_itemsets
-from basketmine.operators.recommend import index_rules, recommend
+from basketmine.operators.recommend import RuleSet, recommend
 from basketmine.operators.rules import usable_rules
 from basketmine.plans.models import ModelTable
 from basketmine.sources.text import parse_baskets
@@ -19,7 +19,7 @@ class RecommendationStream(StreamJob):
 
     def __init__(self, spark: SparkSession, source: str, folder: str, rules: DataFrame):
         super().__init__(spark, source, folder)
-        self.rules = index_rules(usable_rules(rules))
+        self.rules = RuleSet(usable_rules(rules))
         self.quarantine = self._table("quarantine", self.source_schema)
         self.answers = self._table("answers", "line_id bigint, item int, confidence double")
 

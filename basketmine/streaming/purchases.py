@@ -9,9 +9,9 @@ from basketmine.execution import measure
 from basketmine.functions.dates import utc_date, utc_week
 from basketmine.functions.thresholds import JOB_SUPPORT, MIN_CONFIDENCE, check_share, support_count
 from basketmine.operators.baskets import as_baskets
+from basketmine.operators.containment import PatternIndex
 from basketmine.operators.incremental import add_item_counts
 from basketmine.operators.mining import mine
-from basketmine.operators.recommend import index_rules
 from basketmine.operators.rules import usable_rules
 from basketmine.plans.baskets import BasketTable
 from basketmine.sources.warehouse import SCHEMAS
@@ -97,7 +97,7 @@ class RuleMonitorStream(StreamJob):
     ):
         super().__init__(spark, source, folder)
         confident = F.col("confidence") >= check_share("min_confidence", min_confidence)
-        self.rules = index_rules(usable_rules(rules).where(confident))
+        self.rules = PatternIndex.of(usable_rules(rules).where(confident), "antecedent")
         self.figures = self._table(
             "figures",
             "rule_id bigint, week_start date, n_antecedent bigint, n_both bigint, "
