@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
@@ -66,11 +66,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def measure(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def written_table(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for loops that join a result with itself.
+
+    A checkpoint inherits its plan's size estimate, which every self-join squares until planning
+    stalls on the huge number. A Parquet table starts afresh from its true size.
+    """
+    path = scratch_folder(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def measure(
+    df: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``df`` and evaluate SQL aggregates over it in the same pass."""
     observation = Observation()
     metrics = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
-    return materialize(df.observe(observation, *metrics)), observation.get
+    return store(df.observe(observation, *metrics)), observation.get
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -107,10 +120,12 @@ class Lookup:
     metrics: Mapping[str, Any]
 
     @classmethod
-    def of(cls, df: DataFrame, **aggregates: str) -> "Lookup":
+    def of(
+        cls, df: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, **aggregates: str
+    ) -> "Lookup":
         """Materialize ``df`` and measure its size, along with any further SQL aggregates."""
         n_bytes = f"coalesce(sum({_row_bytes(df.schema)}), 0)"
-        rows, metrics = measure(df, n_rows="count(*)", n_bytes=n_bytes, **aggregates)
+        rows, metrics = measure(df, store, n_rows="count(*)", n_bytes=n_bytes, **aggregates)
         return cls(rows, metrics["n_rows"], metrics["n_bytes"] <= BROADCAST_BYTES.of(df), metrics)
 
     @classmethod

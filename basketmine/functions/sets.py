@@ -19,6 +19,11 @@ def item_set(column: str) -> Column:
     return F.sort_array(distinct_items(column))
 
 
+def all_but_last(column: str) -> Column:
+    """The array without its last element; an empty array stays empty."""
+    return F.expr(f"slice({column}, 1, greatest(size({column}) - 1, 0))")
+
+
 def spaced(column: str) -> Column:
     """The items in their present order, joined by single spaces."""
     return F.expr(f"array_join(CAST({column} AS ARRAY<STRING>), ' ')")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.execution import materialize, measure
+from basketmine.execution import materialize, measure, written_table
 from basketmine.operators.baskets import relabel_baskets
 from basketmine.operators.mining import mine
 from basketmine.operators.rules import all_rules
@@ -27,7 +27,7 @@ def category_ancestors(categories: DataFrame) -> DataFrame:
             "next AS farthest",
         )
         open_ended = "count_if(size(ancestors) > n_before AND farthest IS NOT NULL)"
-        known, growing = measure(doubled, n=open_ended)
+        known, growing = measure(doubled, written_table, n=open_ended)
         if growing["n"] == 0:
             return known.select("category_id", "ancestors")
 

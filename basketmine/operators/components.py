@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.execution import Lookup, materialize, measure
+from basketmine.execution import Lookup, materialize, measure, written_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -41,6 +41,6 @@ def _flatten(forest: DataFrame) -> Lookup:
         for _ in range(3):
             walk = _follow(walk.selectExpr("node", "reached", "reached AS before"), "reached", pointers)
         jumped = walk.selectExpr("node AS source", "reached AS target", "reached != before AS moving")
-        pointers = Lookup.of(jumped, n_moving="count_if(moving)")
+        pointers = Lookup.of(jumped, written_table, n_moving="count_if(moving)")
         if pointers.metrics["n_moving"] == 0:
             return pointers

@@ -6,8 +6,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.execution import Lookup, materialize, measure
+from basketmine.execution import Lookup, materialize, measure, written_table
 from basketmine.functions.kernels import SetMatcher, split_groups
+from basketmine.functions.sets import all_but_last
 from basketmine.operators.baskets import weighted
 from basketmine.operators.containment import PatternIndex
 
@@ -82,8 +83,8 @@ def extensions(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Each is the union of two sets that differ in their last item only (Agrawal and Srikant, 1994).
     A stem has at most one row per frequent item, however many baskets there are.
     """
-    stems = itemsets.where("size(items) > 0").selectExpr(
-        *by, "slice(items, 1, size(items) - 1) AS _stem", "element_at(items, -1) AS _low"
+    stems = itemsets.select(
+        *by, all_but_last("items").alias("_stem"), F.expr("try_element_at(items, -1) AS _low")
     )
     siblings = stems.join(stems.withColumnRenamed("_low", "_high"), [*by, "_stem"])
     return siblings.where("_low < _high").selectExpr(
@@ -118,4 +119,4 @@ def count_to_completion(
         missing, size = measure(missing, n="count(*)")
         if size["n"] == 0:
             return counted.where(frequent)
-        counted = materialize(counted.unionByName(count(missing)))
+        counted = written_table(counted.unionByName(count(missing)))

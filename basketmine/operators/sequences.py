@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.execution import Lookup, materialize, measure, shuffle_partitions
+from basketmine.functions.sets import all_but_last
 from basketmine.functions.thresholds import support_count
 from basketmine.operators.items import item_counts
 from basketmine.operators.ordering import neighbours
@@ -63,8 +64,8 @@ def _occurrences(steps: DataFrame, patterns: DataFrame) -> DataFrame:
     position after the match so far, so a sequence stays spread over the tasks.
     """
     steps = materialize(steps.select("sequence_id", "item", "position"))
-    patterns = patterns.selectExpr(
-        "items", "slice(items, 1, size(items) - 1) AS prefix", "element_at(items, -1) AS item"
+    patterns = patterns.select(
+        "items", all_but_last("items").alias("prefix"), F.expr("try_element_at(items, -1) AS item")
     )
     matches = Lookup.of(patterns.where("size(prefix) = 0")).join_to(steps, ["item"])
     found = patterns.select("items").limit(0)
