@@ -64,7 +64,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, job in (JOBS | STREAMS).items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         for parameter in inspect.signature(job).parameters.values():
             _add_argument(command, parameter)
@@ -84,8 +85,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     elif kind is bool:
         command.add_argument(flag, action="store_true")
     else:
-        value_type = next(iter(get_args(kind)), kind)
-        command.add_argument(flag, type=value_type, default=parameter.default, help="default: %(default)s")
+        value_type, default = next(iter(get_args(kind)), kind), parameter.default
+        command.add_argument(flag, type=value_type, default=default, help=f"default: {default}")
 
 
 def _call(job: Callable, spark: SparkSession, arguments: argparse.Namespace) -> object:

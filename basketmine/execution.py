@@ -33,8 +33,11 @@ BROADCAST_BYTES = Limit("spark.basketmine.broadcastBytes", 64 * 2**20)
 INLINE_ITEMS = Limit("spark.basketmine.inlineItems", 1024)
 # The most basket items that one task gathers before its work is split.
 TASK_ITEMS = Limit("spark.basketmine.taskItems", 16_000_000)
-# Over how many tasks each key is spread when a lookup table is too large to broadcast.
-JOIN_SALTS = Limit("spark.basketmine.joinSalts", 32)
+# The most rows of one key that a task joins, when the other side is too large to broadcast.
+KEY_ROWS = Limit("spark.basketmine.keyRows", 1_000_000)
+
+# A stream's keys cannot be counted ahead, so all of them get this many salts.
+_STREAM_SALTS = 16
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -139,17 +142,13 @@ class Lookup:
     ) -> DataFrame:
         """Join ``facts`` (left) to the lookup on equal ``on`` columns and a SQL condition.
 
-        A lookup within the broadcast limit leaves the facts where they are. A larger one is
-        copied once per salt, so that the facts of one hot key are shared among many tasks.
+        A lookup within the broadcast limit leaves the facts where they are. With a larger one
+        both sides are shuffled, and the facts of a hot key are shared among many tasks.
         """
         if self.fits_broadcast:
             keys, rows = list(on), F.broadcast(self.rows)
         else:
-            salts = JOIN_SALTS.of(facts)
-            keys = [*on, "_salt"]
-            facts = facts.selectExpr("*", f"int(pmod(xxhash64(*), {salts})) AS _salt")
-            rows = self.rows.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
-            rows = rows.hint("merge")
+            keys, (facts, rows) = [*on, "_salt"], _salted(facts, self.rows, list(on))
         renamed = {key: f"_lookup_{key}" for key in keys}
         equal = " AND ".join(f"`{key}` = `{other}`" for key, other in renamed.items())
         joined = facts.join(
@@ -158,6 +157,28 @@ class Lookup:
         return joined.drop("_salt", *renamed.values())
 
 
+def _salted(facts: DataFrame, lookup: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Give each fact one ``_salt`` of its key, and copy each lookup row for all salts of its key.
+
+    A key has a salt per ``KEY_ROWS`` facts, so the list of the keys that have several is shorter
+    than the list of tasks.
+    """
+    if facts.isStreaming:
+        sides = [side.selectExpr("*", f"{_STREAM_SALTS} AS _salts") for side in (facts, lookup)]
+    else:
+        salts = facts.groupBy(on).agg(F.expr(f"ceil(count(*) / {KEY_ROWS.of(facts)}) AS _salts"))
+        hot = F.broadcast(materialize(salts.where("_salts > 1")))
+        hot = hot.withColumnsRenamed({key: f"_hot_{key}" for key in on})
+        same_key = F.expr(" AND ".join(f"`{key}` <=> `_hot_{key}`" for key in on))
+        sides = [side.join(hot, same_key, "left") for side in (facts, lookup)]
+    one_salt = F.pmod(F.xxhash64(*facts.columns), F.expr("coalesce(_salts, 1L)"))
+    all_salts = F.expr("explode(sequence(0L, coalesce(_salts, 1L) - 1)) AS _salt")
+    return (
+        sides[0].select(*facts.columns, one_salt.alias("_salt")),
+        sides[1].select(*lookup.columns, all_salts).hint("merge"),
+    )
+
+
 def _row_bytes(schema: StructType) -> str:
     """SQL for the approximate size of a row in Spark's binary format."""
     terms = [f"{8 + 8 * len(schema)}L"]

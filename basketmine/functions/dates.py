@@ -1,5 +1,8 @@
 """Calendar expressions that ignore the session's time zone."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,7 +11,8 @@ _SECONDS_PER_DAY = 24 * 60 * 60
 
 def utc_date(timestamp: str) -> Column:
     """The UTC date of an instant."""
-    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {_SECONDS_PER_DAY})))")
+    days = f"int(floor(unix_seconds({timestamp}) / {_SECONDS_PER_DAY}))"
+    return F.expr(f"date_from_unix_date({days})")
 
 
 def utc_week(timestamp: str) -> Column:
@@ -19,3 +23,9 @@ def utc_week(timestamp: str) -> Column:
 def utc_month(timestamp: str) -> Column:
     """The first day of the UTC month of an instant."""
     return F.trunc(utc_date(timestamp), "month")
+
+
+def is_one_of(column: str, days: Iterable[date]) -> Column:
+    """Whether a date is among ``days``, as a filter that reaches a Parquet scan."""
+    literals = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"{column} IN ({literals})" if literals else "false")

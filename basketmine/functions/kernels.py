@@ -157,8 +157,9 @@ def fire_rules(
             rule, word = applies.nonzero()
             if not len(rule):
                 break
-            np.bitwise_or.at(bits, (targets[rule], word), applies[rule, word])
-            bit = np.flatnonzero(np.unpackbits(applies[rule, word].view(np.uint8), bitorder="little"))
+            gained = applies[rule, word]
+            np.bitwise_or.at(bits, (targets[rule], word), gained)
+            bit = np.flatnonzero(np.unpackbits(gained.view(np.uint8), bitorder="little"))
             rule, row = rule[bit >> 6], block.start + 64 * word[bit >> 6] + (bit & 63)
             _, first = np.unique(row * len(bits) + targets[rule], return_index=True)
             yield step, row[first], rule[first]
@@ -176,10 +177,12 @@ def co_occurrences(
     grow with the square of a long row, and only counts that reach ``min_count`` leave the task.
     If both sides are the same array, each pair is counted once, under its smaller item.
     """
-    items = pa.concat_arrays([left.flatten().unique(), right.flatten().unique()]).unique().sort()
     own = is_own(left.flatten().to_numpy()) if is_own else slice(None)
-    left_codes, rows = _codes(left, items)[own], _owners(left)[own]
+    values, rows = left.flatten().to_numpy()[own], _owners(left)[own]
+    items = pa.concat_arrays([pa.array(values).unique(), right.flatten().unique()]).unique().sort()
+    left_codes = pc.index_in(values, items).to_numpy().astype(np.int64)
     order = left_codes.argsort()
+    order = order[np.bincount(left_codes)[left_codes[order]] >= min_count]
     left_codes, rows, sizes = left_codes[order], rows[order], _lengths(right)
     partners = pa.LargeListArray.from_arrays(np.append(0, sizes.cumsum()), _codes(right, items))
     work = np.bincount(left_codes, sizes[rows]).cumsum() // _WORKING_WORDS

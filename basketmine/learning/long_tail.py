@@ -4,47 +4,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.execution import Lookup, materialize
-from basketmine.operators.items import Census, item_counts, popular_unowned, rank_items
+from basketmine.operators.items import Census, popular_candidates, rank_items
 from basketmine.operators.ordering import top_per_group
 from basketmine.operators.pairs import both_ways, pair_counts
 from basketmine.operators.shoppers import purchase_histories
 
-# One shopper in common is no evidence. Shrinkage discounts items that have few buyers.
-_MIN_COMMON_BUYERS = 2
+# Fewer shoppers in common are no evidence, and shrinkage discounts items that have few buyers.
+_MIN_COMMON_BUYERS = 3
 _SHRINKAGE = 5
 
 
 def long_tail_recommendations(
-    baskets: DataFrame, n: int, min_count: int = 2, one_in: int = 100, n_neighbours: int = 20
+    baskets: DataFrame, n: int, min_count: int = 2, one_in: int = 100, min_share: float = 0.15
 ) -> DataFrame:
     """For each shopper who bought a rare item, ``n`` rare items they have not bought, by ``place``.
 
     An item is rare if it is in at least ``min_count`` baskets but fewer than one in ``one_in``.
-    The model is item-based nearest neighbours (Deshpande and Karypis, 2004): each item votes for
-    the ``n_neighbours`` items that most of its buyers bought too, with that share. Popularity
-    adds a trace to the ``score``, which fills the list when there are too few votes.
+    The model is item-based (Deshpande and Karypis, 2004): an item votes for every item that at
+    least ``min_share`` of its buyers bought too, with that share. Popularity adds a trace to the
+    ``score``, which fills the list when there are too few votes.
     """
     census = Census.of(baskets)
     rare = census.counts.where(f"freq >= {min_count} AND freq * {one_in} < {census.n_baskets}")
     histories = purchase_histories(baskets, rare).selectExpr("shopper_id AS basket_id", "items")
     histories = materialize(histories)
 
-    common = both_ways(pair_counts(histories, _MIN_COMMON_BUYERS))
-    buyers = item_counts(histories).toDF("item_a", "n_buyers")
+    buyers = Census.of(histories)
+    vote = f"freq / (n_buyers + {_SHRINKAGE}) AS vote"
     neighbours = (
-        top_per_group(common, "item_a", "freq DESC, item_b", n_neighbours)
-        .join(buyers, "item_a")
-        .selectExpr("item_a AS owned", "item_b AS item", f"freq / (n_buyers + {_SHRINKAGE}) AS vote")
+        both_ways(pair_counts(histories, _MIN_COMMON_BUYERS, buyers))
+        .join(buyers.counts.selectExpr("item AS item_a", "freq AS n_buyers"), "item_a")
+        .selectExpr("item_a AS owned", "item_b AS item", vote)
+        .where(f"vote >= {min_share}")
     )
 
-    owned = histories.selectExpr("basket_id", "items", "explode(items) AS owned")
-    votes = Lookup.of(neighbours).join_to(owned, ["owned"], condition="NOT array_contains(items, item)")
-    fillers = popular_unowned(histories, rank_items(rare), n)
+    owned = histories.selectExpr("basket_id", "explode(items) AS owned")
+    votes = Lookup.of(neighbours).join_to(owned, ["owned"]).select("basket_id", "item", "vote")
+    fillers = popular_candidates(histories, rank_items(rare), n)
+    # A null vote marks an owned item; searching a long history once per vote would be quadratic.
     scores = (
-        votes.select("basket_id", "item", "vote")
-        .union(fillers.selectExpr("basket_id", "item", f"freq / {census.n_baskets}"))
+        votes.union(fillers.selectExpr("basket_id", "item", f"freq / {census.n_baskets}"))
+        .union(owned.selectExpr("*", "NULL"))
         .groupBy(F.expr("basket_id AS shopper_id"), "item")
-        .agg(F.expr("round(sum(vote), 9) AS score"))
+        .agg(F.expr("round(sum(vote), 9) AS score"), F.expr("any(vote IS NULL) AS is_owned"))
+        .where("NOT is_owned")
     )
     best = top_per_group(scores, "shopper_id", "score DESC, item", n)
     return best.select("shopper_id", "place", "item", "score")

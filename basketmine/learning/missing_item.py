@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 from basketmine.execution import measure
 from basketmine.functions.kernels import indicator_matrix
 from basketmine.operators.baskets import item_type
-from basketmine.operators.items import Census, popular_unowned, rank_items
+from basketmine.operators.items import Census, popular_candidates, rank_items
 
 
 def hide_one_item(baskets: DataFrame) -> DataFrame:
     """Take a ``hidden_item`` out of each basket of two or more: the one with the smallest MD5 of
     ``<basket_id>:<item>``, which is arbitrary but repeatable."""
     draws = "transform(items, item -> struct(md5(concat(basket_id, ':', item)), item AS item))"
-    trials = baskets.where("size(items) > 1").selectExpr("*", f"array_min({draws}).item AS hidden_item")
-    return trials.withColumn("items", F.expr("array_remove(items, hidden_item)"))
+    return (
+        baskets.where("size(items) > 1")
+        .withColumn("hidden_item", F.expr(f"array_min({draws}).item"))
+        .withColumn("items", F.expr("array_remove(items, hidden_item)"))
+    )
 
 
 def _inverse(matrix: np.ndarray) -> np.ndarray:
@@ -38,10 +41,10 @@ def _inverse(matrix: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class MissingItemModel:
-    """A ridge regression of each item of a vocabulary on the others (EASE; Steck, 2019).
+    """A ridge regression of each frequent item on the others (EASE; Steck, 2019).
 
     It has a closed form in the items' co-occurrence counts, so training is one pass over the
-    baskets and one inversion of a matrix whose size is set by the vocabulary, not by the data.
+    baskets and one inversion of a matrix whose size is set by the support, not by their number.
     """
 
     vocabulary: pa.Array
@@ -50,12 +53,13 @@ class MissingItemModel:
 
     @classmethod
     def train(
-        cls, baskets: DataFrame, vocabulary_size: int = 256, ridge: float = 20.0
+        cls, baskets: DataFrame, min_support: float = 0.003, min_count: int = 3, ridge: float = 20.0
     ) -> "MissingItemModel":
-        """Fit the model to the ``vocabulary_size`` most frequent items."""
-        counts = Census.of(baskets).counts
-        commonest = counts.orderBy(F.desc("freq"), "item").limit(vocabulary_size)
-        vocabulary = commonest.toArrow()["item"].combine_chunks()
+        """Fit the model. Its vocabulary is the items that reach the support."""
+        census = Census.of(baskets)
+        frequent = census.frequent(min_support, min_count).select("item", "freq").toArrow()
+        by_rank = frequent.sort_by([("freq", "descending"), ("item", "ascending")])
+        vocabulary = by_rank["item"].combine_chunks()
 
         def co_occurrence_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros((len(vocabulary), len(vocabulary)))
@@ -70,7 +74,7 @@ class MissingItemModel:
         gram.flat[cells["cell"].to_numpy()] += cells["n"].to_numpy()
         precision = _inverse(gram)
         # Whole-number weights add up exactly, so equal baskets get equal scores in any batch.
-        return cls(vocabulary, np.rint(-precision / precision.diagonal() * 2**30), counts)
+        return cls(vocabulary, np.rint(-precision / precision.diagonal() * 2**30), census.counts)
 
     def predict(self, baskets: DataFrame) -> DataFrame:
         """Add ``predicted_item``: the best scoring item that the basket does not hold.
@@ -94,10 +98,15 @@ class MissingItemModel:
         if gaps["n"] == 0:
             return predicted
         unanswered = predicted.where("predicted_item IS NULL").select("basket_id", "items")
+        held = unanswered.selectExpr("basket_id", "explode(items) AS item")
         fallback = (
-            popular_unowned(unanswered, rank_items(self.counts), 1)
+            popular_candidates(unanswered, rank_items(self.counts), 1)
+            .join(held, ["basket_id", "item"], "left_anti")
             .groupBy("basket_id")
             .agg(F.expr("min_by(item, rank) AS fallback"))
         )
-        filled = predicted.join(fallback, "basket_id", "left")
-        return filled.withColumn("predicted_item", F.coalesce("predicted_item", "fallback")).drop("fallback")
+        return (
+            predicted.join(fallback, "basket_id", "left")
+            .withColumn("predicted_item", F.coalesce("predicted_item", "fallback"))
+            .drop("fallback")
+        )

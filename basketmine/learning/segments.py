@@ -36,7 +36,8 @@ def basket_segments(
     def encoded(rows: DataFrame) -> DataFrame:
         return encoder.transform(rows.selectExpr("*", "CAST(items AS ARRAY<STRING>) AS words"))
 
-    points = materialize(encoded(compact_baskets(prune_baskets(baskets, ranked))).select("features", "weight"))
+    distinct = compact_baskets(prune_baskets(baskets, ranked))
+    points = materialize(encoded(distinct).select("features", "weight"))
     trainer = KMeans(k=n_segments, weightCol="weight", predictionCol="segment", tol=0.02)
     fits = []
     for seed in range(attempts):

@@ -21,7 +21,7 @@ def item_vectors(baskets: DataFrame, min_count: int, size: int = 32, hops: int =
     """
     census = Census.of(baskets)
     counts = census.counts.where(f"freq >= {min_count}")
-    pairs = with_item_counts(both_ways(pair_counts(baskets, _MIN_TOGETHER)), counts)
+    pairs = with_item_counts(both_ways(pair_counts(baskets, _MIN_TOGETHER, census)), counts)
     excess = f"(freq - freq_a / {census.n_baskets} * freq_b) / sqrt(double(freq_a) * freq_b)"
     ties = materialize(
         pairs.selectExpr("item_a AS item", "item_b AS other", f"{excess} AS tie")

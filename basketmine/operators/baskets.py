@@ -21,9 +21,14 @@ def item_type(baskets: DataFrame, column: str = "items") -> str:
     return baskets.schema[column].dataType.elementType.simpleString()
 
 
-def weighted(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Only ``by``, ``items`` and ``weight``. A missing or null weight is 1."""
-    weight = "coalesce(bigint(weight), 1L)" if "weight" in baskets.columns else "1L"
+def weighted(baskets: DataFrame, by: Sequence[str] = (), signed: bool = False) -> DataFrame:
+    """Only ``by``, ``items`` and ``weight``. A missing or null weight is 1; one below 1 fails the
+    job, unless weights are ``signed`` because baskets are being taken back."""
+    weight = "1L"
+    if "weight" in baskets.columns:
+        weight = "coalesce(bigint(weight), 1L)"
+        if not signed:
+            weight = f"IF(weight < 1, raise_error('a basket weight must be positive'), {weight})"
     return baskets.selectExpr(*by, "items", f"{weight} AS weight")
 
 

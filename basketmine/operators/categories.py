@@ -1,7 +1,6 @@
 """Mining at the level of a product hierarchy."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from basketmine.execution import materialize, measure, written_table
 from basketmine.operators.baskets import relabel_baskets

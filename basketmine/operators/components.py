@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         between = _follow(_follow(edges, "a", trees), "b", trees).where("a != b").distinct()
         edges, size = measure(between, n="count(*)")
         if size["n"] == 0:
-            return members
+            return materialize(members)
 
 
 def _follow(rows: DataFrame, column: str, pointers: Lookup) -> DataFrame:
@@ -39,8 +39,8 @@ def _flatten(forest: DataFrame) -> Lookup:
     while True:
         walk = pointers.rows.selectExpr("source AS node", "target AS reached")
         for _ in range(3):
-            walk = _follow(walk.selectExpr("node", "reached", "reached AS before"), "reached", pointers)
-        jumped = walk.selectExpr("node AS source", "reached AS target", "reached != before AS moving")
-        pointers = Lookup.of(jumped, written_table, n_moving="count_if(moving)")
+            walk = _follow(walk.withColumn("before", F.col("reached")), "reached", pointers)
+        jumped = walk.selectExpr("node AS source", "reached AS target", "before AS passed")
+        pointers = Lookup.of(jumped, written_table, n_moving="count_if(passed != target)")
         if pointers.metrics["n_moving"] == 0:
             return pointers

@@ -33,7 +33,7 @@ class PatternIndex:
         crowded = counts.orderBy(F.desc("freq"), "item").limit(_CROWDED_ITEMS).collect()
         crowded = array_literal([row.item for row in crowded], item_type(patterns, column))
         rarest_first = F.reverse(F.array_union(F.array_intersect(crowded, column), column))
-        keyed = patterns.withColumn("_probes", rarest_first).selectExpr("*", "get(_probes, 0) AS _key")
+        keyed = patterns.withColumn("_probes", rarest_first).withColumn("_key", F.get("_probes", 0))
         return cls(Lookup.of(keyed), by)
 
     def join_to(self, baskets: DataFrame, how: str = "inner", condition: str = "true") -> DataFrame:

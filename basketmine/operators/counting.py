@@ -39,7 +39,7 @@ def itemset_counter(
     uncounted = numbered.rows.selectExpr("_set", "0L AS weight", "struct(* EXCEPT (_set)) AS row")
 
     def count(baskets: DataFrame) -> DataFrame:
-        sums = match(weighted(baskets, by))
+        sums = match(weighted(baskets, by, signed=True))
         if not numbered.fits_broadcast:
             sums = sums.groupBy("_set").agg(F.expr("sum(weight) AS weight"))
         return (

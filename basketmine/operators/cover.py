@@ -75,9 +75,9 @@ def _distinct_baskets(baskets: DataFrame, model: Model) -> DataFrame:
 def _leaders(candidates: DataFrame) -> DataFrame:
     """The candidates that save more than every candidate they overlap, best first. They are
     disjoint, so one count serves them all."""
-    members = candidates.selectExpr("explode(items) AS item", "struct(saving, items, total, freq) AS set")
     return (
-        members.groupBy("item")
+        candidates.selectExpr("explode(items) AS item", "struct(saving, items, total, freq) AS set")
+        .groupBy("item")
         .agg(F.expr("max(set) AS set"))
         .groupBy("set")
         .count()

@@ -58,14 +58,24 @@ def holdout_hit_rate(
 
     def outcome(support: float) -> DataFrame:
         floor = support_count(model.census.n_baskets, support, min_count)
-        rows = [
-            f"""struct({support!r}D AS support, {least!r}D AS confidence,
-                coalesce(sum(weight), 0) AS n_trials,
-                coalesce(sum(IF(item IS NOT NULL AND confidence >= {least!r}D, weight, 0)), 0) AS n_offers,
-                coalesce(sum(IF(item = hidden AND confidence >= {least!r}D, weight, 0)), 0) AS n_hits)"""
-            for least in confidences
-        ]
         offers = recommend(trials, rules.where(f"freq >= {floor}"), default=None)
-        return offers.selectExpr(f"inline(array({', '.join(rows)}))")
+        return _tally(offers, confidences).selectExpr(f"{support!r}D AS support", "*")
 
     return union_all(map(outcome, supports))
+
+
+def _tally(offers: DataFrame, confidences: Sequence[float]) -> DataFrame:
+    """One row of totals per least confidence, even if there are no trials."""
+
+    def total(condition: str) -> str:
+        return f"coalesce(sum(weight) FILTER (WHERE {condition}), 0)"
+
+    rows = []
+    for least in confidences:
+        is_offered = f"item IS NOT NULL AND confidence >= {least!r}D"
+        rows.append(
+            f"""struct({least!r}D AS confidence, {total("true")} AS n_trials,
+                {total(is_offered)} AS n_offers,
+                {total(f"{is_offered} AND item = hidden")} AS n_hits)"""
+        )
+    return offers.selectExpr(f"inline(array({', '.join(rows)}))")

@@ -69,8 +69,9 @@ def itemset_drift(
     model = mine(baskets, min_support, min_count=min_count, by=[period])
     totals = model.census.totals
     # The calendar bounds this list, not the number of baskets.
-    periods = array_literal([row.asDict() for row in totals.collect()], totals.schema.simpleString())
-    grid = model.itemsets.select("items").distinct().select("items", F.inline(periods))
+    periods = [row.asDict() for row in totals.collect()]
+    each_period = F.inline(array_literal(periods, totals.schema.simpleString()))
+    grid = model.itemsets.select("items").distinct().select("items", each_period)
     counted = count_itemsets(baskets, grid, by=[period])
     earlier = f"lag(support) OVER (PARTITION BY items ORDER BY {period})"
     return counted.selectExpr("items", period, "freq", "freq / n_baskets AS support").selectExpr(

@@ -22,7 +22,8 @@ _SLACK = 0.85
 def add_item_counts(counts: DataFrame, changes: DataFrame) -> DataFrame:
     """Add baskets, whose ``weight`` may be negative, to counts per ``item``. The null item counts
     all baskets. Items that fall to zero lose their row."""
-    members = weighted(changes).selectExpr("explode(concat(items, array(NULL)))", "weight")
+    changes = weighted(changes, signed=True)
+    members = changes.selectExpr("explode(concat(items, array(NULL)))", "weight")
     both = counts.select("item", "freq").union(members)
     return both.groupBy("item").agg(F.expr("sum(freq) AS freq")).where("freq > 0")
 
@@ -30,8 +31,8 @@ def add_item_counts(counts: DataFrame, changes: DataFrame) -> DataFrame:
 def track_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
     """Mine the tracked counts of ``baskets`` afresh."""
     model = mine(baskets, _SLACK * check_share("min_support", min_support))
-    short = model.census.tallies.selectExpr("array_compact(array(item)) AS items", "freq")
-    counts = short.union(count_itemsets(baskets, extensions(model.itemsets)))
+    longer = count_itemsets(baskets, extensions(model.itemsets))
+    counts = _as_itemsets(model.census.tallies).union(longer)
     return _flagged(counts, model.census.n_baskets, min_support)
 
 
@@ -42,7 +43,7 @@ def refresh_itemsets(
     taken back. ``baskets``, the whole new state, is read only if the border was crossed."""
     changes = materialize(changes.select("items", "weight"))
     short = tracked.where("size(items) < 2").selectExpr("get(items, 0) AS item", "freq")
-    short = add_item_counts(short, changes).selectExpr("array_compact(array(item)) AS items", "freq")
+    short = _as_itemsets(add_item_counts(short, changes))
     longer = tracked.where("size(items) > 1").selectExpr("items", "freq AS before")
     longer = count_itemsets(changes, longer).selectExpr("items", "before + freq")
     counts, total = measure(short.union(longer), n="sum(IF(size(items) = 0, freq, 0))")
@@ -52,6 +53,10 @@ def refresh_itemsets(
     return track_itemsets(baskets, min_support)
 
 
+def _as_itemsets(item_counts: DataFrame) -> DataFrame:
+    return item_counts.selectExpr("array_compact(array(item)) AS items", "freq")
+
+
 def _flagged(counts: DataFrame, n_baskets: int, min_support: float) -> DataFrame:
     floor = support_count(n_baskets, min_support)
     return counts.selectExpr("items", "freq", f"size(items) > 0 AND freq >= {floor} AS is_frequent")

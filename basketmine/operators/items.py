@@ -53,24 +53,32 @@ class Census:
     """What one pass over the baskets tells about their items.
 
     ``tallies`` holds ``freq`` and ``volume``, the summed size of the rows that hold the item. Each
-    group also has a row with a null item, which stands for all of its baskets.
+    group also has a row with a null item, which stands for all of its baskets. ``n_mentions`` is
+    the summed size of all rows, and ``n_meetings`` the summed volume of all items.
     """
 
     tallies: DataFrame
     by: Sequence[str]
     n_baskets: int
+    n_mentions: int
+    n_meetings: int
 
     @classmethod
-    def of(cls, baskets: DataFrame, by: Sequence[str] = ()) -> "Census":
-        members = weighted(baskets, by).selectExpr(*by, "items", "weight", "size(items) AS size")
-        members = members.selectExpr("*", "explode(concat(items, array(NULL))) AS item")
-        tallies, total = measure(
+    def of(cls, baskets: DataFrame, by: Sequence[str] = (), sized_by: str = "items") -> "Census":
+        """Count the ``items``. The size of a row is that of its array ``sized_by``."""
+        sized = baskets.selectExpr("*", f"size({sized_by}) AS _size")
+        members = weighted(sized, [*by, "_size"]).selectExpr(
+            "*", "explode(concat(items, array(NULL))) AS item"
+        )
+        tallies, totals = measure(
             members.groupBy(*by, "item").agg(
-                F.expr("sum(weight) AS freq"), F.expr("sum(size) AS volume")
+                F.expr("sum(weight) AS freq"), F.expr("sum(_size) AS volume")
             ),
-            n_baskets="sum(IF(item IS NULL, freq, 0))",
+            n_baskets="coalesce(sum(IF(item IS NULL, freq, 0)), 0)",
+            n_mentions="coalesce(sum(IF(item IS NULL, volume, 0)), 0)",
+            n_meetings="coalesce(sum(IF(item IS NULL, 0, volume)), 0)",
         )
-        return cls(tallies, by, total["n_baskets"] or 0)
+        return cls(tallies, by, **totals)
 
     @property
     def counts(self) -> DataFrame:
@@ -93,11 +101,8 @@ class Census:
         return frequent_items(counts, threshold).withColumn("min_count", threshold)
 
 
-def popular_unowned(baskets: DataFrame, ranked: DataFrame, n: int) -> DataFrame:
-    """For each basket, ranked items that it lacks, among them the ``n`` most frequent such items.
-
-    A basket of s items lacks at least ``n`` of the first s + n ranks, so it looks no further.
-    """
-    tried = baskets.selectExpr("*", f"explode(sequence(0, size(items) + {n - 1})) AS rank")
-    offers = Lookup.of(ranked.select("rank", "item", "freq"))
-    return offers.join_to(tried, ["rank"], condition="NOT array_contains(items, item)")
+def popular_candidates(baskets: DataFrame, ranked: DataFrame, n: int) -> DataFrame:
+    """For each ``basket_id``, enough leading rows of ``ranked`` to include the ``n`` most frequent
+    items that the basket lacks: the first s + n for a basket of s items."""
+    tried = baskets.selectExpr("basket_id", f"explode(sequence(0, size(items) + {n - 1})) AS rank")
+    return Lookup.of(ranked.select("rank", "item", "freq")).join_to(tried, ["rank"])

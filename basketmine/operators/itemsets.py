@@ -37,11 +37,13 @@ def audit_models(saved: DataFrame, model: str) -> DataFrame:
     faults = (
         leave_one_out(usable)
         .join(subsets, [model, "antecedent"], "left")
-        .where("subset_freq IS NULL OR freq > subset_freq")
+        .selectExpr(model, "items", "subset_freq IS NULL AS lacks", "freq > subset_freq AS exceeds")
+        .where("lacks OR exceeds")
         .groupBy(model, "items")
-        .agg(F.expr("any(subset_freq IS NULL) AS lacks"), F.expr("any(freq > subset_freq) AS exceeds"))
+        .agg(F.expr("any(lacks) AS lacks"), F.expr("any(exceeds) AS exceeds"))
     )
-    return sets.unionByName(faults, allowMissingColumns=True).groupBy(model).agg(
+    findings = sets.unionByName(faults, allowMissingColumns=True)
+    return findings.groupBy(model).agg(
         F.expr("sum(n_rows) AS n_rows"),
         F.expr("sum(n_rows - n_usable) AS n_unusable"),
         F.expr("count(freq) AS n_itemsets"),

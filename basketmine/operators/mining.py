@@ -107,18 +107,20 @@ def mine_anchors(
     gathered = "least(volume, freq * (rank + 1D))"
     anchors = anchors.selectExpr("*", f"{TASK_ITEMS.of(baskets)} / {gathered} AS share")
     light, heavy = anchors.where("share >= 1"), anchors.where("share < 1")
-    ordered = prune_baskets(weighted(baskets, by), ranked, by)
+    baskets = weighted(baskets, by)
+    ordered = prune_baskets(baskets, ranked, by)
 
     def search(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-        lookup = as_lookup(chosen.selectExpr(*by, "item", "min_count", "share"))
+        lookup = as_lookup(chosen.selectExpr(*by, "item", "rank", "min_count", "share"))
         return _search(rows, lookup, by, max_size, num_partitions or shuffle_partitions(baskets))
 
     if heavy.isEmpty():
         found = search(compact_baskets(ordered, by), light)
     else:
-        expected = "min_count * share"
-        lowered = f"greatest(ceil({expected} - {_GUESS_MARGIN} * sqrt({expected})), {_GUESS_MIN_COUNT})"
-        guess = search(ordered, heavy.withColumn("min_count", F.expr(lowered)))
+        # Most baskets are in no anchor's sample, and are dropped before any work is done on them.
+        (widest,) = heavy.selectExpr("max(share)").first()
+        sample = prune_baskets(_thinned(baskets, f"{widest!r}D", seed=1), ranked, by)
+        guess = search(compact_baskets(sample, by), _for_sample(heavy, widest))
         found = _verify(ordered, ranked, heavy, guess, by, max_size)
         if not light.isEmpty():
             found = found.unionByName(search(ordered, light))
@@ -127,16 +129,38 @@ def mine_anchors(
     )
 
 
+def _thinned(rows: DataFrame, share: str, seed: int) -> DataFrame:
+    """Scale weights down to a SQL ``share``. Rounding at random keeps them right on average.
+
+    Only a guess rests on these draws, so a retried task may draw differently.
+    """
+    weight = F.expr(f"IF({share} < 1, floor(weight * {share} + rand({seed})), weight)")
+    return rows.withColumn("weight", weight).where("weight > 0")
+
+
+def _for_sample(anchors: DataFrame, sampled_share: float) -> DataFrame:
+    """The anchors' thresholds and shares for baskets that are already a sample."""
+    expected = "min_count * share"
+    lowered = f"ceil({expected} - {_GUESS_MARGIN} * sqrt({expected}))"
+    return anchors.withColumns(
+        {
+            "min_count": F.expr(f"greatest({lowered}, {_GUESS_MIN_COUNT})"),
+            "share": F.expr(f"share / {sampled_share!r}D"),
+        }
+    )
+
+
 def _search(
     ordered: DataFrame, anchors: Lookup, by: Sequence[str], max_size: int | None, partitions: int
 ) -> DataFrame:
     """For each anchor ``item``, the sets of ``items`` that reach its ``min_count`` in a ``share``
     of its conditional baskets."""
     keys = [*by, "item"]
-    prefixes = anchors.join_to(item_prefixes(ordered, by), keys)
-    # Rounding at random keeps each basket's expected weight in proportion, however large it is.
-    thinned = "IF(share < 1, floor(weight * share + rand(0)), weight) AS weight"
-    prefixes = prefixes.selectExpr(*keys, "min_count", "items", thinned).where("weight > 0")
+    prefixes = _thinned(anchors.join_to(item_prefixes(ordered, by), keys), "share", seed=2)
+    # Neighbouring ranks cost about the same, so dealing them out in turn balances the tasks.
+    first_task = f"pmod(hash({', '.join(by)}), {partitions})" if by else "0"
+    task = f"({first_task} + rank) % {partitions} AS task"
+    prefixes = prefixes.selectExpr(task, *keys, "min_count", "items", "weight")
     longest = max_size - 1 if max_size else math.inf
 
     def search_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,8 +174,11 @@ def _search(
             items = pa.array(items, rows["items"].type)
             yield pa.record_batch({**columns, "items": items, "freq": pa.array(freq, pa.int64())})
 
-    schema = prefixes.selectExpr(*keys, "items", "weight AS freq").schema
-    return prefixes.repartition(partitions, *keys).groupBy(*keys).applyInArrow(search_anchor, schema)
+    return (
+        prefixes.repartitionById(partitions, "task")
+        .groupBy("task", *keys)
+        .applyInArrow(search_anchor, prefixes.selectExpr(*keys, "items", "weight AS freq").schema)
+    )
 
 
 def _verify(
@@ -165,7 +192,8 @@ def _verify(
     """What :func:`_search` would find in all conditional baskets, starting from its ``guess``."""
     keys = [*by, "item"]
     family = [*keys, "min_count"]
-    earlier = anchors.where("rank > 0").selectExpr(*family, "explode(sequence(0, rank - 1)) AS rank")
+    earlier_ranks = "explode(sequence(0, rank - 1)) AS rank"
+    earlier = anchors.where("rank > 0").selectExpr(*family, earlier_ranks)
     singles = earlier.join(ranked.selectExpr(*by, "rank", "array(item) AS items"), [*by, "rank"])
     guess = guess.withColumn("items", F.sort_array("items"))
     guess = materialize(guess.join(anchors.select(*family), keys))

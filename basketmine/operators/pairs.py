@@ -3,85 +3,87 @@
 No basket is ever expanded into its pairs. The items are dealt into *lanes*, a basket is sent once
 to each lane in which it has an item, and the lane's task sums up the companions of its own items.
 A very long basket is thus shared among all lanes, and pairs that are too rare never leave the task.
-A lane that would overload a task, as that of a best seller does, is salted and summed afterwards.
+Lanes multiply with the data. One that would still overload a task, as that of a best seller does,
+is cut into *tiles* by basket, and their counts are summed afterwards.
 
 The operators here take one row per basket, with a ``basket_id``, integer items and no weight.
 """
 
 from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.execution import TASK_ITEMS, Lookup, materialize, shuffle_partitions
+from basketmine.execution import TASK_ITEMS, shuffle_partitions
 from basketmine.functions.kernels import co_occurrences
 from basketmine.functions.sets import array_literal
 from basketmine.operators.baskets import item_type
-from basketmine.operators.components import connected_components
-from basketmine.operators.counting import count_itemsets
-from basketmine.operators.items import Census, item_counts
-from basketmine.operators.ordering import top_per_group
+from basketmine.operators.items import Census
 
 # Ids are reduced by a prime before they are dealt, so a regular spacing favours no lane.
 _LANE_PRIME = 8191
+_BATCHES_PER_BLOCK = 32
 
 
-def pair_counts(baskets: DataFrame, min_count: int = 1) -> DataFrame:
-    """The pairs ``item_a < item_b`` that share at least ``min_count`` baskets, with that ``freq``."""
-    return _lane_counts(baskets, "items", "items", min_count)
+def pair_counts(baskets: DataFrame, min_count: int = 1, census: Census | None = None) -> DataFrame:
+    """The pairs ``item_a < item_b`` that share ``min_count`` baskets or more, with that ``freq``.
 
-
-def cross_counts(rows: DataFrame, left: str, right: str, min_count: int = 1) -> DataFrame:
-    """In how many rows (``freq``) ``item_a`` is in set ``left`` and ``item_b`` in set ``right``."""
-    return _lane_counts(rows, left, right, min_count)
+    A caller that has the baskets' ``census`` saves a pass by handing it over.
+    """
+    return cross_counts(baskets, "items", min_count, census)
 
 
-def _lane_counts(rows: DataFrame, left: str, right: str, min_count: int) -> DataFrame:
-    partitions, budget = shuffle_partitions(rows), TASK_ITEMS.of(rows)
-    n_lanes = min(partitions, _LANE_PRIME)
-    lanes = f"array_distinct(transform({left}, item -> int(pmod(item, {_LANE_PRIME})) % {n_lanes}))"
-    copies = rows.selectExpr("*", f"explode({lanes}) AS lane")
-    loads = dict(copies.groupBy("lane").agg(F.sum(F.size(right))).collect())
-    salts = [loads.get(lane, 0) // budget + 1 for lane in range(n_lanes)]
-    first_tiles = list(accumulate(salts, initial=0))
-    tiles = copies.withColumns(
-        {"salts": array_literal(salts, "int"), "first_tiles": array_literal(first_tiles, "int")}
-    ).selectExpr(
-        "first_tiles[lane] + pmod(hash(basket_id), salts[lane]) AS tile", *sorted({left, right})
+def cross_counts(
+    rows: DataFrame, other: str, min_count: int = 1, census: Census | None = None
+) -> DataFrame:
+    """In how many rows (``freq``) ``item_a`` is in ``items`` and ``item_b`` in ``other``."""
+    n_tiles = _tiles_per_lane(census or Census.of(rows, sized_by=other))
+    n_lanes, first_tile = len(n_tiles), list(accumulate(n_tiles, initial=0))
+    lanes = f"array_distinct(transform(items, item -> {_lane_sql(n_lanes)}))"
+    tiles = (
+        rows.selectExpr("*", f"explode({lanes}) AS lane")
+        .withColumn("n_tiles", F.get(array_literal(n_tiles, "int"), "lane"))
+        .withColumn("first_tile", F.get(array_literal(first_tile, "int"), "lane"))
+        .withColumn("tile", F.expr("first_tile + pmod(hash(basket_id), n_tiles)"))
+        .select("tile", *sorted({"items", other}))
     )
 
-    def count_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lane = bisect_right(first_tiles, key[0].as_py()) - 1
+    def count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.concat_batches(list(batches))
-        sides = {side: tile[side] for side in (left, right)}
-        floor = min_count if salts[lane] == 1 else 1
+        lane = bisect_right(first_tile, tile["tile"][0].as_py()) - 1
+        left = tile["items"]
         return co_occurrences(
-            sides[left], sides[right], floor, lambda items: items % _LANE_PRIME % n_lanes == lane
+            left,
+            left if other == "items" else tile[other],
+            min_count if n_tiles[lane] == 1 else 1,
+            is_own=lambda items: items % _LANE_PRIME % n_lanes == lane,
         )
 
     pairs = (
-        tiles.repartitionById(partitions, "tile")
+        tiles.repartitionById(shuffle_partitions(rows), "tile")
         .groupBy("tile")
-        .applyInArrow(count_tile, _pair_schema(item_type(rows, left)))
+        .applyInArrow(count_tile, _pair_schema(rows))
     )
-    if max(salts) > 1:
-        pairs = pairs.groupBy("item_a", "item_b").agg(F.expr("sum(freq) AS freq"))
-    return pairs.where(f"freq >= {min_count}")
+    return (_summed(pairs) if max(n_tiles) > 1 else pairs).where(f"freq >= {min_count}")
 
 
-def _pair_schema(item: str) -> str:
-    return f"item_a {item}, item_b {item}, freq bigint"
+def approx_heavy_pairs(baskets: DataFrame, min_support: float, error: float) -> DataFrame:
+    """The pairs that may reach ``min_support``, with counts at most ``error * N`` too low.
 
+    Each block of baskets forgets the pairs in no more than a share ``error`` of its rows (lossy
+    counting; Manku and Motwani, 2002), so baskets are not shuffled and few counts are.
+    """
 
-def with_item_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add ``freq_a`` and ``freq_b``, the counts of the two items."""
-    for side in "ab":
-        of_side = counts.selectExpr(f"item AS item_{side}", f"freq AS freq_{side}")
-        pairs = pairs.join(of_side, f"item_{side}")
-    return pairs
+    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in batched(batches, _BATCHES_PER_BLOCK):
+            items = pa.concat_batches(block)["items"]
+            yield from co_occurrences(items, items, int(error * len(items)) + 1)
+
+    estimates = _summed(baskets.select("items").mapInArrow(count_blocks, _pair_schema(baskets)))
+    return estimates.where(F.col("freq") >= (min_support - error) * baskets.count())
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -90,106 +92,31 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr(swapped, "freq")
 
 
-def bought_together(baskets: DataFrame, n: int, min_count: int) -> DataFrame:
-    """Each ``item``'s ``n`` most common companions by ``place``, with confidence and lift."""
-    census = Census.of(baskets)
-    best = top_per_group(both_ways(pair_counts(baskets, min_count)), "item_a", "freq DESC, item_b", n)
-    return with_item_counts(best, census.counts).selectExpr(
-        "item_a AS item",
-        "place",
-        "item_b AS companion",
-        "freq AS together",
-        "freq / freq_a AS confidence",
-        f"freq / freq_a * {census.n_baskets} / freq_b AS lift",
-    )
-
-
-def item_groups(baskets: DataFrame, min_count: int, one_in: int) -> DataFrame:
-    """Families of items, each named by its smallest ``group_item``, with their ``group_size``.
-
-    Two items are linked if they share ``min_count`` baskets and those are at least one in
-    ``one_in`` of the baskets of each. A family is whatever chains of links connect.
-    """
-    pairs = with_item_counts(pair_counts(baskets, min_count), Census.of(baskets).counts)
-    links = pairs.where(f"freq * {one_in} >= greatest(freq_a, freq_b)").select("item_a", "item_b")
-    members = connected_components(links).toDF("item", "group_item")
-    sizes = members.groupBy("group_item").agg(F.expr("count(*) AS group_size"))
-    return members.join(sizes, "group_item").select("item", "group_item", "group_size")
-
-
-def substitute_pairs(baskets: DataFrame, categories: DataFrame, min_expected: int) -> DataFrame:
-    """Pairs of one category that meet at most half as often as chance predicts, if at all.
-
-    ``categories`` gives each ``item`` a ``category_id``. Chance must predict ``min_expected``
-    meetings, so an item is joined only to the doubling bands of counts that are large enough for
-    that, never to its whole category. Products of counts are compared as exact decimals.
-    """
-    census = Census.of(baskets)
-    n, least_product = census.n_baskets, min_expected * census.n_baskets
-    items = materialize(census.counts.join(categories, "item").select("item", "freq", "category_id"))
-    top_band = n.bit_length()
-    lowest_band = f"least(length(bin({least_product}BD DIV freq)), {top_band})"
-    seekers = items.selectExpr(
-        "category_id",
-        "item AS item_a",
-        "freq AS freq_a",
-        f"explode(sequence({lowest_band}, {top_band})) AS band",
-    )
-    partners = items.selectExpr(
-        "category_id", "item AS item_b", "freq AS freq_b", "length(bin(freq)) AS band"
-    )
-    product = "CAST(freq_a AS DECIMAL(19)) * CAST(freq_b AS DECIMAL(18))"
-    candidates = Lookup.of(partners).join_to(
-        seekers, ["category_id", "band"], condition=f"item_a < item_b AND {product} >= {least_product}"
-    )
-    counted = count_itemsets(baskets, candidates.selectExpr("*", "array(item_a, item_b) AS items"))
-    return counted.where(f"freq * {2 * n}BD <= {product}").selectExpr(
-        "item_a", "item_b", "category_id", "freq AS together", f"double({product}) / {n} AS expected"
-    )
+def with_item_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``freq_a`` and ``freq_b``; pairs with an item that ``counts`` lacks are left out."""
+    for side in "ab":
+        of_side = counts.selectExpr(f"item AS item_{side}", f"freq AS freq_{side}")
+        pairs = pairs.join(of_side, f"item_{side}")
+    return pairs
 
 
-def approx_heavy_pairs(baskets: DataFrame, min_support: float, error: float) -> DataFrame:
-    """The pairs that may reach ``min_support``, with counts at most ``error * N`` too low.
+def _lane_sql(n_lanes: int) -> str:
+    return f"int(pmod(item, {_LANE_PRIME})) % {n_lanes}"
 
-    Each block of baskets forgets the pairs in no more than a share ``error`` of its rows (lossy
-    counting; Manku and Motwani, 2002), so baskets are not shuffled and few counts are.
-    """
 
-    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in batches:
-            items = block["items"]
-            yield from co_occurrences(items, items, int(error * len(block)) + 1)
+def _tiles_per_lane(census: Census) -> list[int]:
+    """Enough lanes and tiles that no task gathers more than its limit of items."""
+    partitions, limit = shuffle_partitions(census.tallies), TASK_ITEMS.of(census.tallies)
+    if census.n_mentions <= limit:
+        return [1] * min(partitions, _LANE_PRIME)
+    n_lanes = min(max(partitions, census.n_meetings // limit), _LANE_PRIME)
+    volumes = dict(census.counts.groupBy(F.expr(_lane_sql(n_lanes))).sum("volume").collect())
+    return [min(volumes.get(lane, 0), census.n_mentions) // limit + 1 for lane in range(n_lanes)]
 
-    survivors = baskets.select("items").mapInArrow(count_blocks, _pair_schema(item_type(baskets)))
-    estimates = survivors.groupBy("item_a", "item_b").agg(F.expr("sum(freq) AS freq"))
-    return estimates.where(F.col("freq") >= (min_support - error) * baskets.count())
 
+def _pair_schema(baskets: DataFrame) -> str:
+    return f"item_a {item_type(baskets)}, item_b {item_type(baskets)}, freq bigint"
 
-def approx_similar_items(
-    baskets: DataFrame, min_similarity: float, min_count: int, sketch_size: int = 2000
-) -> DataFrame:
-    """Pairs of items in at least ``min_count`` baskets, with an estimate of their Jaccard
-    ``similarity`` that reaches ``min_similarity``.
 
-    Each item is sketched by about ``sketch_size`` of its baskets, those with the smallest hashes
-    (Li and Church, 2007), so the pair counting does not grow with the data. The sketch of the more
-    common item of a pair tells in which share of its baskets the other occurs; the standard error
-    is below ``0.5 / sqrt(sketch_size)``, and zero for items that fit in their sketch.
-    """
-    counts = Census.of(baskets).counts.where(f"freq >= {min_count}").select("item", "freq")
-    members = baskets.selectExpr("basket_id", "explode_outer(items) AS item")
-    draw = f"shiftrightunsigned(xxhash64(basket_id), 11) / {2**53}"
-    sketches = materialize(
-        Lookup.of(counts)
-        .join_to(members, ["item"], condition=f"{draw} * freq < {sketch_size}")
-        .groupBy("basket_id")
-        .agg(F.expr("collect_list(item) AS items"))
-    )
-    # Jaccard similarity s needs 2s / (1 + s) of the smaller count in common.
-    least_common = int(min(min_count, sketch_size) * 2 * min_similarity / (1 + min_similarity))
-    pairs = with_item_counts(pair_counts(sketches, max(least_common, 1)), counts)
-    sizes = item_counts(sketches).selectExpr("item AS common", "freq AS n_sketched")
-    pairs = pairs.selectExpr("*", "IF(freq_a > freq_b, item_a, item_b) AS common").join(sizes, "common")
-    together = "least(freq / n_sketched * greatest(freq_a, freq_b), freq_a, freq_b)"
-    similarity = f"{together} / (freq_a + freq_b - {together}) AS similarity"
-    return pairs.selectExpr("item_a", "item_b", similarity).where(f"similarity >= {min_similarity}")
+def _summed(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("item_a", "item_b").agg(F.expr("sum(freq) AS freq"))

@@ -3,10 +3,10 @@
 A rule applies if the basket contains its antecedent but not its consequent. The best rule is the
 most confident one, ties the one with the smallest consequent.
 
-The general plan is the containment join. Two cases make it slow: the rules of a mined model, which
-are so crowded on few items that a basket meets thousands of them, and chains of steps, each of
-which would shuffle all baskets. In those, a rule table within the broadcast limit is applied to
-bitmaps of the baskets where they lie.
+The general plan is the containment join, which makes a row of every match. That is wasteful where
+only the winners are wanted: a basket meets thousands of the rules of a mined model, and each step
+of a chain would shuffle all baskets. So there a rule table within the broadcast limit is applied
+to bitmaps of the baskets, where they lie, and only a larger one is joined.
 """
 
 from collections.abc import Iterator
@@ -28,8 +28,6 @@ from basketmine.operators.ordering import top_per_group
 _NOT_OWNED = "NOT array_contains(items, consequent)"
 # Rows that matched no rule are null throughout; the test keeps them out of the minimum.
 _BEST_RULE = "min(IF(consequent IS NULL, NULL, struct(-confidence AS doubt, consequent))) AS best"
-# Rules count as crowded from this many per consequent on.
-_CROWDED_RULES = 16
 
 
 class RuleSet:
@@ -37,8 +35,7 @@ class RuleSet:
     saves the preparation when the same rules serve many basket tables."""
 
     def __init__(self, rules: DataFrame):
-        self.table = Lookup.of(rules, n_consequents="approx_count_distinct(consequent, 0.2)")
-        self.is_crowded = self.table.n_rows > _CROWDED_RULES * self.table.metrics["n_consequents"]
+        self.table = Lookup.of(rules)
 
     @classmethod
     def of(cls, rules: "DataFrame | RuleSet") -> "RuleSet":
@@ -46,13 +43,15 @@ class RuleSet:
 
     @cached_property
     def index(self) -> PatternIndex:
+        """The rules keyed for the containment join."""
         return PatternIndex.of(self.table.rows, "antecedent")
 
     @cached_property
     def best_first(self) -> Broadcast:
+        """The rules as an Arrow table on every executor; only for a table that fits."""
         rules = self.table.rows.select("antecedent", "consequent", "confidence")
-        ordered = rules.toArrow().sort_by([("confidence", "descending"), ("consequent", "ascending")])
-        return rules.sparkSession.sparkContext.broadcast(ordered)
+        order = [("confidence", "descending"), ("consequent", "ascending")]
+        return rules.sparkSession.sparkContext.broadcast(rules.toArrow().sort_by(order))
 
 
 def match_rules(baskets: DataFrame, rules: DataFrame | RuleSet) -> DataFrame:
@@ -68,7 +67,7 @@ def recommend(baskets: DataFrame, rules: DataFrame | RuleSet, default: object =
     ``items`` is null, the answer is ``default`` with a confidence of 0.0, which no rule has.
     """
     rules, keys = RuleSet.of(rules), baskets.drop("items").columns
-    if rules.is_crowded and rules.table.fits_broadcast:
+    if rules.table.fits_broadcast:
         offers = _fire_in_place(baskets, rules, best_steps=1, keep_unanswered=True)
     else:
         matches = rules.index.join_to(baskets, "left", _NOT_OWNED)
@@ -92,7 +91,8 @@ def top_recommendations(baskets: DataFrame, rules: DataFrame | RuleSet, n: int)
 def rule_usage(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """Per ``rule_id``, to how many baskets it applies (``n_applies``) and for how many of them it
     is the best rule, ties smallest id (``n_wins``)."""
-    place = "row_number() OVER (PARTITION BY basket_id ORDER BY confidence DESC, consequent, rule_id)"
+    order = "confidence DESC, consequent, rule_id"
+    place = f"row_number() OVER (PARTITION BY basket_id ORDER BY {order})"
     uses = match_rules(baskets, rules).selectExpr("rule_id", f"{place} AS place")
     return (
         uses.union(rules.selectExpr("rule_id", "NULL"))
@@ -106,7 +106,7 @@ def complete_baskets(baskets: DataFrame, rules: DataFrame | RuleSet, steps: int)
     accepted ``item``, with its ``step`` from 1 and its ``confidence``."""
     if steps < 1:
         raise ValueError(f"steps must be at least 1, not {steps}")
-    return _fire(baskets, RuleSet.of(rules), steps).select("basket_id", "step", "item", "confidence")
+    return _fire(baskets, RuleSet.of(rules), steps)
 
 
 def rule_closure(baskets: DataFrame, rules: DataFrame | RuleSet) -> DataFrame:
@@ -132,7 +132,9 @@ def _fire_by_joins(baskets: DataFrame, rules: RuleSet, best_steps: int | None) -
         if size["n"] == 0:
             break
         baskets = grown.selectExpr("basket_id", "concat(items, added.consequent) AS items")
-    return union_all(fired).selectExpr("basket_id", "step", "consequent AS item", "-doubt AS confidence")
+    return union_all(fired).selectExpr(
+        "basket_id", "step", "consequent AS item", "-doubt AS confidence"
+    )
 
 
 def _fire_in_place(
@@ -144,23 +146,23 @@ def _fire_in_place(
         antecedents, items, confidences = (part.combine_chunks() for part in shared.value.columns)
         matcher = SetMatcher(antecedents, items)
 
-        def answers(batch: pa.RecordBatch, step: int, rows: np.ndarray, fired) -> pa.RecordBatch:
+        def answers(asked: pa.RecordBatch, step: int, fired: pa.Array) -> pa.RecordBatch:
             return pa.record_batch(
                 {
-                    **{key: batch[key].take(rows) for key in keys.names},
-                    "step": np.full(len(rows), step, np.int32),
+                    **{key: asked[key] for key in keys.names},
+                    "step": np.full(len(asked), step, np.int32),
                     "item": items.take(fired),
                     "confidence": confidences.take(fired),
                 }
             )
 
         for batch in batches:
-            unanswered = np.full(len(batch), keep_unanswered)
+            unanswered = np.ones(len(batch), bool)
             for step, rows, fired in fire_rules(batch["items"], matcher, items, best_steps):
                 unanswered[rows] = False
-                yield answers(batch, step, rows, fired)
-            yield answers(batch, 0, np.flatnonzero(unanswered), pa.nulls(unanswered.sum(), pa.int64()))
+                yield answers(batch.take(rows), step, pa.array(fired))
+            if keep_unanswered:
+                yield answers(batch.filter(unanswered), 0, pa.nulls(unanswered.sum(), pa.int64()))
 
-    item_type = rules.table.rows.schema["consequent"].dataType
-    schema = StructType(list(keys)).add("step", "integer").add("item", item_type).add("confidence", "double")
-    return baskets.mapInArrow(fire_partition, schema)
+    offer = rules.table.rows.selectExpr("0 AS step", "consequent AS item", "confidence").schema
+    return baskets.mapInArrow(fire_partition, StructType([*keys, *offer.toNullable()]))

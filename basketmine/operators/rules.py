@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.execution import materialize
+from basketmine.execution import Lookup, materialize
 from basketmine.functions.sets import item_set
 from basketmine.functions.thresholds import MIN_CONFIDENCE, check_share
 
@@ -51,11 +51,12 @@ def confident_rules(
 
 
 def interest_measures(itemsets: DataFrame, n_baskets: int) -> DataFrame:
-    """All rules with ``support``, ``lift`` and ``conviction`` (null for a rule that never fails)."""
+    """All rules with ``support``, ``lift`` and ``conviction`` (null if a rule never fails)."""
     shares = itemsets.where("size(items) = 1").selectExpr(
         "get(items, 0) AS consequent", f"freq / {n_baskets} AS share"
     )
-    return all_rules(itemsets).join(shares, "consequent").selectExpr(
+    rules = Lookup.of(shares).join_to(all_rules(itemsets), ["consequent"])
+    return rules.selectExpr(
         "antecedent",
         "consequent",
         f"freq / {n_baskets} AS support",
@@ -101,7 +102,7 @@ def _beating(rules: DataFrame, simpler_forms: str, rivals: DataFrame) -> DataFra
 
 
 def merge_rules(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """One row per rule: the fresh ``confidence``, else the greatest stored one, and a ``status``."""
+    """Each rule once, with its ``status`` and the fresh confidence, else the greatest stored."""
     key = ["antecedent", "consequent"]
     both = stored.selectExpr(*key, "confidence AS old").unionByName(
         fresh.selectExpr(*key, "confidence AS new"), allowMissingColumns=True

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from basketmine.execution import Lookup, materialize, measure, shuffle_partitions
 from basketmine.functions.sets import all_but_last
 from basketmine.functions.thresholds import support_count
-from basketmine.operators.items import item_counts
+from basketmine.operators.items import Census
 from basketmine.operators.ordering import neighbours
 from basketmine.operators.pairs import cross_counts
 
@@ -87,12 +87,15 @@ def next_visit_rules(baskets: DataFrame, min_support: float, min_count: int = 1)
     """
     known = baskets.where("shopper_id IS NOT NULL AND bought_at IS NOT NULL")
     transitions = neighbours(known, "shopper_id", ["bought_at", "basket_id"], "items")
-    transitions, size = measure(
-        transitions.withColumn("basket_id", F.monotonically_increasing_id()), n="count(*)"
+    transitions = materialize(
+        transitions.selectExpr(
+            "monotonically_increasing_id() AS basket_id", "earlier AS items", "later"
+        )
     )
-    floor = support_count(size["n"], min_support, min_count)
-    pairs = cross_counts(transitions, "earlier", "later", floor).toDF("item", "next_item", "freq")
-    starts = item_counts(transitions.selectExpr("earlier AS items")).toDF("item", "n_starts")
+    census = Census.of(transitions, sized_by="later")
+    floor = support_count(census.n_baskets, min_support, min_count)
+    pairs = cross_counts(transitions, "later", floor, census).toDF("item", "next_item", "freq")
+    starts = census.counts.selectExpr("item", "freq AS n_starts")
     return pairs.join(starts, "item").selectExpr(
         "item", "next_item", "freq", "freq / n_starts AS confidence"
     )

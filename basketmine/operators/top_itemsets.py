@@ -69,7 +69,7 @@ def high_revenue_itemsets(
     prices = Lookup.of(prices.where("price > 0").select("item", "price"))
     (total,) = prices.join_to(census.counts, ["item"]).selectExpr("sum(freq * price)").first()
     target = max(1, -(-(total or 0) // one_in))
-    floors = _anchor_floors(baskets, census.counts, prices, min_count, target)
+    floors = _anchor_floors(baskets, census, prices, min_count, target)
     floors, rarest = measure(census.counts.join(floors, "item"), freq="min(freq)")
     ranked = rank_items(frequent_items(census.counts, F.lit(rarest["freq"])))
     anchors = materialize(ranked.join(floors.select("item", "min_count"), "item"))
@@ -83,18 +83,18 @@ def high_revenue_itemsets(
 
 
 def _anchor_floors(
-    baskets: DataFrame, counts: DataFrame, prices: Lookup, min_count: int, target: int
+    baskets: DataFrame, census: Census, prices: Lookup, min_count: int, target: int
 ) -> DataFrame:
     """The ``min_count`` of each anchor ``item`` whose itemsets can earn ``target`` at all.
 
     A set in f baskets holds only companions that meet its anchor f times, which caps its price.
     """
-    pairs = with_item_counts(pair_counts(baskets, min_count), counts)
+    pairs = with_item_counts(pair_counts(baskets, min_count, census), census.counts)
     members = pairs.selectExpr(
         "IF(freq_a < freq_b, item_a, item_b) AS anchor",
         "IF(freq_a < freq_b, item_b, item_a) AS item",
         "freq",
-    ).union(frequent_items(counts, min_count).select("item", "item", "freq"))
+    ).union(frequent_items(census.counts, min_count).select("item", "item", "freq"))
     steps = prices.join_to(members, ["item"]).groupBy("anchor", "freq")
     cap = "sum(price) OVER (PARTITION BY anchor ORDER BY freq DESC)"
     return (

@@ -91,9 +91,9 @@ class BasketTable:
         return self.versions.read(version).where("NOT voided").drop("voided", "changed_at")
 
     def signed_changes(self, since: int, until: int) -> DataFrame:
-        """The ``items`` of the baskets that came (``weight`` 1) or went (-1) between two versions."""
+        """The ``items`` of baskets that came (``weight`` 1) or went (-1) between two versions."""
         gone, new = self.versions.difference(since, until)
-        rows = gone.selectExpr("*", "-1L AS weight").unionByName(new.selectExpr("*", "1L AS weight"))
+        rows = gone.selectExpr("*", "-1L AS weight").union(new.selectExpr("*", "1L AS weight"))
         return as_baskets(rows.where("NOT voided").select("item_ids", "weight"), "item_ids")
 
 

@@ -2,7 +2,7 @@
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from basketmine.execution import materialize
 from basketmine.functions.thresholds import JOB_SUPPORT, SAMPLE_FRACTION, SAMPLE_SEED, check_share
@@ -14,7 +14,7 @@ from basketmine.plans.rules import checked_rules
 from basketmine.sources.folders import exists, fingerprint, publishing
 from basketmine.sources.model_files import read_frequent_items, read_itemsets
 from basketmine.sources.quarantine import Quarantine
-from basketmine.sources.text import read_baskets, write_itemsets, write_recommendations
+from basketmine.sources.text import LINE_SCHEMA, read_baskets, write_itemsets, write_recommendations
 
 
 def mine_job(
@@ -111,7 +111,7 @@ def mine_and_recommend_job(
 
     if not exists(spark, itemset_folder):
         with publishing(spark, itemset_folder) as draft:
-            invalid = Quarantine.within(saved).read(spark, "training", "line_no bigint, line string")
+            invalid = Quarantine.within(saved).read(spark, "training", LINE_SCHEMA)
             Quarantine.within(draft, strict).screen(invalid, "true", "training")
             write_itemsets(itemsets, ranked, draft, "append")
 

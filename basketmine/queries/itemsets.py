@@ -34,7 +34,10 @@ _ITEMSET = f"{sql.spaced('items')} AS itemset"
 
 
 def frequent_itemsets(
-    spark: SparkSession, data_dir: str, min_support: float = 0.005, num_partitions: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    min_support: float = 0.005,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Every frequent itemset, at a support low enough for niche bundles and long patterns."""
     bought = purchases(spark, data_dir)
@@ -140,16 +143,20 @@ def top_k_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_K_ITEMSETS_SQL = f"""
-WITH RECURSIVE best_of_size AS (
-    (SELECT [item_a, item_b] AS members, freq FROM {sql.pairs(sql.PURCHASES)} WHERE item_a < item_b
-     ORDER BY freq DESC, {sql.spaced("members")} LIMIT 1000)
+WITH RECURSIVE best_pair AS MATERIALIZED (
+    SELECT [item_a, item_b] AS members, freq FROM {sql.pairs(sql.PURCHASES)} WHERE item_a < item_b
+    ORDER BY freq DESC, {sql.spaced("members")} LIMIT 1000),
+single AS MATERIALIZED {sql.bitmaps_for(sql.PURCHASES, "best_pair")},
+best_of_size(members, holders, freq) AS (
+    SELECT members, a.holders & b.holders, freq
+    FROM best_pair JOIN single a ON a.item = members[1] JOIN single b ON b.item = members[2]
     UNION ALL
-    (FROM (SELECT list_append(members, item) AS longer, count(*) AS n
-           FROM (SELECT members, unnest(items) AS item
-                 FROM best_of_size JOIN {sql.PURCHASES} ON list_has_all(items, members))
-           WHERE item > members[-1] AND len(members) < 10 GROUP BY ALL)
-     ORDER BY n DESC, {sql.spaced("longer")} LIMIT 1000))
-SELECT row_number() OVER (ORDER BY freq DESC, len(members), itemset)::INTEGER AS place, itemset, freq
+    (SELECT list_append(members, item) AS longer, s.holders & best.holders AS common,
+         bit_count(common) AS n
+     FROM best_of_size best JOIN single s ON item > members[-1]
+     WHERE n > 0 AND len(members) < 10 ORDER BY n DESC, {sql.spaced("longer")} LIMIT 1000))
+SELECT row_number() OVER (ORDER BY freq DESC, len(members), itemset)::INTEGER AS place,
+    itemset, freq
 FROM (SELECT *, {sql.spaced("members")} AS itemset FROM best_of_size) QUALIFY place <= 1000"""
 
 
@@ -228,7 +235,8 @@ WITH dated AS MATERIALIZED (
     SELECT date_trunc('month', {sql.utc_date("bought_at")})::DATE AS month_start, items
     FROM {sql.PURCHASES} WHERE bought_at IS NOT NULL),
 tracked AS (SELECT DISTINCT items AS members FROM {sql.itemsets("dated", 0.092, 10, "month_start")})
-SELECT *, support / nullif(lag(support) OVER (PARTITION BY itemset ORDER BY month_start), 0) AS growth
+SELECT *,
+    support / nullif(lag(support) OVER (PARTITION BY itemset ORDER BY month_start), 0) AS growth
 FROM (SELECT {sql.spaced("members")} AS itemset, month_start,
           count(*) FILTER (list_has_all(items, members)) AS freq, freq / count(*) AS support
       FROM tracked, dated GROUP BY members, month_start)"""
@@ -236,7 +244,8 @@ FROM (SELECT {sql.spaced("members")} AS itemset, month_start,
 
 def recount_saved_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """An earlier season's itemsets, counted again in today's training file."""
-    saved = itemsets.usable_itemsets(parse_itemset_lines(read_table(spark, data_dir, "itemset_lines")))
+    lines = read_table(spark, data_dir, "itemset_lines")
+    saved = itemsets.usable_itemsets(parse_itemset_lines(lines))
     today, size = measure(training_baskets(spark, data_dir).select("items"), n="count(*)")
     counted = count_itemsets(today, saved.withColumnRenamed("freq", "saved_freq"))
     is_frequent = f"freq >= {support_count(size['n'], JOB_SUPPORT)} AS is_frequent"
@@ -244,12 +253,9 @@ def recount_saved_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RECOUNT_SAVED_ITEMSETS_SQL = f"""
-WITH saved AS MATERIALIZED (SELECT items AS members, freq AS saved_freq FROM {sql.SAVED_ITEMSETS})
-SELECT {sql.spaced("members")} AS itemset, saved_freq, coalesce(n, 0) AS freq,
+SELECT {sql.spaced("members")} AS itemset, saved_freq, freq,
     freq > 0 AND freq >= (SELECT ceil(0.092::DOUBLE * count(*)) FROM {sql.TRAINING}) AS is_frequent
-FROM saved LEFT JOIN (
-    SELECT members, count(*) AS n FROM {sql.containing(sql.TRAINING, "(FROM saved)", "members")}
-    GROUP BY members) USING (members)"""
+FROM {sql.recounted(sql.TRAINING)}"""
 
 
 def model_archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,4 +332,5 @@ def approx_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_itemset_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many shoppers stand behind each itemset: broad appeal, or a few heavy buyers?"""
     bought = purchases(spark, data_dir)
-    return _printed(itemset_reach(bought, mine(bought, JOB_SUPPORT)), "itemset", "freq", "n_shoppers")
+    reach = itemset_reach(bought, mine(bought, JOB_SUPPORT))
+    return _printed(reach, "itemset", "freq", "n_shoppers")

@@ -31,7 +31,9 @@ def cart_add_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     adds = read_table(spark, data_dir, "cart_events").where(
         "kind = 'add' AND item IS NOT NULL AND event_at IS NOT NULL"
     )
-    steps = adds.selectExpr("cart_id AS sequence_id", "struct(event_at, event_id) AS position", "item")
+    steps = adds.selectExpr(
+        "cart_id AS sequence_id", "struct(event_at, event_id) AS position", "item"
+    )
     patterns = sequences.sequential_patterns(steps, min_support=0.02, min_count=5)
     return patterns.select(spaced("items").alias("pattern"), "freq")
 

@@ -16,7 +16,8 @@ def bundle_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dozen bundles that together reach many baskets, not a dozen variants of one best seller."""
     bought = purchases(spark, data_dir)
     picks = cover.bundle_cover(bought, mine(bought, JOB_SUPPORT), n_bundles=12, min_size=3)
-    return picks.withColumn("items", spaced("items")).toDF("round_no", "itemset", "n_new", "n_covered")
+    printed = picks.withColumn("items", spaced("items"))
+    return printed.toDF("round_no", "itemset", "n_new", "n_covered")
 
 
 def itemset_summary(spark: SparkSession, data_dir: str) -> DataFrame:

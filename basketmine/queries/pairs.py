@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basketmine.execution import spread
-from basketmine.operators import pairs
+from basketmine.operators import affinity, pairs
 from basketmine.queries import sql
 from basketmine.sources.warehouse import catalogue, purchases
 
@@ -12,7 +12,7 @@ _ITEM_COUNTS = sql.item_counts(sql.PURCHASES)
 
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's ten most common companions, for a "bought together" panel."""
-    return pairs.bought_together(purchases(spark, data_dir), n=10, min_count=3)
+    return affinity.bought_together(purchases(spark, data_dir), n=10, min_count=3)
 
 
 BOUGHT_TOGETHER_SQL = f"""
@@ -26,9 +26,9 @@ WHERE pair.freq >= 3 QUALIFY place <= 10"""
 
 
 def substitute_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products of one category that meet far less often than chance predicts: likely substitutes."""
+    """Likely substitutes: products of one category that meet far less often than by chance."""
     categorised = catalogue(spark, data_dir).where("category_id IS NOT NULL")
-    return pairs.substitute_pairs(purchases(spark, data_dir), categorised, min_expected=5)
+    return affinity.substitute_pairs(purchases(spark, data_dir), categorised, min_expected=5)
 
 
 SUBSTITUTE_PAIRS_SQL = f"""
@@ -42,7 +42,7 @@ WHERE a.freq * b.freq >= 5 * a.n AND 2 * a.n * together <= a.freq * b.freq"""
 
 def item_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of items linked by strong co-purchase, for shelf and bundle planning."""
-    return pairs.item_groups(purchases(spark, data_dir), min_count=3, one_in=5)
+    return affinity.item_groups(purchases(spark, data_dir), min_count=3, one_in=5)
 
 
 ITEM_GROUPS_SQL = f"""
@@ -68,4 +68,5 @@ def approx_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The cut at 0.26 leaves room for the estimate's error: pairs from 0.3 pass, those below 0.2 fail.
     """
-    return pairs.approx_similar_items(purchases(spark, data_dir), min_similarity=0.26, min_count=5)
+    bought = purchases(spark, data_dir)
+    return affinity.approx_similar_items(bought, min_similarity=0.26, min_count=5)

@@ -25,7 +25,8 @@ _MATCHES = sql.matches(sql.USERS, sql.USABLE_RULES)
 
 def match_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user line with every stored rule that applies to it."""
-    matches = recommender.match_rules(user_baskets(spark, data_dir), rules_in_service(spark, data_dir))
+    users, rules = user_baskets(spark, data_dir), rules_in_service(spark, data_dir)
+    matches = recommender.match_rules(users, rules)
     return matches.selectExpr("basket_id AS line_id", "rule_id", "consequent", "confidence")
 
 
@@ -34,8 +35,8 @@ MATCH_RULES_SQL = f"SELECT line_id, rule_id, consequent, confidence FROM {_MATCH
 
 def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best next item for each user line by the stored rules, or 0 with confidence 0.0."""
-    answers = recommender.recommend(user_baskets(spark, data_dir), rules_in_service(spark, data_dir))
-    return answers.withColumnRenamed("basket_id", "line_id")
+    users, rules = user_baskets(spark, data_dir), rules_in_service(spark, data_dir)
+    return recommender.recommend(users, rules).withColumnRenamed("basket_id", "line_id")
 
 
 RECOMMEND_SQL = f"SELECT * FROM {sql.recommendations(sql.USERS, 'line_id', sql.USABLE_RULES)}"
@@ -74,7 +75,8 @@ GROUP BY rule_id"""
 def basket_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shopping list of up to five items per user, by accepting each offer and asking again."""
     users, rules = user_baskets(spark, data_dir), rules_in_service(spark, data_dir)
-    return recommender.complete_baskets(users, rules, 5).toDF("line_id", "round_no", "item", "confidence")
+    accepted = recommender.complete_baskets(users, rules, steps=5)
+    return accepted.toDF("line_id", "round_no", "item", "confidence")
 
 
 BASKET_COMPLETION_SQL = f"""
@@ -112,7 +114,8 @@ SELECT line_id, unnest(added) AS item, round_no FROM grown"""
 def holdout_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often rules from earlier baskets recover an item hidden from a later one, per setting."""
     earlier, later = split_purchases(spark, data_dir)
-    rates = evaluation.holdout_hit_rate(earlier, later, [0.05, 0.092, 0.15], [0.0, 0.8], min_count=5)
+    supports, confidences = [0.05, 0.092, 0.15], [0.0, MIN_CONFIDENCE]
+    rates = evaluation.holdout_hit_rate(earlier, later, supports, confidences, min_count=5)
     return rates.selectExpr(
         "int(rint(1000 * support)) AS support_permille",
         "int(rint(100 * confidence)) AS confidence_percent",
@@ -150,7 +153,7 @@ GROUP BY setting.support_permille, confidence_percent"""
 
 
 def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How users' offers would move if rules mined from the training file replaced the stored ones."""
+    """How users' offers would move if the training file's rules replaced the stored ones."""
     itemsets = frequent_itemsets(materialize(training_baskets(spark, data_dir)), JOB_SUPPORT)
     fresh = all_rules(itemsets)
     users = user_baskets(spark, data_dir).where("items IS NOT NULL")
@@ -167,7 +170,7 @@ USING (line_id) GROUP BY ALL"""
 
 
 def campaign_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each promoted product, the hundred non-buyers whose history points to it most strongly."""
+    """For each promoted product, the hundred non-buyers whose history points to it most."""
     bought, rules = purchases(spark, data_dir), rules_in_service(spark, data_dir)
     promoted = catalogue(spark, data_dir).where("promoted")
     audiences = shoppers.campaign_audiences(bought, rules, promoted, 100)

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketmine.execution import materialize, scratch_folder
 from basketmine.functions.sets import spaced
 from basketmine.functions.thresholds import JOB_SUPPORT
-from basketmine.operators import rules
-from basketmine.operators.categories import cross_level_rules as category_rules
+from basketmine.operators import categories, rules
 from basketmine.operators.itemsets import usable_itemsets
 from basketmine.operators.mining import frequent_itemsets, mine
 from basketmine.plans.rules import checked_rules
@@ -36,7 +35,8 @@ def all_rules(spark: SparkSession, data_dir: str, strict: bool = False) -> DataF
     return _printed(found.drop("freq"))
 
 
-ALL_RULES_SQL = f"SELECT part AS model_id, {_RULE}, confidence FROM {sql.rules(sql.ARCHIVED_ITEMSETS)}"
+ALL_RULES_SQL = f"""
+SELECT part AS model_id, {_RULE}, confidence FROM {sql.rules(sql.ARCHIVED_ITEMSETS)}"""
 
 
 def confident_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,8 @@ SELECT {_RULE}, confidence FROM rule WHERE NOT EXISTS (
 def cross_level_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules between categories at any levels, without those that the hierarchy itself implies."""
     hierarchy = read_table(spark, data_dir, "categories")
-    return category_rules(purchases(spark, data_dir), catalogue(spark, data_dir), hierarchy, JOB_SUPPORT)
+    bought, products = purchases(spark, data_dir), catalogue(spark, data_dir)
+    return categories.cross_level_rules(bought, products, hierarchy, JOB_SUPPORT)
 
 
 CROSS_LEVEL_RULES_SQL = f"""
@@ -95,7 +96,8 @@ touched AS MATERIALIZED (
     SELECT list_distinct(list(ancestor)) AS items
     FROM (SELECT basket_id, unnest(list_append(items, NULL)) AS item_id FROM {sql.PURCHASES})
     LEFT JOIN products USING (item_id) LEFT JOIN above USING (category_id) GROUP BY basket_id)
-SELECT item_a AS from_category, item_b AS to_category, pair.freq, pair.freq / single.freq AS confidence
+SELECT item_a AS from_category, item_b AS to_category, pair.freq,
+    pair.freq / single.freq AS confidence
 FROM {sql.pairs("touched")} pair JOIN {sql.item_counts("touched")} single ON item = item_a
 ANTI JOIN above up ON up.category_id = item_a AND up.ancestor = item_b
 ANTI JOIN above down ON down.category_id = item_b AND down.ancestor = item_a

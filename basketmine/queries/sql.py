@@ -1,7 +1,8 @@
 """Subqueries, in DuckDB's dialect, that the SQL definitions of the queries share."""
 
 PURCHASES = """(
-    SELECT *, list_sort(list_distinct(item_ids)) AS items FROM baskets WHERE item_ids IS NOT NULL)"""
+    SELECT *, list_sort(list_distinct(item_ids)) AS items
+    FROM baskets WHERE item_ids IS NOT NULL)"""
 
 # A row of weight w stands here w times.
 TALLIED_PURCHASES = """(
@@ -74,7 +75,7 @@ SAVED_RANKS = f"""(
 
 
 def item_counts(source: str, part: str = "0") -> str:
-    """Per ``part`` of the baskets: every ``item``, its ``freq`` and ``rank``, and their number ``n``."""
+    """Per ``part``: the number of baskets ``n``, and each ``item``'s ``freq`` and ``rank``."""
     return f"""(
     SELECT part, item, count(*) AS freq, n,
         (row_number() OVER (PARTITION BY part ORDER BY count(*) DESC, item) - 1)::INTEGER AS rank
@@ -124,6 +125,24 @@ def itemsets(source: str, support: float = 0.092, min_count: int = 1, part: str
     FROM grown)"""
 
 
+def bitmaps_for(source: str, sets: str) -> str:
+    """Each ``item`` among the ``members`` of ``sets``, with one bit per basket, ``holders``."""
+    return f"""(
+    SELECT item, string_agg(list_contains(items, item)::INTEGER, '' ORDER BY number)::BIT AS holders
+    FROM (SELECT DISTINCT unnest(members) AS item FROM {sets}),
+        (SELECT items, row_number() OVER () AS number FROM {source})
+    GROUP BY item)"""
+
+
+def recounted(source: str) -> str:
+    """The saved itemsets as ``members`` and ``saved_freq``, with their ``freq`` in the baskets."""
+    return f"""(
+    WITH saved AS MATERIALIZED (SELECT items AS members, freq AS saved_freq FROM {SAVED_ITEMSETS})
+    SELECT members, saved_freq, coalesce(bit_count(bit_and(holders)), 0)::BIGINT AS freq
+    FROM (SELECT *, unnest(members) AS item FROM saved)
+    LEFT JOIN {bitmaps_for(source, "saved")} USING (item) GROUP BY members, saved_freq)"""
+
+
 def rules(sets: str) -> str:
     """All rules of each ``part`` of a table of itemsets."""
     return f"""(
@@ -165,7 +184,8 @@ def recommendations(source: str, key: str, rule_table: str, default: str = "0")
 def carts(events: str) -> str:
     """Each ``cart_id`` with the ``items`` that it holds after the events."""
     return f"""(
-    SELECT cart_id, coalesce(list(item ORDER BY item) FILTER (is_held AND item IS NOT NULL), []) AS items
+    SELECT cart_id,
+        coalesce(list(item ORDER BY item) FILTER (is_held AND item IS NOT NULL), []) AS items
     FROM (SELECT cart_id, item, last(kind = 'add' ORDER BY event_at, event_id)
               FILTER (kind IN ('add', 'remove')) AS is_held
           FROM {events} GROUP BY cart_id, item)

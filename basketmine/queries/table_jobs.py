@@ -36,7 +36,8 @@ SELECT {sql.spaced("antecedent")} AS antecedent, consequent,
     CASE WHEN fresh.confidence IS NULL THEN 'kept'
          WHEN stored.confidence IS NULL THEN 'inserted' ELSE 'updated' END AS status
 FROM {_FRESH_RULES} fresh FULL JOIN (
-    SELECT antecedent, consequent, max(confidence) AS confidence FROM {sql.USABLE_RULES} GROUP BY ALL
+    SELECT antecedent, consequent, max(confidence) AS confidence
+    FROM {sql.USABLE_RULES} GROUP BY ALL
 ) stored USING (antecedent, consequent)"""
 
 
@@ -44,8 +45,7 @@ def basket_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored basket table after all corrections, voids and missed baskets are merged in."""
     table, changes = scratch_folder(spark), read_table(spark, data_dir, "basket_changes")
     baskets.basket_upsert_job(read_table(spark, data_dir, "baskets"), changes, table)
-    merged = baskets.BasketTable(spark, table).read()
-    return merged.select("basket_id", "shopper_id", "store_id", "bought_at", "item_ids", "change_id")
+    return baskets.BasketTable(spark, table).read().selectExpr("* EXCEPT (change_id)", "change_id")
 
 
 BASKET_UPSERT_JOB_SQL = f"SELECT * EXCLUDE (items) FROM {sql.CHANGED_BASKETS}"
@@ -68,4 +68,5 @@ def itemset_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 ITEMSET_REFRESH_JOB_SQL = f"""
 SELECT {sql.spaced("items")} AS itemset, earlier.freq AS freq_before, later.freq AS freq_after
 FROM {sql.itemsets(sql.PURCHASES)} earlier
-FULL JOIN {sql.itemsets(f"(FROM {sql.CHANGED_BASKETS} WHERE items IS NOT NULL)")} later USING (items)"""
+FULL JOIN {sql.itemsets(f"(FROM {sql.CHANGED_BASKETS} WHERE items IS NOT NULL)")} later
+USING (items)"""

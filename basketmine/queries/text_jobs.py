@@ -6,7 +6,8 @@ from basketmine.execution import scratch_folder
 from basketmine.functions.sets import spaced
 from basketmine.functions.thresholds import JOB_SUPPORT
 from basketmine.operators.baskets import order_by_rank
-from basketmine.operators.items import Census, rank_items
+from basketmine.operators.counting import count_itemsets
+from basketmine.operators.items import item_counts
 from basketmine.operators.mining import mine
 from basketmine.operators.recommend import recommend
 from basketmine.plans import baskets, models, recommender
@@ -49,7 +50,8 @@ MINE_JOB_SQL = _itemset_lines_sql(sql.SAMPLED_TRAINING)
 
 def recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item that the recommender job, trained on a 2% sample, writes for each user line."""
-    training, users = (export_lines(spark, data_dir, name) for name in ("basket_lines", "user_lines"))
+    training = export_lines(spark, data_dir, "basket_lines")
+    users = export_lines(spark, data_dir, "user_lines")
     output = scratch_folder(spark)
     recommender.recommend_job(spark, training, users, output)
     return _written_items(spark, output)
@@ -127,8 +129,9 @@ FROM {sql.frequent_items(sql.PURCHASES)} HAVING count(*) > 0"""
 
 
 def model_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved model as the import job loads it: each set's count and, if it has all, its ranks."""
-    itemsets, ranking = (export_lines(spark, data_dir, name) for name in ("itemset_lines", "ranking_lines"))
+    """The saved model as the import job loads it, with the ranks of each fully ranked set."""
+    itemsets = export_lines(spark, data_dir, "itemset_lines")
+    ranking = export_lines(spark, data_dir, "ranking_lines")
     output = scratch_folder(spark)
     models.model_import_job(spark, itemsets, ranking, output)
     saved = spark.read.parquet(f"{output}/itemsets").selectExpr("*", "items AS members")
@@ -148,9 +151,10 @@ LEFT JOIN {sql.SAVED_RANKS} USING (item) GROUP BY items, freq"""
 
 def read_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid baskets of the user file, each under its line number."""
-    users, quarantine = export_lines(spark, data_dir, "user_lines"), Quarantine(scratch_folder(spark))
-    loaded = text.read_baskets(spark, users, quarantine).where("items IS NOT NULL")
-    return loaded.select("basket_id", spaced("sort_array(items)").alias("basket"))
+    path = export_lines(spark, data_dir, "user_lines")
+    users = text.read_baskets(spark, path, Quarantine(scratch_folder(spark)))
+    valid = users.where("items IS NOT NULL")
+    return valid.select("basket_id", spaced("sort_array(items)").alias("basket"))
 
 
 READ_BASKETS_SQL = f"""
@@ -159,25 +163,30 @@ FROM {sql.USERS} WHERE items IS NOT NULL"""
 
 
 def read_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model of the tallied baskets after being saved as an itemset file and loaded again."""
-    model, path = mine(tallied_purchases(spark, data_dir), 0.05, min_count=20), scratch_folder(spark)
-    model_files.write_counted_itemsets(model.itemsets, model.ranked, path)
-    return model_files.read_itemsets(spark, path).select(spaced("items").alias("itemset"), "freq")
+    """The saved itemset file, with the number of user lines that hold each of its sets."""
+    path = export_lines(spark, data_dir, "itemset_lines")
+    saved = model_files.read_itemsets(spark, path, Quarantine(scratch_folder(spark)))
+    users = user_baskets(spark, data_dir).where("items IS NOT NULL")
+    counted = count_itemsets(users, saved.withColumnRenamed("freq", "saved_freq"))
+    return counted.select(spaced("items"), "saved_freq", "freq").toDF("itemset", "freq", "n_users")
 
 
 READ_ITEMSETS_SQL = f"""
-SELECT {sql.spaced("items")} AS itemset, freq FROM {sql.itemsets(sql.TALLIED_PURCHASES, 0.05, 20)}"""
+SELECT {sql.spaced("members")} AS itemset, saved_freq AS freq, freq AS n_users
+FROM {sql.recounted(sql.USERS)}"""
 
 
 def read_frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training file's frequent items after being saved as a ranking file and loaded again."""
-    frequent = Census.of(training_baskets(spark, data_dir)).frequent(JOB_SUPPORT)
-    path = scratch_folder(spark)
-    model_files.write_frequent_items(rank_items(frequent), path)
-    return model_files.read_frequent_items(spark, path)
+    """The hand-kept ranking file, with each item's count in today's training file."""
+    path = export_lines(spark, data_dir, "ranking_lines")
+    ranked = model_files.read_frequent_items(spark, path, Quarantine(scratch_folder(spark)))
+    counts = item_counts(training_baskets(spark, data_dir))
+    return ranked.join(counts, "item", "left").fillna(0, "freq")
 
 
-READ_FREQUENT_ITEMS_SQL = f"SELECT item, rank FROM {sql.frequent_items(sql.TRAINING)}"
+READ_FREQUENT_ITEMS_SQL = f"""
+SELECT item, saved.rank, coalesce(freq, 0) AS freq
+FROM {sql.SAVED_RANKS} saved LEFT JOIN {sql.item_counts(sql.TRAINING)} USING (item)"""
 
 
 def write_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    "spark.app.name": "basketmine",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when that costs the next aggregate a shuffle of its own.
@@ -20,5 +21,5 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. No result depends on it: every job accepts any session."""
-    builder = SparkSession.builder.appName("basketmine").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

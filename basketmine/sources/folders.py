@@ -43,7 +43,8 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     file_system, target = _locate(spark, path)
     if file_system.exists(target):
         raise FileExistsError(f"{path} already exists")
-    draft_path = f"{file_system.makeQualified(target).getParent().toString()}/_draft-{uuid.uuid4().hex}"
+    parent = file_system.makeQualified(target).getParent().toString()
+    draft_path = f"{parent}/_draft-{uuid.uuid4().hex}"
     _, draft = _locate(spark, draft_path)
     try:
         yield draft_path

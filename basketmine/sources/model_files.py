@@ -27,7 +27,7 @@ def write_frequent_items(ranked: DataFrame, path: str) -> None:
 
 
 def parse_itemset_lines(lines: DataFrame, wide_counts: bool = False) -> DataFrame:
-    """Add ``items`` and ``freq``; ``items`` is null unless ``line`` holds items and a positive count."""
+    """Add ``freq`` and ``items``, which is null unless ``line`` has items and a count above 0."""
     split = parse_numbers(lines, "bigint" if wide_counts else "int").selectExpr(
         *lines.columns,
         "try_cast(slice(numbers, 1, array_size(numbers) - 1) AS ARRAY<INT>) AS items",
@@ -47,7 +47,8 @@ def read_itemsets(
     billion baskets needs.
     """
     rows = parse_itemset_lines(read_lines(spark, path), wide_counts)
-    return usable_itemsets((quarantine or Quarantine.refusing()).screen(rows, "items IS NULL", "itemsets"))
+    rows = (quarantine or Quarantine.refusing()).screen(rows, "items IS NULL", "itemsets")
+    return usable_itemsets(rows)
 
 
 def read_frequent_items(

@@ -8,7 +8,7 @@ from basketmine.sources.warehouse import read_table
 
 
 def export_lines(spark: SparkSession, folder: str, name: str, path: str | None = None) -> str:
-    """Write a table of text lines back out as text files in ``line_id`` order; return their folder."""
+    """Write a table of lines out as text files in ``line_id`` order, and return their folder."""
     path = path or scratch_folder(spark)
     lines = read_table(spark, folder, name)
     ordered = lines.repartitionByRange(shuffle_partitions(lines), "line_id")

@@ -16,6 +16,8 @@ from basketmine.operators.baskets import order_by_rank, sample_baskets
 from basketmine.operators.itemsets import format_itemsets, sort_itemsets
 from basketmine.sources.quarantine import Quarantine
 
+LINE_SCHEMA = "line_no bigint, line string"
+
 # The quantifiers are possessive so that a line of any length needs no backtracking stack.
 _VALID_LINE = r"\A[\x00-\x20]*+([+-]?[0-9]++(?: [+-]?[0-9]++)*+)[\x00-\x20]*+\z"
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
@@ -46,7 +48,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     offsets = Lookup.of_constant(constant_table(spark, offsets, schema))
     located = offsets.join_to(lines, ["file", "start"], "left")
     unknown = "raise_error('the input changed while it was read')"
-    return located.selectExpr(f"IF(id BETWEEN first AND last, id + shift, {unknown}) AS line_no", "line")
+    line_no = f"IF(id BETWEEN first AND last, id + shift, {unknown}) AS line_no"
+    return located.selectExpr(line_no, "line")
 
 
 def _natural(name: str) -> tuple[list, str]:
@@ -58,9 +61,11 @@ def _natural(name: str) -> tuple[list, str]:
 def parse_numbers(lines: DataFrame, number_type: str = "int") -> DataFrame:
     """Add ``numbers``: the integers of ``line`` in their order, or null if the line is invalid."""
     tokens = f"split(regexp_extract(line, r'{_VALID_LINE}'), ' ')"
+    numbers = f"try_cast({tokens} AS ARRAY<{number_type}>)"
     # Catalyst copies a plain column's expression into every filter on it, but not a generator's.
-    parsed = lines.selectExpr("*", f"explode(array(try_cast({tokens} AS ARRAY<{number_type}>))) AS numbers")
-    return parsed.withColumn("numbers", F.expr("IF(exists(numbers, n -> n IS NULL), NULL, numbers)"))
+    parsed = lines.selectExpr("*", f"explode(array({numbers})) AS numbers")
+    all_or_none = "IF(exists(numbers, number -> number IS NULL), NULL, numbers)"
+    return parsed.withColumn("numbers", F.expr(all_or_none))
 
 
 def parse_baskets(lines: DataFrame) -> DataFrame:
@@ -84,7 +89,7 @@ def read_baskets(
     lines = read_lines(spark, path)
     if fraction != 1:
         lines = sample_baskets(lines, fraction, seed, key="line_no")
-    rows = parse_baskets(lines).selectExpr("line_no", "IF(items IS NULL, line, NULL) AS line", "items")
+    rows = parse_baskets(lines).withColumn("line", F.expr("IF(items IS NULL, line, NULL)"))
     rows = (quarantine or Quarantine.refusing()).screen(rows, "items IS NULL", name)
     return rows.selectExpr("line_no AS basket_id", "items")
 

@@ -2,7 +2,7 @@
 
 ``snapshot=N`` holds the whole table as of version N, ``delta=N`` what version N changed. A version
 appears by one rename, so a stopped writer leaves the earlier table readable, and writing a version
-that exists does nothing, so a replayed micro-batch does no harm. There must be one writer at a time.
+that exists does nothing, so a replayed micro-batch does no harm. One writer at a time is assumed.
 """
 
 import re

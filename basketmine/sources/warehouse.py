@@ -1,4 +1,4 @@
-"""The retailer's warehouse: a folder with one Parquet file or folder, ``<name>.parquet``, per table."""
+"""The warehouse: a folder with one Parquet file or folder, ``<name>.parquet``, per table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,7 +59,7 @@ def split_purchases(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
 def tallied_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """``weighted_baskets`` with clean ``items`` and a positive ``weight``."""
     tallies = as_baskets(read_table(spark, folder, "weighted_baskets"), "item_ids")
-    return weighted(tallies).where("weight > 0")
+    return weighted(tallies.where("weight IS NULL OR weight >= 1"))
 
 
 def line_baskets(spark: SparkSession, folder: str, name: str) -> DataFrame:

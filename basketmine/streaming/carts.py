@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketmine.execution import materialize
-from basketmine.functions.dates import utc_date
+from basketmine.execution import materialize, measure
+from basketmine.functions.dates import is_one_of, utc_date
 from basketmine.operators.carts import (
     cart_contents,
     item_moves,
@@ -18,7 +18,7 @@ from basketmine.operators.ordering import top_per_group
 from basketmine.operators.recommend import RuleSet, recommend
 from basketmine.operators.rules import usable_rules
 from basketmine.sources.warehouse import SCHEMAS
-from basketmine.streaming.job import StreamJob
+from basketmine.streaming.job import StreamJob, days_in
 
 
 class TrendingItemStream(StreamJob):
@@ -45,13 +45,15 @@ class TrendingItemStream(StreamJob):
         return dated.dropDuplicates(["event_id"])
 
     def write(self, batch: DataFrame, version: int) -> None:
-        self.daily_adds.update(batch.groupBy("day", "item").agg(F.expr("count(*) AS n_adds")), version)
-        windows = f"explode(sequence(day - {self.days - 1}, day)) AS window_start"
-        touched = batch.select("day").distinct().selectExpr(windows)
+        adds = batch.groupBy("day", "item").agg(F.expr("count(*) AS n_adds"))
+        self.daily_adds.update(adds, version)
+        span = [timedelta(days=offset) for offset in range(self.days)]
+        starts = {day - offset for day in days_in(batch, "day") for offset in span}
         totals = (
             self.daily_adds.read(version)
-            .selectExpr("item", "n_adds", windows)
-            .join(touched, "window_start", "left_semi")
+            .where(is_one_of("day", {start + offset for start in starts for offset in span}))
+            .selectExpr("*", f"explode(sequence(day - {self.days - 1}, day)) AS window_start")
+            .where(is_one_of("window_start", starts))
             .groupBy("window_start", "item")
             .agg(F.expr("sum(n_adds) AS n_adds"))
         )
@@ -84,8 +86,10 @@ class CartOfferStream(StreamJob):
 
     def write(self, batch: DataFrame, version: int) -> None:
         self.moves.update(last_moves(batch), version)
-        changed = batch.select("cart_id").distinct()
-        moves = self.moves.read(version).join(changed, "cart_id", "left_semi")
+        changed, oldest = measure(batch.select("cart_id").distinct(), id="min(cart_id)")
+        # Where ids rise with time, the bound lets the scan skip the files of earlier carts.
+        recent = self.moves.read(version).where(F.col("cart_id") >= F.lit(oldest["id"]))
+        moves = recent.join(changed, "cart_id", "left_semi")
         carts = cart_contents(last_moves(moves)).selectExpr("*", "size(items) AS n_items")
         self.offers.update(recommend(carts, self.rules), version)
 
@@ -123,9 +127,11 @@ class VisitStream(StreamJob):
             F.expr(f"unix_micros(min(started_at)) - {gap} AS since"),
             F.expr(f"unix_micros(max(ended_at)) + {gap} AS until"),
         )
-        near = "unix_micros(ended_at) >= since AND unix_micros(started_at) <= until"
-        stored = self.visits.read(version - 1)
-        reopened = materialize(stored.join(reach, F.expr(f"shopper_id = active AND {near}"), "left_semi"))
+        is_near = F.expr(
+            "shopper_id = active"
+            " AND unix_micros(ended_at) >= since AND unix_micros(started_at) <= until"
+        )
+        reopened = materialize(self.visits.read(version - 1).join(reach, is_near, "left_semi"))
         visits = join_visits(pieces.unionByName(reopened), self.gap)
         self.visits.update(visits, version, deleted=reopened)
 

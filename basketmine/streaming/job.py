@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,8 +10,20 @@ from pyspark.sql.streaming import StreamingQuery
 from basketmine.execution import constant_table, materialize
 from basketmine.sources.versioned import VersionedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Late rows always count, so no watermark trims the state. Unless the session says otherwise, it
+# is therefore kept off the heap, and each batch saves only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def days_in(batch: DataFrame, column: str) -> list[date]:
+    """The distinct dates of a column: a list that the calendar bounds, not the number of rows."""
+    return [day for (day,) in batch.select(column).distinct().collect()]
 
 
 class StreamJob(ABC):
@@ -48,18 +61,22 @@ class StreamJob(ABC):
         reader = self.spark.readStream.format(self.source_format).schema(self.source_schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if self.spark.conf.get(_STATE_STORE, None) is None:
-            # Late rows always count, so no watermark trims the state; keep it off the heap.
-            self.spark.conf.set(_STATE_STORE, _ROCKSDB)
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(reader.load(self.source))
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._run_batch)
-            .trigger(**trigger)
-            .start()
+            .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
+        # A stream copies the session's settings when it starts, so they can be put back at once.
+        unset = [key for key in _STATE_SETTINGS if self.spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                self.spark.conf.set(key, _STATE_SETTINGS[key])
+            return writer.start()
+        finally:
+            for key in unset:
+                self.spark.conf.unset(key)
 
     def catch_up(self, files_per_batch: int | None = None) -> None:
         """Process every file that has arrived since the last run, then return."""

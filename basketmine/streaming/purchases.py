@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketmine.execution import measure
-from basketmine.functions.dates import utc_date, utc_week
+from basketmine.functions.dates import is_one_of, utc_date, utc_week
 from basketmine.functions.thresholds import JOB_SUPPORT, MIN_CONFIDENCE, check_share, support_count
 from basketmine.operators.baskets import as_baskets
 from basketmine.operators.containment import PatternIndex
@@ -15,7 +15,7 @@ from basketmine.operators.mining import mine
 from basketmine.operators.rules import usable_rules
 from basketmine.plans.baskets import BasketTable
 from basketmine.sources.warehouse import SCHEMAS
-from basketmine.streaming.job import StreamJob
+from basketmine.streaming.job import StreamJob, days_in
 
 
 class DailyPairStream(StreamJob):
@@ -58,25 +58,17 @@ class DailyPairStream(StreamJob):
         self.set_aside.update(batch.where("sale_day IS NULL"), version)
         accepted = as_baskets(batch.where("sale_day IS NOT NULL"), "item_ids")
         self.baskets.update(accepted, version)
-        days, span = measure(
-            accepted.select("sale_day").distinct(), first="min(sale_day)", last="max(sale_day)"
-        )
-        if span["first"] is None:
-            return
-        # The range lets the scan skip the files of closed days by their statistics.
-        recent = self.baskets.read(version).where(F.col("sale_day").between(span["first"], span["last"]))
+        days = days_in(accepted, "sale_day")
+        # The filter reaches the scan, which skips the files of closed days by their statistics.
+        reopened = self.baskets.read(version).where(is_one_of("sale_day", days))
         model = mine(
-            recent.join(days, "sale_day", "left_semi"),
-            self.min_support,
-            min_count=self.min_count,
-            by=["sale_day"],
-            max_size=2,
+            reopened, self.min_support, min_count=self.min_count, by=["sale_day"], max_size=2
         )
         pairs = model.itemsets.where("size(items) = 2").join(model.census.totals, "sale_day")
         pairs = pairs.selectExpr(
             "*", "items[0] AS item_a", "items[1] AS item_b", "freq / n_baskets AS support"
         )
-        self.pairs.update(pairs, version, deleted=days)
+        self.pairs.update(pairs, version, deleted=model.census.totals)
 
     def result(self) -> DataFrame:
         return self.pairs.read()

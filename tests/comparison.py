@@ -28,9 +28,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert _columns(actual) == _columns(expected)
     found, wanted = _rows(actual), _rows(expected)
     extra, missing = list(found - wanted), list(wanted - found)
-    assert not extra and not missing, (
-        f"{len(extra)} extra rows, such as {extra[:3]}; {len(missing)} missing, such as {missing[:3]}"
-    )
+    report = f"{len(extra)} extra rows: {extra[:3]}; {len(missing)} missing rows: {missing[:3]}"
+    assert len(extra) == len(missing) == 0, report
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

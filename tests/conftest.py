@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from basketmine.execution import BROADCAST_BYTES, INLINE_ITEMS, JOIN_SALTS, TASK_ITEMS
+from basketmine.execution import BROADCAST_BYTES, INLINE_ITEMS, KEY_ROWS, TASK_ITEMS
 from basketmine.session import build_session
 from tests.odd_warehouse import OddRows, write_warehouse
 
@@ -52,9 +52,9 @@ def configure(spark):
 
 @pytest.fixture(params=["within_limits", "beyond_limits"])
 def any_plan(request, configure):
-    """Run a test twice: as is, and with limits so low that it takes the plans meant for huge data."""
+    """Run a test as is, and again with limits so low that it takes the plans for huge data."""
     if request.param == "beyond_limits":
-        limits = {BROADCAST_BYTES: -1, INLINE_ITEMS: 2, TASK_ITEMS: 40, JOIN_SALTS: 3}
+        limits = {BROADCAST_BYTES: -1, INLINE_ITEMS: 2, TASK_ITEMS: 40, KEY_ROWS: 10}
         configure({limit.key: value for limit, value in limits.items()})
 
 

@@ -7,7 +7,8 @@ from basketmine.execution import constant_table
 
 def basket_table(spark, baskets, item_type="int"):
     """Lists of items as baskets numbered from 0."""
-    return constant_table(spark, list(enumerate(baskets)), f"basket_id bigint, items array<{item_type}>")
+    schema = f"basket_id bigint, items array<{item_type}>"
+    return constant_table(spark, list(enumerate(baskets)), schema)
 
 
 def rule_rows(spark, rules, item_type="int"):

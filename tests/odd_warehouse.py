@@ -27,9 +27,9 @@ INVALID_LINES = [
     "+",
     "1 - 2",
     "two",
-    " 1 2",
-    "1 2 ",
-    "١",
+    "\u00a01 2",
+    "1 2\u2028",
+    "\u0661",
     "2147483648",
     "1 -2147483649",
 ]
@@ -45,11 +45,12 @@ def write_warehouse(folder: Path, tables: dict[str, list[tuple]]) -> str:
 
 def write_table(path: Path, name: str, rows: list[tuple]) -> None:
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 class OddRows(random.Random):
-    """Draws tables with nulls, repeats, ties, extreme ids and keys that hold a third of the rows."""
+    """Draws tables with nulls, repeats, ties, extreme ids and keys with a third of the rows."""
 
     def tables(self) -> dict[str, list[tuple]]:
         tables = {name: getattr(self, name)() for name in SCHEMAS}
@@ -117,8 +118,8 @@ class OddRows(random.Random):
         for change_id in self.sample(range(1000), 240):
             voided, changed = self.random() < 0.3, START + timedelta(days=self.randrange(3))
             content = (self.maybe(7), self.maybe(2), self.maybe(self.instant()), self.raw_items())
-            basket_id = self.randrange(300, 440)
-            rows.append((change_id, basket_id, changed, voided, *([None] * 4 if voided else content)))
+            content = [None] * 4 if voided else content
+            rows.append((change_id, self.randrange(300, 440), changed, voided, *content))
         return self.with_copies(rows)
 
     def weighted_baskets(self):
@@ -169,9 +170,10 @@ class OddRows(random.Random):
 
     def part(self):
         brands = ["Brand#1", "Brand#01", "Brand#2", "Brand#10", "Brand#999999999", "Brand#0"]
-        return list(enumerate([*brands, "brand#3", "Brand#4 ", "Brand#5\n", "Brand#1234567890", None]))
+        malformed = ["brand#3", "Brand#4 ", "Brand#5\n", "Brand#1234567890", None]
+        return list(enumerate(brands + malformed))
 
     def events(self):
-        kinds = ["view", "View", "view ", "", "￮", "\U0001f6d2", 'say "hi"\\']
+        kinds = ["view", "View", "view ", "", "\uffee", "\U0001f6d2", 'say "hi"\\']
         times = (self.maybe(self.instant().replace(tzinfo=None)) for _ in range(400))
         return [(self.maybe(self.hot_key(8)), ts, self.maybe(self.choice(kinds))) for ts in times]

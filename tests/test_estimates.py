@@ -39,7 +39,8 @@ class Shop:
                 self.holders[item].add(number)
         self.pairs = Counter(pair for row in self.rows for pair in combinations(row["items"], 2))
         self.training_counts = Counter(item for row in self.earlier for item in row["items"])
-        self.best_sellers = sorted(self.training_counts, key=lambda i: (-self.training_counts[i], i))
+        ranking = sorted((-n, item) for item, n in self.training_counts.items())
+        self.best_sellers = [item for _, item in ranking]
 
     def holding(self, itemset: str) -> set:
         return set.intersection(*(self.holders[int(item)] for item in itemset.split()))
@@ -48,8 +49,8 @@ class Shop:
         return self.pairs[a, b] / (len(self.holders[a]) + len(self.holders[b]) - self.pairs[a, b])
 
     def frequent_itemsets(self) -> list[str]:
-        found = run_sql(f"SELECT {sql.spaced('items')} FROM {sql.itemsets(sql.PURCHASES)}", self.folder)
-        return found.column(0).to_pylist()
+        statement = f"SELECT {sql.spaced('items')} FROM {sql.itemsets(sql.PURCHASES)}"
+        return run_sql(statement, self.folder).column(0).to_pylist()
 
 
 @pytest.fixture(scope="module")
@@ -95,7 +96,8 @@ def test_supports_from_a_sample_of_which_most_rows_are_rejected(spark):
         sizes.append(rows.count())
         return rows.where("basket_id % 3 = 0")
 
-    rows = approx_itemsets(basket_table(spark, baskets), 0.2, 0.05, to_baskets=every_third).collect()
+    table = basket_table(spark, baskets)
+    rows = approx_itemsets(table, 0.2, 0.05, to_baskets=every_third).collect()
     exact = {items: n / 20_000 for items, n in brute_force.subset_counts(baskets[::3]).items()}
     assert len(sizes) == 2 and sizes[1] < 15_000
     assert {tuple(row[0]) for row in rows} >= {items for items in exact if exact[items] >= 0.25}
@@ -189,14 +191,14 @@ def test_the_missing_item_model_beats_the_best_seller(spark, shop):
 
 def test_a_basket_that_holds_the_whole_vocabulary_still_gets_a_guess(spark):
     training = basket_table(spark, [[1, 2, 4], [1, 2, 3], [1, 2, 4]])
-    model = MissingItemModel.train(training, vocabulary_size=2)
+    model = MissingItemModel.train(training, min_count=3)
     guesses = model.predict(basket_table(spark, [[1], [1, 2], [1, 2, 4], [1, 2, 3, 4]]))
     assert_rows(guesses.drop("items"), [(0, 2), (1, 4), (2, 3), (3, None)])
 
 
 def test_long_tail_offers_beat_the_most_popular_rare_items(spark, ordinary):
-    counts = ordinary.training_counts
-    rare = [item for item in ordinary.best_sellers if 2 <= counts[item] < len(ordinary.earlier) / 100]
+    counts, n = ordinary.training_counts, len(ordinary.earlier)
+    rare = [item for item in ordinary.best_sellers if 2 <= counts[item] < n / 100]
     bought, later, offers = defaultdict(set), defaultdict(set), defaultdict(list)
     for row in ordinary.earlier + ordinary.later:
         (bought if row["is_earlier"] else later)[row["shopper_id"]].update(row["items"])

@@ -1,5 +1,6 @@
 """What the plans must look like for the jobs to scale, and where scratch data goes."""
 
+import re
 from unittest.mock import Mock
 
 import pytest
@@ -60,8 +61,9 @@ def test_containment_is_an_equi_join_that_broadcasts_only_within_the_limit(
     assert "BroadcastHashJoin" in small and " Exchange" not in small
     configure({BROADCAST_BYTES.key: 100})
     large = plan_of(match_rules(baskets, rules))
-    assert "SortMergeJoin" in large and "_salt" in large and "Broadcast" not in large
+    assert re.search(r"SortMergeJoin\nLeft keys \[2\]: \[_key#\d+, _salt#", large)
 
 
 def test_a_mined_model_answers_baskets_where_they_lie(spark, odd_warehouse, plan_of):
-    assert "Exchange" not in plan_of(recommend(purchases(spark, odd_warehouse), rule_rows(spark, RULES)))
+    answers = recommend(purchases(spark, odd_warehouse), rule_rows(spark, RULES))
+    assert "Exchange" not in plan_of(answers)

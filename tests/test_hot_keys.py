@@ -24,10 +24,10 @@ def test_pair_counts(spark, any_plan):
 
 def test_cross_counts(spark, any_plan):
     rows = [(number, *sides) for number, sides in enumerate(pairwise(BASKETS))]
-    table = constant_table(spark, rows, "basket_id bigint, earlier array<int>, later array<int>")
+    table = constant_table(spark, rows, "basket_id bigint, items array<int>, later array<int>")
     counts = Counter(pair for sides in pairwise(BASKETS) for pair in product(*sides))
     expected = [(*pair, n) for pair, n in counts.items() if n >= 2]
-    assert_rows(cross_counts(table, "earlier", "later", 2), expected)
+    assert_rows(cross_counts(table, "later", 2), expected)
 
 
 def test_a_lookup_keeps_unmatched_and_null_keys(spark, any_plan):
@@ -55,7 +55,8 @@ def test_neighbours_are_paired_across_the_slices_of_a_hot_group(spark, configure
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = random.Random(6).sample(range(100), 100)
-    edges = [*pairwise(chain), *pairwise(range(300, 340)), *((250, n) for n in range(200, 250)), (-1, -2)]
+    star = [(250, leaf) for leaf in range(200, 250)]
+    edges = [*pairwise(chain), *pairwise(range(300, 340)), *star, (-1, -2)]
     members = {0: chain, 300: range(300, 340), 200: range(200, 251), -2: [-1, -2]}
     found = connected_components(constant_table(spark, edges, "a int, b int"))
     assert_rows(found, [(node, root) for root, nodes in members.items() for node in nodes])
@@ -63,7 +64,7 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
 
 def test_ancestors_in_a_deep_chain_that_ends_in_a_cycle(spark):
     parents = [(n, n + 1) for n in range(20)] + [(20, 18), (30, None), (31, 99)]
-    found = category_ancestors(constant_table(spark, parents, "category_id bigint, parent_id bigint"))
+    found = category_ancestors(constant_table(spark, parents, "category_id int, parent_id int"))
     expected = {n: set(range(min(n + 1, 18), 21)) for n in range(21)} | {31: {99}}
     assert {row.category_id: set(row.ancestors) for row in found.collect()} == expected
 

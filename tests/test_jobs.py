@@ -41,12 +41,13 @@ def jobs(spark, source, stored_baskets, odd_warehouse):
     """Each job that writes a folder, with the arguments that come before that folder."""
     training, users = f"{source}/training", f"{source}/users"
     saved_model = (f"{source}/itemsets", f"{source}/ranking")
+    tallies = stored_baskets.selectExpr("*", "basket_id AS weight")
     return {
         recommender.mine_job: (spark, training),
         recommender.recommend_job: (spark, training, users),
         recommender.saved_model_recommend_job: (spark, *saved_model, users),
         baskets.basket_ingest_job: (spark, training),
-        baskets.merge_baskets_job: (stored_baskets, stored_baskets.selectExpr("*", "basket_id AS weight")),
+        baskets.merge_baskets_job: (stored_baskets, tallies),
         baskets.cart_baskets_job: (read_table(spark, odd_warehouse, "cart_events"),),
         models.model_export_job: (stored_baskets,),
         models.model_import_job: (spark, *saved_model),
@@ -103,10 +104,10 @@ def test_lost_rules_are_reported_or_refused(spark, jobs, tmp_path):
 
 
 def test_a_stopped_run_finishes_without_mining_again(spark, source, tmp_path, monkeypatch):
-    output = tmp_path / "output"
+    output, temporary = tmp_path / "output", f"{tmp_path}/temporary"
 
     def run(min_support=0.3):
-        recommender.mine_and_recommend_job(spark, source, str(output), f"{tmp_path}/tmp", min_support)
+        recommender.mine_and_recommend_job(spark, source, str(output), temporary, min_support)
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(recommender, "write_recommendations", stop)
@@ -135,7 +136,8 @@ def test_an_exported_model_loads_back(spark, stored_baskets, tmp_path):
 
 
 def test_bought_carts_become_a_basket_file(jobs, tmp_path):
-    carts = baskets.cart_baskets_job(*jobs[baskets.cart_baskets_job], f"{tmp_path}/output").collect()
+    (events,) = jobs[baskets.cart_baskets_job]
+    carts = baskets.cart_baskets_job(events, f"{tmp_path}/output").collect()
     bought = [cart["items"] for cart in carts if cart["items"]]
     assert 0 < len(bought) < len(carts)
     assert sorted(lines_in(tmp_path / "output")) == sorted(spaced_lines(bought))
@@ -153,7 +155,7 @@ def test_the_command_line_runs_a_file_job(spark, source, tmp_path, capsys):
 
 def test_the_command_line_runs_a_table_job(spark, stored_baskets, tmp_path):
     stored_baskets.write.parquet(f"{tmp_path}/baskets")
-    command = ["confident-rules", f"{tmp_path}/baskets", f"{tmp_path}/rules", "--min-support", "0.5"]
+    command = ["confident-rules", f"{tmp_path}/baskets", f"{tmp_path}/rules", "--min-support=0.5"]
     assert main([*command, "--min-confidence", "-1"]) == 1
     assert main([*command, "--min-confidence", "0.6"]) == 0
     assert_rows(spark.read.parquet(f"{tmp_path}/rules"), [([1], 2, 5, 5 / 8), ([2], 1, 5, 5 / 6)])

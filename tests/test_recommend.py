@@ -2,7 +2,7 @@
 
 import pytest
 
-from basketmine import RuleSet, match_rules, recommend
+from basketmine import match_rules, recommend
 from basketmine.operators.recommend import complete_baskets, rule_closure
 from basketmine.operators.rules import improving_rules, nonredundant_rules
 from tests import brute_force
@@ -19,15 +19,12 @@ def best_offers(rules):
     ]
 
 
-@pytest.mark.parametrize(("rules", "is_crowded"), [(RULES, True), (RULES[::12], False)])
-def test_the_best_rule_wins(spark, any_plan, rules, is_crowded):
-    prepared = RuleSet(rule_rows(spark, rules))
-    assert prepared.is_crowded == is_crowded
-    answers = recommend(basket_table(spark, [*USERS, None]), prepared)
-    assert_rows(answers, [*best_offers(rules), (len(USERS), 0, 0.0)])
+def test_the_best_rule_wins(spark, any_plan):
+    answers = recommend(basket_table(spark, [*USERS, None]), rule_rows(spark, RULES))
+    assert_rows(answers, [*best_offers(RULES), (len(USERS), 0, 0.0)])
 
 
-def test_item_zero_is_an_item_like_any_other(spark):
+def test_item_zero_is_an_item_like_any_other(spark, any_plan):
     rules = rule_rows(spark, [([0], 5, 0.5), ([7], 0, 0.25)])
     answers = recommend(basket_table(spark, [[0], [1], [7]]), rules, default=None)
     assert_rows(answers, [(0, 5, 0.5), (1, None, 0.0), (2, 0, 0.25)])

@@ -48,7 +48,9 @@ def stop_after_first_write(patch):
 
 
 @pytest.mark.parametrize("job_type", JOBS)
-def test_shuffled_arrivals_and_a_stop(spark, odd_tables, odd_warehouse, tmp_path, monkeypatch, job_type):
+def test_shuffled_arrivals_and_a_stop(
+    spark, odd_tables, odd_warehouse, tmp_path, monkeypatch, job_type
+):
     table, other, statement = JOBS[job_type]
     source = tmp_path / "arrivals"
     source.mkdir()

@@ -36,8 +36,9 @@ def test_versions_of_a_keyed_table(spark, tmp_path):
     assert_rows(table.read(), latest)
     assert_rows(table.read(1), [(1, "e"), (3, "d"), (4, "f")])
 
+    failing = spark.range(4).selectExpr("int(id)", "string(raise_error('stopped'))")
     with pytest.raises(PySparkException, match="stopped"):
-        table.update(spark.range(4).selectExpr("int(id) AS key", "string(raise_error('stopped')) AS value"))
+        table.update(failing.toDF("key", "value"))
     assert table.latest_version() == 2
     table.compact()
     assert_rows(table.read(), latest)
@@ -45,7 +46,8 @@ def test_versions_of_a_keyed_table(spark, tmp_path):
 
 
 def test_changes_may_come_twice_in_any_order_and_in_several_loads(spark, odd_warehouse, tmp_path):
-    baskets, changes = (read_table(spark, odd_warehouse, name) for name in ("baskets", "basket_changes"))
+    baskets = read_table(spark, odd_warehouse, "baskets")
+    changes = read_table(spark, odd_warehouse, "basket_changes")
     for load in ("voided", "change_id % 2 = 0", "change_id % 2 = 1"):
         basket_upsert_job(baskets, changes.where(load), f"{tmp_path}/table")
     expected = run_sql(BASKET_UPSERT_JOB_SQL, odd_warehouse)
