@@ -90,8 +90,11 @@ def measure(
 
 
 def shuffle_partitions(df: DataFrame) -> int:
-    """How wide the session's shuffles are."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks a step gets that Spark cannot resize: the session's number of shuffle
+    partitions if one was chosen, else one per core."""
+    spark = df.sparkSession
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or spark.sparkContext.defaultParallelism)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

@@ -41,10 +41,10 @@ def _inverse(matrix: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class MissingItemModel:
-    """A ridge regression of each frequent item on the others (EASE; Steck, 2019).
+    """A ridge regression of each item of a vocabulary on the others (EASE; Steck, 2019).
 
     It has a closed form in the items' co-occurrence counts, so training is one pass over the
-    baskets and one inversion of a matrix whose size is set by the support, not by their number.
+    baskets and one inversion of a matrix whose size is set by the vocabulary, not by the data.
     """
 
     vocabulary: pa.Array
@@ -53,13 +53,12 @@ class MissingItemModel:
 
     @classmethod
     def train(
-        cls, baskets: DataFrame, min_support: float = 0.003, min_count: int = 3, ridge: float = 20.0
+        cls, baskets: DataFrame, vocabulary_size: int = 256, ridge: float = 20.0
     ) -> "MissingItemModel":
-        """Fit the model. Its vocabulary is the items that reach the support."""
+        """Fit the model, with the ``vocabulary_size`` most frequent items as its features."""
         census = Census.of(baskets)
-        frequent = census.frequent(min_support, min_count).select("item", "freq").toArrow()
-        by_rank = frequent.sort_by([("freq", "descending"), ("item", "ascending")])
-        vocabulary = by_rank["item"].combine_chunks()
+        commonest = census.counts.orderBy(F.desc("freq"), "item").limit(vocabulary_size)
+        vocabulary = commonest.toArrow()["item"].combine_chunks()
 
         def co_occurrence_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros((len(vocabulary), len(vocabulary)))

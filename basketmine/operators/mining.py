@@ -108,22 +108,27 @@ def mine_anchors(
     anchors = anchors.selectExpr("*", f"{TASK_ITEMS.of(baskets)} / {gathered} AS share")
     light, heavy = anchors.where("share >= 1"), anchors.where("share < 1")
     baskets = weighted(baskets, by)
-    ordered = prune_baskets(baskets, ranked, by)
 
-    def search(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-        lookup = as_lookup(chosen.selectExpr(*by, "item", "rank", "min_count", "share"))
-        return _search(rows, lookup, by, max_size, num_partitions or shuffle_partitions(baskets))
+    def search(rows: DataFrame, chosen: DataFrame, compact: bool = True) -> DataFrame:
+        ordered = prune_baskets(rows, ranked, by)
+        return _search(
+            compact_baskets(ordered, by) if compact else ordered,
+            as_lookup(chosen.selectExpr(*by, "item", "rank", "min_count", "share")),
+            by,
+            max_size,
+            num_partitions or shuffle_partitions(baskets),
+        )
 
     if heavy.isEmpty():
-        found = search(compact_baskets(ordered, by), light)
+        found = search(baskets, light)
     else:
         # Most baskets are in no anchor's sample, and are dropped before any work is done on them.
         (widest,) = heavy.selectExpr("max(share)").first()
-        sample = prune_baskets(_thinned(baskets, f"{widest!r}D", seed=1), ranked, by)
-        guess = search(compact_baskets(sample, by), _for_sample(heavy, widest))
-        found = _verify(ordered, ranked, heavy, guess, by, max_size)
+        guess = search(_thinned(baskets, f"{widest!r}D", seed=1), _for_sample(heavy, widest))
+        found = _verify(baskets, ranked, heavy, guess, by, max_size)
         if not light.isEmpty():
-            found = found.unionByName(search(ordered, light))
+            # Compacting would shuffle all baskets, though few of them hold a light anchor.
+            found = found.unionByName(search(baskets, light, compact=False))
     return found.selectExpr(
         *by, "sort_array(array_append(items, item)) AS items", "freq", "item AS anchor"
     )
@@ -182,7 +187,7 @@ def _search(
 
 
 def _verify(
-    ordered: DataFrame,
+    baskets: DataFrame,
     ranked: DataFrame,
     anchors: DataFrame,
     guess: DataFrame,
@@ -200,7 +205,7 @@ def _verify(
 
     def count(candidates: DataFrame) -> DataFrame:
         sets = candidates.selectExpr("*", "array_prepend(items, item) AS members")
-        return count_itemsets(ordered, sets, by, "members").drop("members")
+        return count_itemsets(baskets, sets, by, "members").drop("members")
 
     candidates = singles.drop("rank").unionByName(extensions(guess, family))
     found = count_to_completion(candidates, count, family, max_size - 1 if max_size else None)

@@ -10,22 +10,17 @@ from basketmine.execution import materialize
 from basketmine.functions.sets import array_literal
 
 # monotonically_increasing_id() keeps the partition number above a row number of this many bits.
-_ROW_BITS = 33
-
-
-def sorted_ids(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add ids that rise with ``order`` but have gaps. Materialize the result to pin them."""
-    return df.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
+ROW_BITS = 33
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows from 0: sort them into ranges, then offset each range by those before it."""
-    rows = materialize(sorted_ids(df, order, name))
-    part = f"int(shiftright({name}, {_ROW_BITS}))"
+    rows = materialize(df.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    part = f"int(shiftright({name}, {ROW_BITS}))"
     sizes = dict(rows.groupBy(F.expr(part)).count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     offset = F.get(array_literal(list(offsets), "bigint"), F.expr(part))
-    return rows.withColumn(name, offset + F.expr(f"{name} % {1 << _ROW_BITS}"))
+    return rows.withColumn(name, offset + F.expr(f"{name} % {1 << ROW_BITS}"))
 
 
 def top_per_group(df: DataFrame, group: str, order: str, n: int) -> DataFrame:

@@ -7,6 +7,7 @@ from basketmine.functions.sets import spaced
 from basketmine.queries import sql
 from basketmine.queries.recommendations import RECOMMEND_SQL
 from basketmine.sources.replay import split_by_arrival
+from basketmine.sources.text import write_lines
 from basketmine.sources.warehouse import read_table
 from basketmine.streaming.carts import CartOfferStream, TrendingItemStream, VisitStream
 from basketmine.streaming.job import StreamJob
@@ -31,8 +32,10 @@ def _backfill(
     run = scratch_folder(spark)
     job = job_type(spark, f"{run}/arrivals", run, *arguments)
     for part in split_by_arrival(read_table(spark, data_dir, table), _ARRIVAL[table]):
-        files = part.select("line") if job.source_format == "text" else part
-        files.write.mode("append").format(job.source_format).save(job.source)
+        if job.source_format == "text":
+            write_lines(part, job.source, "append")
+        else:
+            part.write.parquet(job.source, "append")
         job.catch_up()
     return job.result()
 

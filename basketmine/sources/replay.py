@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketmine.execution import scratch_folder, shuffle_partitions
+from basketmine.sources.text import write_lines
 from basketmine.sources.warehouse import read_table
 
 
@@ -12,7 +13,7 @@ def export_lines(spark: SparkSession, folder: str, name: str, path: str | None =
     path = path or scratch_folder(spark)
     lines = read_table(spark, folder, name)
     ordered = lines.repartitionByRange(shuffle_partitions(lines), "line_id")
-    ordered.sortWithinPartitions("line_id").select("line").write.text(path)
+    write_lines(ordered.sortWithinPartitions("line_id"), path)
     return path
 
 

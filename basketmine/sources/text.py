@@ -14,12 +14,14 @@ from basketmine.functions.sets import distinct_items
 from basketmine.functions.thresholds import SAMPLE_SEED
 from basketmine.operators.baskets import order_by_rank, sample_baskets
 from basketmine.operators.itemsets import format_itemsets, sort_itemsets
+from basketmine.operators.ordering import ROW_BITS
 from basketmine.sources.quarantine import Quarantine
 
 LINE_SCHEMA = "line_no bigint, line string"
 
 # The quantifiers are possessive so that a line of any length needs no backtracking stack.
 _VALID_LINE = r"\A[\x00-\x20]*+([+-]?[0-9]++(?: [+-]?[0-9]++)*+)[\x00-\x20]*+\z"
+_BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 
@@ -52,6 +54,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return located.selectExpr(line_no, "line")
 
 
+def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write column ``line`` as it is ordered, so that :func:`read_lines` gives it back exactly."""
+    # A reader drops a byte-order mark at the start of a file, so a line's own needs a second one.
+    numbered = lines.selectExpr("line", f"monotonically_increasing_id() % {1 << ROW_BITS} AS row")
+    guarded = f"IF(row = 0 AND startswith(line, '{_BOM}'), concat('{_BOM}', line), line)"
+    numbered.selectExpr(guarded).write.mode(mode).text(path)
+
+
 def _natural(name: str) -> tuple[list, str]:
     """A sort key under which ``part-99999`` precedes ``part-100000``."""
     parts = re.split(r"([0-9]+)", name)

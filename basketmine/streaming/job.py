@@ -1,13 +1,14 @@
 """What all streaming jobs share: the file source, the checkpoint and exactly-once output."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from basketmine.execution import constant_table, materialize
+from basketmine.execution import constant_table, materialize, shuffle_partitions
 from basketmine.sources.versioned import VersionedTable
 
 # Late rows always count, so no watermark trims the state. Unless the session says otherwise, it
@@ -21,6 +22,19 @@ _STATE_SETTINGS = {
 }
 
 
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Supply the settings that the session lacks, for as long as a stream needs to copy them."""
+    lacking = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in lacking:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in lacking:
+            spark.conf.unset(key)
+
+
 def days_in(batch: DataFrame, column: str) -> list[date]:
     """The distinct dates of a column: a list that the calendar bounds, not the number of rows."""
     return [day for (day,) in batch.select(column).distinct().collect()]
@@ -61,22 +75,16 @@ class StreamJob(ABC):
         reader = self.spark.readStream.format(self.source_format).schema(self.source_schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        stream = self.transform(reader.load(self.source))
         writer = (
-            self.transform(reader.load(self.source))
-            .writeStream.outputMode("update")
+            stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._run_batch)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        # A stream copies the session's settings when it starts, so they can be put back at once.
-        unset = [key for key in _STATE_SETTINGS if self.spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                self.spark.conf.set(key, _STATE_SETTINGS[key])
+        state_partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(stream))}
+        with _defaults(self.spark, _STATE_SETTINGS | state_partitions):
             return writer.start()
-        finally:
-            for key in unset:
-                self.spark.conf.unset(key)
 
     def catch_up(self, files_per_batch: int | None = None) -> None:
         """Process every file that has arrived since the last run, then return."""

@@ -19,7 +19,10 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         # The tests run thousands of tiny stages, whose time goes into compiling code.
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+        ),
+        "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.codegen.useIdInClassName": "false",
         "spark.sql.artifact.isolation.enabled": "false",

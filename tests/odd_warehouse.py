@@ -89,7 +89,8 @@ class OddRows(random.Random):
         return self.choice(["{}", "{}", " {} ", "\t{}\x01"]).format(text)
 
     def basket_lines(self):
-        return [(7 * n - 50, self.line(self.items())) for n in range(900)]
+        lines = [(7 * n - 50, self.line(self.items())) for n in range(900)]
+        return [(-99, "\N{ZERO WIDTH NO-BREAK SPACE}1 2"), *lines]
 
     def user_lines(self):
         lines = [self.line(self.items()[:3]) for _ in range(120)] + [" ".join(map(str, ITEMS))]
@@ -111,7 +112,8 @@ class OddRows(random.Random):
             who = (self.maybe(self.hot_key(40)), self.maybe(self.hot_key(6)))
             when = (self.maybe(bought), bought + self.choice(delays))
             rows.append((basket_id, *who, *when, self.raw_items()))
-        return rows
+        long_tail = [[*THEMES[n % 3], 900 + n // 2] for n in range(60)]
+        return rows + [(1000 + n, n % 9, 2, START, START, long_tail[n]) for n in range(60)]
 
     def basket_changes(self):
         rows = []

@@ -13,9 +13,9 @@ from basketmine.execution import constant_table
 from basketmine.learning.long_tail import long_tail_recommendations
 from basketmine.learning.missing_item import MissingItemModel
 from basketmine.learning.segments import basket_segments
+from basketmine.operators.affinity import approx_similar_items
 from basketmine.operators.cover import itemset_summary
 from basketmine.operators.exploration import approx_itemsets
-from basketmine.operators.pairs import approx_similar_items
 from basketmine.operators.shoppers import itemset_reach
 from basketmine.queries import itemsets, learning, pairs, sql
 from basketmine.sources.warehouse import HOLDOUT_START, purchases
@@ -191,7 +191,7 @@ def test_the_missing_item_model_beats_the_best_seller(spark, shop):
 
 def test_a_basket_that_holds_the_whole_vocabulary_still_gets_a_guess(spark):
     training = basket_table(spark, [[1, 2, 4], [1, 2, 3], [1, 2, 4]])
-    model = MissingItemModel.train(training, min_count=3)
+    model = MissingItemModel.train(training, vocabulary_size=2)
     guesses = model.predict(basket_table(spark, [[1], [1, 2], [1, 2, 4], [1, 2, 3, 4]]))
     assert_rows(guesses.drop("items"), [(0, 2), (1, 4), (2, 3), (3, None)])
 

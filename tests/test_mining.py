@@ -4,6 +4,7 @@ import math
 from itertools import combinations
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.ml.fpm import FPGrowth
 
 from basketmine import confident_rules, frequent_itemsets, mine
@@ -56,6 +57,11 @@ def test_agrees_with_spark_ml(spark):
     assert_rows(confident_rules(ours, 0.6).drop("freq"), rules)
 
 
+def test_a_weight_below_one_is_refused(spark):
+    with pytest.raises(PySparkException, match="weight must be positive"):
+        frequent_itemsets(basket_table(spark, BASKETS).selectExpr("items", "basket_id AS weight"))
+
+
 def test_weights_act_like_copies(spark, any_plan):
     weights = [3 * 10**12, *((index % 7 + 1) * 10**10 + index for index in range(1, 200))]
     baskets = [[0, 1, 5, 6], *BASKETS[1:]]

@@ -1,4 +1,6 @@
-"""Every query against its SQL definition."""
+"""Every query against its SQL definition, on ordinary data, odd rows and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,32 +9,38 @@ from tests.comparison import assert_same_table, run_sql, sql_of
 from tests.odd_warehouse import write_warehouse
 
 QUERIES = all_queries()
-WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
+CASES = [
+    (name, data)
+    for data in ("ordinary", "odd", "empty")
+    for name, query in QUERIES.items()
+    if sql_of(query) or data != "ordinary"
+]
 
 
 @pytest.fixture(scope="module")
-def empty_warehouse(spark, tmp_path_factory):
-    return write_warehouse(tmp_path_factory.mktemp("empty"), {})
-
-
-def check(spark, name, folder):
-    result = QUERIES[name](spark, folder).toArrow()
-    if name in WITH_SQL:
-        assert_same_table(result, run_sql(sql_of(QUERIES[name]), folder))
-    return result
-
+def warehouses(data_root, odd_warehouse, tmp_path_factory):
+    empty = write_warehouse(tmp_path_factory.mktemp("empty"), {})
+    return {"ordinary": f"{data_root}/sf0.001", "odd": odd_warehouse, "empty": empty}
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_ordinary_data(spark, data_root, name):
-    assert check(spark, name, f"{data_root}/sf0.001").num_rows > 0
 
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_odd_rows(spark, odd_warehouse, name):
-    check(spark, name, odd_warehouse)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_warehouse, name):
-    result = check(spark, name, empty_warehouse)
-    assert name in WITH_SQL or result.num_rows == 0
+@pytest.fixture(scope="module")
+def results(request, spark, warehouses):
+    """The selected cases, run a few at a time: one tiny query leaves most cores idle."""
+
+    def run(name, data):
+        return QUERIES[name](spark, warehouses[data]).toArrow()
+
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_query(results, warehouses, name, data):
+    result, statement = results[name, data].result(), sql_of(QUERIES[name])
+    if statement:
+        assert_same_table(result, run_sql(statement, warehouses[data]))
+        assert result.num_rows > 0 or data != "ordinary"
+    else:
+        assert (result.num_rows == 0) == (data == "empty")
