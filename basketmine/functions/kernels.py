@@ -103,7 +103,11 @@ def frequent_subsets(
 
 
 class SetMatcher:
-    """Tests given non-empty itemsets against baskets. Sets that start alike share their work."""
+    """Tests given non-empty itemsets against baskets.
+
+    Sets that start alike share their work: each distinct prefix is kept once, as the number of
+    the prefix one item shorter and the item that it adds.
+    """
 
     def __init__(self, sets: pa.ListArray, *other_items: pa.Array):
         self.items = pa.concat_arrays([sets.flatten(), *other_items]).unique()
@@ -124,10 +128,8 @@ class SetMatcher:
     def holders(self, bits: np.ndarray) -> np.ndarray:
         """The bitmap of each set, from the bitmaps of ``self.items``."""
         found = np.empty((self._n_sets, bits.shape[1]), np.uint64)
-        prefixes = ~np.zeros((1, bits.shape[1]), np.uint64)
-        for parents, items, ending, ending_rows in self._levels:
-            prefixes = prefixes[parents] & bits[items]
-            found[ending] = prefixes[ending_rows]
+        for prefixes, sets, rows in self._descend(bits):
+            found[sets] = prefixes.take(rows, axis=0)
         return found
 
     def count(self, baskets: pa.ListArray, weights: np.ndarray) -> np.ndarray:
@@ -135,9 +137,18 @@ class SetMatcher:
         freq = np.zeros(self._n_sets, np.int64)
         for block in self.blocks(len(baskets)):
             bits, word_weights = _bitmaps(baskets[block], weights[block], self.items)
-            freq += np.bitwise_count(self.holders(bits)) @ word_weights
+            for prefixes, sets, rows in self._descend(bits):
+                freq[sets] += np.einsum("ij,j->i", np.bitwise_count(prefixes), word_weights)[rows]
         return freq
 
+    def _descend(self, bits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per length: the bitmaps of the prefixes, the sets that end there and their rows."""
+        prefixes = ~np.zeros((1, bits.shape[1]), np.uint64)
+        for parents, items, sets, rows in self._levels:
+            prefixes = prefixes.take(parents, axis=0)
+            prefixes &= bits.take(items, axis=0)
+            yield prefixes, sets, rows
+
 
 def fire_rules(
     baskets: pa.ListArray, antecedents: SetMatcher, consequents: pa.Array, best_steps: int | None
@@ -166,35 +177,36 @@ def fire_rules(
 
 
 def co_occurrences(
-    left: pa.ListArray,
-    right: pa.ListArray,
+    baskets: pa.ListArray,
     min_count: int,
     is_own: Callable[[np.ndarray], np.ndarray] | None = None,
+    followers: pa.Array | None = None,
 ) -> Iterator[pa.RecordBatch]:
-    """Count the rows in which a ``left`` item meets a ``right`` item: a sparse matrix product.
+    """Count pairs of integer items as a sparse matrix product, a few of its rows at a time.
 
-    The left items, or those that ``is_own`` picks, are taken a few at a time, so memory does not
-    grow with the square of a long row, and only counts that reach ``min_count`` leave the task.
-    If both sides are the same array, each pair is counted once, under its smaller item.
+    Memory does not grow with the square of a long basket, and only counts that reach ``min_count``
+    leave the task. A pair belongs to its smaller item, unless that is one of the ``followers``,
+    which own no pair. Only the pairs of the items that ``is_own`` picks are counted.
     """
-    own = is_own(left.flatten().to_numpy()) if is_own else slice(None)
-    values, rows = left.flatten().to_numpy()[own], _owners(left)[own]
-    items = pa.concat_arrays([pa.array(values).unique(), right.flatten().unique()]).unique().sort()
-    left_codes = pc.index_in(values, items).to_numpy().astype(np.int64)
-    order = left_codes.argsort()
-    order = order[np.bincount(left_codes)[left_codes[order]] >= min_count]
-    left_codes, rows, sizes = left_codes[order], rows[order], _lengths(right)
-    partners = pa.LargeListArray.from_arrays(np.append(0, sizes.cumsum()), _codes(right, items))
-    work = np.bincount(left_codes, sizes[rows]).cumsum() // _WORKING_WORDS
-    cuts = np.flatnonzero(np.diff(work[left_codes])) + 1
-    for codes, members in zip(np.split(left_codes, cuts), np.split(rows, cuts)):
-        a, b = np.repeat(codes, sizes[members]), partners.take(members).flatten().to_numpy()
-        cells = a * len(items) + b
-        cells, freq = np.unique(cells[a < b] if left is right else cells, return_counts=True)
-        a, b = np.divmod(cells[freq >= min_count], len(items))
-        yield pa.record_batch(
-            {"item_a": items.take(a), "item_b": items.take(b), "freq": freq[freq >= min_count]}
-        )
+    followers = followers.to_numpy() if followers else np.empty(0, np.int8)
+    owners = np.setdiff1d(baskets.flatten().unique().to_numpy(), followers)
+    items = np.concatenate([owners, followers])
+    counted = np.zeros(len(items), bool)
+    counted[: len(owners)] = is_own(owners) if is_own else True
+    codes, sizes = _codes(baskets, pa.array(items)), _lengths(baskets)
+    counted &= np.bincount(codes, minlength=len(items)) >= min_count
+    own = np.flatnonzero(counted[codes])
+    own = own[codes[own].argsort()]
+    own_codes, rows = codes[own], _owners(baskets)[own]
+    coded = pa.LargeListArray.from_arrays(np.append(0, sizes.cumsum()), codes)
+    work = np.bincount(own_codes, sizes[rows]).cumsum() // _WORKING_WORDS
+    cuts = np.flatnonzero(np.diff(work[own_codes])) + 1
+    for part, members in zip(np.split(own_codes, cuts), np.split(rows, cuts)):
+        a, b = np.repeat(part, sizes[members]), coded.take(members).flatten().to_numpy()
+        cells, freq = np.unique((a * len(items) + b)[a < b], return_counts=True)
+        a, b = (items[side] for side in np.divmod(cells[freq >= min_count], len(items)))
+        pairs = {"item_a": np.minimum(a, b), "item_b": np.maximum(a, b)}
+        yield pa.record_batch({**pairs, "freq": freq[freq >= min_count]})
 
 
 def indicator_matrix(baskets: pa.ListArray, items: pa.Array) -> np.ndarray:

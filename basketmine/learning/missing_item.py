@@ -1,17 +1,18 @@
 """Predicting the item that a basket lacks, from all of its items at once."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.execution import measure
 from basketmine.functions.kernels import indicator_matrix
 from basketmine.operators.baskets import item_type
-from basketmine.operators.items import Census, popular_candidates, rank_items
+from basketmine.operators.items import Census, most_frequent, popular_candidates, rank_items
+from basketmine.operators.pairs import dense_pair_counts
 
 
 def hide_one_item(baskets: DataFrame) -> DataFrame:
@@ -57,21 +58,12 @@ class MissingItemModel:
     ) -> "MissingItemModel":
         """Fit the model, with the ``vocabulary_size`` most frequent items as its features."""
         census = Census.of(baskets)
-        commonest = census.counts.orderBy(F.desc("freq"), "item").limit(vocabulary_size)
-        vocabulary = commonest.toArrow()["item"].combine_chunks()
-
-        def co_occurrence_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((len(vocabulary), len(vocabulary)))
-            for batch in batches:
-                held = indicator_matrix(batch["items"], vocabulary).astype(np.float32)
-                total += held.T @ held
-            yield pa.record_batch({"cell": np.flatnonzero(total), "n": total[total != 0]})
-
-        partial = baskets.select("items").mapInArrow(co_occurrence_cells, "cell bigint, n double")
-        cells = partial.groupBy("cell").agg(F.expr("sum(n) AS n")).toArrow()
-        gram = ridge * np.eye(len(vocabulary))
-        gram.flat[cells["cell"].to_numpy()] += cells["n"].to_numpy()
-        precision = _inverse(gram)
+        vocabulary = most_frequent(census.counts, vocabulary_size)
+        pairs = dense_pair_counts(baskets, vocabulary).toArrow()
+        a, b = (pc.index_in(pairs[side], vocabulary).to_numpy() for side in ("item_a", "item_b"))
+        gram = np.zeros((len(vocabulary), len(vocabulary)))
+        gram[a, b] = gram[b, a] = pairs["freq"].to_numpy()
+        precision = _inverse(gram + ridge * np.eye(len(gram)))
         # Whole-number weights add up exactly, so equal baskets get equal scores in any batch.
         return cls(vocabulary, np.rint(-precision / precision.diagonal() * 2**30), census.counts)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from basketmine.execution import Lookup
 from basketmine.functions.sets import array_literal, subset_sql
 from basketmine.operators.baskets import item_type
-from basketmine.operators.items import item_counts
+from basketmine.operators.items import item_counts, most_frequent
 
 # This many of the most used items are avoided as join keys; all others count as equally rare.
 _CROWDED_ITEMS = 128
@@ -30,8 +30,8 @@ class PatternIndex:
     def of(cls, patterns: DataFrame, column: str, by: Sequence[str] = ()) -> "PatternIndex":
         """Index the non-empty item sets in ``column``, each for the baskets of its own group."""
         counts = item_counts(patterns.selectExpr(f"{column} AS items"))
-        crowded = counts.orderBy(F.desc("freq"), "item").limit(_CROWDED_ITEMS).collect()
-        crowded = array_literal([row.item for row in crowded], item_type(patterns, column))
+        crowded = most_frequent(counts, _CROWDED_ITEMS).to_pylist()
+        crowded = array_literal(crowded, item_type(patterns, column))
         rarest_first = F.reverse(F.array_union(F.array_intersect(crowded, column), column))
         keyed = patterns.withColumn("_probes", rarest_first).withColumn("_key", F.get("_probes", 0))
         return cls(Lookup.of(keyed), by)

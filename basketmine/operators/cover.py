@@ -43,7 +43,6 @@ def itemset_summary(baskets: DataFrame, model: Model, n_itemsets: int) -> DataFr
     """
     residue = _distinct_baskets(baskets, model)
     candidates = model.itemsets.where("size(items) > 1").selectExpr("items", "freq AS total")
-    n_mentions = model.census.counts.agg(F.sum("freq")).first()[0]
     picks, n_saved = [], 0
     while len(picks) < n_itemsets:
         saving = F.expr("freq * (size(items) - 1) - size(items)")
@@ -57,7 +56,7 @@ def itemset_summary(baskets: DataFrame, model: Model, n_itemsets: int) -> DataFr
             # A far weaker leader waits, since a set that overlaps the strongest may yet beat it.
             if 4 * row.saving >= leaders[0].saving:
                 n_saved += row.saving
-                share = n_saved / n_mentions
+                share = n_saved / model.census.n_mentions
                 picks.append((len(picks) + 1, row["items"], row.total, row.freq, row.saving, share))
                 residue = _without(residue, row["items"])
         residue = materialize(residue).where("size(items) > 1")

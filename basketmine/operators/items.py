@@ -30,6 +30,11 @@ def frequent_items(counts: DataFrame, min_count: int | Column) -> DataFrame:
     return counts.where(F.col("freq") >= min_count)
 
 
+def most_frequent(counts: DataFrame, n: int) -> pa.Array:
+    """The ``n`` items with the greatest ``freq``, in rank order."""
+    return counts.orderBy(F.desc("freq"), "item").limit(n).toArrow()["item"].combine_chunks()
+
+
 def rank_items(frequent: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``rank``: the position from 0 by descending ``freq``, ties smaller item first.
 
@@ -52,31 +57,29 @@ def rank_items(frequent: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 class Census:
     """What one pass over the baskets tells about their items.
 
-    ``tallies`` holds ``freq`` and ``volume``, the summed size of the rows that hold the item. Each
-    group also has a row with a null item, which stands for all of its baskets. ``n_mentions`` is
-    the summed size of all rows, and ``n_meetings`` the summed volume of all items.
+    ``tallies`` holds ``freq`` and ``volume``, the summed size of the baskets that hold the item,
+    which is what it costs to gather them. Each group also has a row with a null item, which stands
+    for all of its baskets. ``n_mentions`` is the summed size of all baskets.
     """
 
     tallies: DataFrame
     by: Sequence[str]
     n_baskets: int
-    n_mentions: int
-    n_meetings: int
+    n_mentions: float
 
     @classmethod
-    def of(cls, baskets: DataFrame, by: Sequence[str] = (), sized_by: str = "items") -> "Census":
-        """Count the ``items``. The size of a row is that of its array ``sized_by``."""
-        sized = baskets.selectExpr("*", f"size({sized_by}) AS _size")
-        members = weighted(sized, [*by, "_size"]).selectExpr(
-            "*", "explode(concat(items, array(NULL))) AS item"
+    def of(cls, baskets: DataFrame, by: Sequence[str] = ()) -> "Census":
+        members = (
+            weighted(baskets, by)
+            .selectExpr("*", "double(weight) * size(items) AS volume")
+            .selectExpr("*", "explode(concat(items, array(NULL))) AS item")
         )
         tallies, totals = measure(
             members.groupBy(*by, "item").agg(
-                F.expr("sum(weight) AS freq"), F.expr("sum(_size) AS volume")
+                F.expr("sum(weight) AS freq"), F.expr("sum(volume) AS volume")
             ),
             n_baskets="coalesce(sum(IF(item IS NULL, freq, 0)), 0)",
             n_mentions="coalesce(sum(IF(item IS NULL, volume, 0)), 0)",
-            n_meetings="coalesce(sum(IF(item IS NULL, 0, volume)), 0)",
         )
         return cls(tallies, by, **totals)
 

@@ -3,12 +3,12 @@
 Every itemset belongs to its *anchor*, its least frequent item, and can be found from the anchor's
 conditional baskets alone: the more frequent items of each basket that holds it (Li et al., 2008).
 
-* A *light* anchor's conditional baskets fit in a task. They are shuffled there and searched.
-* A *heavy* anchor's do not. A sample of them that does fit is searched at a lowered threshold,
-  and that guess is then counted in all baskets where they lie and completed (Toivonen, 1996).
+* While every anchor's conditional baskets fit in a task, they are shuffled there and searched.
+* Beyond that, a sample of them that does fit is searched at a lowered threshold. That guess is
+  then counted in all baskets, where they lie, and completed (Toivonen, 1996).
 
 So no task holds more than ``spark.basketmine.taskItems`` items of one anchor, the shuffle stops
-growing with the data once anchors are heavy, and all counts are exact.
+growing with the data, and all counts are exact.
 """
 
 import math
@@ -34,8 +34,9 @@ from basketmine.operators.counting import count_itemsets, count_to_completion, e
 from basketmine.operators.items import Census, rank_items
 
 _ROWS_PER_BATCH = 50_000
-# A sample is searched this many standard deviations below the count that is expected of an
-# itemset on the threshold, but not so low that chance meetings flood the guess.
+# A sample aims to show an itemset on the threshold this often. It is searched a few standard
+# deviations below that, but never so low that chance meetings flood the guess.
+_GUESS_COUNT = 1000
 _GUESS_MARGIN = 4
 _GUESS_MIN_COUNT = 8
 
@@ -104,31 +105,25 @@ def mine_anchors(
 ) -> DataFrame:
     """The itemsets of ``anchors``, which are rows of ``ranked`` that each have a ``min_count``."""
     as_lookup = Lookup.of_constant if anchors.isLocal() else Lookup.of
-    gathered = "least(volume, freq * (rank + 1D))"
-    anchors = anchors.selectExpr("*", f"{TASK_ITEMS.of(baskets)} / {gathered} AS share")
-    light, heavy = anchors.where("share >= 1"), anchors.where("share < 1")
-    baskets = weighted(baskets, by)
-
-    def search(rows: DataFrame, chosen: DataFrame, compact: bool = True) -> DataFrame:
-        ordered = prune_baskets(rows, ranked, by)
-        return _search(
-            compact_baskets(ordered, by) if compact else ordered,
-            as_lookup(chosen.selectExpr(*by, "item", "rank", "min_count", "share")),
-            by,
-            max_size,
-            num_partitions or shuffle_partitions(baskets),
-        )
+    baskets, limit = weighted(baskets, by), TASK_ITEMS.of(baskets)
+
+    def search(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+        distinct = compact_baskets(prune_baskets(rows, ranked, by), by)
+        lookup = as_lookup(chosen.selectExpr(*by, "item", "rank", "min_count", "share"))
+        return _search(distinct, lookup, by, max_size, num_partitions or shuffle_partitions(rows))
 
-    if heavy.isEmpty():
-        found = search(baskets, light)
+    if anchors.where(f"volume > {limit}").isEmpty():
+        found = search(baskets, anchors.selectExpr("*", "1D AS share"))
     else:
+        share = f"least({limit} / volume, {_GUESS_COUNT} / min_count) AS share"
+        anchors = anchors.selectExpr("*", share)
+        sampled, whole = anchors.where("share < 1"), anchors.where("share >= 1")
         # Most baskets are in no anchor's sample, and are dropped before any work is done on them.
-        (widest,) = heavy.selectExpr("max(share)").first()
-        guess = search(_thinned(baskets, f"{widest!r}D", seed=1), _for_sample(heavy, widest))
-        found = _verify(baskets, ranked, heavy, guess, by, max_size)
-        if not light.isEmpty():
-            # Compacting would shuffle all baskets, though few of them hold a light anchor.
-            found = found.unionByName(search(baskets, light, compact=False))
+        (widest,) = sampled.selectExpr("max(share)").first()
+        guess = search(_thinned(baskets, f"{widest!r}D", seed=1), _for_sample(sampled, widest))
+        found = _verify(baskets, ranked, sampled, guess, by, max_size)
+        if not whole.isEmpty():
+            found = found.unionByName(search(baskets, whole))
     return found.selectExpr(
         *by, "sort_array(array_append(items, item)) AS items", "freq", "item AS anchor"
     )

@@ -1,10 +1,11 @@
 """Counting how often two items meet, over the whole range of items.
 
-No basket is ever expanded into its pairs. The items are dealt into *lanes*, a basket is sent once
-to each lane in which it has an item, and the lane's task sums up the companions of its own items.
-A very long basket is thus shared among all lanes, and pairs that are too rare never leave the task.
-Lanes multiply with the data. One that would still overload a task, as that of a best seller does,
-is cut into *tiles* by basket, and their counts are summed afterwards.
+No basket is ever expanded into its pairs. The best sellers, which make up most of every basket,
+are counted among themselves in a small matrix, where the baskets lie. The other items are dealt
+into *lanes*. A basket is sent once to each lane in which it has an item, and the lane's task sums
+up the companions of its own items. A very long basket is thus shared among all lanes, and pairs
+that are too rare never leave the task. Lanes multiply with the data; one that would still overload
+a task is cut into *tiles* by basket, and their counts are summed afterwards.
 
 The operators here take one row per basket, with a ``basket_id``, integer items and no weight.
 """
@@ -13,16 +14,18 @@ from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import accumulate, batched
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.execution import TASK_ITEMS, shuffle_partitions
-from basketmine.functions.kernels import co_occurrences
+from basketmine.execution import INLINE_ITEMS, TASK_ITEMS, shuffle_partitions
+from basketmine.functions.kernels import co_occurrences, indicator_matrix
 from basketmine.functions.sets import array_literal
 from basketmine.operators.baskets import item_type
-from basketmine.operators.items import Census
+from basketmine.operators.items import Census, most_frequent
 
+_BEST_SELLERS = 128
 # Ids are reduced by a prime before they are dealt, so a regular spacing favours no lane.
 _LANE_PRIME = 8191
 _BATCHES_PER_BLOCK = 32
@@ -33,41 +36,27 @@ def pair_counts(baskets: DataFrame, min_count: int = 1, census: Census | None =
 
     A caller that has the baskets' ``census`` saves a pass by handing it over.
     """
-    return cross_counts(baskets, "items", min_count, census)
+    census = census or Census.of(baskets)
+    best_sellers = most_frequent(census.counts, min(_BEST_SELLERS, INLINE_ITEMS.of(baskets)))
+    dense = dense_pair_counts(baskets, best_sellers.sort()).where("item_a < item_b")
+    sparse = _lane_counts(baskets, census, best_sellers, min_count)
+    return dense.union(sparse).where(f"freq >= {min_count}")
 
 
-def cross_counts(
-    rows: DataFrame, other: str, min_count: int = 1, census: Census | None = None
-) -> DataFrame:
-    """In how many rows (``freq``) ``item_a`` is in ``items`` and ``item_b`` in ``other``."""
-    n_tiles = _tiles_per_lane(census or Census.of(rows, sized_by=other))
-    n_lanes, first_tile = len(n_tiles), list(accumulate(n_tiles, initial=0))
-    lanes = f"array_distinct(transform(items, item -> {_lane_sql(n_lanes)}))"
-    tiles = (
-        rows.selectExpr("*", f"explode({lanes}) AS lane")
-        .withColumn("n_tiles", F.get(array_literal(n_tiles, "int"), "lane"))
-        .withColumn("first_tile", F.get(array_literal(first_tile, "int"), "lane"))
-        .withColumn("tile", F.expr("first_tile + pmod(hash(basket_id), n_tiles)"))
-        .select("tile", *sorted({"items", other}))
-    )
+def dense_pair_counts(baskets: DataFrame, items: pa.Array) -> DataFrame:
+    """The positive counts of the pairs among a few ``items``, where ``item_a`` does not stand
+    after ``item_b``. An item paired with itself gives its own count."""
 
-    def count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.concat_batches(list(batches))
-        lane = bisect_right(first_tile, tile["tile"][0].as_py()) - 1
-        left = tile["items"]
-        return co_occurrences(
-            left,
-            left if other == "items" else tile[other],
-            min_count if n_tiles[lane] == 1 else 1,
-            is_own=lambda items: items % _LANE_PRIME % n_lanes == lane,
-        )
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(items), len(items)), np.int64)
+        for batch in batches:
+            held = indicator_matrix(batch["items"], items).astype(np.float32)
+            total += (held.T @ held).astype(np.int64)
+        a, b = np.triu(total).nonzero()
+        pairs = {"item_a": items.take(a), "item_b": items.take(b)}
+        yield pa.record_batch({**pairs, "freq": total[a, b]})
 
-    pairs = (
-        tiles.repartitionById(shuffle_partitions(rows), "tile")
-        .groupBy("tile")
-        .applyInArrow(count_tile, _pair_schema(rows))
-    )
-    return (_summed(pairs) if max(n_tiles) > 1 else pairs).where(f"freq >= {min_count}")
+    return _summed(baskets.select("items").mapInArrow(count_partition, _pair_schema(baskets)))
 
 
 def approx_heavy_pairs(baskets: DataFrame, min_support: float, error: float) -> DataFrame:
@@ -80,7 +69,7 @@ def approx_heavy_pairs(baskets: DataFrame, min_support: float, error: float) ->
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in batched(batches, _BATCHES_PER_BLOCK):
             items = pa.concat_batches(block)["items"]
-            yield from co_occurrences(items, items, int(error * len(items)) + 1)
+            yield from co_occurrences(items, int(error * len(items)) + 1)
 
     estimates = _summed(baskets.select("items").mapInArrow(count_blocks, _pair_schema(baskets)))
     return estimates.where(F.col("freq") >= (min_support - error) * baskets.count())
@@ -100,18 +89,52 @@ def with_item_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
     return pairs
 
 
+def _lane_counts(
+    baskets: DataFrame, census: Census, best_sellers: pa.Array, min_count: int
+) -> DataFrame:
+    """The counts of the pairs that are not of two best sellers; some below ``min_count`` too."""
+    is_dealt = f"item NOT IN ({', '.join(map(str, best_sellers)) or 'NULL'})"
+    n_tiles = _tiles_per_lane(census.counts.where(is_dealt), census.n_mentions)
+    n_lanes, first_tile = len(n_tiles), list(accumulate(n_tiles, initial=0))
+    lanes = f"transform(filter(items, item -> {is_dealt}), item -> {_lane_sql(n_lanes)})"
+    tiles = (
+        baskets.selectExpr("*", f"explode(array_distinct({lanes})) AS lane")
+        .withColumn("n_tiles", F.get(array_literal(n_tiles, "int"), "lane"))
+        .withColumn("first_tile", F.get(array_literal(first_tile, "int"), "lane"))
+        .selectExpr("first_tile + pmod(hash(basket_id), n_tiles) AS tile", "items")
+    )
+
+    def count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.concat_batches(list(batches))
+        lane = bisect_right(first_tile, tile["tile"][0].as_py()) - 1
+        return co_occurrences(
+            tile["items"],
+            min_count if n_tiles[lane] == 1 else 1,
+            is_own=lambda items: items % _LANE_PRIME % n_lanes == lane,
+            followers=best_sellers,
+        )
+
+    pairs = (
+        tiles.repartitionById(shuffle_partitions(baskets), "tile")
+        .groupBy("tile")
+        .applyInArrow(count_tile, _pair_schema(baskets))
+    )
+    return _summed(pairs) if max(n_tiles) > 1 else pairs
+
+
 def _lane_sql(n_lanes: int) -> str:
     return f"int(pmod(item, {_LANE_PRIME})) % {n_lanes}"
 
 
-def _tiles_per_lane(census: Census) -> list[int]:
-    """Enough lanes and tiles that no task gathers more than its limit of items."""
-    partitions, limit = shuffle_partitions(census.tallies), TASK_ITEMS.of(census.tallies)
-    if census.n_mentions <= limit:
+def _tiles_per_lane(dealt: DataFrame, n_mentions: float) -> list[int]:
+    """Enough lanes and tiles for the ``dealt`` items that no task gathers more than its limit."""
+    partitions, limit = shuffle_partitions(dealt), TASK_ITEMS.of(dealt)
+    if n_mentions <= limit:
         return [1] * min(partitions, _LANE_PRIME)
-    n_lanes = min(max(partitions, census.n_meetings // limit), _LANE_PRIME)
-    volumes = dict(census.counts.groupBy(F.expr(_lane_sql(n_lanes))).sum("volume").collect())
-    return [min(volumes.get(lane, 0), census.n_mentions) // limit + 1 for lane in range(n_lanes)]
+    (volume,) = dealt.selectExpr("coalesce(sum(volume), 0)").first()
+    n_lanes = min(max(partitions, int(2 * volume / limit)), _LANE_PRIME)
+    volumes = dict(dealt.groupBy(F.expr(_lane_sql(n_lanes))).sum("volume").collect())
+    return [int(min(volumes.get(lane, 0), n_mentions) / limit) + 1 for lane in range(n_lanes)]
 
 
 def _pair_schema(baskets: DataFrame) -> str:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from basketmine.execution import Lookup, materialize, measure, shuffle_partitions
 from basketmine.functions.sets import all_but_last
 from basketmine.functions.thresholds import support_count
+from basketmine.operators.baskets import item_type
 from basketmine.operators.items import Census
 from basketmine.operators.ordering import neighbours
-from basketmine.operators.pairs import cross_counts
+from basketmine.operators.pairs import both_ways, pair_counts
 
 
 def sequential_patterns(
@@ -87,15 +88,18 @@ def next_visit_rules(baskets: DataFrame, min_support: float, min_count: int = 1)
     """
     known = baskets.where("shopper_id IS NOT NULL AND bought_at IS NOT NULL")
     transitions = neighbours(known, "shopper_id", ["bought_at", "basket_id"], "items")
-    transitions = materialize(
-        transitions.selectExpr(
-            "monotonically_increasing_id() AS basket_id", "earlier AS items", "later"
-        )
+    # A transition is counted as one basket, of even codes for earlier items and odd for later ones.
+    codes = "concat(transform(earlier, item -> 2L * item), transform(later, item -> 2L * item + 1))"
+    coded = materialize(
+        transitions.selectExpr("monotonically_increasing_id() AS basket_id", f"{codes} AS items")
     )
-    census = Census.of(transitions, sized_by="later")
-    floor = support_count(census.n_baskets, min_support, min_count)
-    pairs = cross_counts(transitions, "later", floor, census).toDF("item", "next_item", "freq")
-    starts = census.counts.selectExpr("item", "freq AS n_starts")
-    return pairs.join(starts, "item").selectExpr(
-        "item", "next_item", "freq", "freq / n_starts AS confidence"
+    census = Census.of(coded)
+    pairs = pair_counts(coded, support_count(census.n_baskets, min_support, min_count), census)
+    forward = both_ways(pairs).where("item_a % 2 = 0 AND item_b % 2 != 0")
+    starts = census.counts.selectExpr("item AS item_a", "freq AS n_starts")
+    return forward.join(starts, "item_a").selectExpr(
+        f"CAST(shiftright(item_a, 1) AS {item_type(baskets)}) AS item",
+        f"CAST(shiftright(item_b, 1) AS {item_type(baskets)}) AS next_item",
+        "freq",
+        "freq / n_starts AS confidence",
     )

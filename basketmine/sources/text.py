@@ -70,7 +70,7 @@ def _natural(name: str) -> tuple[list, str]:
 
 def parse_numbers(lines: DataFrame, number_type: str = "int") -> DataFrame:
     """Add ``numbers``: the integers of ``line`` in their order, or null if the line is invalid."""
-    tokens = f"split(regexp_extract(line, r'{_VALID_LINE}'), ' ')"
+    tokens = f"split(nullif(regexp_extract(line, r'{_VALID_LINE}'), ''), ' ')"
     numbers = f"try_cast({tokens} AS ARRAY<{number_type}>)"
     # Catalyst copies a plain column's expression into every filter on it, but not a generator's.
     parsed = lines.selectExpr("*", f"explode(array({numbers})) AS numbers")

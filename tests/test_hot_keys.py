@@ -8,12 +8,13 @@ from basketmine.execution import Lookup, constant_table
 from basketmine.operators.categories import category_ancestors
 from basketmine.operators.components import connected_components
 from basketmine.operators.ordering import neighbours, number_rows
-from basketmine.operators.pairs import cross_counts, pair_counts
-from basketmine.operators.sequences import sequential_patterns
+from basketmine.operators.pairs import pair_counts
+from basketmine.operators.sequences import next_visit_rules, sequential_patterns
 from tests import brute_force
 from tests.helpers import assert_rows, basket_table, counts_of
 
-BASKETS = [*brute_force.random_baskets(5, 150), list(range(-5, 300)), list(range(0, 80_000, 8000))]
+BULK_ORDERS = [list(range(-20, 400, step)) for step in (1, 2, 3, 5)]
+BASKETS = brute_force.random_baskets(5, 150) + BULK_ORDERS
 
 
 def test_pair_counts(spark, any_plan):
@@ -22,12 +23,12 @@ def test_pair_counts(spark, any_plan):
     assert_rows(pair_counts(basket_table(spark, BASKETS), 3), expected)
 
 
-def test_cross_counts(spark, any_plan):
-    rows = [(number, *sides) for number, sides in enumerate(pairwise(BASKETS))]
-    table = constant_table(spark, rows, "basket_id bigint, items array<int>, later array<int>")
+def test_the_next_visits_of_one_very_busy_shopper(spark, any_plan):
+    visits = basket_table(spark, BASKETS).selectExpr("*", "1 AS shopper_id", "0 AS bought_at")
     counts = Counter(pair for sides in pairwise(BASKETS) for pair in product(*sides))
-    expected = [(*pair, n) for pair, n in counts.items() if n >= 2]
-    assert_rows(cross_counts(table, "later", 2), expected)
+    starts = Counter(item for basket in BASKETS[:-1] for item in basket)
+    expected = [(a, b, n, n / starts[a]) for (a, b), n in counts.items() if n >= 2]
+    assert_rows(next_visit_rules(visits, 0, min_count=2), expected)
 
 
 def test_a_lookup_keeps_unmatched_and_null_keys(spark, any_plan):

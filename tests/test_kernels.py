@@ -1,7 +1,7 @@
 """The in-task routines against brute force, on generated input."""
 
 from collections import Counter
-from itertools import combinations, product
+from itertools import chain, combinations
 from unittest.mock import patch
 
 import numpy as np
@@ -91,18 +91,14 @@ def cells(batches):
 
 
 @thorough
-@given(BASKETS, st.integers(1, 4))
-def test_co_occurrences_within_baskets(baskets, min_count):
+@given(BASKETS, st.integers(1, 4), st.lists(ITEMS, max_size=3, unique=True))
+def test_two_lanes_together_count_each_pair_once(baskets, min_count, followers):
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
-    both = lists(baskets)
-    found = kernels.co_occurrences(both, both, min_count, lambda items: items % 2 == 0)
-    expected = [(a, b, n) for (a, b), n in counts.items() if n >= min_count and a % 2 == 0]
-    assert cells(found) == sorted(expected)
+    expected = [(*p, n) for p, n in counts.items() if n >= min_count and set(p) - set(followers)]
 
+    def lane(is_own):
+        last = pa.array(followers, pa.int32())
+        return kernels.co_occurrences(lists(baskets), min_count, is_own, last)
 
-@thorough
-@given(BASKETS)
-def test_co_occurrences_between_baskets(baskets):
-    counts = Counter(pair for sides in zip(baskets, baskets[::-1]) for pair in product(*sides))
-    found = kernels.co_occurrences(lists(baskets), lists(baskets[::-1]), 1)
-    assert cells(found) == sorted((*pair, n) for pair, n in counts.items())
+    found = chain(lane(lambda items: items % 2 == 0), lane(lambda items: items % 2 == 1))
+    assert cells(found) == sorted(expected)
