@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from basketmine.execution import materialize, measure, written_table
 from basketmine.operators.baskets import relabel_baskets
-from basketmine.operators.mining import mine
-from basketmine.operators.rules import all_rules
+from basketmine.operators.items import Census
+from basketmine.operators.mining import frequent_pairs, mine
+from basketmine.operators.pairs import both_ways, with_item_counts
 
 
 def category_ancestors(categories: DataFrame) -> DataFrame:
@@ -52,7 +53,12 @@ def cross_level_rules(
     related = lineage.selectExpr("category_id", "explode(ancestors) AS ancestor").selectExpr(
         "sort_array(array(category_id, ancestor)) AS items"
     )
-    unrelated = mine(touched, min_support, max_size=2).itemsets.join(related, "items", "left_anti")
-    return all_rules(unrelated).selectExpr(
-        "antecedent[0] AS from_category", "consequent AS to_category", "freq", "confidence"
+    census = Census.of(touched)
+    unrelated = (
+        frequent_pairs(touched, census, min_support)
+        .join(related, "items", "left_anti")
+        .selectExpr("items[0] AS item_a", "items[1] AS item_b", "freq")
+    )
+    return with_item_counts(both_ways(unrelated), census.counts).selectExpr(
+        "item_a AS from_category", "item_b AS to_category", "freq", "freq / freq_a AS confidence"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketmine.execution import constant_table, materialize
 from basketmine.functions.sets import array_literal, spaced
 from basketmine.operators.baskets import compact_baskets, item_type, prune_baskets, weighted
-from basketmine.operators.counting import count_itemsets, itemset_counter
+from basketmine.operators.counting import itemset_counter
 from basketmine.operators.mining import Model
 
 
@@ -43,13 +43,10 @@ def itemset_summary(baskets: DataFrame, model: Model, n_itemsets: int) -> DataFr
     """
     residue = _distinct_baskets(baskets, model)
     candidates = model.itemsets.where("size(items) > 1").selectExpr("items", "freq AS total")
-    picks, n_saved = [], 0
+    count, picks, n_saved = itemset_counter(candidates), [], 0
     while len(picks) < n_itemsets:
-        saving = F.expr("freq * (size(items) - 1) - size(items)")
-        counted = count_itemsets(residue, candidates).withColumn("saving", saving)
-        # Savings only fall, so a candidate without any need not be counted again.
-        candidates = materialize(counted.where("saving > 0"))
-        leaders = _leaders(candidates).limit(n_itemsets - len(picks)).collect()
+        counted = count(residue).selectExpr("*", "freq * (size(items) - 1) - size(items) AS saving")
+        leaders = _leaders(counted.where("saving > 0")).limit(n_itemsets - len(picks)).collect()
         if not leaders:
             break
         for row in leaders:

@@ -6,16 +6,19 @@ them can become frequent only after a set on the border has (Thomas et al., 1997
 happens, earlier baskets need not be read again.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.execution import materialize, measure
-from basketmine.functions.thresholds import check_share, support_count
+from basketmine.functions.thresholds import support_count
 from basketmine.operators.baskets import weighted
 from basketmine.operators.counting import count_itemsets, extensions, uncounted_extensions
-from basketmine.operators.mining import mine
+from basketmine.operators.items import Census, rank_items
+from basketmine.operators.mining import mine_anchors
 
-# Itemsets are tracked from this share of the support on, so ordinary drift stays inside the border.
+# Itemsets are tracked from this share of the threshold on, so usual drift stays inside the border.
 _SLACK = 0.85
 
 
@@ -30,10 +33,12 @@ def add_item_counts(counts: DataFrame, changes: DataFrame) -> DataFrame:
 
 def track_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
     """Mine the tracked counts of ``baskets`` afresh."""
-    model = mine(baskets, _SLACK * check_share("min_support", min_support))
-    longer = count_itemsets(baskets, extensions(model.itemsets))
-    counts = _as_itemsets(model.census.tallies).union(longer)
-    return _flagged(counts, model.census.n_baskets, min_support)
+    census = Census.of(baskets)
+    nearly = math.ceil(_SLACK * support_count(census.n_baskets, min_support))
+    ranked = rank_items(census.frequent(0, nearly))
+    tracked = materialize(mine_anchors(baskets, ranked, ranked))
+    counts = _as_itemsets(census.tallies).union(count_itemsets(baskets, extensions(tracked)))
+    return _flagged(counts, census.n_baskets, min_support)
 
 
 def refresh_itemsets(

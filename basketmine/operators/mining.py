@@ -86,6 +86,18 @@ def frequent_itemsets(
     return mine(baskets, min_support, num_partitions, min_count=min_count).itemsets
 
 
+def frequent_pairs(
+    baskets: DataFrame, census: Census, min_support: float, min_count: int = 1
+) -> DataFrame:
+    """The frequent itemsets of two items, per group of the baskets' ``census``.
+
+    They need no search: the frequent items give the candidates, which are counted in place.
+    """
+    singles = census.frequent(min_support, min_count).selectExpr("*", "array(item) AS items")
+    counted = count_itemsets(baskets, extensions(singles, [*census.by, "min_count"]), census.by)
+    return counted.where("freq >= min_count").drop("min_count")
+
+
 def anchored_itemsets(
     baskets: DataFrame, anchors: DataFrame, min_support: float, min_count: int = 1
 ) -> DataFrame:

@@ -88,14 +88,14 @@ def next_visit_rules(baskets: DataFrame, min_support: float, min_count: int = 1)
     """
     known = baskets.where("shopper_id IS NOT NULL AND bought_at IS NOT NULL")
     transitions = neighbours(known, "shopper_id", ["bought_at", "basket_id"], "items")
-    # A transition is counted as one basket, of even codes for earlier items and odd for later ones.
+    # A transition is counted as one basket of codes, whose last bit marks the later visit's items.
     codes = "concat(transform(earlier, item -> 2L * item), transform(later, item -> 2L * item + 1))"
     coded = materialize(
         transitions.selectExpr("monotonically_increasing_id() AS basket_id", f"{codes} AS items")
     )
     census = Census.of(coded)
     pairs = pair_counts(coded, support_count(census.n_baskets, min_support, min_count), census)
-    forward = both_ways(pairs).where("item_a % 2 = 0 AND item_b % 2 != 0")
+    forward = both_ways(pairs).where("bit_get(item_a, 0) < bit_get(item_b, 0)")
     starts = census.counts.selectExpr("item AS item_a", "freq AS n_starts")
     return forward.join(starts, "item_a").selectExpr(
         f"CAST(shiftright(item_a, 1) AS {item_type(baskets)}) AS item",

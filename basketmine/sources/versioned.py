@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketmine.execution import constant_table
@@ -53,7 +54,10 @@ class VersionedTable:
         """The rows of a keyed table that the deltas after ``since``, up to ``until``, took away,
         and the rows that they put in."""
         deltas = self._deltas(range(since + 1, until + 1))
-        return self.read(since).join(deltas, list(self.keys), "left_semi"), self._surviving(deltas)
+        key = F.col(self.keys[0])
+        # Where keys rise with time, their range lets the scan skip most files.
+        in_range = self.read(since).where(key.between(*deltas.agg(F.min(key), F.max(key)).first()))
+        return in_range.join(deltas, list(self.keys), "left_semi"), self._surviving(deltas)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""

@@ -1,0 +1,59 @@
+"""The contents of online carts as streaming state."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from basketmine.operators.carts import item_moves
+
+# Carts with neighbouring ids are in use at the same time. They share an entry of the state, and
+# with it the cost of a call into Python.
+_CARTS_PER_ENTRY = 128
+
+
+def moves_of_changed_carts(events: DataFrame) -> DataFrame:
+    """For each cart with an event in a micro-batch, the latest move of every item it ever had.
+
+    A batch costs what its own carts hold, however long the stream has run. Each task first reduces
+    its events to one per cart and item, so a very busy cart sends little to its entry.
+    """
+    # Everything is a non-null 64-bit integer, so an entry is one matrix of them.
+    moves = item_moves(events).selectExpr(
+        f"cart_id DIV {_CARTS_PER_ENTRY} AS entry",
+        "cart_id",
+        "bigint(item IS NOT NULL) AS has_item",
+        "coalesce(item, 0L) AS item",
+        "unix_micros(move.event_at) AS event_at",
+        "move.event_id",
+        "bigint(move.is_add) AS is_add",
+    )
+    columns = moves.columns
+
+    def latest(rows: pd.DataFrame) -> pd.DataFrame:
+        in_order = rows.sort_values(["event_at", "event_id"])
+        return in_order.drop_duplicates(["cart_id", "has_item", "item"], keep="last")
+
+    def update(_key, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        saved = np.frombuffer(state.get[0] if state.exists else b"", np.int64)
+        known, changed = pd.DataFrame(saved.reshape(-1, len(columns)), columns=columns), set()
+        for part in parts:
+            changed.update(part.cart_id)
+            known = latest(pd.concat([known, part]))
+        state.update((known.to_numpy(np.int64).tobytes(),))
+        yield known[known.cart_id.isin(changed)]
+
+    return (
+        moves.mapInPandas(lambda parts: map(latest, parts), moves.schema)
+        .groupBy("entry")
+        .applyInPandasWithState(
+            update, moves.schema, "moves binary", "update", GroupStateTimeout.NoTimeout
+        )
+        .selectExpr(
+            "cart_id",
+            "IF(has_item = 1, int(item), NULL) AS item",
+            "struct(is_add = 1 AS is_add) AS move",
+        )
+    )

@@ -7,17 +7,12 @@ from pyspark.sql import functions as F
 
 from basketmine.execution import materialize, measure
 from basketmine.functions.dates import is_one_of, utc_date
-from basketmine.operators.carts import (
-    cart_contents,
-    item_moves,
-    join_visits,
-    last_moves,
-    visit_pieces,
-)
+from basketmine.operators.carts import cart_contents, join_visits, visit_pieces
 from basketmine.operators.ordering import top_per_group
 from basketmine.operators.recommend import RuleSet, recommend
 from basketmine.operators.rules import usable_rules
 from basketmine.sources.warehouse import SCHEMAS
+from basketmine.streaming.cart_state import moves_of_changed_carts
 from basketmine.streaming.job import StreamJob, days_in
 
 
@@ -72,25 +67,15 @@ class CartOfferStream(StreamJob):
     def __init__(self, spark: SparkSession, source: str, folder: str, rules: DataFrame):
         super().__init__(spark, source, folder)
         self.rules = RuleSet(usable_rules(rules))
-        self.moves = self._table(
-            "moves",
-            "cart_id bigint, item int, "
-            "move struct<event_at: timestamp_ltz, event_id: bigint, is_add: boolean>",
-        )
         self.offers = self._table(
             "offers", "cart_id bigint, n_items int, item int, confidence double", ["cart_id"]
         )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return item_moves(arrivals)
+        return moves_of_changed_carts(arrivals)
 
     def write(self, batch: DataFrame, version: int) -> None:
-        self.moves.update(last_moves(batch), version)
-        changed, oldest = measure(batch.select("cart_id").distinct(), id="min(cart_id)")
-        # Where ids rise with time, the bound lets the scan skip the files of earlier carts.
-        recent = self.moves.read(version).where(F.col("cart_id") >= F.lit(oldest["id"]))
-        moves = recent.join(changed, "cart_id", "left_semi")
-        carts = cart_contents(last_moves(moves)).selectExpr("*", "size(items) AS n_items")
+        carts = cart_contents(batch).selectExpr("*", "size(items) AS n_items")
         self.offers.update(recommend(carts, self.rules), version)
 
     def result(self) -> DataFrame:
@@ -113,7 +98,7 @@ class VisitStream(StreamJob):
             "visits",
             "shopper_id bigint, started_at timestamp_ltz, ended_at timestamp_ltz, "
             "n_events bigint, items array<int>",
-            keys=["shopper_id", "started_at"],
+            keys=["shopper_id", "ended_at"],
         )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
@@ -121,17 +106,16 @@ class VisitStream(StreamJob):
         return known.drop("cart_id", "received_at").dropDuplicates(["event_id"])
 
     def write(self, batch: DataFrame, version: int) -> None:
-        pieces = materialize(visit_pieces(batch, self.gap))
-        gap = self.gap // timedelta(microseconds=1)
-        reach = pieces.groupBy(F.expr("shopper_id AS active")).agg(
-            F.expr(f"unix_micros(min(started_at)) - {gap} AS since"),
-            F.expr(f"unix_micros(max(ended_at)) + {gap} AS until"),
-        )
-        is_near = F.expr(
-            "shopper_id = active"
-            " AND unix_micros(ended_at) >= since AND unix_micros(started_at) <= until"
+        gap = f"INTERVAL {int(self.gap.total_seconds())} SECONDS"
+        pieces, first = measure(visit_pieces(batch, self.gap), at="min(unix_micros(started_at))")
+        active = pieces.groupBy(F.expr("shopper_id AS active")).agg(
+            F.expr(f"min(started_at) - {gap} AS since"), F.expr(f"max(ended_at) + {gap} AS until")
         )
-        reopened = materialize(self.visits.read(version - 1).join(reach, is_near, "left_semi"))
+        # Visits are keyed by their end so that this filter reaches the scan and skips old files.
+        is_recent = F.col("ended_at") >= F.timestamp_micros(F.lit(first["at"] or 0)) - F.expr(gap)
+        is_near = F.expr("shopper_id = active AND ended_at >= since AND started_at <= until")
+        recent = self.visits.read(version - 1).where(is_recent)
+        reopened = materialize(recent.join(active, is_near, "left_semi"))
         visits = join_visits(pieces.unionByName(reopened), self.gap)
         self.visits.update(visits, version, deleted=reopened)
 

@@ -55,6 +55,9 @@ class StreamJob(ABC):
         self.spark, self.source, self.folder = spark, source, folder
         self._tables: list[VersionedTable] = []
 
+    def prepare(self) -> None:
+        """Write version 0 of the tables that do not start empty. Called before every start."""
+
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming plan, in update mode."""
         return arrivals
@@ -72,6 +75,7 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Run a batch every ``interval``, such as ``"1 minute"``. Without one, work off the files
         that have arrived and stop."""
+        self.prepare()
         reader = self.spark.readStream.format(self.source_format).schema(self.source_schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -11,7 +11,8 @@ from basketmine.functions.thresholds import JOB_SUPPORT, MIN_CONFIDENCE, check_s
 from basketmine.operators.baskets import as_baskets
 from basketmine.operators.containment import PatternIndex
 from basketmine.operators.incremental import add_item_counts
-from basketmine.operators.mining import mine
+from basketmine.operators.items import Census
+from basketmine.operators.mining import frequent_pairs
 from basketmine.operators.rules import usable_rules
 from basketmine.plans.baskets import BasketTable
 from basketmine.sources.warehouse import SCHEMAS
@@ -23,7 +24,7 @@ class DailyPairStream(StreamJob):
 
     Undated baskets, and those received more than ``max_delay_hours`` after the purchase, are set
     aside. That is read off each row rather than a watermark, so batch boundaries play no part,
-    and a batch touches only the last few days. Those days are mined again.
+    and a batch touches only the last few days. Those days are counted again.
     """
 
     source_schema = SCHEMAS["baskets"]
@@ -61,14 +62,12 @@ class DailyPairStream(StreamJob):
         days = days_in(accepted, "sale_day")
         # The filter reaches the scan, which skips the files of closed days by their statistics.
         reopened = self.baskets.read(version).where(is_one_of("sale_day", days))
-        model = mine(
-            reopened, self.min_support, min_count=self.min_count, by=["sale_day"], max_size=2
-        )
-        pairs = model.itemsets.where("size(items) = 2").join(model.census.totals, "sale_day")
-        pairs = pairs.selectExpr(
+        census = Census.of(reopened, by=["sale_day"])
+        pairs = frequent_pairs(reopened, census, self.min_support, self.min_count)
+        pairs = pairs.join(census.totals, "sale_day").selectExpr(
             "*", "items[0] AS item_a", "items[1] AS item_b", "freq / n_baskets AS support"
         )
-        self.pairs.update(pairs, version, deleted=model.census.totals)
+        self.pairs.update(pairs, version, deleted=census.totals)
 
     def result(self) -> DataFrame:
         return self.pairs.read()
@@ -136,7 +135,10 @@ class ItemCountStream(StreamJob):
         self._tables.append(self.baskets.versions)
         # The row with a null item counts all baskets.
         self.counts = self._table("counts", "item int, freq bigint, is_frequent boolean")
-        self.baskets.create(baskets)
+        self._initial_baskets = baskets
+
+    def prepare(self) -> None:
+        self.baskets.create(self._initial_baskets)
         if self.counts.latest_version() is None:
             self._count(as_baskets(self.baskets.read(0), "item_ids"), 0)
 
