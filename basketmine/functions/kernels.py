@@ -25,7 +25,7 @@ def _lengths(lists: pa.ListArray) -> np.ndarray:
     return np.diff(lists.offsets.to_numpy())
 
 
-def _owners(lists: pa.ListArray) -> np.ndarray:
+def _row_numbers(lists: pa.ListArray) -> np.ndarray:
     """For each flattened item, the number of the list that it came from."""
     return np.repeat(np.arange(len(lists)), _lengths(lists))
 
@@ -53,7 +53,7 @@ def _bitmaps(
     slots = np.concatenate(slots)
     laid_out = baskets.take(pa.array(slots, mask=slots < 0))
     codes = _codes(laid_out, items)
-    codes, slot = codes[codes >= 0], _owners(laid_out)[codes >= 0]
+    codes, slot = codes[codes >= 0], _row_numbers(laid_out)[codes >= 0]
     bits = np.zeros((len(items), len(word_weights)), np.uint64)
     masks = np.uint64(1) << (slot & 63).astype(np.uint64)
     np.bitwise_or.at(bits.reshape(-1), codes * len(word_weights) + (slot >> 6), masks)
@@ -164,14 +164,16 @@ def fire_rules(
         for step in itertools.islice(itertools.count(1), best_steps):
             applies = antecedents.holders(bits) & ~bits[targets]
             if best_steps:
+                # Clear each basket's bit in all rules after the first that has it.
                 applies[1:] &= ~np.bitwise_or.accumulate(applies)[:-1]
             rule, word = applies.nonzero()
             if not len(rule):
                 break
             gained = applies[rule, word]
             np.bitwise_or.at(bits, (targets[rule], word), gained)
+            # Turn set bits back into baskets, and keep the first rule per basket and consequent.
             bit = np.flatnonzero(np.unpackbits(gained.view(np.uint8), bitorder="little"))
-            rule, row = rule[bit >> 6], block.start + 64 * word[bit >> 6] + (bit & 63)
+            rule, row = rule[bit // 64], block.start + 64 * word[bit // 64] + bit % 64
             _, first = np.unique(row * len(bits) + targets[rule], return_index=True)
             yield step, row[first], rule[first]
 
@@ -188,22 +190,28 @@ def co_occurrences(
     leave the task. A pair belongs to its smaller item, unless that is one of the ``followers``,
     which own no pair. Only the pairs of the items that ``is_own`` picks are counted.
     """
+    # Items are coded so that the owner of a pair has the smaller code.
     followers = followers.to_numpy() if followers else np.empty(0, np.int8)
-    owners = np.setdiff1d(baskets.flatten().unique().to_numpy(), followers)
-    items = np.concatenate([owners, followers])
-    counted = np.zeros(len(items), bool)
-    counted[: len(owners)] = is_own(owners) if is_own else True
+    leaders = np.setdiff1d(baskets.flatten().unique().to_numpy(), followers)
+    items = np.concatenate([leaders, followers])
     codes, sizes = _codes(baskets, pa.array(items)), _lengths(baskets)
-    counted &= np.bincount(codes, minlength=len(items)) >= min_count
-    own = np.flatnonzero(counted[codes])
-    own = own[codes[own].argsort()]
-    own_codes, rows = codes[own], _owners(baskets)[own]
-    coded = pa.LargeListArray.from_arrays(np.append(0, sizes.cumsum()), codes)
-    work = np.bincount(own_codes, sizes[rows]).cumsum() // _WORKING_WORDS
-    cuts = np.flatnonzero(np.diff(work[own_codes])) + 1
-    for part, members in zip(np.split(own_codes, cuts), np.split(rows, cuts)):
-        a, b = np.repeat(part, sizes[members]), coded.take(members).flatten().to_numpy()
-        cells, freq = np.unique((a * len(items) + b)[a < b], return_counts=True)
+    coded_baskets = pa.LargeListArray.from_arrays(np.append(0, sizes.cumsum()), codes)
+
+    # The mentions of the owners that can reach the threshold, sorted by owner.
+    is_owner = np.zeros(len(items), bool)
+    is_owner[: len(leaders)] = is_own(leaders) if is_own else True
+    is_owner &= np.bincount(codes, minlength=len(items)) >= min_count
+    mentions = np.flatnonzero(is_owner[codes])
+    mentions = mentions[codes[mentions].argsort()]
+    owners, rows = codes[mentions], _row_numbers(baskets)[mentions]
+
+    # A chunk holds whole owners, so its counts are final.
+    chunk_of_owner = np.bincount(owners, sizes[rows]).cumsum() // _WORKING_WORDS
+    cuts = np.flatnonzero(np.diff(chunk_of_owner[owners])) + 1
+    for chunk_owners, chunk_rows in zip(np.split(owners, cuts), np.split(rows, cuts)):
+        owner = np.repeat(chunk_owners, sizes[chunk_rows])
+        other = coded_baskets.take(chunk_rows).flatten().to_numpy()
+        cells, freq = np.unique((owner * len(items) + other)[owner < other], return_counts=True)
         a, b = (items[side] for side in np.divmod(cells[freq >= min_count], len(items)))
         pairs = {"item_a": np.minimum(a, b), "item_b": np.maximum(a, b)}
         yield pa.record_batch({**pairs, "freq": freq[freq >= min_count]})
@@ -212,5 +220,5 @@ def co_occurrences(
 def indicator_matrix(baskets: pa.ListArray, items: pa.Array) -> np.ndarray:
     """A Boolean matrix that says which basket (row) holds which of ``items`` (column)."""
     matrix = np.zeros((len(baskets), len(items) + 1), bool)
-    matrix[_owners(baskets), _codes(baskets, items)] = True
+    matrix[_row_numbers(baskets), _codes(baskets, items)] = True
     return matrix[:, :-1]

@@ -1,5 +1,6 @@
 """Cleaning, sampling, pruning and tallying baskets."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -40,12 +41,14 @@ def sample_baskets(
 ) -> DataFrame:
     """A Bernoulli sample without replacement, decided by the MD5 of ``<seed>:<key>``.
 
-    Unlike ``DataFrame.sample`` it does not depend on file layout or task retries, and a larger
-    fraction keeps a superset.
+    A row is kept if the first 8 hex digits are below ``fraction * 2**32``. Unlike Spark's own
+    sample this does not depend on file layout or retries, and a larger fraction keeps a superset.
     """
-    bound = check_share("fraction", fraction) * 2**32
-    draw = f"bigint(conv(left(md5(concat('{int(seed)}:', {key})), 8), 16, 10))"
-    return baskets.where(f"{draw} < {bound!r}D")
+    bound = math.ceil(check_share("fraction", fraction) * 2**32)
+    if bound == 2**32:
+        return baskets
+    # Hex digits sort as their values do, so the digest need not be converted to a number.
+    return baskets.where(f"md5(concat('{int(seed)}:', {key})) < '{bound:08x}'")
 
 
 def compact_baskets(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basketmine.execution import Lookup, constant_table, materialize
 from basketmine.functions.sets import distinct_items
-from basketmine.functions.thresholds import SAMPLE_SEED
+from basketmine.functions.thresholds import SAMPLE_SEED, check_share
 from basketmine.operators.baskets import order_by_rank, sample_baskets
 from basketmine.operators.itemsets import format_itemsets, sort_itemsets
 from basketmine.operators.ordering import ROW_BITS
@@ -96,9 +96,8 @@ def read_baskets(
     Lines are sampled before they are parsed. An invalid line goes to table ``name`` of the
     quarantine and keeps its row, with null items; without a quarantine it is an error.
     """
-    lines = read_lines(spark, path)
-    if fraction != 1:
-        lines = sample_baskets(lines, fraction, seed, key="line_no")
+    check_share("fraction", fraction)
+    lines = sample_baskets(read_lines(spark, path), fraction, seed, key="line_no")
     rows = parse_baskets(lines).withColumn("line", F.expr("IF(items IS NULL, line, NULL)"))
     rows = (quarantine or Quarantine.refusing()).screen(rows, "items IS NULL", name)
     return rows.selectExpr("line_no AS basket_id", "items")

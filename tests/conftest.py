@@ -27,7 +27,7 @@ def spark(tmp_path_factory):
         "spark.sql.codegen.useIdInClassName": "false",
         "spark.sql.artifact.isolation.enabled": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

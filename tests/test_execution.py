@@ -1,16 +1,18 @@
-"""What the plans must look like for the jobs to scale, and where scratch data goes."""
+"""What jobs need on a cluster: shared scratch space, safe retries and plans that scale."""
 
 import re
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 
-from basketmine import match_rules, recommend
+from basketmine import match_rules, mine, recommend
 from basketmine.execution import BROADCAST_BYTES, Lookup, scratch_folder, shared_folder
 from basketmine.queries.baskets import prune_and_rank_baskets
 from basketmine.sources.text import read_lines
 from basketmine.sources.warehouse import purchases, rules_in_service
-from tests.helpers import rule_rows, write_lines
+from tests import brute_force
+from tests.helpers import basket_table, counts_of, rule_rows, write_lines
 from tests.test_recommend import RULES
 
 
@@ -35,6 +37,19 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(cluster)
 
 
+def test_tasks_that_die_halfway_change_no_count(spark, any_plan):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("a failure made up for the test")
+
+    baskets = brute_force.random_baskets(10, 100, longest=4)
+    table = basket_table(spark, baskets)
+    model = mine(table.mapInArrow(die_once, table.schema), 0.1)
+    assert model.census.n_baskets == 100
+    assert counts_of(model.itemsets) == brute_force.frequent(baskets, 10)
+
+
 def test_a_lookup_is_measured_in_bytes_not_rows(spark, configure):
     configure({BROADCAST_BYTES.key: 10_000})
     assert Lookup.of(spark.range(100)).fits_broadcast
