@@ -73,11 +73,16 @@ def itemset_reach(
 
 
 def _add_buyers(seated: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add to ``n_buyers`` the distinct seats whose baskets hold each ``itemset``. Seats are merged
-    as bits, 64 to a row, so even a shared account's baskets need not meet in one task."""
+    """Add to ``n_buyers`` the distinct seats whose baskets hold each ``itemset``.
+
+    Seats are merged as bits, 64 to a word. So equal baskets are matched once per word, and even a
+    shared account's baskets need not meet in one task.
+    """
     index = PatternIndex.of(sets.selectExpr("*", "monotonically_increasing_id() AS id"), "itemset")
-    words = seated.repartition(shuffle_partitions(seated), "items", "seat").selectExpr(
-        "items", "seat DIV 64 AS word", "shiftleft(1L, int(seat % 64)) AS bits"
+    words = (
+        seated.groupBy("items", F.expr("seat DIV 64 AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(seat % 64))) AS bits"))
+        .repartition(shuffle_partitions(seated))
     )
     found = (
         index.join_to(words)
