@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -53,9 +54,10 @@ def shared_folder(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="basketmine-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    if not in_use:
+    folder = folder.rstrip("/")
+    if not in_use or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -163,8 +165,8 @@ class Lookup:
 def _salted(facts: DataFrame, lookup: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame]:
     """Give each fact one ``_salt`` of its key, and copy each lookup row for all salts of its key.
 
-    A key has a salt per ``KEY_ROWS`` facts, so the list of the keys that have several is shorter
-    than the list of tasks.
+    An extra pass counts the facts of each key. A key gets a salt per ``KEY_ROWS`` of them, so the
+    list of the keys with several, which is broadcast, has at most one row per ``KEY_ROWS`` facts.
     """
     if facts.isStreaming:
         sides = [side.selectExpr("*", f"{_STREAM_SALTS} AS _salts") for side in (facts, lookup)]

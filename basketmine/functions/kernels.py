@@ -93,11 +93,13 @@ def frequent_subsets(
 
     if weights.sum() >= min_count:
         yield (), int(weights.sum())
-    if max_size > 0:
-        encoded = baskets.flatten().dictionary_encode()
-        totals = np.zeros(len(encoded.dictionary), np.int64)
-        np.add.at(totals, encoded.indices.to_numpy(), np.repeat(weights, _lengths(baskets)))
-        frequent = encoded.dictionary.filter(totals >= min_count)
+    encoded = baskets.flatten().dictionary_encode()
+    totals = np.zeros(len(encoded.dictionary), np.int64)
+    np.add.at(totals, encoded.indices.to_numpy(), np.repeat(weights, _lengths(baskets)))
+    frequent = encoded.dictionary.filter(totals >= min_count)
+    if max_size == 1:
+        yield from zip(zip(frequent.to_pylist()), totals[totals >= min_count].tolist())
+    elif max_size > 1:
         bitmaps, word_weights = _bitmaps(baskets, weights, frequent)
         yield from extend((), frequent.to_pylist(), bitmaps)
 

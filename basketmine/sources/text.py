@@ -9,7 +9,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketmine.execution import Lookup, constant_table, materialize
+from basketmine.execution import constant_table, materialize
 from basketmine.functions.sets import distinct_items
 from basketmine.functions.thresholds import SAMPLE_SEED, check_share
 from basketmine.operators.baskets import order_by_rank, sample_baskets
@@ -40,17 +40,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_block_start AS start",
         "monotonically_increasing_id() AS id",
     )
-    splits = lines.groupBy("file", "start").agg(F.min("id"), F.max("id")).collect()
+    lines = lines.selectExpr("*", "xxhash64(file, start) AS split")
+    splits = lines.groupBy("file", "start", "split").agg(F.min("id"), F.max("id")).collect()
     offsets, n_before = [], 0
-    for file, start, first, last in sorted(splits, key=lambda row: (_natural(row.file), row.start)):
-        offsets.append((file, start, first, last, n_before - first))
+    for *_, split, first, last in sorted(splits, key=lambda row: (_natural(row.file), row.start)):
+        offsets.append((split, first, last, n_before - first))
         n_before += last - first + 1
-    # One row per split: no more than the file listing that Spark holds for the scan anyway.
-    schema = "file string, start bigint, first bigint, last bigint, shift bigint"
-    offsets = Lookup.of_constant(constant_table(spark, offsets, schema))
-    located = offsets.join_to(lines, ["file", "start"], "left")
-    unknown = "raise_error('the input changed while it was read')"
-    line_no = f"IF(id BETWEEN first AND last, id + shift, {unknown}) AS line_no"
+    # Four numbers per split, or 26 MB for 100 TB of text: less than Spark's own list of the splits.
+    schema = "counted bigint, first bigint, last bigint, shift bigint"
+    offsets = F.broadcast(constant_table(spark, offsets, schema))
+    located = lines.join(offsets, F.expr("split = counted AND id BETWEEN first AND last"), "left")
+    line_no = "coalesce(id + shift, raise_error('the input changed while it was read')) AS line_no"
     return located.selectExpr(line_no, "line")
 
 

@@ -3,6 +3,7 @@
 import gzip
 
 import pytest
+from pyspark.errors import PySparkException
 
 from basketmine import read_baskets, write_recommendations
 from basketmine.execution import constant_table
@@ -34,6 +35,13 @@ def test_lines_are_numbered_however_they_are_split(spark, tmp_path, configure, a
     assert_rows(read_lines(spark, str(tmp_path)), enumerate(lines))
 
 
+def test_splits_that_move_between_the_passes_fail_rather_than_misnumber(spark, tmp_path, configure):
+    lines = read_lines(spark, write_lines(tmp_path / "lines", range(1000)))
+    configure({"spark.sql.files.maxPartitionBytes": 300})
+    with pytest.raises(PySparkException, match="changed while it was read"):
+        lines.collect()
+
+
 def test_an_invalid_line_is_an_error_unless_there_is_a_quarantine(spark, tmp_path):
     path = write_lines(tmp_path / "baskets", ["1 2 1", "1.5", "3"])
     with pytest.raises(BadInputError, match="1.5"):
