@@ -115,27 +115,34 @@ def mine_anchors(
     max_size: int | None = None,
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """The itemsets of ``anchors``, which are rows of ``ranked`` that each have a ``min_count``."""
+    """The itemsets, with ``freq`` and ``anchor``, that reach the ``min_count`` of their anchor.
+
+    ``ranked`` holds census rows with a ``rank``; only those items take part. ``anchors`` is any
+    selection of its rows, each with a ``min_count`` of its own.
+    """
     as_lookup = Lookup.of_constant if anchors.isLocal() else Lookup.of
     baskets, limit = weighted(baskets, by), TASK_ITEMS.of(baskets)
+    partitions = num_partitions or shuffle_partitions(baskets)
 
-    def search(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    def conditional(rows: DataFrame, chosen: DataFrame) -> DataFrame:
         distinct = compact_baskets(prune_baskets(rows, ranked, by), by)
-        lookup = as_lookup(chosen.selectExpr(*by, "item", "rank", "min_count", "share"))
-        return _search(distinct, lookup, by, max_size, num_partitions or shuffle_partitions(rows))
+        return as_lookup(chosen).join_to(item_prefixes(distinct, by), [*by, "item"])
 
     if anchors.where(f"volume > {limit}").isEmpty():
-        found = search(baskets, anchors.selectExpr("*", "1D AS share"))
+        found = _search(conditional(baskets, anchors), by, max_size, partitions)
     else:
         share = f"least({limit} / volume, {_GUESS_COUNT} / min_count) AS share"
         anchors = anchors.selectExpr("*", share)
         sampled, whole = anchors.where("share < 1"), anchors.where("share >= 1")
-        # Most baskets are in no anchor's sample, and are dropped before any work is done on them.
-        (widest,) = sampled.selectExpr("max(share)").first()
-        guess = search(_thinned(baskets, f"{widest!r}D", seed=1), _for_sample(sampled, widest))
+        # Baskets are thinned to the widest share before any work is done on them, and their
+        # conditional baskets again to the share of each anchor.
+        widest = f"{sampled.selectExpr('max(share)').first()[0]!r}D"
+        sample = conditional(_thinned(baskets, widest, seed=1), _lowered(sampled))
+        guess = _search(_thinned(sample, f"share / {widest}", seed=2), by, max_size, partitions)
         found = _verify(baskets, ranked, sampled, guess, by, max_size)
         if not whole.isEmpty():
-            found = found.unionByName(search(baskets, whole))
+            rest = _search(conditional(baskets, whole), by, max_size, partitions)
+            found = found.unionByName(rest)
     return found.selectExpr(
         *by, "sort_array(array_append(items, item)) AS items", "freq", "item AS anchor"
     )
@@ -150,25 +157,19 @@ def _thinned(rows: DataFrame, share: str, seed: int) -> DataFrame:
     return rows.withColumn("weight", weight).where("weight > 0")
 
 
-def _for_sample(anchors: DataFrame, sampled_share: float) -> DataFrame:
-    """The anchors' thresholds and shares for baskets that are already a sample."""
+def _lowered(anchors: DataFrame) -> DataFrame:
+    """Set each anchor's ``min_count`` to the threshold for its ``share`` of the baskets."""
     expected = "min_count * share"
     lowered = f"ceil({expected} - {_GUESS_MARGIN} * sqrt({expected}))"
-    return anchors.withColumns(
-        {
-            "min_count": F.expr(f"greatest({lowered}, {_GUESS_MIN_COUNT})"),
-            "share": F.expr(f"share / {sampled_share!r}D"),
-        }
-    )
+    return anchors.withColumn("min_count", F.expr(f"greatest({lowered}, {_GUESS_MIN_COUNT})"))
 
 
 def _search(
-    ordered: DataFrame, anchors: Lookup, by: Sequence[str], max_size: int | None, partitions: int
+    prefixes: DataFrame, by: Sequence[str], max_size: int | None, partitions: int
 ) -> DataFrame:
-    """For each anchor ``item``, the sets of ``items`` that reach its ``min_count`` in a ``share``
-    of its conditional baskets."""
+    """For each anchor ``item``, the sets of ``items`` that reach its ``min_count`` in its
+    conditional baskets. The anchor itself is not among their items."""
     keys = [*by, "item"]
-    prefixes = _thinned(anchors.join_to(item_prefixes(ordered, by), keys), "share", seed=2)
     # Neighbouring ranks cost about the same, so dealing them out in turn balances the tasks.
     first_task = f"pmod(hash({', '.join(by)}), {partitions})" if by else "0"
     task = f"({first_task} + rank) % {partitions} AS task"
@@ -216,5 +217,5 @@ def _verify(
 
     candidates = singles.drop("rank").unionByName(extensions(guess, family))
     found = count_to_completion(candidates, count, family, max_size - 1 if max_size else None)
-    alone = anchors.selectExpr(*keys, "array() AS items", "freq")
+    alone = anchors.where("freq >= min_count").selectExpr(*keys, "array() AS items", "freq")
     return found.drop("min_count").unionByName(alone)

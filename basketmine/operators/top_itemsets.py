@@ -23,6 +23,8 @@ def top_k_itemsets(baskets: DataFrame, k: int) -> DataFrame:
     far give the threshold for the longer ones. Sizes only double from pass to pass, so a much
     repeated long basket cannot flood a pass with its subsets.
     """
+    if k < 1:
+        raise ValueError(f"k must be at least 1, not {k}")
     census = Census.of(baskets)
     # It takes more than sqrt(2k) items to form k pairs, and a set is no commoner than its items.
     leaders = census.counts.orderBy(F.desc("freq")).limit(math.isqrt(2 * k) + 1)

@@ -11,7 +11,7 @@ from basketmine.operators.mining import mine
 from basketmine.operators.recommend import recommend
 from basketmine.operators.rules import all_rules
 from basketmine.plans.rules import checked_rules
-from basketmine.sources.folders import exists, fingerprint, publishing
+from basketmine.sources.folders import create_marker, exists, fingerprint, publishing
 from basketmine.sources.model_files import read_frequent_items, read_itemsets
 from basketmine.sources.quarantine import Quarantine
 from basketmine.sources.text import LINE_SCHEMA, read_baskets, write_itemsets, write_recommendations
@@ -94,13 +94,14 @@ def mine_and_recommend_job(
     check_share("min_support", min_support)
     training, itemset_folder = f"{source}/{training_name}", f"{output}/itemsets"
     identity = f"{fingerprint(spark, training)} {min_support!r}"
-    saved = f"{temporary}/model-{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
+    model_name = f"model-{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
+    saved = f"{temporary}/{model_name}"
     if exists(spark, f"{output}/recommendations"):
         raise FileExistsError(f"{output} holds a finished run")
+    if exists(spark, itemset_folder) and not exists(spark, f"{itemset_folder}/_{model_name}"):
+        raise FileExistsError(f"{itemset_folder} was not mined from this input at this support")
 
     if not exists(spark, saved):
-        if exists(spark, itemset_folder):
-            raise FileExistsError(f"{itemset_folder} was not mined from this input at this support")
         with publishing(spark, saved) as draft:
             baskets = read_baskets(spark, training, Quarantine.within(draft, strict), "training")
             model = mine(baskets, min_support)
@@ -114,6 +115,7 @@ def mine_and_recommend_job(
             invalid = Quarantine.within(saved).read(spark, "training", LINE_SCHEMA)
             Quarantine.within(draft, strict).screen(invalid, "true", "training")
             write_itemsets(itemsets, ranked, draft, "append")
+            create_marker(spark, f"{draft}/_{model_name}")
 
     with publishing(spark, f"{output}/recommendations") as draft:
         quarantine = Quarantine.within(draft, strict)

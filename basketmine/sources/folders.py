@@ -26,6 +26,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, whose name says it all."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location, False).close()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when a file, or the set of files in a folder, does."""
     file_system, location = _locate(spark, path)

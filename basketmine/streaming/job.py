@@ -45,7 +45,7 @@ class StreamJob(ABC):
 
     Micro-batch N computes version N + 1 of each table from the batch and the versions before.
     After a stop Spark offers an unfinished batch again, with the same rows; versions that were
-    already written stay as they are and the rest are made up, so every row counts exactly once.
+    already written stay as they are and the rest are written, so every row counts exactly once.
     """
 
     source_format = "parquet"
