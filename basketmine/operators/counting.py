@@ -84,7 +84,7 @@ def extensions(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     A stem has at most one row per frequent item, however many baskets there are.
     """
     stems = itemsets.select(
-        *by, all_but_last("items").alias("_stem"), F.expr("try_element_at(items, -1) AS _low")
+        *by, all_but_last("items").alias("_stem"), F.expr("array_max(items) AS _low")
     )
     siblings = stems.join(stems.withColumnRenamed("_low", "_high"), [*by, "_stem"])
     return siblings.where("_low < _high").selectExpr(

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from UTC, to show that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
+        # Generated code that does not compile fails a test instead of silently running slowly.
+        "spark.sql.codegen.fallback": "false",
         "spark.ui.showConsoleProgress": "false",
         # The tests run thousands of tiny stages, whose time goes into compiling code.
         "spark.driver.memory": "6g",
