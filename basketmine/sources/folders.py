@@ -32,6 +32,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is still free."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when a file, or the set of files in a folder, does."""
     file_system, location = _locate(spark, path)
@@ -56,8 +63,7 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
         yield draft_path
         if file_system.exists(target):
             raise FileExistsError(f"{path} was written by another run in the meantime")
-        if not file_system.rename(draft, target):
-            raise OSError(f"could not rename {draft_path} to {path}")
+        rename(spark, draft_path, path)
     except BaseException:
         file_system.delete(draft, True)
         raise
