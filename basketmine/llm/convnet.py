@@ -22,7 +22,7 @@ _STEM_LETTERS = 5
 # A long text passes under the filters this many words at a time.
 _STRIDE = 4096
 _BATCH_TEXTS = 16
-_WORD_DROPOUT = 0.1
+_LONGEST_GRADIENT = 0.3
 _STANDARD_ERRORS = 3
 
 
@@ -124,14 +124,20 @@ class ConvNet:
 
     def _backward(self, keys: np.ndarray, label: int, rate: float) -> list[np.ndarray]:
         """Move the embeddings for one text, and return the gradients of the other weights."""
-        kept = self._random.random(len(keys)) >= _WORD_DROPOUT
-        words, vectors, features = self._forward(keys * kept)
+        words, vectors, features = self._forward(keys)
         error = sigmoid(features @ self.output) - label
         by_filter = error * self.output[:-2] * (features[:-2] > 0)
         if abs(error) > 1e-3:
-            by_word = (by_filter[:, None] * self.filters).reshape(words.size, -1).astype("f4")
-            for rows in _rows(words):
-                np.subtract.at(self.embeddings, rows, np.float32(rate) * by_word)
-            # Row 0 stands for padding and dropped words.
-            self.embeddings[0] = 0
+            by_word = (by_filter[:, None] * self.filters).reshape(words.size, -1)
+            self._move(words.ravel(), by_word, rate)
         return [by_filter[:, None] * vectors * self._mask, by_filter, error * features]
+
+    def _move(self, words: np.ndarray, gradients: np.ndarray, rate: float) -> None:
+        """Step against the gradients, clipped so that no single text can make a word telling."""
+        distinct = np.unique(words)
+        sums = (distinct[:, None] == words) @ gradients
+        sums /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True) / _LONGEST_GRADIENT, 1)
+        for rows in _rows(distinct):
+            self.embeddings[rows] -= rate * sums
+        # Row 0 stands for the margins around a text.
+        self.embeddings[0] = 0
