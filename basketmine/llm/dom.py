@@ -51,8 +51,8 @@ class Node(NamedTuple):
 def parse(html: str) -> list[Node]:
     """The nodes of a page in page order. Node 0 is the root, with the parent -1.
 
-    Character references are decoded, and white space in a block becomes one space. Scripts,
-    styles, controls and hidden elements have no text. Stray end tags are ignored.
+    Character references are decoded, and white space in a block becomes one space. Scripts, styles,
+    controls, hidden elements and all others without text are left out, as are stray end tags.
     """
     page, position = _Builder(), 0
     while markup := _MARKUP.search(html, position):
@@ -70,13 +70,12 @@ def parse(html: str) -> list[Node]:
         else:
             page.open(tag, attributes)
     page.add_text(html[position:])
-    page.end_block()
-    return page.nodes
+    return page.finish()
 
 
 class _Builder:
     def __init__(self):
-        self.nodes = [Node(-1, "body", "")]
+        self._nodes = [Node(-1, "body", "")]
         # Per open element: its tag, its node, and whether its content is shown.
         self._stack, self._open_tags = [("body", 0, True)], Counter()
         self._pieces, self._names, self._linked_chars, self._in_link = [], "", 0, False
@@ -86,11 +85,6 @@ class _Builder:
             self._pieces.append(unescape(source))
             self._linked_chars += len(self._pieces[-1].strip()) if self._in_link else 0
 
-    def end_block(self) -> None:
-        if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self.nodes.append(Node(self._stack[-1][1], TEXT, self._names, text, self._linked_chars))
-        self._pieces, self._names, self._linked_chars = [], "", 0
-
     def open(self, tag: str, attributes: str) -> None:
         if tag in _VOID:
             self.add_text(" " if tag in ("br", "hr") else "")
@@ -114,23 +108,38 @@ class _Builder:
         elif tag in ("p", "br"):
             self.add_text(" ")
 
+    def finish(self) -> list[Node]:
+        while len(self._stack) > 1:
+            self._pop()
+        self._end_block()
+        return self._nodes
+
+    def _end_block(self) -> None:
+        if self._pieces and (text := " ".join("".join(self._pieces).split())):
+            parent = self._stack[-1][1]
+            self._nodes.append(Node(parent, TEXT, self._names, text, self._linked_chars))
+        self._pieces, self._names, self._linked_chars = [], "", 0
+
     def _open_block(self, tag: str, names: str, is_hidden: bool) -> None:
         while self._stack[-1][0] == "p" or self._stack[-1][0] in _CLOSES.get(tag, ()):
             self._pop()
         _, parent, is_shown = self._stack[-1]
-        if is_shown:
-            self.end_block()
-            self.nodes.append(Node(parent, tag, names))
-        self._push(tag, len(self.nodes) - 1, is_shown and not is_hidden)
+        if is_shown := is_shown and not is_hidden:
+            self._end_block()
+            self._nodes.append(Node(parent, tag, names))
+        self._push(tag, len(self._nodes) - 1, is_shown)
 
     def _push(self, tag: str, node: int, is_shown: bool) -> None:
         self._stack.append((tag, node, is_shown))
         self._open_tags[tag] += 1
 
     def _pop(self) -> str:
-        if self._stack[-1][2]:
-            self.end_block()
-        tag = self._stack.pop()[0]
+        tag, node, is_shown = self._stack[-1]
+        if is_shown:
+            self._end_block()
+            if node == len(self._nodes) - 1:
+                self._nodes.pop()
+        self._stack.pop()
         self._open_tags[tag] -= 1
         return tag
 

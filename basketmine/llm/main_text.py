@@ -26,6 +26,8 @@ from basketmine.llm.tree_model import TreeModel, Trees, levels_of
 _BOILERPLATE, _CONTENT, _INTERRUPTED, _FRAME = _STATES = range(4)
 _N_FEATURES = 16_381
 _BATCH_PAGES = 32
+# The elements that say which part of a page they are.
+_LANDMARKS = "article aside dialog footer form header main nav".split()
 # The words of a class or id, as in "mainNav", "ad-slot_2" or "FOOTER".
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -64,6 +66,13 @@ class _Pages:
             np.add.at(sums, self._parents[nodes], sums[nodes])
         return sums
 
+    def _nearest(self, is_marked: np.ndarray) -> np.ndarray:
+        """The first marked node on the way from each node to its root, or else that root."""
+        found = np.arange(len(is_marked))
+        for nodes in self._levels[1:]:
+            found[nodes] = np.where(is_marked[nodes], nodes, found[self._parents[nodes]])
+        return found
+
     def _features(
         self, tags: np.ndarray, names: Sequence[str], linked: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -76,8 +85,13 @@ class _Pages:
         earlier, inside = is_headline.cumsum(), self._below(is_headline)
         cases = [inside > 0, earlier > earlier[self._roots], inside[self._roots] > 0]
         headline_place = np.select(cases, [1, 2, 3])
+        # A block also knows what it lies in. Otherwise the faint leanings of thousands of blocks
+        # would outvote the one element around them that says what they are.
+        landmark = self._nearest(np.isin(tags, _codes(_LANDMARKS)))
+        named = self._nearest(np.array([bool(name) for name in names]) & ~self.is_text)
         traits = [
             (tags,),
+            (self.is_text * tags[landmark],),
             (tags, np.where(self._parents >= 0, tags[self._parents], 0)),
             (tags, inside > 0),
             (self.is_text, link_share),
@@ -91,7 +105,10 @@ class _Pages:
             for value in values:
                 code = (code * 1_000_003 + value) % _N_FEATURES
             features.append(code)
-        words = [(n, w) for n, name in enumerate(names) if name for w in _name_words(name)]
+        words_of = {name: _name_words(name) for name in set(names)}
+        words = [(node, word) for node, name in enumerate(names) for word in words_of[name]]
+        inner = np.flatnonzero(self.is_text & (named != self._roots))
+        words += [(node, f"in {word}") for node in inner for word in words_of[names[named[node]]]]
         owners.append(np.array([node for node, _ in words], np.int64))
         features.append(_codes([word for _, word in words]) % _N_FEATURES)
         return np.concatenate(owners), np.concatenate(features)
