@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.execution import written_table
@@ -24,8 +24,8 @@ from basketmine.llm.words import WordTable, add_counts
 _IDS = pa.list_(pa.int32())
 # Rows that agree in these columns are copies, even where ids are null or repeated.
 _ROW_KEY = ["doc_id", "text_hash"]
-# About how many word counts, words or tokens a task works on at once.
-_WORKING_WORDS = 500_000
+# About how many words or tokens, and how many counts of words, a task works on at once.
+_WORKING_WORDS, _WORKING_COUNTS = 250_000, 800_000
 
 
 def encode(docs: DataFrame, path: str, broadcast_bytes: int = 64 << 20) -> DataFrame:
@@ -64,7 +64,7 @@ def _frequent_words(texts: DataFrame, vocabulary: Broadcast, max_bytes: int) ->
         pending = []
         for batch in text_slices(batches, "text"):
             pending.append(vocabulary.value.split(batch["text"]).counts())
-            if sum(map(len, pending)) > 2 * _WORKING_WORDS:
+            if sum(map(len, pending)) > _WORKING_COUNTS:
                 yield from repeated(pending)
                 pending = []
         yield from repeated(pending)
@@ -152,25 +152,30 @@ def _assemble(parts: DataFrame, frequent_ids: Broadcast) -> DataFrame:
     return parts.mapInArrow(assemble, extended(parts, ["doc_id"], "ids array<int>"))
 
 
-def decode(ids: Column | str, path: str) -> Column:
-    """The bytes that an array of token ids stands for, by the rank file at ``path``.
+def decode(encoded: DataFrame, path: str) -> DataFrame:
+    """Replace each row's ``ids`` by ``decoded``, their bytes by the rank file at ``path``.
 
     The token-byte table is no larger than that file, so it is broadcast, and each task joins its
-    exploded ids to it and concatenates the bytes. A null or empty array gives no bytes; one with a
-    null or unknown id gives null.
+    exploded ids to it and concatenates the bytes. Null or empty ``ids`` give no bytes; a null or
+    unknown id among them gives null. Other columns are kept, except an earlier ``decoded``.
     """
     ranks = ByteVocabulary(path).ranks
     columns = {"id": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(ranks, pa.binary())}
     token_bytes = share(pa.record_batch(columns))
 
-    def joined(rows: pa.ListArray) -> pa.Array:
+    def joined(ids: pa.ListArray) -> pa.Array:
         table = token_bytes.value
-        pieces = table["bytes"].take(pc.index_in(rows.flatten(), table["id"]))
-        by_row = pa.ListArray.from_arrays(offsets_of(rows.value_lengths().to_numpy()), pieces)
+        pieces = table["bytes"].take(pc.index_in(ids.flatten(), table["id"]))
+        by_row = pa.ListArray.from_arrays(offsets_of(ids.value_lengths().to_numpy()), pieces)
         return pc.binary_join(by_row, b"")
 
-    def apply(rows: pa.Array) -> pa.Array:
-        slices = runs(rows.value_lengths().to_numpy(), _WORKING_WORDS)
-        return pa.concat_arrays([joined(rows[run]) for run in slices])
-
-    return F.arrow_udf(apply, "binary")(F.coalesce(ids, F.array()).cast("array<int>"))
+    def decode_rows(batches: Batches) -> Batches:
+        for batch in batches:
+            for run in runs(batch["ids"].value_lengths().to_numpy(), _WORKING_WORDS):
+                yield batch[run].set_column(1, "decoded", joined(batch["ids"][run]))
+
+    row = F.struct("*").withField("ids", F.lit(0)).alias("row")
+    rows = encoded.select(row, F.coalesce("ids", F.array()).cast("array<int>").alias("ids"))
+    decoded = rows.mapInArrow(decode_rows, extended(rows, ["row"], "decoded binary"))
+    filled = F.col("row").withField("decoded", F.col("decoded")).dropFields("ids")
+    return decoded.select(filled.alias("row")).select("row.*")

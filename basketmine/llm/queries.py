@@ -74,12 +74,13 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and the SHA-256 of its ids and of their decoded bytes."""
     ranks = tokenizer_file(BYTE_RANKS)
-    return bpe.encode(documents(spark, data_dir), ranks).select(
-        "doc_id",
-        F.expr("bigint(size(ids)) AS n_tokens"),
-        F.expr("sha2(concat_ws(' ', CAST(ids AS array<string>)), 256) AS ids_sha256"),
-        F.sha2(bpe.decode("ids", ranks), 256).alias("decoded_sha256"),
+    encoded = bpe.encode(documents(spark, data_dir), ranks).selectExpr(
+        "*",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(concat_ws(' ', CAST(ids AS array<string>)), 256) AS ids_sha256",
     )
+    decoded = bpe.decode(encoded, ranks)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

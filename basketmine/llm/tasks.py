@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 Batches = Iterator[pa.RecordBatch]
 
 # Working arrays take some tens of bytes per byte of text, so batches are cut to about this size.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def utf8(text: Column | str) -> Column:
@@ -29,9 +29,14 @@ def extended(df: DataFrame, kept: list[str], added: str) -> StructType:
 
 
 def runs(sizes: np.ndarray, budget: int) -> Iterator[slice]:
-    """Cut rows into runs whose sizes add up to the budget, give or take one row."""
+    """Cut rows into runs whose sizes add up to the budget, give or take one row.
+
+    After the last, Arrow's spare memory goes back to the system; an idle worker would keep it.
+    """
     cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // budget)) + 1
-    return (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(sizes)]))
+    yield from (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(sizes)]))
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_slices(batches: Batches, column: str) -> Batches:
@@ -41,13 +46,18 @@ def text_slices(batches: Batches, column: str) -> Batches:
         yield from (batch[run] for run in runs(sizes, SLICE_BYTES))
 
 
+def in_slices(compute: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
+    """Compute an array from about ``SLICE_BYTES`` of the first, binary column at a time."""
+    sizes = pc.binary_length(columns[0]).to_numpy()
+    slices = ([column[run] for column in columns] for run in runs(sizes, SLICE_BYTES))
+    return pa.concat_arrays([compute(*arguments) for arguments in slices])
+
+
 def map_texts(compute: Callable[..., pa.Array], result_type: str, *texts: Column | str) -> Column:
     """A column computed from slices of text columns, which arrive as Arrow arrays of bytes."""
 
     def apply(*columns: pa.Array) -> pa.Array:
-        sizes = pc.binary_length(columns[0]).to_numpy()
-        slices = ([column[run] for column in columns] for run in runs(sizes, SLICE_BYTES))
-        return pa.concat_arrays([compute(*arguments) for arguments in slices])
+        return in_slices(compute, *columns)
 
     return F.arrow_udf(apply, result_type)(*map(utf8, texts))
 
