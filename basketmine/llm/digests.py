@@ -14,7 +14,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.llm.tasks import Batches, expand_ranges, map_texts, offsets_of, text_slices, utf8
+from basketmine.llm.tasks import (
+    Batches,
+    expand_ranges,
+    in_slices,
+    map_texts,
+    offsets_of,
+    text_slices,
+    utf8,
+)
 
 _WINDOW = 32
 # A neighbourhood is _WINDOW consecutive windows; a feature is the rarest of at least this many.
@@ -66,6 +74,15 @@ class Digester:
         """
         return map_texts(self._digests, "binary", text)
 
+    def compare(self, text: Column | str, digest: Column | str) -> Column:
+        """A struct of the text's ``digest`` and its :func:`likeness` to a given one, at once."""
+
+        def apply(texts: pa.Array, others: pa.Array) -> pa.Array:
+            own = in_slices(self._digests, texts)
+            return pa.StructArray.from_arrays([own, _overlaps(own, others)], ["digest", "likeness"])
+
+        return F.arrow_udf(apply, "digest binary, likeness double")(utf8(text), digest)
+
     def _digests(self, texts: pa.Array) -> pa.Array:
         data, offsets = _laid_out(texts)
         ranks = np.array([*self.ranks, _NO_WINDOW], np.int32)
@@ -158,12 +175,12 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     Each filter is matched with the filter of the other chain that shares most bits with it beyond
     chance. The result is the share of all set bits that are matched, and is symmetric.
     """
+    return F.arrow_udf(_overlaps, "double")(left, right)
 
-    def compare(*columns: pa.Array) -> pa.Array:
-        pairs = zip(*(column.to_pylist() for column in columns))
-        return pa.array([_overlap(a, b) if a and b else None for a, b in pairs], pa.float64())
 
-    return F.arrow_udf(compare, "double")(left, right)
+def _overlaps(left: pa.Array, right: pa.Array) -> pa.Array:
+    pairs = zip(left.to_pylist(), right.to_pylist())
+    return pa.array([_overlap(a, b) if a and b else None for a, b in pairs], pa.float64())
 
 
 def _overlap(*digests: bytes) -> float:
