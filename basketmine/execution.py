@@ -1,12 +1,14 @@
 """How jobs use the cluster: size limits, shared scratch space and size-checked joins."""
 
 import atexit
+import logging
+import math
 import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from typing import Any
 from urllib.parse import urlparse
 
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StringType, StructType
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -32,13 +36,14 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.basketmine.broadcastBytes", 64 * 2**20)
 # The longest item ranking that is written into a plan instead of being joined.
 INLINE_ITEMS = Limit("spark.basketmine.inlineItems", 1024)
-# The most basket items that one task gathers before its work is split.
+# The most items, of baskets or of itemsets, that one task gathers before its work is split.
 TASK_ITEMS = Limit("spark.basketmine.taskItems", 16_000_000)
 # The most rows of one key that a task joins, when the other side is too large to broadcast.
 KEY_ROWS = Limit("spark.basketmine.keyRows", 1_000_000)
 
 # A stream's keys cannot be counted ahead, so all of them get this many salts.
 _STREAM_SALTS = 16
+_LEAST_SLICE_BYTES = 4096
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,6 +62,8 @@ def shared_folder(spark: SparkSession) -> str:
     folder = folder.rstrip("/")
     if not in_use or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
+        if not context.master.startswith("local") and urlparse(folder).scheme == "file":
+            _log.warning("%s must be mounted on every machine, or checkpoints get lost", folder)
     return folder
 
 
@@ -124,7 +131,7 @@ class Lookup:
 
     rows: DataFrame
     n_rows: int
-    fits_broadcast: bool
+    n_bytes: int
     metrics: Mapping[str, Any]
 
     @classmethod
@@ -134,13 +141,27 @@ class Lookup:
         """Materialize ``df`` and measure its size, along with any further SQL aggregates."""
         n_bytes = f"coalesce(sum({_row_bytes(df.schema)}), 0)"
         rows, metrics = measure(df, store, n_rows="count(*)", n_bytes=n_bytes, **aggregates)
-        return cls(rows, metrics["n_rows"], metrics["n_bytes"] <= BROADCAST_BYTES.of(df), metrics)
+        return cls(rows, metrics["n_rows"], metrics["n_bytes"], metrics)
 
     @classmethod
     def of_constant(cls, df: DataFrame) -> "Lookup":
         """Measure a selection from a constant table, which Spark does without starting a job."""
         sizes = [size for (size,) in df.selectExpr(_row_bytes(df.schema)).collect()]
-        return cls(df, len(sizes), sum(sizes) <= BROADCAST_BYTES.of(df), {})
+        return cls(df, len(sizes), sum(sizes), {})
+
+    @cached_property
+    def fits_broadcast(self) -> bool:
+        """Whether the table may be sent to every executor."""
+        return self.n_bytes <= BROADCAST_BYTES.of(self.rows)
+
+    def slices(self) -> list[DataFrame]:
+        """The table in parts of at most about the broadcast limit, dealt out in runs of rows."""
+        n_slices = math.ceil(self.n_bytes / max(BROADCAST_BYTES.of(self.rows), _LEAST_SLICE_BYTES))
+        if n_slices <= 1:
+            return [self.rows]
+        turn = F.expr("monotonically_increasing_id() DIV 16 + hash(spark_partition_id())")
+        dealt = materialize(self.rows.withColumn("_slice", F.pmod(turn, n_slices)))
+        return [dealt.where(f"_slice = {number}").drop("_slice") for number in range(n_slices)]
 
     def join_to(
         self, facts: DataFrame, on: Sequence[str], how: str = "inner", condition: str = "true"
@@ -170,13 +191,15 @@ def _salted(facts: DataFrame, lookup: DataFrame, on: list[str]) -> tuple[DataFra
     """
     if facts.isStreaming:
         sides = [side.selectExpr("*", f"{_STREAM_SALTS} AS _salts") for side in (facts, lookup)]
+        sides[0] = sides[0].withColumn("_turn", F.xxhash64(*facts.columns))
     else:
         salts = facts.groupBy(on).agg(F.expr(f"ceil(count(*) / {KEY_ROWS.of(facts)}) AS _salts"))
-        hot = F.broadcast(materialize(salts.where("_salts > 1")))
-        hot = hot.withColumnsRenamed({key: f"_hot_{key}" for key in on})
+        hot, found = measure(salts.where("_salts > 1"), n="count(*)")
+        hot = F.broadcast(hot).withColumnsRenamed({key: f"_hot_{key}" for key in on})
         same_key = F.expr(" AND ".join(f"`{key}` <=> `_hot_{key}`" for key in on))
-        sides = [side.join(hot, same_key, "left") for side in (facts, lookup)]
-    one_salt = F.pmod(F.xxhash64(*facts.columns), F.expr("coalesce(_salts, 1L)"))
+        dealt = _with_turns(facts) if found["n"] else facts.withColumn("_turn", F.lit(0))
+        sides = [side.join(hot, same_key, "left") for side in (dealt, lookup)]
+    one_salt = F.expr("pmod(_turn, coalesce(_salts, 1L))")
     all_salts = F.expr("explode(sequence(0L, coalesce(_salts, 1L) - 1)) AS _salt")
     return (
         sides[0].select(*facts.columns, one_salt.alias("_salt")),
@@ -184,6 +207,15 @@ def _salted(facts: DataFrame, lookup: DataFrame, on: list[str]) -> tuple[DataFra
     )
 
 
+def _with_turns(facts: DataFrame) -> DataFrame:
+    """Number each task's rows in ``_turn``, so that even equal rows get different salts.
+
+    They are sorted first, so that a retried task numbers them as the lost one did.
+    """
+    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    return facts.sortWithinPartitions(F.xxhash64(*facts.columns)).withColumn("_turn", turn)
+
+
 def _row_bytes(schema: StructType) -> str:
     """SQL for the approximate size of a row in Spark's binary format."""
     terms = [f"{8 + 8 * len(schema)}L"]

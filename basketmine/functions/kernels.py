@@ -8,8 +8,10 @@ arrays of distinct, non-null items.
 import itertools
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -25,7 +27,7 @@ def _lengths(lists: pa.ListArray) -> np.ndarray:
     return np.diff(lists.offsets.to_numpy())
 
 
-def _row_numbers(lists: pa.ListArray) -> np.ndarray:
+def row_numbers(lists: pa.ListArray) -> np.ndarray:
     """For each flattened item, the number of the list that it came from."""
     return np.repeat(np.arange(len(lists)), _lengths(lists))
 
@@ -35,6 +37,18 @@ def _codes(lists: pa.ListArray, items: pa.Array) -> np.ndarray:
     return pc.index_in(lists.flatten(), items).fill_null(-1).to_numpy().astype(np.int64)
 
 
+def _bit(slots: np.ndarray) -> np.ndarray:
+    """Each slot's bit within its word."""
+    return np.uint64(1) << (slots & 63).astype(np.uint64)
+
+
+def set_bits(bitmaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the bitmap and of the slot of each set bit, in that order."""
+    bitmap, word = bitmaps.nonzero()
+    bit = np.flatnonzero(np.unpackbits(bitmaps[bitmap, word].view(np.uint8), bitorder="little"))
+    return bitmap[bit >> 6], 64 * word[bit >> 6] + (bit & 63)
+
+
 def _bitmaps(
     baskets: pa.ListArray, weights: np.ndarray, items: pa.Array
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -53,10 +67,9 @@ def _bitmaps(
     slots = np.concatenate(slots)
     laid_out = baskets.take(pa.array(slots, mask=slots < 0))
     codes = _codes(laid_out, items)
-    codes, slot = codes[codes >= 0], _row_numbers(laid_out)[codes >= 0]
+    codes, slot = codes[codes >= 0], row_numbers(laid_out)[codes >= 0]
     bits = np.zeros((len(items), len(word_weights)), np.uint64)
-    masks = np.uint64(1) << (slot & 63).astype(np.uint64)
-    np.bitwise_or.at(bits.reshape(-1), codes * len(word_weights) + (slot >> 6), masks)
+    np.bitwise_or.at(bits.reshape(-1), codes * len(word_weights) + (slot >> 6), _bit(slot))
     return bits, np.array(word_weights, np.int64)
 
 
@@ -73,35 +86,93 @@ def split_groups(
         yield (), rows
 
 
-def frequent_subsets(
-    baskets: pa.ListArray, weights: np.ndarray, min_count: int, max_size: float
-) -> Iterator[tuple[tuple, int]]:
-    """Yield every set of at most ``max_size`` items that reaches ``min_count``, with its count.
+class ItemIndex:
+    """A hash index of a table without nulls that has one row per ``item`` and value of ``by``."""
+
+    def __init__(self, table: pa.Table, by: Sequence[str] = ()):
+        self._values = [pd.Index(table[key].unique().to_pandas()) for key in [*by, "item"]]
+        self._rows = pd.Index(self._keys([table[key] for key in [*by, "item"]]))
 
-    The empty set comes first. The search is depth first, rarest item first (Eclat; Zaki, 2000).
+    def find(self, baskets: pa.ListArray, groups: Sequence[pa.Array] = ()) -> np.ndarray:
+        """For each flattened item of the baskets, its row in the table, or -1."""
+        columns = [group.take(row_numbers(baskets)) for group in groups]
+        return self._rows.get_indexer(self._keys([*columns, baskets.flatten()]))
+
+    def _keys(self, columns: Sequence[pa.Array]) -> np.ndarray:
+        keys = np.zeros(len(columns[0]), np.int64)
+        for values, column in zip(self._values, columns):
+            keys *= len(values) + 1
+            known = values.get_indexer(column.drop_null().to_pandas())
+            keys[np.asarray(column.is_valid(), bool)] += known + 1
+        return keys
+
+
+class RevenueGoal(NamedTuple):
+    """Only sets are wanted whose count times (``base`` + their items' prices) reaches ``target``.
+
+    ``prices`` has the price of each flattened item of the baskets.
     """
 
-    def extend(prefix, items, bits):
-        freq = np.bitwise_count(bits) @ word_weights
-        kept = freq.argsort()[np.count_nonzero(freq < min_count) :]
-        items, bits = [items[index] for index in kept.tolist()], bits[kept]
-        for after, count in enumerate(freq[kept].tolist(), start=1):
-            found = (*prefix, items[after - 1])
-            yield found, count
-            if after < len(items) and len(found) < max_size:
-                yield from extend(found, items[after:], bits[after:] & bits[after - 1])
-
-    if weights.sum() >= min_count:
-        yield (), int(weights.sum())
+    prices: np.ndarray
+    base: float
+    target: float
+
+
+def frequent_subsets(
+    baskets: pa.ListArray,
+    weights: np.ndarray,
+    min_count: int,
+    max_size: float,
+    share: slice = slice(0, None, 1),
+    goal: RevenueGoal | None = None,
+) -> Iterator[tuple[pa.ListArray, np.ndarray]]:
+    """Yield chunks of the sets of up to ``max_size`` items that reach ``min_count``, with counts.
+
+    A set is extended by the last items of its later siblings (Eclat; Zaki, 2000), many sets at a
+    time and depth first. Only the ``share`` of the first items is searched; the empty set belongs
+    to the share that starts at 0. Items go rarest first. With a ``goal`` they go ascending, and a
+    set is not extended if all of its later siblings together could not lift it to the target.
+    """
+
+    def lists(sets: np.ndarray) -> pa.ListArray:
+        offsets = np.arange(len(sets) + 1) * sets.shape[1]
+        return pa.ListArray.from_arrays(offsets, items.take(sets.ravel()))
+
+    def extend(sets, bits, freq, n_later, own):
+        yield lists(sets[own]), freq[own]
+        own = own[n_later[own] > 0]
+        if sets.shape[1] >= max_size or not len(own):
+            return
+        chunk_of = n_later[own].cumsum() * (bits.shape[1] + sets.shape[1]) // _WORKING_WORDS
+        for rows in np.split(own, np.flatnonzero(np.diff(chunk_of)) + 1):
+            low = rows.repeat(n_later[rows])
+            high = low + 1 + np.arange(len(low)) - low.searchsorted(low)
+            if goal:
+                gains = np.minimum(freq[low], freq[high]) * prices[sets[high, -1]]
+                earned = freq[low] * (goal.base + prices[sets[low]].sum(axis=1))
+                hopeful = earned + np.bincount(low, gains)[low] >= goal.target
+                low, high = low[hopeful], high[hopeful]
+            both = bits[low] & bits[high]
+            counts = np.einsum("ij,j->i", np.bitwise_count(both), word_weights)
+            kept = np.flatnonzero(counts >= min_count)
+            low, every = low[kept], np.arange(len(kept))
+            longer = np.column_stack([sets[low], sets[high[kept], -1]])
+            siblings = low.searchsorted(low, "right") - every - 1
+            yield from extend(longer, both[kept], counts[kept], siblings, every)
+
     encoded = baskets.flatten().dictionary_encode()
-    totals = np.zeros(len(encoded.dictionary), np.int64)
-    np.add.at(totals, encoded.indices.to_numpy(), np.repeat(weights, _lengths(baskets)))
-    frequent = encoded.dictionary.filter(totals >= min_count)
-    if max_size == 1:
-        yield from zip(zip(frequent.to_pylist()), totals[totals >= min_count].tolist())
-    elif max_size > 1:
-        bitmaps, word_weights = _bitmaps(baskets, weights, frequent)
-        yield from extend((), frequent.to_pylist(), bitmaps)
+    codes, totals = encoded.indices.to_numpy(), np.zeros(len(encoded.dictionary), np.int64)
+    np.add.at(totals, codes, np.repeat(weights, _lengths(baskets)))
+    order = pc.sort_indices(encoded.dictionary).to_numpy()
+    order = order if goal else order[totals[order].argsort(kind="stable")]
+    order = order[totals[order] >= min_count]
+    items, singles = encoded.dictionary.take(order), np.arange(len(order))
+    prices = goal.prices[np.unique(codes, return_index=True)[1][order]] if goal else None
+    if weights.sum() >= min_count and share.start == 0:
+        yield lists(np.empty((1, 0), int)), weights.sum(keepdims=True)
+    if max_size >= 1:
+        bitmaps, word_weights = _bitmaps(baskets, weights, items if max_size > 1 else items[:0])
+        yield from extend(singles[:, None], bitmaps, totals[order], singles[::-1], singles[share])
 
 
 class SetMatcher:
@@ -127,6 +198,20 @@ class SetMatcher:
         size = 64 * max(1, _WORKING_WORDS // max(self._n_sets, len(self.items), 1))
         return (slice(start, start + size) for start in range(0, n_baskets, size))
 
+    def bitmaps(self, baskets: pa.ListArray) -> Iterator[tuple[int, np.ndarray]]:
+        """Per block: its first basket, and the bitmaps of ``self.items`` with a bit per basket."""
+        for block in self.blocks(len(baskets)):
+            ones = np.ones(len(baskets[block]), int)
+            yield block.start, _bitmaps(baskets[block], ones, self.items)[0]
+
+    def matches(self, baskets: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield, in chunks, the numbers of each basket and of each set within it."""
+        for start, bits in self.bitmaps(baskets):
+            holders = self.holders(bits)
+            for word in range(0, holders.shape[1], width := max(1, holders.shape[1] // 32)):
+                sets, rows = set_bits(holders[:, word : word + width])
+                yield start + 64 * word + rows, sets
+
     def holders(self, bits: np.ndarray) -> np.ndarray:
         """The bitmap of each set, from the bitmaps of ``self.items``."""
         found = np.empty((self._n_sets, bits.shape[1]), np.uint64)
@@ -152,6 +237,32 @@ class SetMatcher:
             yield prefixes, sets, rows
 
 
+class RuleGroup:
+    """Some ``rules``, and their antecedents and consequents as the routines below take them."""
+
+    def __init__(self, rules: pa.Table):
+        antecedents, consequents = (rules[n].combine_chunks() for n in ("antecedent", "consequent"))
+        self.rules, self.matching = rules, (SetMatcher(antecedents, consequents), consequents)
+
+
+def with_rules(
+    batches: Iterator[pa.RecordBatch], rules: pa.Table, by: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, RuleGroup]]:
+    """Yield the baskets of each batch and group with the rules of that group, prepared once."""
+    tables, prepared = dict(split_groups(rules, by)), {}
+    for batch in batches:
+        for key, baskets in split_groups(batch, by):
+            if key not in prepared:
+                prepared[key] = RuleGroup(tables.get(key, rules[:0]))
+            yield baskets, prepared[key]
+
+
+def first_rules(applies: np.ndarray) -> np.ndarray:
+    """Clear each basket's bit in all rules after the first that has it."""
+    applies[1:] &= ~np.bitwise_or.accumulate(applies)[:-1]
+    return applies
+
+
 def fire_rules(
     baskets: pa.ListArray, antecedents: SetMatcher, consequents: pa.Array, best_steps: int | None
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -161,23 +272,65 @@ def fire_rules(
     None, the best rule of every consequent fires, until none applies.
     """
     targets = pc.index_in(consequents, antecedents.items).to_numpy()
-    for block in antecedents.blocks(len(baskets)):
-        bits, _ = _bitmaps(baskets[block], np.ones(len(baskets[block]), int), antecedents.items)
+    for start, bits in antecedents.bitmaps(baskets):
         for step in itertools.islice(itertools.count(1), best_steps):
             applies = antecedents.holders(bits) & ~bits[targets]
-            if best_steps:
-                # Clear each basket's bit in all rules after the first that has it.
-                applies[1:] &= ~np.bitwise_or.accumulate(applies)[:-1]
-            rule, word = applies.nonzero()
+            rule, row = set_bits(first_rules(applies) if best_steps else applies)
             if not len(rule):
                 break
-            gained = applies[rule, word]
-            np.bitwise_or.at(bits, (targets[rule], word), gained)
-            # Turn set bits back into baskets, and keep the first rule per basket and consequent.
-            bit = np.flatnonzero(np.unpackbits(gained.view(np.uint8), bitorder="little"))
-            rule, row = rule[bit // 64], block.start + 64 * word[bit // 64] + bit % 64
+            np.bitwise_or.at(bits, (targets[rule], row >> 6), _bit(row))
             _, first = np.unique(row * len(bits) + targets[rule], return_index=True)
-            yield step, row[first], rule[first]
+            yield step, start + row[first], rule[first]
+
+
+def top_rules(
+    baskets: pa.ListArray, antecedents: SetMatcher, consequents: pa.Array, n: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield place, basket and rule numbers of each basket's ``n`` best rules with different
+    consequents. Rules stand best first."""
+    targets = pc.index_in(consequents, antecedents.items).to_numpy()
+    for start, bits in antecedents.bitmaps(baskets):
+        rule, row = set_bits(antecedents.holders(bits) & ~bits[targets])
+        _, first = np.unique(row * len(bits) + targets[rule], return_index=True)
+        row, rule = np.divmod(np.sort(row[first] * len(targets) + rule[first]), len(targets))
+        places = np.arange(len(row)) - row.searchsorted(row) + 1
+        for place in range(1, min(n, places.max(initial=0)) + 1):
+            yield place, start + row[places == place], rule[places == place]
+
+
+def count_uses(baskets: pa.ListArray, antecedents: SetMatcher, consequents: pa.Array) -> np.ndarray:
+    """Two rows: to how many baskets each rule applies, and for how many it is the first to."""
+    targets = pc.index_in(consequents, antecedents.items).to_numpy()
+    counts = np.zeros((2, len(targets)), np.int64)
+    for _, bits in antecedents.bitmaps(baskets):
+        applies = antecedents.holders(bits) & ~bits[targets]
+        counts[0] += np.bitwise_count(applies).sum(axis=1, dtype=np.int64)
+        counts[1] += np.bitwise_count(first_rules(applies)).sum(axis=1, dtype=np.int64)
+    return counts
+
+
+def cart_bitmaps(
+    cart_ends: np.ndarray, slots: np.ndarray, codes: np.ndarray, is_add: np.ndarray, n_items: int
+) -> np.ndarray:
+    """Per item, a bit for each event after which its cart holds the item.
+
+    The cart of event ``i`` ends before event ``cart_ends[i]``. Moves stand in order, each with the
+    number of its event and the code of its item. An add holds until that item's next move.
+    """
+    order = codes.argsort(kind="stable")
+    slots, codes, is_add = slots[order], codes[order], is_add[order]
+    next_move = np.where(np.diff(codes, append=-1) == 0, np.roll(slots, -1), len(cart_ends))
+    bits = np.zeros((n_items, len(cart_ends) // 64 + 1), np.uint64)
+    for edges in (slots[is_add], np.minimum(next_move, cart_ends[slots])[is_add]):
+        np.bitwise_xor.at(bits, (codes[is_add], edges >> 6), _bit(edges))
+    # A running parity fills the bits between each two edges: within words, then across them.
+    moved = np.unique(codes[is_add])
+    filled = bits[moved]
+    for shift in (1, 2, 4, 8, 16, 32):
+        filled ^= filled << shift
+    filled[:, 1:] ^= np.bitwise_xor.accumulate(filled >> 63, axis=1)[:, :-1] * ~np.uint64(0)
+    bits[moved] = filled
+    return bits
 
 
 def co_occurrences(
@@ -185,19 +338,25 @@ def co_occurrences(
     min_count: int,
     is_own: Callable[[np.ndarray], np.ndarray] | None = None,
     followers: pa.Array | None = None,
+    two_sided: bool = False,
 ) -> Iterator[pa.RecordBatch]:
     """Count pairs of integer items as a sparse matrix product, a few of its rows at a time.
 
     Memory does not grow with the square of a long basket, and only counts that reach ``min_count``
     leave the task. A pair belongs to its smaller item, unless that is one of the ``followers``,
-    which own no pair. Only the pairs of the items that ``is_own`` picks are counted.
+    which own no pair. Only the pairs of the items that ``is_own`` picks are counted, and if
+    ``two_sided`` only those of an even and an odd item.
     """
     # Items are coded so that the owner of a pair has the smaller code.
     followers = followers.to_numpy() if followers else np.empty(0, np.int8)
     leaders = np.setdiff1d(baskets.flatten().unique().to_numpy(), followers)
     items = np.concatenate([leaders, followers])
-    codes, sizes = _codes(baskets, pa.array(items)), _lengths(baskets)
-    coded_baskets = pa.LargeListArray.from_arrays(np.append(0, sizes.cumsum()), codes)
+    codes = _codes(baskets, pa.array(items))
+    # Each basket has two lists, one per side. Without sides, the first holds all of its items.
+    homes = 2 * row_numbers(baskets) + (items[codes] & two_sided)
+    sizes = np.bincount(homes, minlength=2 * len(baskets))
+    members = codes[homes.argsort(kind="stable")] if two_sided else codes
+    coded_baskets = pa.LargeListArray.from_arrays(np.append(0, sizes.cumsum()), members)
 
     # The mentions of the owners that can reach the threshold, sorted by owner.
     is_owner = np.zeros(len(items), bool)
@@ -205,7 +364,7 @@ def co_occurrences(
     is_owner &= np.bincount(codes, minlength=len(items)) >= min_count
     mentions = np.flatnonzero(is_owner[codes])
     mentions = mentions[codes[mentions].argsort()]
-    owners, rows = codes[mentions], _row_numbers(baskets)[mentions]
+    owners, rows = codes[mentions], homes[mentions] ^ two_sided
 
     # A chunk holds whole owners, so its counts are final.
     chunk_of_owner = np.bincount(owners, sizes[rows]).cumsum() // _WORKING_WORDS
@@ -222,5 +381,13 @@ def co_occurrences(
 def indicator_matrix(baskets: pa.ListArray, items: pa.Array) -> np.ndarray:
     """A Boolean matrix that says which basket (row) holds which of ``items`` (column)."""
     matrix = np.zeros((len(baskets), len(items) + 1), bool)
-    matrix[_row_numbers(baskets), _codes(baskets, items)] = True
+    matrix[row_numbers(baskets), _codes(baskets, items)] = True
     return matrix[:, :-1]
+
+
+def sketch_size(registers: np.ndarray) -> int:
+    """The number of distinct values behind a HyperLogLog sketch; few leave many registers empty."""
+    n, levels = len(registers), np.bincount(registers)
+    if levels[0] > n / 20:
+        return round(n * np.log(n / levels[0]))
+    return round(0.7213 / (1 + 1.079 / n) * n * n / (levels * 0.5 ** np.arange(len(levels))).sum())

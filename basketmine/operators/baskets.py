@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.execution import INLINE_ITEMS, Lookup, materialize
+from basketmine.execution import INLINE_ITEMS, Lookup
 from basketmine.functions.sets import array_literal, distinct_items
 from basketmine.functions.thresholds import SAMPLE_FRACTION, SAMPLE_SEED, check_share
+from basketmine.operators.labels import with_labels
 
 
 def as_baskets(df: DataFrame, column: str = "items") -> DataFrame:
@@ -65,12 +66,12 @@ def merge_baskets(left: DataFrame, right: DataFrame) -> DataFrame:
 def order_by_rank(df: DataFrame, ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Cut ``items`` to the ranked ones, most frequent first, and add their ``ranks``.
 
-    Every row stays, if need be with empty arrays. A short ranking is applied where the rows lie;
-    a long one is joined item by item.
+    Every row stays, if need be with empty arrays. A short ranking becomes part of the plan, and one
+    within the broadcast limit is looked up in place. Only a longer one is joined item by item.
     """
     longest = INLINE_ITEMS.of(df)
     if not ranked.where(f"rank >= {longest}").isEmpty():
-        return _join_ranks(df, ranked, by)
+        return _look_up_ranks(df, ranked, by)
     if by:
         lists = ranked.groupBy(*by).agg(F.expr("sort_array(collect_list(struct(rank, item))) AS r"))
         lists = Lookup.of(lists.selectExpr(*by, "r.item AS _ranking", "r.rank AS _ranks"))
@@ -91,20 +92,11 @@ def order_by_rank(df: DataFrame, ranked: DataFrame, by: Sequence[str] = ()) -> D
     )
 
 
-def _join_ranks(df: DataFrame, ranked: DataFrame, by: Sequence[str]) -> DataFrame:
-    rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
-    members = rows.selectExpr("_row", *by, "explode(array_distinct(items)) AS item")
-    kept = (
-        Lookup.of(ranked.select(*by, "item", "rank"))
-        .join_to(members, [*by, "item"])
-        .groupBy("_row")
-        .agg(F.expr("sort_array(collect_list(struct(rank, item))) AS _kept"))
-    )
-    arrays = {
-        "items": F.expr("coalesce(_kept.item, array())"),
-        "ranks": F.expr("coalesce(_kept.rank, array())"),
-    }
-    return rows.join(kept.hint("merge"), "_row", "left").withColumns(arrays).drop("_row", "_kept")
+def _look_up_ranks(df: DataFrame, ranked: DataFrame, by: Sequence[str]) -> DataFrame:
+    labels = ranked.selectExpr("*", "array(struct(rank, item)) AS labels")
+    kept = with_labels(df, labels, by).withColumn("labels", F.sort_array("labels"))
+    arrays = {"items": F.col("labels.item"), "ranks": F.col("labels.rank")}
+    return kept.withColumns(arrays).drop("labels")
 
 
 def prune_baskets(baskets: DataFrame, ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -135,6 +127,4 @@ def relabel_baskets(baskets: DataFrame, labels: DataFrame) -> DataFrame:
 
     Items without a label vanish; a basket that is left empty keeps its row.
     """
-    members = baskets.selectExpr("basket_id", "explode_outer(items) AS item")
-    labelled = Lookup.of(labels).join_to(members, ["item"], "left").groupBy("basket_id")
-    return labelled.agg(distinct_items("flatten(collect_list(labels))").alias("items"))
+    return with_labels(baskets, labels).withColumn("items", distinct_items("labels")).drop("labels")

@@ -6,12 +6,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.execution import Lookup, materialize, measure, written_table
+from basketmine.execution import (
+    BROADCAST_BYTES,
+    Lookup,
+    materialize,
+    measure,
+    union_all,
+    written_table,
+)
 from basketmine.functions.kernels import SetMatcher, split_groups
 from basketmine.functions.sets import all_but_last
 from basketmine.operators.baskets import weighted
 from basketmine.operators.containment import PatternIndex
 
+_MOST_SLICES = 64
+
 
 def count_itemsets(
     baskets: DataFrame, itemsets: DataFrame, by: Sequence[str] = (), column: str = "items"
@@ -19,8 +28,9 @@ def count_itemsets(
     """Set ``freq`` in each row of ``itemsets`` to the weight of the baskets that contain it.
 
     The sets in ``column`` must not be empty; weights may be negative. With ``by``, a row counts
-    only the baskets of its own group. Itemsets within the broadcast limit are counted where the
-    baskets lie and only their sums are shuffled; more itemsets than that are joined to them.
+    only the baskets of its own group. Itemsets are counted where the baskets lie, in one scan for
+    each slice of them that fits the broadcast limit, and only their sums are shuffled. Itemsets
+    that need more than ``_MOST_SLICES`` scans are joined to the distinct baskets instead.
     """
     return itemset_counter(itemsets, by, column)(baskets)
 
@@ -31,17 +41,15 @@ def itemset_counter(
     """Prepare :func:`count_itemsets` once for many basket tables."""
     itemsets = itemsets.drop("freq")
     numbered = Lookup.of(itemsets.selectExpr("*", "monotonically_increasing_id() AS _set"))
-    sets = numbered.rows.selectExpr(*by, "_set", f"{column} AS _members")
-    if numbered.fits_broadcast:
-        match = _bitmap_matcher(sets, by)
+    columns = [*by, "_set", f"{column} AS _members"]
+    if numbered.n_bytes <= _MOST_SLICES * BROADCAST_BYTES.of(itemsets):
+        matchers = [_bitmap_matcher(part.selectExpr(*columns), by) for part in numbered.slices()]
     else:
-        match = PatternIndex.of(sets, "_members", by).join_to
+        matchers = [_join_matcher(numbered.rows.selectExpr(*columns), by)]
     uncounted = numbered.rows.selectExpr("_set", "0L AS weight", "struct(* EXCEPT (_set)) AS row")
 
     def count(baskets: DataFrame) -> DataFrame:
-        sums = match(weighted(baskets, by, signed=True))
-        if not numbered.fits_broadcast:
-            sums = sums.groupBy("_set").agg(F.expr("sum(weight) AS weight"))
+        sums = union_all(match(weighted(baskets, by, signed=True)) for match in matchers)
         return (
             uncounted.union(sums.selectExpr("_set", "weight", "NULL"))
             .groupBy("_set")
@@ -52,6 +60,17 @@ def itemset_counter(
     return count
 
 
+def _join_matcher(sets: DataFrame, by: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function from weighted baskets to the summed ``weight`` per ``_set``."""
+    index, total = PatternIndex.of(sets, "_members", by), F.expr("sum(weight) AS weight")
+
+    def match(baskets: DataFrame) -> DataFrame:
+        distinct = baskets.groupBy(*by, F.sort_array("items").alias("items")).agg(total)
+        return index.join_to(distinct).groupBy("_set").agg(total)
+
+    return match
+
+
 def _bitmap_matcher(sets: DataFrame, by: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A function from weighted baskets to each task's summed ``weight`` per ``_set``."""
     shared = sets.sparkSession.sparkContext.broadcast(sets.toArrow())
@@ -77,19 +96,23 @@ def _bitmap_matcher(sets: DataFrame, by: Sequence[str]) -> Callable[[DataFrame],
     return match
 
 
-def extensions(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The sets one item longer that may be frequent if ``itemsets`` are.
+def sibling_pairs(itemsets: DataFrame, by: Sequence[str], values: Sequence[str] = ()) -> DataFrame:
+    """Every two sets that differ in their last item only, and their union, ``items``.
 
-    Each is the union of two sets that differ in their last item only (Agrawal and Srikant, 1994).
-    A stem has at most one row per frequent item, however many baskets there are.
+    The structs ``low`` and ``high`` hold the ``last`` item and the ``values`` of the two. Their
+    common ``stem`` has at most one set per frequent item, however many baskets there are.
     """
-    stems = itemsets.select(
-        *by, all_but_last("items").alias("_stem"), F.expr("array_max(items) AS _low")
-    )
-    siblings = stems.join(stems.withColumnRenamed("_low", "_high"), [*by, "_stem"])
-    return siblings.where("_low < _high").selectExpr(
-        *by, "concat(_stem, array(_low, _high)) AS items"
-    )
+    end = F.struct(F.expr("array_max(items) AS last"), *values)
+    stems = itemsets.select(*by, all_but_last("items").alias("stem"), end.alias("low"))
+    siblings = stems.join(stems.withColumnRenamed("low", "high"), [*by, "stem"])
+    union = "concat(stem, array(low.last, high.last)) AS items"
+    return siblings.where("low.last < high.last").selectExpr("*", union)
+
+
+def extensions(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The sets one item longer that may be frequent if ``itemsets`` are: the unions of two
+    siblings (Agrawal and Srikant, 1994)."""
+    return sibling_pairs(itemsets, by).select(*by, "items")
 
 
 def uncounted_extensions(counted: DataFrame, frequent: str, by: Sequence[str] = ()) -> DataFrame:
@@ -105,18 +128,20 @@ def count_to_completion(
     count: Callable[[DataFrame], DataFrame],
     by: Sequence[str],
     max_size: int | None = None,
+    extend: Callable[[DataFrame, Sequence[str]], DataFrame] = extensions,
 ) -> DataFrame:
     """Count ``candidates``, then whatever else may reach ``min_count``; keep what does.
 
     The candidates must include the single items, and ``by`` must include ``min_count``. A good
     guess at the longer sets makes this one pass; a poor one costs more passes, never a result.
+    ``extend`` may stand in for :func:`extensions` to leave out sets that are not wanted.
     """
     frequent = "freq >= min_count"
     allowed = "true" if max_size is None else f"size(items) <= {max_size}"
     counted = materialize(count(candidates.where(allowed)))
     while True:
-        missing = uncounted_extensions(counted, frequent, by).where(allowed)
-        missing, size = measure(missing, n="count(*)")
+        wanted = extend(counted.where(frequent), by).where(allowed)
+        missing, size = measure(wanted.join(counted, [*by, "items"], "left_anti"), n="count(*)")
         if size["n"] == 0:
             return counted.where(frequent)
         counted = written_table(counted.unionByName(count(missing)))

@@ -36,7 +36,7 @@ def track_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
     census = Census.of(baskets)
     nearly = math.ceil(_SLACK * support_count(census.n_baskets, min_support))
     ranked = rank_items(census.frequent(0, nearly))
-    tracked = materialize(mine_anchors(baskets, ranked, ranked))
+    tracked = mine_anchors(baskets, ranked, ranked)
     counts = _as_itemsets(census.tallies).union(count_itemsets(baskets, extensions(tracked)))
     return _flagged(counts, census.n_baskets, min_support)
 

@@ -8,20 +8,21 @@ conditional baskets alone: the more frequent items of each basket that holds it
   then counted in all baskets, where they lie, and completed (Toivonen, 1996).
 
 So no task holds more than ``spark.basketmine.taskItems`` items of one anchor, the shuffle stops
-growing with the data, and all counts are exact.
+growing with the data, and all counts are exact. An anchor whose itemsets have more items than that
+is searched again by many tasks, each for some of the items that come second.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.execution import TASK_ITEMS, Lookup, materialize, shuffle_partitions
-from basketmine.functions.kernels import frequent_subsets
+from basketmine.execution import TASK_ITEMS, Lookup, materialize, measure, shuffle_partitions
+from basketmine.functions.kernels import RevenueGoal, frequent_subsets
 from basketmine.functions.thresholds import DEFAULT_SUPPORT, check_share
 from basketmine.operators.baskets import (
     as_baskets,
@@ -30,10 +31,15 @@ from basketmine.operators.baskets import (
     prune_baskets,
     weighted,
 )
-from basketmine.operators.counting import count_itemsets, count_to_completion, extensions
+from basketmine.operators.counting import (
+    count_itemsets,
+    count_to_completion,
+    extensions,
+    sibling_pairs,
+)
 from basketmine.operators.items import Census, rank_items
+from basketmine.operators.labels import with_labels
 
-_ROWS_PER_BATCH = 50_000
 # A sample aims to show an itemset on the threshold this often. It is searched a few standard
 # deviations below that, but never so low that chance meetings flood the guess.
 _GUESS_COUNT = 1000
@@ -72,7 +78,7 @@ def mine(
     census = Census.of(baskets, by)
     ranked = rank_items(census.frequent(min_support, max(min_count, 1)), by)
     itemsets = mine_anchors(baskets, ranked, ranked, by, max_size, num_partitions)
-    return Model(materialize(itemsets.drop("anchor")), ranked, census)
+    return Model(itemsets.drop("anchor"), ranked, census)
 
 
 def frequent_itemsets(
@@ -118,7 +124,10 @@ def mine_anchors(
     """The itemsets, with ``freq`` and ``anchor``, that reach the ``min_count`` of their anchor.
 
     ``ranked`` holds census rows with a ``rank``; only those items take part. ``anchors`` is any
-    selection of its rows, each with a ``min_count`` of its own.
+    selection of its rows, each with a ``min_count`` of its own. The result is materialized.
+
+    If ``ranked`` has a ``price`` and ``anchors`` a ``min_revenue``, the search skips branches in
+    which no set's count times its summed prices can reach that. Some sets below it still come out.
     """
     as_lookup = Lookup.of_constant if anchors.isLocal() else Lookup.of
     baskets, limit = weighted(baskets, by), TASK_ITEMS.of(baskets)
@@ -126,7 +135,8 @@ def mine_anchors(
 
     def conditional(rows: DataFrame, chosen: DataFrame) -> DataFrame:
         distinct = compact_baskets(prune_baskets(rows, ranked, by), by)
-        return as_lookup(chosen).join_to(item_prefixes(distinct, by), [*by, "item"])
+        prefixes = as_lookup(chosen).join_to(item_prefixes(distinct, by), [*by, "item"])
+        return _with_prices(prefixes, ranked, by) if _is_priced(chosen) else prefixes
 
     if anchors.where(f"volume > {limit}").isEmpty():
         found = _search(conditional(baskets, anchors), by, max_size, partitions)
@@ -148,6 +158,18 @@ def mine_anchors(
     )
 
 
+def _is_priced(anchors: DataFrame) -> bool:
+    return "min_revenue" in anchors.columns
+
+
+def _with_prices(sets: DataFrame, ranked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Put ``items`` in ascending order and add their ``prices``."""
+    labels = ranked.selectExpr("*", "array(struct(item, double(price) AS price)) AS labels")
+    priced = with_labels(sets, labels, by).withColumn("labels", F.sort_array("labels"))
+    arrays = {"items": F.col("labels.item"), "prices": F.col("labels.price")}
+    return priced.withColumns(arrays).drop("labels")
+
+
 def _thinned(rows: DataFrame, share: str, seed: int) -> DataFrame:
     """Scale weights down to a SQL ``share``. Rounding at random keeps them right on average.
 
@@ -158,10 +180,12 @@ def _thinned(rows: DataFrame, share: str, seed: int) -> DataFrame:
 
 
 def _lowered(anchors: DataFrame) -> DataFrame:
-    """Set each anchor's ``min_count`` to the threshold for its ``share`` of the baskets."""
+    """Set each anchor's thresholds to those for its ``share`` of the baskets."""
     expected = "min_count * share"
-    lowered = f"ceil({expected} - {_GUESS_MARGIN} * sqrt({expected}))"
-    return anchors.withColumn("min_count", F.expr(f"greatest({lowered}, {_GUESS_MIN_COUNT})"))
+    lowered = f"greatest(ceil({expected} - {_GUESS_MARGIN} * sqrt({expected})), {_GUESS_MIN_COUNT})"
+    if _is_priced(anchors):
+        anchors = anchors.withColumn("min_revenue", F.expr(f"min_revenue / min_count * {lowered}"))
+    return anchors.withColumn("min_count", F.expr(lowered))
 
 
 def _search(
@@ -169,29 +193,59 @@ def _search(
 ) -> DataFrame:
     """For each anchor ``item``, the sets of ``items`` that reach its ``min_count`` in its
     conditional baskets. The anchor itself is not among their items."""
+    search = partial(_search_parts, by=by, max_size=max_size, partitions=partitions)
+    undivided = prefixes.selectExpr("*", "1 AS n_parts", "0 AS part")
+    found = search(undivided, TASK_ITEMS.of(prefixes))
+    found, heavy = measure(found, n="count_if(freq IS NULL)")
+    if heavy["n"] == 0:
+        return found
     keys = [*by, "item"]
+    again = Lookup.of(found.where("freq IS NULL").select(keys)).join_to(prefixes, keys)
+    parts = again.selectExpr("*", f"least({partitions}, rank + 1) AS n_parts")
+    parts = parts.selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
+    return found.where("freq IS NOT NULL").union(materialize(search(parts, math.inf)))
+
+
+def _search_parts(
+    parts: DataFrame, most_items: float, by: Sequence[str], max_size: int | None, partitions: int
+) -> DataFrame:
+    """Search each ``part`` of an anchor's ``n_parts`` in one task. A part whose sets have more
+    than ``most_items`` items is given up, and has only a row with a null ``freq``."""
+    keys, longest = [*by, "item"], max_size - 1 if max_size else math.inf
+    revenue = ["prices", "price", "min_revenue"] if _is_priced(parts) else []
     # Neighbouring ranks cost about the same, so dealing them out in turn balances the tasks.
+    # The parts of one anchor stride by a prime, away from those of its neighbours.
     first_task = f"pmod(hash({', '.join(by)}), {partitions})" if by else "0"
-    task = f"({first_task} + rank) % {partitions} AS task"
-    prefixes = prefixes.selectExpr(task, *keys, "min_count", "items", "weight")
-    longest = max_size - 1 if max_size else math.inf
+    task = f"int(({first_task} + rank + 7919L * part) % {partitions}) AS task"
+    columns = [*keys, "part", "n_parts", "min_count", "items", "weight", *revenue]
+    parts = parts.selectExpr(task, *columns)
 
-    def search_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.concat_batches(list(batches))
-        subsets = frequent_subsets(
-            rows["items"], rows["weight"].to_numpy(), rows["min_count"][0].as_py(), longest
-        )
-        for chunk in batched(subsets, _ROWS_PER_BATCH):
-            items, freq = zip(*chunk)
-            columns = {key: pa.repeat(rows[key][0], len(chunk)) for key in keys}
-            items = pa.array(items, rows["items"].type)
-            yield pa.record_batch({**columns, "items": items, "freq": pa.array(freq, pa.int64())})
-
-    return (
-        prefixes.repartitionById(partitions, "task")
-        .groupBy("task", *keys)
-        .applyInArrow(search_anchor, prefixes.selectExpr(*keys, "items", "weight AS freq").schema)
-    )
+        anchor, goal, pending, n_items = rows[:1].to_pylist()[0], None, [], 0
+        if revenue:
+            prices = rows["prices"].flatten().to_numpy()
+            goal = RevenueGoal(prices, anchor["price"], anchor["min_revenue"])
+
+        def found(items: pa.Array, freq: pa.Array) -> pa.RecordBatch:
+            columns = {key: pa.repeat(rows[key][0], len(items)) for key in keys}
+            return pa.record_batch({**columns, "items": items, "freq": freq})
+
+        share = slice(anchor["part"], None, anchor["n_parts"])
+        baskets = rows["items"], rows["weight"].to_numpy()
+        for items, freq in frequent_subsets(*baskets, anchor["min_count"], longest, share, goal):
+            pending.append(found(items, pa.array(freq)))
+            if (n_items := n_items + len(items.values)) > most_items:
+                yield found(pa.nulls(1, items.type), pa.nulls(1, pa.int64()))
+                return
+            if most_items == math.inf:
+                yield pending.pop()
+        if pending:
+            yield pa.concat_batches(pending)
+
+    schema = parts.selectExpr(*keys, "items", "weight AS freq").schema.toNullable()
+    groups = parts.repartitionById(partitions, "task").groupBy("task", *keys, "part")
+    return groups.applyInArrow(search_part, schema)
 
 
 def _verify(
@@ -204,18 +258,43 @@ def _verify(
 ) -> DataFrame:
     """What :func:`_search` would find in all conditional baskets, starting from its ``guess``."""
     keys = [*by, "item"]
-    family = [*keys, "min_count"]
+    family, extend = [*keys, "min_count"], extensions
+    if _is_priced(anchors):
+        family += ["price", "min_revenue"]
+        extend = partial(_earning_extensions, ranked, by)
     earlier_ranks = "explode(sequence(0, rank - 1)) AS rank"
     earlier = anchors.where("rank > 0").selectExpr(*family, earlier_ranks)
     singles = earlier.join(ranked.selectExpr(*by, "rank", "array(item) AS items"), [*by, "rank"])
-    guess = guess.withColumn("items", F.sort_array("items"))
-    guess = materialize(guess.join(anchors.select(*family), keys))
+    hopes = _lowered(anchors).selectExpr(*keys, "min_count AS lowered").join(anchors, keys)
+    guess = guess.join(hopes.select(*family, "lowered"), keys).withColumns(
+        {"items": F.sort_array("items"), "freq": F.expr("freq / lowered * min_count")}
+    )
 
     def count(candidates: DataFrame) -> DataFrame:
         sets = candidates.selectExpr("*", "array_prepend(items, item) AS members")
         return count_itemsets(baskets, sets, by, "members").drop("members")
 
-    candidates = singles.drop("rank").unionByName(extensions(guess, family))
-    found = count_to_completion(candidates, count, family, max_size - 1 if max_size else None)
+    candidates = singles.drop("rank").unionByName(extend(materialize(guess), family))
+    longest = max_size - 1 if max_size else None
+    found = count_to_completion(candidates, count, family, longest, extend)
     alone = anchors.where("freq >= min_count").selectExpr(*keys, "array() AS items", "freq")
-    return found.drop("min_count").unionByName(alone)
+    return found.select(*keys, "items", "freq").unionByName(alone)
+
+
+def _earning_extensions(
+    ranked: DataFrame, by: Sequence[str], itemsets: DataFrame, family: Sequence[str]
+) -> DataFrame:
+    """The extensions of those sets that their later siblings could lift to ``min_revenue``.
+
+    It is the bound of the search within a task, so a good guess leaves nothing to add.
+    """
+    priced = _with_prices(itemsets, ranked, by).selectExpr(
+        "*",
+        "freq * aggregate(prices, double(price), (total, one) -> total + one) AS earned",
+        "try_element_at(prices, -1) AS last_price",
+    )
+    pairs = sibling_pairs(materialize(priced), family, ["freq", "earned", "last_price"])
+    gain = "least(low.freq, high.freq) * high.last_price"
+    bound = f"low.earned + sum({gain}) OVER (PARTITION BY {', '.join(family)}, stem, low.last)"
+    hopeful = pairs.selectExpr("*", f"{bound} AS bound").where("bound >= min_revenue")
+    return hopeful.select(*family, "items")

@@ -63,9 +63,10 @@ def high_revenue_itemsets(
     """The itemsets whose ``revenue``, their count times their members' summed ``price``, is
     positive and at least one part in ``one_in`` of all revenue. Prices are whole numbers.
 
-    A set may earn enough although its subsets do not, so revenue cannot prune a search. But the
-    prices of an anchor's companions imply a least count for its itemsets, and the miner runs at
-    those counts. Most items have no such count within reach and are never searched.
+    A set may earn enough although its subsets do not, so two bounds prune the search. The prices of
+    an anchor's companions imply a least count for its itemsets; most items have no such count
+    within reach and are never searched. And a set is only extended while the items that can still
+    join it could lift it to the target.
     """
     census = Census.of(baskets)
     prices = Lookup.of(prices.where("price > 0").select("item", "price"))
@@ -74,7 +75,10 @@ def high_revenue_itemsets(
     floors = _anchor_floors(baskets, census, prices, min_count, target)
     floors, rarest = measure(census.counts.join(floors, "item"), freq="min(freq)")
     ranked = rank_items(frequent_items(census.counts, F.lit(rarest["freq"])))
-    anchors = materialize(ranked.join(floors.select("item", "min_count"), "item"))
+    ranked = materialize(prices.join_to(ranked, ["item"], "left").fillna(0))
+    # The bound is summed in doubles, so it leaves room for their rounding.
+    floors = floors.selectExpr("item", "min_count", f"{target * (1 - 1e-9)!r}D AS min_revenue")
+    anchors = materialize(ranked.join(floors, "item"))
     members = mine_anchors(baskets, ranked, anchors).selectExpr("*", "explode_outer(items) AS item")
     return (
         prices.join_to(members, ["item"])

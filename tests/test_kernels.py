@@ -1,6 +1,7 @@
 """The in-task routines against brute force, on generated input."""
 
 from collections import Counter
+from functools import partial
 from itertools import chain, combinations
 from unittest.mock import patch
 
@@ -41,14 +42,35 @@ def weights_for(data, baskets, least):
     return [pattern[index % len(pattern)] for index in range(len(baskets))]
 
 
+def counted_sets(chunks):
+    rows = (row for sets, counts in chunks for row in zip(sets.to_pylist(), counts.tolist()))
+    return sorted((tuple(sorted(items)), n) for items, n in rows)
+
+
 @thorough
 @given(BASKETS, st.integers(1, 30), st.integers(0, 6), st.data())
 def test_frequent_subsets(baskets, min_count, max_size, data):
     weights = weights_for(data, baskets, least=1)
     counts = {(): sum(weights), **brute_force.subset_counts(baskets, weights)}
     expected = [(s, n) for s, n in counts.items() if n >= min_count and len(s) <= max_size]
-    found = kernels.frequent_subsets(lists(baskets), np.array(weights, int), min_count, max_size)
-    assert sorted((tuple(sorted(items)), n) for items, n in found) == sorted(expected)
+    n_shares, weights = data.draw(st.integers(1, 3)), np.array(weights, int)
+    search = partial(kernels.frequent_subsets, lists(baskets), weights, min_count, max_size)
+    shares = (search(slice(n, None, n_shares)) for n in range(n_shares))
+    assert counted_sets(chain(*shares)) == sorted(expected)
+
+
+@thorough
+@given(BASKETS, st.integers(1, 5), st.integers(0, 3), st.integers(1, 200))
+def test_a_revenue_goal_loses_no_set_that_reaches_it(baskets, min_count, base, target):
+    def earning(counts):
+        return [(s, n) for s, n in counts if n * (base + sum(item % 4 for item in s)) >= target]
+
+    goal = kernels.RevenueGoal(lists(baskets).flatten().to_numpy() % 4, base, target)
+    ones = np.ones(len(baskets), int)
+    found = kernels.frequent_subsets(lists(baskets), ones, min_count, np.inf, goal=goal)
+    counts = {(): len(baskets), **brute_force.subset_counts(baskets)}
+    frequent = sorted((items, n) for items, n in counts.items() if n >= min_count)
+    assert earning(counted_sets(found)) == earning(frequent)
 
 
 @thorough
@@ -102,3 +124,12 @@ def test_two_lanes_together_count_each_pair_once(baskets, min_count, followers):
 
     found = chain(lane(lambda items: items % 2 == 0), lane(lambda items: items % 2 == 1))
     assert cells(found) == sorted(expected)
+
+
+@thorough
+@given(BASKETS, st.integers(1, 4))
+def test_two_sides_pair_only_with_each_other(baskets, min_count):
+    counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    expected = [(a, b, n) for (a, b), n in counts.items() if n >= min_count and (a + b) % 2]
+    found = kernels.co_occurrences(lists(baskets), min_count, two_sided=True)
+    assert cells(found) == sorted(expected)

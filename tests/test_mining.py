@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.ml.fpm import FPGrowth
 
 from basketmine import confident_rules, frequent_itemsets, mine
-from basketmine.execution import TASK_ITEMS, constant_table
+from basketmine.execution import BROADCAST_BYTES, TASK_ITEMS, constant_table
 from basketmine.operators import mining
 from basketmine.operators.counting import count_itemsets
 from basketmine.operators.top_itemsets import high_revenue_itemsets, top_k_itemsets
@@ -147,3 +147,29 @@ def test_high_revenue_sets_are_found_though_their_subsets_earn_too_little(spark,
     assert [row[0] for row in expected if 20 in row[0]] == [[20, 21, 22]]
     prices = constant_table(spark, list(price.items()), "item int, price bigint")
     assert_rows(high_revenue_itemsets(basket_table(spark, baskets), prices, one_in, 3), expected)
+
+
+def test_a_long_order_that_only_just_earns_enough_is_not_taken_apart(spark):
+    order = list(range(100, 160))
+    prices = [(1, 99 * 60 * 7), *((item, 7) for item in order)]
+    prices = constant_table(spark, prices, "item int, price bigint")
+    found = high_revenue_itemsets(basket_table(spark, [order, [1]] * 5), prices, 100, 5)
+    assert_rows(found, [([1], 5, 99 * 2100), (order, 5, 2100)])
+
+
+def test_the_anchors_of_a_long_pattern_are_searched_by_many_tasks(spark, configure):
+    configure({TASK_ITEMS.key: 1000})
+    baskets = [list(range(12))] * 3
+    found = frequent_itemsets(basket_table(spark, baskets), 1.0)
+    assert counts_of(found) == brute_force.frequent(baskets, 3)
+    assert max(found.rdd.glom().map(len).collect()) < 2**12 / 3
+
+
+def test_itemsets_beyond_the_broadcast_limit_are_counted_in_slices(spark, configure, capsys):
+    configure({BROADCAST_BYTES.key: 5000})
+    expected = brute_force.frequent(BASKETS, 1)
+    counted = count_itemsets(basket_table(spark, BASKETS), basket_table(spark, list(expected)))
+    counted.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") > 2 and "Join" not in plan
+    assert counts_of(counted) == expected
