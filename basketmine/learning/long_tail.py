@@ -9,20 +9,23 @@ from basketmine.operators.ordering import top_per_group
 from basketmine.operators.pairs import both_ways, pair_counts
 from basketmine.operators.shoppers import purchase_histories
 
-# Fewer shoppers in common are no evidence, and shrinkage discounts items that have few buyers.
-_MIN_COMMON_BUYERS = 3
-_SHRINKAGE = 5
-
 
 def long_tail_recommendations(
-    baskets: DataFrame, n: int, min_count: int = 2, one_in: int = 100, min_share: float = 0.15
+    baskets: DataFrame,
+    n: int,
+    min_count: int = 2,
+    one_in: int = 100,
+    min_share: float = 0.15,
+    min_common_buyers: int = 3,
+    shrinkage: float = 5,
 ) -> DataFrame:
     """For each shopper who bought a rare item, ``n`` rare items they have not bought, by ``place``.
 
     An item is rare if it is in at least ``min_count`` baskets but fewer than one in ``one_in``.
     The model is item-based (Deshpande and Karypis, 2004): an item votes for every item that at
-    least ``min_share`` of its buyers bought too, with that share. Popularity adds a trace to the
-    ``score``, which fills the list when there are too few votes.
+    least ``min_share`` of its buyers bought too, with that share. Fewer than ``min_common_buyers``
+    are no evidence, and ``shrinkage`` imaginary buyers discount the votes of an item that has few.
+    Popularity adds a trace to the ``score``, which fills the list when there are too few votes.
     """
     census = Census.of(baskets)
     rare = census.counts.where(f"freq >= {min_count} AND freq * {one_in} < {census.n_baskets}")
@@ -30,9 +33,9 @@ def long_tail_recommendations(
     histories = materialize(histories)
 
     buyers = Census.of(histories)
-    vote = f"freq / (n_buyers + {_SHRINKAGE}) AS vote"
+    vote = f"freq / (n_buyers + {shrinkage}) AS vote"
     neighbours = (
-        both_ways(pair_counts(histories, _MIN_COMMON_BUYERS, buyers))
+        both_ways(pair_counts(histories, min_common_buyers, buyers))
         .join(buyers.counts.selectExpr("item AS item_a", "freq AS n_buyers"), "item_a")
         .selectExpr("item_a AS owned", "item_b AS item", vote)
         .where(f"vote >= {min_share}")

@@ -1,18 +1,23 @@
 """Predicting the item that a basket lacks, from all of its items at once."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.execution import measure
-from basketmine.functions.kernels import indicator_matrix
+from basketmine.execution import Lookup, measure
+from basketmine.functions.kernels import ItemIndex, row_numbers
 from basketmine.operators.baskets import item_type
-from basketmine.operators.items import Census, most_frequent, popular_candidates, rank_items
-from basketmine.operators.pairs import dense_pair_counts
+from basketmine.operators.items import Census, popular_candidates, rank_items
+from basketmine.operators.pairs import both_ways, pair_counts, with_item_counts
+
+# Weights are whole multiples of one part in this many, so they add up exactly in any order.
+_WEIGHT_UNIT = 2**20
+# A task adds up about this many weights at a time.
+_WORKING_WEIGHTS = 1 << 20
 
 
 def hide_one_item(baskets: DataFrame) -> DataFrame:
@@ -26,66 +31,45 @@ def hide_one_item(baskets: DataFrame) -> DataFrame:
     )
 
 
-def _inverse(matrix: np.ndarray) -> np.ndarray:
-    """Invert a positive definite matrix by Gauss-Jordan elimination.
-
-    ``numpy.linalg.inv`` can deadlock in OpenBLAS once the process has forked, as PySpark's has.
-    """
-    size = len(matrix)
-    both = np.hstack([matrix, np.eye(size)])
-    for index in range(size):
-        pivot_row = both[index] / both[index, index]
-        both -= np.outer(both[:, index], pivot_row)
-        both[index] = pivot_row
-    return both[:, size:]
-
-
 @dataclass(frozen=True)
 class MissingItemModel:
-    """A ridge regression of each item of a vocabulary on the others (EASE; Steck, 2019).
+    """Sparse item-to-item ``weights`` over all training items, and those items' ``counts``.
 
-    It has a closed form in the items' co-occurrence counts, so training is one pass over the
-    baskets and one inversion of a matrix whose size is set by the vocabulary, not by the data.
+    The weight from one item to another is its certainty factor: the part of the other's usual
+    absence that is gone from the baskets that hold the first. A basket's weights add up.
     """
 
-    vocabulary: pa.Array
-    weights: np.ndarray
+    weights: Lookup
     counts: DataFrame
 
     @classmethod
     def train(
-        cls, baskets: DataFrame, vocabulary_size: int = 256, ridge: float = 20.0
+        cls, baskets: DataFrame, min_together: int = 3, min_gain: float = 0.05
     ) -> "MissingItemModel":
-        """Fit the model, with the ``vocabulary_size`` most frequent items as its features."""
+        """Learn from all baskets. A weight needs the evidence of ``min_together`` common baskets,
+        and must raise the other item's chance by ``min_gain``; so an item has at most its baskets'
+        mean size divided by that many weights."""
         census = Census.of(baskets)
-        vocabulary = most_frequent(census.counts, vocabulary_size)
-        pairs = dense_pair_counts(baskets, vocabulary).toArrow()
-        a, b = (pc.index_in(pairs[side], vocabulary).to_numpy() for side in ("item_a", "item_b"))
-        gram = np.zeros((len(vocabulary), len(vocabulary)))
-        gram[a, b] = gram[b, a] = pairs["freq"].to_numpy()
-        precision = _inverse(gram + ridge * np.eye(len(gram)))
-        # Whole-number weights add up exactly, so equal baskets get equal scores in any batch.
-        return cls(vocabulary, np.rint(-precision / precision.diagonal() * 2**30), census.counts)
+        pairs = both_ways(pair_counts(baskets, min_together, census))
+        usual = f"freq_b / {census.n_baskets}"
+        gain = f"(freq / (freq_a + {min_together}) - {usual})"
+        weight = f"bigint({_WEIGHT_UNIT} * {gain} / (1 - {usual})) AS weight"
+        telling = with_item_counts(pairs, census.counts).where(f"{gain} >= {min_gain}")
+        weights = telling.selectExpr("item_a AS held", "item_b AS item", weight)
+        return cls(Lookup.of(weights), census.counts)
 
     def predict(self, baskets: DataFrame) -> DataFrame:
-        """Add ``predicted_item``: the best scoring item that the basket does not hold.
+        """Add ``predicted_item``: the best scoring item that the basket lacks, ties the smallest.
 
-        A basket that holds the whole vocabulary gets the most frequent training item it lacks,
-        or null if there is none.
+        A basket that points to no such item gets the most frequent training item it lacks, or null
+        if there is none. Weights within the broadcast limit are added up where the baskets lie.
         """
-        vocabulary, weights = self.vocabulary, self.weights
-
-        @F.arrow_udf(item_type(baskets))
-        def best_item(items: pa.Array) -> pa.Array:
-            held = indicator_matrix(items, vocabulary)
-            scores = np.where(held, -np.inf, held @ weights)
-            best = scores.argmax(axis=1) if scores.size else np.zeros(len(items), int)
-            return vocabulary.take(pa.array(best, mask=held.all(axis=1)))
-
-        predicted, gaps = measure(
-            baskets.withColumn("predicted_item", best_item("items")),
-            n="count_if(predicted_item IS NULL)",
-        )
+        if self.weights.fits_broadcast:
+            best = _best_in_place(self.weights.rows, item_type(baskets))
+            predicted = baskets.withColumn("predicted_item", best)
+        else:
+            predicted = _best_by_join(self.weights, baskets)
+        predicted, gaps = measure(predicted, n="count_if(predicted_item IS NULL)")
         if gaps["n"] == 0:
             return predicted
         unanswered = predicted.where("predicted_item IS NULL").select("basket_id", "items")
@@ -101,3 +85,45 @@ class MissingItemModel:
             .withColumn("predicted_item", F.coalesce("predicted_item", "fallback"))
             .drop("fallback")
         )
+
+
+def _best_by_join(weights: Lookup, baskets: DataFrame) -> DataFrame:
+    held = baskets.selectExpr("basket_id", "explode(items) AS held")
+    votes = weights.join_to(held, ["held"]).select("basket_id", "item", "weight")
+    # A null weight marks an item that the basket holds.
+    sums = votes.union(held.selectExpr("*", "NULL")).groupBy("basket_id", "item")
+    sums = sums.agg(F.expr("sum(weight) AS score"), F.expr("any(weight IS NULL) AS is_held"))
+    best = F.expr("min(struct(-score, item)).item AS predicted_item")
+    guesses = sums.where("NOT is_held").groupBy("basket_id").agg(best)
+    return baskets.join(guesses, "basket_id", "left")
+
+
+def _best_in_place(weights: DataFrame, result_type: str) -> Column:
+    # One row per item, ascending. Its weight to itself sinks an item that the basket holds.
+    own = weights.selectExpr("explode(array(held, item)) AS held").distinct()
+    links = weights.union(own.selectExpr("held", "held", "double('-inf')"))
+    table = links.groupBy("held").agg(F.expr("collect_list(item)"), F.expr("collect_list(weight)"))
+    table = table.toDF("item", "others", "weights").toArrow().sort_by("item")
+    shared = weights.sparkSession.sparkContext.broadcast(table)
+
+    def best_items(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = ItemIndex(shared.value)
+        items, others, amounts = (column.combine_chunks() for column in shared.value.columns)
+        targets = pa.ListArray.from_arrays(others.offsets, index.find(others))
+        fan_out = np.diff(others.offsets)
+        for baskets in batches:
+            codes, rows = index.find(baskets), row_numbers(baskets)
+            codes, rows, best = codes[codes >= 0], rows[codes >= 0], np.full(len(baskets), -1)
+            chunk_of_row = np.bincount(rows, fan_out[codes]).cumsum() // _WORKING_WEIGHTS
+            cuts = np.flatnonzero(np.diff(chunk_of_row[rows])) + 1
+            for code, row in zip(np.split(codes, cuts), np.split(rows, cuts)):
+                cells = row.repeat(fan_out[code]) * len(items) + targets.take(code).flatten()
+                cells, cell = np.unique(cells, return_inverse=True)
+                scores = np.bincount(cell, amounts.take(code).flatten())
+                row, item = np.divmod(cells[scores > 0], len(items))
+                order = np.lexsort([-scores[scores > 0], row])
+                winners = order[np.flatnonzero(np.diff(row, prepend=-1))]
+                best[row[winners]] = item[winners]
+            yield items.take(pa.array(best, mask=best < 0))
+
+    return F.arrow_udf(best_items, result_type)("items")

@@ -1,43 +1,73 @@
 """Item embeddings learned from co-purchases."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.execution import Lookup, materialize
+from basketmine.execution import Lookup
+from basketmine.functions.kernels import ItemIndex, row_numbers
 from basketmine.operators.items import Census
-from basketmine.operators.pairs import both_ways, pair_counts, with_item_counts
-
-# Pairs in fewer baskets than this are taken for chance, such as two bulk orders produce.
-_MIN_TOGETHER = 3
 
 
 def item_vectors(baskets: DataFrame, min_count: int, size: int = 32, hops: int = 2) -> DataFrame:
     """Each ``item`` in ``min_count`` baskets or more, with its ``freq`` and a unit ``embedding``.
 
-    Two items are tied by how much more often they meet than chance predicts, relative to their
-    counts. Every item starts from a random direction and, ``hops`` times, takes the sum of the
-    directions it is tied to (FastRP; Chen et al., 2019). Items with the same companions converge,
-    and unrelated ones stay nearly orthogonal. Only the counting reads the baskets.
+    Every item starts from a random direction. In each of ``hops`` scans, a basket takes the mean of
+    its items' directions, and an item the sum of its baskets' less what chance would give it
+    (FastRP; Chen et al., 2019). Items with the same companions converge, and unrelated ones stay
+    nearly orthogonal. No pair of items is ever formed, so the work is linear in the baskets.
     """
-    census = Census.of(baskets)
-    counts = census.counts.where(f"freq >= {min_count}")
-    pairs = with_item_counts(both_ways(pair_counts(baskets, _MIN_TOGETHER, census)), counts)
-    excess = f"(freq - freq_a / {census.n_baskets} * freq_b) / sqrt(double(freq_a) * freq_b)"
-    ties = materialize(
-        pairs.selectExpr("item_a AS item", "item_b AS other", f"{excess} AS tie")
-        .where("tie > 0")
-        .union(counts.selectExpr("item", "item", "1D"))
-    )
-    start = f"transform(sequence(1, {size}), axis -> xxhash64(item, axis) / {2**63}D)"
-    vectors = counts.selectExpr("item", f"{start} AS embedding")
-    blend = ", ".join(f"sum(tie * embedding[{axis}])" for axis in range(size))
+    census, axes = Census.of(baskets), [f"x{axis}" for axis in range(size)]
+    counts = census.frequent(0, min_count).select("item", "freq")
+    start = [f"xxhash64(item, {axis}) / {2**63}D" for axis in range(size)]
+    vectors = counts.withColumn("embedding", _unit(start))
     for _ in range(hops):
-        vectors = (
-            Lookup.of(vectors.withColumnRenamed("item", "other"))
-            .join_to(ties, ["other"])
-            .groupBy("item")
-            .agg(F.expr(f"array({blend}) AS blend"))
-            .selectExpr("*", "sqrt(aggregate(blend, 0D, (total, x) -> total + x * x)) AS length")
-            .selectExpr("item", "transform(blend, x -> x / length) AS embedding")
-        )
-    return counts.join(vectors, "item").select("item", "freq", "embedding")
+        # A best seller says little about a basket, so its direction counts for less.
+        scaled = (f"embedding[{axis}] / sqrt(freq) AS x{axis}" for axis in range(size))
+        sent = Lookup.of(vectors.selectExpr("item", *scaled))
+        gather = _sums_in_place if sent.fits_broadcast else _sums_by_join
+        sums = gather(baskets, sent, axes).groupBy("item").sum(*axes).toDF("item", *axes)
+        sums = Lookup.of(sums, **{x: f"nvl(max(IF(item IS NULL, {x}, NULL)), 0)" for x in axes})
+        chance = {x: f"freq * {sums.metrics[x]!r}D / {census.n_baskets}" for x in axes}
+        # A trace of the start keeps a direction for an item that is in every basket.
+        excess = [f"{x} - {chance[x]} + 1e-9 * {own}" for x, own in zip(axes, start)]
+        vectors = sums.join_to(counts, ["item"]).withColumn("embedding", _unit(excess))
+    return vectors.select("item", "freq", "embedding")
+
+
+def _unit(components: list[str]) -> Column:
+    length = "sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))"
+    scaled = f"transform(array({length}), length -> transform(vector, x -> x / length))[0]"
+    return F.expr(f"transform(array(array({', '.join(components)})), vector -> {scaled})[0]")
+
+
+def _sums_by_join(baskets: DataFrame, vectors: Lookup, axes: list[str]) -> DataFrame:
+    """Each basket's mean vector, once for each of its items and once for a null item."""
+    members = vectors.join_to(baskets.selectExpr("basket_id", "explode(items) AS item"), ["item"])
+    means = members.groupBy("basket_id").agg(
+        F.expr("collect_list(item) AS items"), *(F.avg(axis).alias(axis) for axis in axes)
+    )
+    return means.selectExpr("explode(concat(items, array(NULL))) AS item", *axes)
+
+
+def _sums_in_place(baskets: DataFrame, vectors: Lookup, axes: list[str]) -> DataFrame:
+    """The rows of :func:`_sums_by_join`, summed per item in the task that reads the baskets."""
+    shared = baskets.sparkSession.sparkContext.broadcast(vectors.rows.toArrow())
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, index = shared.value, ItemIndex(shared.value)
+        sums = np.zeros((len(axes), len(table) + 1))
+        for batch in batches:
+            codes = index.find(batch["items"])
+            rows, codes = row_numbers(batch["items"])[codes >= 0], codes[codes >= 0]
+            sizes = np.maximum(np.bincount(rows), 1)
+            for total, axis in zip(sums, axes):
+                means = np.bincount(rows, table[axis].to_numpy()[codes]) / sizes
+                total += np.append(np.bincount(codes, means[rows], len(table)), means.sum())
+        items = pa.concat_arrays([*table["item"].chunks, pa.nulls(1, table["item"].type)])
+        yield pa.record_batch([items, *sums], ["item", *axes])
+
+    return baskets.select("items").mapInArrow(sum_partition, vectors.rows.schema.toNullable())

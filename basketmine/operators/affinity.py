@@ -3,6 +3,8 @@
 The operators here take one row per basket, with a ``basket_id``, integer items and no weight.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,35 +75,19 @@ def substitute_pairs(baskets: DataFrame, categories: DataFrame, min_expected: in
     )
 
 
-def approx_similar_items(
-    baskets: DataFrame, min_similarity: float, min_count: int, sketch_size: int = 2000
-) -> DataFrame:
-    """Pairs of items in at least ``min_count`` baskets, with an estimate of their Jaccard
-    ``similarity`` that reaches ``min_similarity``.
+def similar_items(baskets: DataFrame, min_similarity: float, min_count: int) -> DataFrame:
+    """Pairs of items in at least ``min_count`` baskets whose exact Jaccard ``similarity`` reaches
+    ``min_similarity``.
 
-    Each item is sketched by about ``sketch_size`` of its baskets, those with the smallest hashes
-    (Li and Church, 2007), so the pair counting does not grow with the data. The sketch of the more
-    common item of a pair tells in which share of its baskets the other occurs; the standard error
-    is below ``0.5 / sqrt(sketch_size)``, and zero for items that fit in their sketch.
+    Every basket counts. The item counts meet each pair in the task that counted it, so a pair that
+    is not similar is neither shuffled nor stored.
     """
-    counts = Census.of(baskets).counts.where(f"freq >= {min_count}").select("item", "freq")
-    members = baskets.selectExpr("basket_id", "explode_outer(items) AS item")
-    draw = f"shiftrightunsigned(xxhash64(basket_id), 11) / {2**53}"
-    sketches = materialize(
-        Lookup.of(counts)
-        .join_to(members, ["item"], condition=f"{draw} * freq < {sketch_size}")
-        .groupBy("basket_id")
-        .agg(F.expr("collect_list(item) AS items"))
-    )
-    sketched = Census.of(sketches)
+    census = Census.of(baskets)
     # A similarity of s needs 2s / (1 + s) of the smaller count in common.
-    least_common = int(min(min_count, sketch_size / 4) * 2 * min_similarity / (1 + min_similarity))
-    together = "least(freq / n_sketched * greatest(freq_a, freq_b), freq_a, freq_b) AS together"
+    least_common = math.ceil(min_count * 2 * min_similarity / (1 + min_similarity) - 1e-9)
+    pairs = pair_counts(baskets, max(least_common, 1), census)
     return (
-        with_item_counts(pair_counts(sketches, max(least_common, 1), sketched), counts)
-        .selectExpr("*", "IF(freq_a > freq_b, item_a, item_b) AS commoner")
-        .join(sketched.counts.selectExpr("item AS commoner", "freq AS n_sketched"), "commoner")
-        .selectExpr("*", together)
-        .selectExpr("item_a", "item_b", "together / (freq_a + freq_b - together) AS similarity")
-        .where(f"similarity >= {min_similarity}")
+        with_item_counts(pairs, census.frequent(0, min_count))
+        .selectExpr("item_a", "item_b", "freq / (freq_a + freq_b - freq) AS similarity")
+        .where(F.col("similarity") >= min_similarity)
     )

@@ -19,40 +19,56 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.execution import INLINE_ITEMS, TASK_ITEMS, shuffle_partitions
+from basketmine.execution import INLINE_ITEMS, TASK_ITEMS, Lookup, shuffle_partitions
 from basketmine.functions.kernels import co_occurrences, indicator_matrix
 from basketmine.functions.sets import array_literal
-from basketmine.operators.baskets import item_type
-from basketmine.operators.items import Census, most_frequent
+from basketmine.operators.baskets import item_type, relabel_baskets
+from basketmine.operators.items import Census, frequent_items, most_frequent
 
 _BEST_SELLERS = 128
+# Items below the threshold are dropped before the shuffle, if they are this share of all or more.
+_WORTH_PRUNING = 0.05
 # Ids are reduced by a prime before they are dealt, so a regular spacing favours no lane.
 _LANE_PRIME = 8191
 _BATCHES_PER_BLOCK = 32
 
 
-def pair_counts(baskets: DataFrame, min_count: int = 1, census: Census | None = None) -> DataFrame:
+def pair_counts(
+    baskets: DataFrame, min_count: int = 1, census: Census | None = None, two_sided: bool = False
+) -> DataFrame:
     """The pairs ``item_a < item_b`` that share ``min_count`` baskets or more, with that ``freq``.
 
-    A caller that has the baskets' ``census`` saves a pass by handing it over.
+    If ``two_sided``, only the pairs of an even and an odd item are counted. A caller that has the
+    baskets' ``census`` saves a pass by handing it over.
     """
     census = census or Census.of(baskets)
-    best_sellers = most_frequent(census.counts, min(_BEST_SELLERS, INLINE_ITEMS.of(baskets)))
-    dense = dense_pair_counts(baskets, best_sellers.sort()).where("item_a < item_b")
-    sparse = _lane_counts(baskets, census, best_sellers, min_count)
+    counts = frequent_items(census.counts, min_count)
+    best_sellers = most_frequent(counts, min(_BEST_SELLERS, INLINE_ITEMS.of(baskets)))
+    dense = _dense_counts(baskets, best_sellers.sort(), two_sided)
+    if min_count > 1 and _rare_share(census, min_count) >= _WORTH_PRUNING:
+        baskets = relabel_baskets(baskets, counts.selectExpr("item", "array(item) AS labels"))
+    sparse = _lane_counts(baskets, census, best_sellers, min_count, two_sided)
     return dense.union(sparse).where(f"freq >= {min_count}")
 
 
-def dense_pair_counts(baskets: DataFrame, items: pa.Array) -> DataFrame:
-    """The positive counts of the pairs among a few ``items``, where ``item_a`` does not stand
-    after ``item_b``. An item paired with itself gives its own count."""
+def _rare_share(census: Census, min_count: int) -> float:
+    """The part of the baskets' contents that is too rare to be in any pair."""
+    (n_rare,) = census.counts.where(f"freq < {min_count}").selectExpr("sum(freq)").first()
+    return n_rare / census.n_mentions if n_rare else 0.0
+
+
+def _dense_counts(baskets: DataFrame, items: pa.Array, two_sided: bool) -> DataFrame:
+    """The positive counts of the pairs among a few ascending ``items``."""
+    is_odd = items.to_numpy() % 2 == 1
+    left, right = (np.flatnonzero(side | (not two_sided)) for side in (is_odd, ~is_odd))
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(items), len(items)), np.int64)
         for batch in batches:
-            held = indicator_matrix(batch["items"], items).astype(np.float32)
-            total += (held.T @ held).astype(np.int64)
-        a, b = np.triu(total).nonzero()
+            held = indicator_matrix(batch["items"], items).T.astype(np.float32, order="C")
+            total[np.ix_(left, right)] += (held[left] @ held[right].T).astype(np.int64)
+        total = np.triu(np.maximum(total, total.T), 1)
+        a, b = total.nonzero()
         pairs = {"item_a": items.take(a), "item_b": items.take(b)}
         yield pa.record_batch({**pairs, "freq": total[a, b]})
 
@@ -83,14 +99,15 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 
 def with_item_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
     """Add ``freq_a`` and ``freq_b``; pairs with an item that ``counts`` lacks are left out."""
+    lookup = Lookup.of(counts.selectExpr("item AS _item", "freq AS _freq"))
     for side in "ab":
-        of_side = counts.selectExpr(f"item AS item_{side}", f"freq AS freq_{side}")
-        pairs = pairs.join(of_side, f"item_{side}")
-    return pairs
+        pairs = lookup.join_to(pairs.withColumn("_item", F.col(f"item_{side}")), ["_item"])
+        pairs = pairs.withColumnRenamed("_freq", f"freq_{side}")
+    return pairs.drop("_item")
 
 
 def _lane_counts(
-    baskets: DataFrame, census: Census, best_sellers: pa.Array, min_count: int
+    baskets: DataFrame, census: Census, best_sellers: pa.Array, min_count: int, two_sided: bool
 ) -> DataFrame:
     """The counts of the pairs that are not of two best sellers; some below ``min_count`` too."""
     is_dealt = f"item NOT IN ({', '.join(map(str, best_sellers)) or 'NULL'})"
@@ -112,6 +129,7 @@ def _lane_counts(
             min_count if n_tiles[lane] == 1 else 1,
             is_own=lambda items: items % _LANE_PRIME % n_lanes == lane,
             followers=best_sellers,
+            two_sided=two_sided,
         )
 
     pairs = (

@@ -10,7 +10,7 @@ from basketmine.functions.thresholds import support_count
 from basketmine.operators.baskets import item_type
 from basketmine.operators.items import Census
 from basketmine.operators.ordering import neighbours
-from basketmine.operators.pairs import both_ways, pair_counts
+from basketmine.operators.pairs import both_ways, pair_counts, with_item_counts
 
 
 def sequential_patterns(
@@ -94,12 +94,11 @@ def next_visit_rules(baskets: DataFrame, min_support: float, min_count: int = 1)
         transitions.selectExpr("monotonically_increasing_id() AS basket_id", f"{codes} AS items")
     )
     census = Census.of(coded)
-    pairs = pair_counts(coded, support_count(census.n_baskets, min_support, min_count), census)
-    forward = both_ways(pairs).where("bit_get(item_a, 0) < bit_get(item_b, 0)")
-    starts = census.counts.selectExpr("item AS item_a", "freq AS n_starts")
-    return forward.join(starts, "item_a").selectExpr(
+    floor = support_count(census.n_baskets, min_support, min_count)
+    forward = both_ways(pair_counts(coded, floor, census, two_sided=True)).where("item_a % 2 = 0")
+    return with_item_counts(forward, census.frequent(0, floor)).selectExpr(
         f"CAST(shiftright(item_a, 1) AS {item_type(baskets)}) AS item",
         f"CAST(shiftright(item_b, 1) AS {item_type(baskets)}) AS next_item",
         "freq",
-        "freq / n_starts AS confidence",
+        "freq / freq_a AS confidence",
     )

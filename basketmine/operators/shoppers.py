@@ -1,15 +1,21 @@
 """Operators that look at the shoppers behind the baskets, by ``shopper_id``."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.execution import Lookup, measure, shuffle_partitions, union_all
-from basketmine.operators.baskets import prune_baskets
-from basketmine.operators.containment import PatternIndex
+from basketmine.execution import Lookup, shuffle_partitions, union_all
+from basketmine.functions.kernels import SetMatcher, sketch_size
 from basketmine.operators.mining import Model
 from basketmine.operators.ordering import number_rows, top_per_group
 from basketmine.operators.recommend import match_rules
 
+# The most bytes of sketches that a task holds, and how many sketches travel in one row.
+_SKETCH_BYTES, _BUNDLE_SETS = 128 * 2**20, 32
+
 
 def purchase_histories(baskets: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """The ``items`` that each shopper ever bought, or those that are an ``item`` of ``among``.
@@ -41,56 +47,56 @@ def campaign_audiences(baskets: DataFrame, rules: DataFrame, items: DataFrame, n
     return top_per_group(prospects, "item", "confidence DESC, shopper_id", n)
 
 
-def itemset_reach(
-    baskets: DataFrame, model: Model, relative_error: float = 0.01, first_panel: int = 32_768
-) -> DataFrame:
+def itemset_reach(baskets: DataFrame, model: Model, precision: int = 14) -> DataFrame:
     """The model's itemsets with ``n_shoppers``, an estimate of the distinct shoppers behind each.
 
-    Shoppers are put in random order, and the buyers of each set are counted exactly among the
-    ``first_panel`` of them (distinct sampling; Gibbons, 2001). A set whose standard error is still
-    above ``relative_error`` goes on to a panel four times as large, and in the end to everyone.
-    So only sets with few buyers cost more to match as the data grows.
-    """
-    known = baskets.where("shopper_id IS NOT NULL").select("shopper_id", "items")
-    shoppers = known.select("shopper_id").distinct()
-    shoppers = number_rows(shoppers, [F.xxhash64("shopper_id"), "shopper_id"], "seat")
-    n_shoppers, n_seen = shoppers.count(), 0
-    open_sets = model.itemsets.selectExpr("items AS itemset", "freq", "0L AS n_buyers")
-    estimates = []
-    while True:
-        start, n_seen = n_seen, min(max(first_panel, 4 * n_seen), n_shoppers)
-        panel = Lookup.of(shoppers.where(f"seat >= {start} AND seat < {n_seen}"))
-        seated = prune_baskets(panel.join_to(known, ["shopper_id"]), model.ranked)
-        share = n_seen / n_shoppers if n_shoppers else 1.0
-        variance = f"(1 - n_buyers / {max(n_seen, 1)}) * {1 - share!r}D"
-        is_settled = f"{variance} <= n_buyers * {relative_error**2!r}D"
-        counted, rest = measure(_add_buyers(seated, open_sets), n=f"count_if(NOT {is_settled})")
-        estimate = f"bigint(rint(n_buyers / {share!r}D)) AS n_shoppers"
-        estimates.append(counted.where(is_settled).selectExpr("itemset AS items", "freq", estimate))
-        if rest["n"] == 0:
-            return union_all(estimates)
-        open_sets = counted.where(f"NOT {is_settled}")
-
-
-def _add_buyers(seated: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add to ``n_buyers`` the distinct seats whose baskets hold each ``itemset``.
-
-    Seats are merged as bits, 64 to a word. So equal baskets are matched once per word, and even a
-    shared account's baskets need not meet in one task.
+    Every basket with a shopper goes into a HyperLogLog sketch (Flajolet et al., 2007) of each set
+    within it, where the basket lies, so a shared account burdens no task. A sketch has
+    ``2 ** precision`` bytes and a standard error of about ``2 ** (-precision / 2)``. The baskets
+    are scanned once for each slice of the sets whose sketches fit ``_SKETCH_BYTES``.
     """
-    index = PatternIndex.of(sets.selectExpr("*", "monotonically_increasing_id() AS id"), "itemset")
-    words = (
-        seated.groupBy("items", F.expr("seat DIV 64 AS word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(seat % 64))) AS bits"))
-        .repartition(shuffle_partitions(seated))
+    numbered = number_rows(model.itemsets, ["items"], "id")
+    # A shopper's hash chooses a register, and its leading zeros say how many shoppers it suggests.
+    draws = baskets.where("shopper_id IS NOT NULL").selectExpr(
+        "items",
+        f"int(pmod(xxhash64(shopper_id), {1 << precision})) AS register",
+        "tinyint(65 - length(bin(xxhash64(shopper_id)))) AS level",
     )
-    found = (
-        index.join_to(words)
-        .groupBy("id", "word")
-        .agg(F.expr("bit_count(bit_or(bits)) AS n"))
-        .groupBy("id")
-        .agg(F.expr("sum(n) AS n"))
+    draws, per_slice = draws.coalesce(shuffle_partitions(baskets)), _SKETCH_BYTES >> precision
+    slices = range(0, max(numbered.count(), 1), per_slice)
+    sketches = union_all(
+        _sketches(draws, numbered.where(F.col("id").between(n, n + per_slice - 1)), precision)
+        for n in slices
     )
-    return index.lookup.rows.join(found, "id", "left").selectExpr(
-        "itemset", "freq", "n_buyers + coalesce(n, 0) AS n_buyers"
+
+    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged = np.int8(0)
+        for batch in batches:
+            for first, registers in zip(batch["first"].to_pylist(), batch["registers"]):
+                merged = np.maximum(merged, np.frombuffer(registers.as_buffer(), np.int8))
+        sizes = [sketch_size(sketch) for sketch in merged.reshape(-1, 1 << precision)]
+        yield pa.record_batch({"id": first + np.arange(len(sizes)), "n_shoppers": sizes})
+
+    estimates = sketches.groupBy("first").applyInArrow(estimate, "id bigint, n_shoppers bigint")
+    return numbered.join(estimates, "id", "left").selectExpr(
+        "items", "freq", "least(coalesce(n_shoppers, 0), freq) AS n_shoppers"
     )
+
+
+def _sketches(draws: DataFrame, sets: DataFrame, precision: int) -> DataFrame:
+    """Each task's ``registers`` for bundles of consecutive sets, by the id of the ``first``."""
+    shared = draws.sparkSession.sparkContext.broadcast(sets.toArrow().sort_by("id"))
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = SetMatcher(shared.value["items"].combine_chunks())
+        registers = np.zeros((len(shared.value), 1 << precision), np.int8)
+        for batch in batches:
+            register, level = batch["register"].to_numpy(), batch["level"].to_numpy()
+            for rows, found in matcher.matches(batch["items"]):
+                np.maximum.at(registers.ravel(), (found << precision) + register[rows], level[rows])
+        for start in range(0, len(registers), _BUNDLE_SETS):
+            if (bundle := registers[start : start + _BUNDLE_SETS]).any():
+                first = shared.value["id"][start].as_py()
+                yield pa.record_batch({"first": [first], "registers": [bundle.tobytes()]})
+
+    return draws.mapInArrow(sketch, "first bigint, registers binary")

@@ -64,9 +64,5 @@ def approx_heavy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items that mostly share their baskets, however rare they are.
-
-    The cut at 0.26 leaves room for the estimate's error: pairs from 0.3 pass, those below 0.2 fail.
-    """
-    bought = purchases(spark, data_dir)
-    return affinity.approx_similar_items(bought, min_similarity=0.26, min_count=5)
+    """Items that mostly share their baskets, however rare they are. The figures are exact."""
+    return affinity.similar_items(purchases(spark, data_dir), min_similarity=0.3, min_count=5)

@@ -9,16 +9,17 @@ import numpy as np
 import pytest
 
 from basketmine import mine
-from basketmine.execution import constant_table
+from basketmine.execution import BROADCAST_BYTES, constant_table
 from basketmine.learning.long_tail import long_tail_recommendations
 from basketmine.learning.missing_item import MissingItemModel
 from basketmine.learning.segments import basket_segments
-from basketmine.operators.affinity import approx_similar_items
+from basketmine.learning.vectors import item_vectors
+from basketmine.operators import shoppers
+from basketmine.operators.affinity import similar_items
 from basketmine.operators.cover import itemset_summary
 from basketmine.operators.exploration import approx_itemsets
-from basketmine.operators.shoppers import itemset_reach
 from basketmine.queries import itemsets, learning, pairs, sql
-from basketmine.sources.warehouse import HOLDOUT_START, purchases
+from basketmine.sources.warehouse import HOLDOUT_START
 from tests import brute_force
 from tests.comparison import run_sql
 from tests.helpers import assert_rows, basket_table
@@ -71,14 +72,16 @@ def test_heavy_pairs(spark, shop):
         assert 0.0015 * n <= shop.pairs[pair] and 0 <= shop.pairs[pair] - freq <= 0.0005 * n
 
 
-@pytest.mark.parametrize("sketch_size", [500, 2000])
-def test_similar_items(spark, shop, sketch_size):
-    rows = approx_similar_items(purchases(spark, shop.folder), 0.26, 5, sketch_size).collect()
-    for a, b, similarity in rows:
-        assert shop.similarity(a, b) >= 0.2 and abs(similarity - shop.similarity(a, b)) <= 0.1
+def test_similar_items_are_exact(spark, shop):
     eligible = (pair for pair in shop.pairs if all(len(shop.holders[item]) >= 5 for item in pair))
-    similar = {pair for pair in eligible if shop.similarity(*pair) >= 0.3}
-    assert len(similar & {row[:2] for row in rows}) >= 0.95 * len(similar) > 0
+    similar = [(*pair, share) for pair in eligible if (share := shop.similarity(*pair)) >= 0.3]
+    assert similar
+    assert_rows(pairs.approx_similar_items(spark, shop.folder), similar)
+
+
+def test_the_similarity_of_best_sellers_rests_on_all_their_baskets(spark):
+    baskets = basket_table(spark, [[1, 2]] * 9000 + [[1]] * 7001 + [[2]] * 4000)
+    assert_rows(similar_items(baskets, 0.3, 5), [(1, 2, 9000 / 20_001)])
 
 
 def test_supports_of_the_training_file(spark, shop):
@@ -104,21 +107,23 @@ def test_supports_from_a_sample_of_which_most_rows_are_rejected(spark):
     assert all(abs(support - exact[tuple(items)]) <= 0.05 for items, support in rows)
 
 
-def test_reach_is_exact_for_few_shoppers(spark, shop):
-    expected = []
-    for itemset in shop.frequent_itemsets():
-        shoppers = [shop.rows[number]["shopper_id"] for number in shop.holding(itemset)]
-        expected.append((itemset, len(shoppers), len(set(shoppers) - {None})))
-    assert_rows(itemsets.approx_itemset_reach(spark, shop.folder), expected)
+def test_reach_is_within_five_percent_or_two_shoppers(spark, shop):
+    found = {row[0]: row[1:] for row in itemsets.approx_itemset_reach(spark, shop.folder).collect()}
+    assert found.keys() == set(shop.frequent_itemsets())
+    for itemset, (freq, estimate) in found.items():
+        buyers = [shop.rows[number]["shopper_id"] for number in shop.holding(itemset)]
+        assert freq == len(buyers)
+        assert estimate == pytest.approx(len(set(buyers) - {None}), rel=0.05, abs=2)
 
 
-def test_reach_of_broad_and_of_narrow_itemsets_from_growing_panels(spark):
-    broad = [(shopper, [1, 2] if shopper % 2 else [1]) for shopper in range(40_000)]
-    rows = broad + [(shopper % 7, [3]) for shopper in range(20_000)]
+def test_reach_of_broad_and_of_narrow_itemsets_in_several_slices(spark, monkeypatch):
+    monkeypatch.setattr(shoppers, "_SKETCH_BYTES", 3 << 14)
+    broad = [(shopper, [1, 2] if shopper % 4 == 0 else [1]) for shopper in range(160_000)]
+    rows = broad + [(shopper % 7, [3]) for shopper in range(40_000)]
     baskets = constant_table(spark, rows, "shopper_id bigint, items array<int>")
-    reach = itemset_reach(baskets, mine(baskets, 0.2), first_panel=4000)
+    reach = shoppers.itemset_reach(baskets, mine(baskets, 0.2))
     found = {tuple(row["items"]): row.n_shoppers for row in reach.collect()}
-    assert found == pytest.approx({(1,): 40_000, (2,): 20_000, (1, 2): 20_000, (3,): 7}, rel=0.05)
+    assert found == pytest.approx({(1,): 160_000, (2,): 40_000, (1, 2): 40_000, (3,): 7}, rel=0.03)
 
 
 def test_bundle_cover(spark, shop):
@@ -189,13 +194,29 @@ def test_the_missing_item_model_beats_the_best_seller(spark, shop):
     assert hits >= 1.5 * baseline_hits > 0
 
 
-def test_a_basket_that_holds_the_whole_vocabulary_still_gets_a_guess(spark):
-    training = basket_table(spark, [[1, 2, 4], [1, 2, 3], [1, 2, 4]])
-    model = MissingItemModel.train(training, vocabulary_size=2)
+def test_a_basket_that_points_to_no_item_still_gets_a_guess(spark):
+    model = MissingItemModel.train(basket_table(spark, [[1, 2, 4], [1, 2, 3], [1, 2, 4]]))
     guesses = model.predict(basket_table(spark, [[1], [1, 2], [1, 2, 4], [1, 2, 3, 4]]))
     assert_rows(guesses.drop("items"), [(0, 2), (1, 4), (2, 3), (3, None)])
 
 
+def test_items_far_down_the_ranking_are_predicted_and_their_weights_add_up(spark, any_plan):
+    rare = [[900, 901]] * 4 + [[910, 912]] * 5 + [[910, 913]] * 4 + [[911, 913]] * 4
+    model = MissingItemModel.train(basket_table(spark, [[n] for n in range(400)] * 10 + rare))
+    guesses = model.predict(basket_table(spark, [[900], [910], [910, 911], [900, 901], [0, 999]]))
+    assert_rows(guesses.drop("items"), enumerate([901, 912, 913, 0, 1]))
+
+
+def test_vectors_are_the_same_when_they_are_joined(spark, configure):
+    def learned():
+        baskets = basket_table(spark, [[99, *b] for b in brute_force.random_baskets(3, 200)])
+        return np.array([row.embedding for row in sorted(item_vectors(baskets, 5, 4).collect())])
+
+    in_place = learned()
+    configure({BROADCAST_BYTES.key: -1})
+    assert learned() == pytest.approx(in_place, abs=1e-3)
+
+
 def test_long_tail_offers_beat_the_most_popular_rare_items(spark, ordinary):
     counts, n = ordinary.training_counts, len(ordinary.earlier)
     rare = [item for item in ordinary.best_sellers if 2 <= counts[item] < n / 100]
