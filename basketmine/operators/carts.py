@@ -4,12 +4,13 @@ Events have an ``event_id`` (equal ids are copies), a ``cart_id``, a ``shopper_i
 an ``item`` and an ``event_at``. Undated events are ignored throughout.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.execution import Lookup
+from basketmine.execution import KEY_ROWS, Lookup
 
 
 def item_moves(events: DataFrame) -> DataFrame:
@@ -21,32 +22,53 @@ def item_moves(events: DataFrame) -> DataFrame:
         "cart_id",
         "IF(kind IN ('add', 'remove'), item, NULL) AS item",
         "struct(event_at, event_id, kind <=> 'add' AS is_add) AS move",
+        "kind <=> 'checkout' AS is_checkout",
     )
 
 
-def last_moves(moves: DataFrame) -> DataFrame:
+def last_moves(moves: DataFrame, by: Sequence[str] = ("cart_id",)) -> DataFrame:
     """The latest move per cart and item. Copies and the order of arrival change nothing, and a
     busy cart shrinks to one row per item before the shuffle."""
-    return moves.groupBy("cart_id", "item").agg(F.expr("max(move) AS move"))
+    return moves.groupBy(*by, "item").agg(F.expr("max(move) AS move"))
 
 
-def cart_contents(latest: DataFrame) -> DataFrame:
-    """Each cart's ``items``, ascending: those whose latest move is an add."""
-    held = "sort_array(collect_list(IF(move.is_add, item, NULL))) AS items"
-    return latest.groupBy("cart_id").agg(F.expr(held))
+def busy_carts(events: DataFrame) -> Lookup:
+    """The carts with more than about half as many events as one task should join.
+
+    A sample finds them, in which such a cart has some fifty events. It only chooses a plan.
+    """
+    limit = KEY_ROWS.of(events)
+    share = min(1.0, 100 / limit)
+    sizes = events.select("cart_id").sample(share, seed=0).groupBy("cart_id").count()
+    return Lookup.of(sizes.where(F.col("count") > share * limit / 2).select("cart_id"))
 
 
 def checked_out_baskets(events: DataFrame) -> DataFrame:
-    """What each cart held (``items``) at its first checkout (``checked_out_at``)."""
-    checkouts = (
-        events.where("kind = 'checkout' AND event_at IS NOT NULL")
-        .groupBy("cart_id")
-        .agg(F.expr("min(event_at) AS checked_out_at"))
-    )
-    checkouts = Lookup.of(checkouts)
-    in_time = "move.event_at <= checked_out_at"
-    moves = checkouts.join_to(item_moves(events), ["cart_id"], condition=in_time)
-    return checkouts.rows.join(cart_contents(last_moves(moves)), "cart_id")
+    """What each cart held (``items``, ascending) at its first checkout (``checked_out_at``).
+
+    The events are shuffled once, by cart. Those of a busy cart stay spread over the tasks instead:
+    its checkout is joined to them, and they are reduced to one per item before they meet.
+    """
+    checkout = "min(IF(is_checkout, move.event_at, NULL))"
+
+    def contents(timed: DataFrame) -> DataFrame:
+        cart = ["cart_id", "checked_out_at"]
+        latest = last_moves(timed.where("move.event_at <= checked_out_at"), cart)
+        held = "sort_array(collect_list(IF(move.is_add, item, NULL))) AS items"
+        return latest.groupBy(cart).agg(F.expr(held))
+
+    def gathered(moves: DataFrame) -> DataFrame:
+        first = f"{checkout} OVER (PARTITION BY cart_id) AS checked_out_at"
+        return contents(moves.selectExpr("*", first))
+
+    events = events.where("kind IN ('add', 'remove', 'checkout')")
+    moves, busy = item_moves(events), busy_carts(events)
+    if busy.n_rows == 0:
+        return gathered(moves)
+    spread_out = busy.join_to(moves, ["cart_id"])
+    checkouts = spread_out.groupBy("cart_id").agg(F.expr(f"{checkout} AS checked_out_at"))
+    of_busy = contents(Lookup.of(checkouts).join_to(spread_out, ["cart_id"]))
+    return gathered(busy.join_to(moves, ["cart_id"], "left_anti")).union(of_busy)
 
 
 def visit_pieces(events: DataFrame, gap: timedelta) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketmine.execution import materialize, shuffle_partitions, union_all
 from basketmine.functions.thresholds import support_count
 from basketmine.operators.baskets import prune_baskets
+from basketmine.operators.counting import count_itemsets
 from basketmine.operators.mining import mine
 from basketmine.operators.recommend import recommend
 from basketmine.operators.rules import all_rules, improving_rules
@@ -15,13 +16,38 @@ from basketmine.operators.rules import all_rules, improving_rules
 
 def recommendation_changes(baskets: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
     """How many baskets (``n_users``) move from each ``old_item`` to each ``new_item``."""
-    before = recommend(baskets.select("basket_id", "items"), old)
-    after = recommend(baskets.select("basket_id", "items"), new)
+    moves = both_offers(baskets, old, new).groupBy("old_item", "new_item")
+    return moves.agg(F.expr("count(*) AS n_users"))
+
+
+def both_offers(baskets: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each ``basket_id`` with its ``old_item`` and its ``new_item``, by two tables of rules."""
+    # A copy of the items rides along with the first answer, so the baskets are read once.
+    before = recommend(baskets.selectExpr("basket_id", "items", "items AS held"), old)
+    after = recommend(before.selectExpr("basket_id", "item AS old_item", "held AS items"), new)
+    return after.selectExpr("basket_id", "old_item", "item AS new_item")
+
+
+def sampling_differences(
+    whole: DataFrame, sample: DataFrame, users: DataFrame, min_support: float
+) -> tuple[DataFrame, DataFrame]:
+    """What training on a sample of the baskets changes, as ``sample_value`` and ``whole_value``.
+
+    The first table has the ``items`` that are frequent in only one of the two, with both counts.
+    The second has the ``basket_id`` of each user whose offers differ, with both offers.
+    """
+    of_sample, of_whole = (mine(baskets, min_support).itemsets for baskets in (sample, whole))
+
+    def recounted(model: DataFrame, other: DataFrame, baskets: DataFrame) -> DataFrame:
+        missed = model.join(other, "items", "left_anti").withColumnRenamed("freq", "known")
+        return count_itemsets(baskets, missed)
+
+    spurious = recounted(of_sample, of_whole, whole).select("items", "known", "freq")
+    lost = recounted(of_whole, of_sample, sample).select("items", "freq", "known")
+    offers = both_offers(users, *(improving_rules(all_rules(m)) for m in (of_sample, of_whole)))
     return (
-        before.selectExpr("basket_id", "item AS old_item")
-        .join(after.selectExpr("basket_id", "item AS new_item").hint("merge"), "basket_id")
-        .groupBy("old_item", "new_item")
-        .agg(F.expr("count(*) AS n_users"))
+        spurious.union(lost).toDF("items", "sample_value", "whole_value"),
+        offers.where("old_item != new_item").toDF("basket_id", "sample_value", "whole_value"),
     )
 
 

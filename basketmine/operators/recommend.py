@@ -9,9 +9,9 @@ of a chain would shuffle all baskets. So there a rule table within the broadcast
 to bitmaps of the baskets, where they lie, and only a larger one is joined.
 """
 
-from collections.abc import Iterator
-from functools import cached_property
-from itertools import count, islice
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property, partial
+from itertools import count, islice, product
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketmine.execution import Lookup, measure, union_all
-from basketmine.functions.kernels import SetMatcher, fire_rules
+from basketmine.functions.kernels import count_uses, fire_rules, top_rules, with_rules
 from basketmine.operators.containment import PatternIndex
 from basketmine.operators.ordering import top_per_group
 
@@ -32,10 +32,16 @@ _BEST_RULE = "min(IF(consequent IS NULL, NULL, struct(-confidence AS doubt, cons
 
 class RuleSet:
     """Rules prepared for matching. The functions here accept it in place of a rule table, which
-    saves the preparation when the same rules serve many basket tables."""
+    saves the preparation when the same rules serve many basket tables.
 
-    def __init__(self, rules: DataFrame):
-        self.table = Lookup.of(rules)
+    With ``by``, a rule applies only to the baskets that agree with it in those columns.
+    """
+
+    def __init__(self, rules: DataFrame, by: Sequence[str] = ()):
+        self.table, self.by = Lookup.of(rules.dropna(subset=list(by)) if by else rules), by
+        ids = ["rule_id"] if "rule_id" in rules.columns else []
+        columns = [*by, "antecedent", "consequent", "confidence", *ids]
+        self.essentials = self.table.rows.select(columns)
 
     @classmethod
     def of(cls, rules: "DataFrame | RuleSet") -> "RuleSet":
@@ -44,14 +50,15 @@ class RuleSet:
     @cached_property
     def index(self) -> PatternIndex:
         """The rules keyed for the containment join."""
-        return PatternIndex.of(self.table.rows, "antecedent")
+        return PatternIndex.of(self.table.rows, "antecedent", self.by)
 
     @cached_property
     def best_first(self) -> Broadcast:
         """The rules as an Arrow table on every executor; only for a table that fits."""
-        rules = self.table.rows.select("antecedent", "consequent", "confidence")
-        order = [("confidence", "descending"), ("consequent", "ascending")]
-        return rules.sparkSession.sparkContext.broadcast(rules.toArrow().sort_by(order))
+        rules = self.essentials.toArrow()
+        ties = [name for name in ("consequent", "rule_id") if name in rules.column_names]
+        ordered = rules.sort_by([("confidence", "descending"), *product(ties, ["ascending"])])
+        return self.essentials.sparkSession.sparkContext.broadcast(ordered)
 
 
 def match_rules(baskets: DataFrame, rules: DataFrame | RuleSet) -> DataFrame:
@@ -68,7 +75,8 @@ def recommend(baskets: DataFrame, rules: DataFrame | RuleSet, default: object =
     """
     rules, keys = RuleSet.of(rules), baskets.drop("items").columns
     if rules.table.fits_broadcast:
-        offers = _fire_in_place(baskets, rules, best_steps=1, keep_unanswered=True)
+        best_rule = partial(fire_rules, best_steps=1)
+        offers = _fire_in_place(baskets, rules, best_rule, keep_unanswered=True)
     else:
         matches = rules.index.join_to(baskets, "left", _NOT_OWNED)
         best = matches.groupBy(*keys).agg(F.expr(_BEST_RULE))
@@ -78,27 +86,46 @@ def recommend(baskets: DataFrame, rules: DataFrame | RuleSet, default: object =
 
 
 def top_recommendations(baskets: DataFrame, rules: DataFrame | RuleSet, n: int) -> DataFrame:
-    """Up to ``n`` offers per basket by ``place``, each with the ``rule_id`` that backs it best."""
-    offers = (
-        match_rules(baskets, rules)
-        .groupBy("basket_id", "consequent")
-        .agg(F.expr("min(struct(-confidence AS doubt, rule_id)) AS best"))
-        .selectExpr("basket_id", "consequent AS item", "-best.doubt AS confidence", "best.rule_id")
-    )
-    return top_per_group(offers, "basket_id", "confidence DESC, item", n)
+    """Up to ``n`` offers per basket by ``place``, each with the ``rule_id`` that backs it best.
+
+    The columns other than ``items`` must identify the basket.
+    """
+    rules, keys = RuleSet.of(rules), baskets.drop("items").columns
+    if rules.table.fits_broadcast:
+        offers = _fire_in_place(baskets, rules, partial(top_rules, n=n))
+        offers = offers.withColumnRenamed("step", "place")
+    else:
+        # One shuffle, by basket, serves both the aggregate and the ranking.
+        matches = match_rules(baskets, rules).repartition(*keys).groupBy(*keys, "consequent")
+        best = matches.agg(F.expr("min(struct(-confidence AS doubt, rule_id)) AS best"))
+        best = best.selectExpr("*", "consequent AS item", "-best.doubt AS confidence", "best.*")
+        offers = top_per_group(best, ", ".join(keys), "confidence DESC, item", n)
+    return offers.select(*keys, "item", "confidence", "rule_id", "place")
 
 
-def rule_usage(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+def rule_usage(baskets: DataFrame, rules: DataFrame | RuleSet) -> DataFrame:
     """Per ``rule_id``, to how many baskets it applies (``n_applies``) and for how many of them it
     is the best rule, ties smallest id (``n_wins``)."""
-    order = "confidence DESC, consequent, rule_id"
-    place = f"row_number() OVER (PARTITION BY basket_id ORDER BY {order})"
-    uses = match_rules(baskets, rules).selectExpr("rule_id", f"{place} AS place")
-    return (
-        uses.union(rules.selectExpr("rule_id", "NULL"))
-        .groupBy("rule_id")
-        .agg(F.expr("count(place) AS n_applies"), F.expr("count_if(place = 1) AS n_wins"))
-    )
+    rules = RuleSet.of(rules)
+    unused = rules.table.rows.selectExpr("rule_id", "0L AS n_applies", "0L AS n_wins")
+    if rules.table.fits_broadcast:
+        shared, by, names = rules.best_first, rules.by, unused.columns
+
+        def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = {}
+            for rows, group in with_rules(batches, shared.value, by):
+                totals[group] = totals.get(group, 0) + count_uses(rows["items"], *group.matching)
+            for group, (n_applies, n_wins) in totals.items():
+                counts = pa.table([group.rules["rule_id"], n_applies, n_wins], names)
+                yield from counts.filter(n_applies > 0).to_batches()
+
+        uses = baskets.select(*by, "items").mapInArrow(count_partition, unused.schema)
+    else:
+        order = "confidence DESC, consequent, rule_id"
+        place = f"row_number() OVER (PARTITION BY basket_id ORDER BY {order})"
+        uses = match_rules(baskets, rules).selectExpr("rule_id", "1L", f"bigint({place} = 1)")
+    sums = [F.sum(name).alias(name) for name in ("n_applies", "n_wins")]
+    return unused.union(uses).groupBy("rule_id").agg(*sums)
 
 
 def complete_baskets(baskets: DataFrame, rules: DataFrame | RuleSet, steps: int) -> DataFrame:
@@ -117,8 +144,13 @@ def rule_closure(baskets: DataFrame, rules: DataFrame | RuleSet) -> DataFrame:
 
 def _fire(baskets: DataFrame, rules: RuleSet, best_steps: int | None) -> DataFrame:
     """Fire each basket's best rule ``best_steps`` times or, for None, all rules to the end."""
-    plan = _fire_in_place if rules.table.fits_broadcast else _fire_by_joins
-    return plan(baskets.select("basket_id", "items"), rules, best_steps)
+    if rules.by:
+        raise ValueError("chains of rules are only followed within one rule table")
+    baskets = baskets.select("basket_id", "items")
+    if rules.table.fits_broadcast:
+        fired = _fire_in_place(baskets, rules, partial(fire_rules, best_steps=best_steps))
+        return fired.select("basket_id", "step", "item", "confidence")
+    return _fire_by_joins(baskets, rules, best_steps)
 
 
 def _fire_by_joins(baskets: DataFrame, rules: RuleSet, best_steps: int | None) -> DataFrame:
@@ -138,31 +170,26 @@ def _fire_by_joins(baskets: DataFrame, rules: RuleSet, best_steps: int | None) -
 
 
 def _fire_in_place(
-    baskets: DataFrame, rules: RuleSet, best_steps: int | None, keep_unanswered: bool = False
+    baskets: DataFrame, rules: RuleSet, fire: Callable, keep_unanswered: bool = False
 ) -> DataFrame:
-    shared, keys = rules.best_first, baskets.drop("items").schema
+    """One row per basket and rule that the in-task routine ``fire`` picks, with its ``step``."""
+    shared, by, keys = rules.best_first, rules.by, baskets.drop("items").schema
+    offer = rules.essentials.drop(*by, "antecedent").withColumnRenamed("consequent", "item")
+    schema = StructType([*keys, *offer.selectExpr("*", "0 AS step").schema.toNullable()])
 
     def fire_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        antecedents, items, confidences = (part.combine_chunks() for part in shared.value.columns)
-        matcher = SetMatcher(antecedents, items)
-
-        def answers(asked: pa.RecordBatch, step: int, fired: pa.Array) -> pa.RecordBatch:
-            return pa.record_batch(
-                {
-                    **{key: asked[key] for key in keys.names},
-                    "step": np.full(len(asked), step, np.int32),
-                    "item": items.take(fired),
-                    "confidence": confidences.take(fired),
-                }
-            )
-
-        for batch in batches:
-            unanswered = np.ones(len(batch), bool)
-            for step, rows, fired in fire_rules(batch["items"], matcher, items, best_steps):
+        for batch, group in with_rules(batches, shared.value, by):
+            firings = list(fire(batch["items"], *group.matching))
+            unanswered = np.full(len(batch), keep_unanswered)
+            for _, rows, _ in firings:
                 unanswered[rows] = False
-                yield answers(batch.take(rows), step, pa.array(fired))
-            if keep_unanswered:
-                yield answers(batch.filter(unanswered), 0, pa.nulls(unanswered.sum(), pa.int64()))
-
-    offer = rules.table.rows.selectExpr("0 AS step", "consequent AS item", "confidence").schema
-    return baskets.mapInArrow(fire_partition, StructType([*keys, *offer.toNullable()]))
+            firings.append((0, np.flatnonzero(unanswered), -1))
+            steps, rows, fired = np.hstack([np.broadcast_arrays(*firing) for firing in firings])
+            asked = batch.select(keys.names).take(rows)
+            offers = group.rules.drop_columns([*by, "antecedent"])
+            offers = offers.take(pa.array(fired, mask=fired < 0))
+            columns = [*asked.columns, *offers.columns, pa.array(steps, pa.int32())]
+            yield from pa.table(columns, schema.names).to_batches()
+
+    rows = baskets.sortWithinPartitions(*by) if by else baskets
+    return rows.mapInArrow(fire_partition, schema)

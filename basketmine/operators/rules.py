@@ -66,14 +66,14 @@ def interest_measures(itemsets: DataFrame, n_baskets: int) -> DataFrame:
     )
 
 
-def improving_rules(rules: DataFrame) -> DataFrame:
+def improving_rules(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Drop the rules that are no more confident than a form with one antecedent item fewer.
 
     The simpler form applies wherever the longer one does, so no recommendation changes. One join
     removes most of what :func:`nonredundant_rules` does.
     """
     simpler = "transform(antecedent, item -> array_remove(antecedent, item))"
-    return _beating(rules, simpler, rules)
+    return _beating(rules, simpler, rules, by)
 
 
 def nonredundant_rules(rules: DataFrame) -> DataFrame:
@@ -88,12 +88,14 @@ def nonredundant_rules(rules: DataFrame) -> DataFrame:
     return _beating(improving_rules(rules), simpler, rules)
 
 
-def _beating(rules: DataFrame, simpler_forms: str, rivals: DataFrame) -> DataFrame:
+def _beating(
+    rules: DataFrame, simpler_forms: str, rivals: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """The ``rules`` that beat every rival with their consequent and one of ``simpler_forms``."""
-    rivals = rivals.selectExpr("antecedent AS simpler", "consequent", "confidence AS rival")
+    rivals = rivals.selectExpr(*by, "antecedent AS simpler", "consequent", "confidence AS rival")
     return (
         rules.selectExpr("*", f"explode_outer({simpler_forms}) AS simpler")
-        .join(rivals, ["simpler", "consequent"], "left")
+        .join(rivals, [*by, "simpler", "consequent"], "left")
         .groupBy(*rules.columns)
         .agg(F.expr("max(rival) AS rival"))
         .where("rival IS NULL OR confidence > rival")

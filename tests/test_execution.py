@@ -8,11 +8,15 @@ from pyspark import TaskContext
 
 from basketmine import match_rules, mine, recommend
 from basketmine.execution import BROADCAST_BYTES, Lookup, scratch_folder, shared_folder
+from basketmine.operators.baskets import order_by_rank, relabel_baskets
+from basketmine.operators.carts import checked_out_baskets
+from basketmine.operators.evaluation import recommendation_changes
+from basketmine.operators.recommend import rule_usage, top_recommendations
 from basketmine.queries.baskets import prune_and_rank_baskets
 from basketmine.sources.text import read_lines
-from basketmine.sources.warehouse import purchases, rules_in_service
+from basketmine.sources.warehouse import purchases, read_table, rules_in_service
 from tests import brute_force
-from tests.helpers import basket_table, counts_of, rule_rows, write_lines
+from tests.helpers import assert_rows, basket_table, counts_of, rule_rows, write_lines
 from tests.test_recommend import RULES
 
 
@@ -82,3 +86,40 @@ def test_containment_is_an_equi_join_that_broadcasts_only_within_the_limit(
 def test_a_mined_model_answers_baskets_where_they_lie(spark, odd_warehouse, plan_of):
     answers = recommend(purchases(spark, odd_warehouse), rule_rows(spark, RULES))
     assert "Exchange" not in plan_of(answers)
+
+
+def test_a_cluster_is_warned_of_a_folder_that_may_be_local(caplog):
+    cluster = Mock()
+    cluster.conf.get.return_value, cluster.sparkContext.master = "file:/scratch", "yarn"
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    assert shared_folder(cluster) == "file:/scratch" and "every machine" in caplog.text
+
+
+def shuffle_keys(plan: str) -> list[str]:
+    """The first key of each shuffle of a plan."""
+    keys = re.findall(r"Arguments: hashpartitioning\((\w+)", plan)
+    assert len(keys) == len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
+    return keys
+
+
+def test_only_sums_of_matches_are_shuffled(spark, odd_warehouse, plan_of):
+    baskets, rules = purchases(spark, odd_warehouse), rules_in_service(spark, odd_warehouse)
+    assert shuffle_keys(plan_of(top_recommendations(baskets, rules, 5))) == []
+    assert shuffle_keys(plan_of(rule_usage(baskets, rules))) == ["rule_id"]
+    changes = plan_of(recommendation_changes(baskets, rules, rule_rows(spark, RULES)))
+    assert shuffle_keys(changes) == ["old_item"] and changes.count("ReadSchema") == 1
+
+
+def test_long_rankings_and_labels_are_applied_in_place(spark, odd_warehouse, plan_of):
+    baskets = purchases(spark, odd_warehouse)
+    ranked = spark.range(5000).selectExpr("int(id) AS item", "int(4999 - id) AS rank")
+    labels = ranked.selectExpr("item", "array(item % 3) AS labels")
+    assert shuffle_keys(plan_of(relabel_baskets(baskets, labels))) == []
+    assert shuffle_keys(plan_of(order_by_rank(baskets, ranked))) == []
+    ordered = order_by_rank(basket_table(spark, [[1, 7000, 3], [], None]), ranked)
+    assert_rows(ordered, [(0, [3, 1], [4996, 4998]), (1, [], []), (2, [], [])])
+
+
+def test_ordinary_carts_are_shuffled_once(spark, odd_warehouse, plan_of):
+    events = read_table(spark, odd_warehouse, "cart_events")
+    assert shuffle_keys(plan_of(checked_out_baskets(events))) == ["cart_id"]
