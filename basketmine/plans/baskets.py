@@ -1,6 +1,6 @@
 """Jobs that build and maintain the baskets that mining reads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from basketmine.execution import materialize
@@ -17,11 +17,12 @@ from basketmine.sources.warehouse import SCHEMAS
 def basket_ingest_job(spark: SparkSession, source: str, output: str, strict: bool = False) -> None:
     """Load a basket file into a Parquet table of ``line_no`` and ``item_ids``, as written."""
     with publishing(spark, output) as draft:
-        rows = parse_numbers(read_lines(spark, source)).selectExpr(
-            "line_no", "IF(numbers IS NULL, line, NULL) AS line", "numbers AS item_ids"
-        )
-        rows = Quarantine.within(draft, strict).screen(rows, "item_ids IS NULL", "baskets")
-        rows.where("item_ids IS NOT NULL").drop("line").write.mode("append").parquet(draft)
+        rows = parse_numbers(read_lines(spark, source)).withColumnRenamed("numbers", "item_ids")
+        seen = Observation()
+        counted = rows.observe(seen, F.expr("count_if(item_ids IS NULL) AS n_invalid"))
+        counted.where("item_ids IS NOT NULL").drop("line").write.parquet(draft)
+        if seen.get["n_invalid"]:
+            Quarantine.within(draft, strict).set_aside(rows.where("item_ids IS NULL"), "baskets")
 
 
 def merge_baskets_job(
@@ -32,7 +33,7 @@ def merge_baskets_job(
     A tally's null ``weight`` is 1; one below 1 is a fault.
     """
     with publishing(baskets.sparkSession, output) as draft:
-        tallies = Quarantine.within(draft, strict).screen(tallies, "weight < 1", "tallies")
+        Quarantine.within(draft, strict).set_aside(tallies.where("weight < 1"), "tallies")
         accepted = tallies.where("weight IS NULL OR weight >= 1")
         merged = merge_baskets(as_baskets(baskets, "item_ids"), as_baskets(accepted, "item_ids"))
         merged.write.mode("append").parquet(draft)
@@ -50,6 +51,37 @@ def cart_baskets_job(events: DataFrame, output: str) -> DataFrame:
     return carts
 
 
+def as_unchanged(baskets: DataFrame) -> DataFrame:
+    """Baskets with the columns of a change, before any change has reached them."""
+    return baskets.selectExpr(
+        "*",
+        "bigint(NULL) AS change_id",
+        "CAST(NULL AS TIMESTAMP_LTZ) AS changed_at",
+        "false AS voided",
+    )
+
+
+def winning_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each basket's latest change, by ``changed_at`` and then ``change_id``, if it is later than
+    the one that set the basket's ``stored`` row."""
+    winners = (
+        changes.groupBy("basket_id")
+        .agg(F.expr("max_by(struct(*), struct(changed_at, change_id)) AS winner"))
+        .select("winner.*")
+    )
+    applied = stored.where("change_id IS NOT NULL").selectExpr(
+        "basket_id AS applied_to", "struct(changed_at, change_id) AS applied"
+    )
+    outdated = F.expr("basket_id = applied_to AND struct(changed_at, change_id) <= applied")
+    return winners.join(applied, outdated, "left_anti")
+
+
+def signed_baskets(gone: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``items`` of stored rows that went, with the ``weight`` -1, and that came, with 1."""
+    rows = gone.selectExpr("*", "-1L AS weight").unionByName(new.selectExpr("*", "1L AS weight"))
+    return as_baskets(rows.where("NOT voided").select("item_ids", "weight"), "item_ids")
+
+
 class BasketTable:
     """Stored baskets that take corrections, voids and late additions.
 
@@ -63,28 +95,11 @@ class BasketTable:
     def create(self, baskets: DataFrame) -> None:
         """Store ``baskets`` as version 0, unless the table exists."""
         if self.versions.latest_version() is None:
-            unchanged = baskets.selectExpr(
-                "*",
-                "bigint(NULL) AS change_id",
-                "CAST(NULL AS TIMESTAMP_LTZ) AS changed_at",
-                "false AS voided",
-            )
-            self.versions.replace(unchanged, 0)
-
-    def merge(self, changes: DataFrame, version: int | None = None) -> None:
+            self.versions.replace(as_unchanged(baskets), 0)
+
+    def merge(self, changes: DataFrame) -> None:
         """Apply each basket's latest change, by ``changed_at`` and then ``change_id``."""
-        winners = (
-            changes.groupBy("basket_id")
-            .agg(F.expr("max_by(struct(*), struct(changed_at, change_id)) AS winner"))
-            .select("winner.*")
-        )
-        applied = (
-            self.versions.read()
-            .where("change_id IS NOT NULL")
-            .selectExpr("basket_id AS applied_to", "struct(changed_at, change_id) AS applied")
-        )
-        outdated = F.expr("basket_id = applied_to AND struct(changed_at, change_id) <= applied")
-        self.versions.update(winners.join(applied, outdated, "left_anti"), version)
+        self.versions.update(winning_changes(changes, self.versions.read()))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The baskets that are not voided, each with the ``change_id`` that set it, if any."""
@@ -92,9 +107,7 @@ class BasketTable:
 
     def signed_changes(self, since: int, until: int) -> DataFrame:
         """The ``items`` of baskets that came (``weight`` 1) or went (-1) between two versions."""
-        gone, new = self.versions.difference(since, until)
-        rows = gone.selectExpr("*", "-1L AS weight").union(new.selectExpr("*", "1L AS weight"))
-        return as_baskets(rows.where("NOT voided").select("item_ids", "weight"), "item_ids")
+        return signed_baskets(*self.versions.difference(since, until))
 
 
 def basket_upsert_job(baskets: DataFrame, changes: DataFrame, table: str) -> None:

@@ -1,5 +1,7 @@
 """Jobs that save, load and refresh itemset models."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketmine.functions.thresholds import JOB_SUPPORT, check_share
@@ -15,7 +17,9 @@ from basketmine.sources.model_files import (
     write_frequent_items,
 )
 from basketmine.sources.quarantine import Quarantine
-from basketmine.sources.versioned import VersionedTable
+from basketmine.sources.versioned import ExpiredVersionError, VersionedTable
+
+_log = logging.getLogger(__name__)
 
 
 def model_export_job(baskets: DataFrame, output: str, min_support: float = JOB_SUPPORT) -> None:
@@ -45,34 +49,53 @@ class ModelTable:
     """A stored model that follows changing baskets, version by version.
 
     Its partition ``is_frequent=true`` is the model; the other holds the counts that let it be
-    refreshed from the changes alone.
+    refreshed from the changes alone. Each row names the ``min_support`` and the ``basket_version``
+    that it was counted for.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "items array<int>, freq bigint, is_frequent boolean"
+        schema = (
+            "items array<int>, freq bigint, min_support double, basket_version bigint, "
+            "is_frequent boolean"
+        )
         self.versions = VersionedTable(spark, path, schema, partition_by=["is_frequent"])
 
     def read(self, version: int | None = None) -> DataFrame:
         """The frequent itemsets as of ``version``, by default the newest."""
         return self.versions.read(version).where("is_frequent").select("items", "freq")
 
+    def write(
+        self, counts: DataFrame, min_support: float, basket_version: int, version: int | None = None
+    ) -> None:
+        """Store tracked counts as ``version``, by default the next."""
+        origin = [f"{min_support!r}D AS min_support", f"{basket_version}L AS basket_version"]
+        self.versions.replace(counts.selectExpr("*", *origin), version)
+
 
 def itemset_refresh_job(
     spark: SparkSession, basket_table: str, model_table: str, min_support: float = JOB_SUPPORT
 ) -> None:
     """Bring a stored model up to the newest version of a stored basket table.
 
-    The first run mines the table. Later runs count what changed since, and do nothing if nothing
-    did. The model's versions bear the numbers of the basket versions that they describe.
+    A run counts what changed since the last one, and does nothing if nothing did. It mines the
+    whole table if there is no model yet, if the support differs from the model's, or if the basket
+    versions since the model's have been expired.
     """
     check_share("min_support", min_support)
-    baskets, model = BasketTable(spark, basket_table), ModelTable(spark, model_table).versions
-    known, newest = model.latest_version(), baskets.versions.latest_version()
+    baskets, model = BasketTable(spark, basket_table), ModelTable(spark, model_table)
+    newest, tracked = baskets.versions.latest_version(), model.versions.read()
     if newest is None:
         raise FileNotFoundError(f"{basket_table} is not a basket table")
+    origin, changes = tracked.select("min_support", "basket_version").first(), None
+    if origin == (min_support, newest):
+        return
+    if origin and origin.min_support == min_support and origin.basket_version < newest:
+        try:
+            changes = baskets.signed_changes(origin.basket_version, newest)
+        except ExpiredVersionError as reason:
+            _log.warning("mining afresh: %s", reason)
     current = as_baskets(baskets.read(newest), "item_ids")
-    if known is None:
-        model.replace(track_itemsets(current, min_support), newest)
-    elif known < newest:
-        changes = baskets.signed_changes(known, newest)
-        model.replace(refresh_itemsets(model.read(known), changes, current, min_support), newest)
+    if changes is None:
+        model.write(track_itemsets(current, min_support), min_support, newest)
+    else:
+        model.write(refresh_itemsets(tracked, changes, current, min_support), min_support, newest)

@@ -9,9 +9,9 @@ from basketmine.functions.thresholds import JOB_SUPPORT, SAMPLE_FRACTION, SAMPLE
 from basketmine.operators.baskets import prune_baskets
 from basketmine.operators.mining import mine
 from basketmine.operators.recommend import recommend
-from basketmine.operators.rules import all_rules
+from basketmine.operators.rules import all_rules, improving_rules
 from basketmine.plans.rules import checked_rules
-from basketmine.sources.folders import create_marker, exists, fingerprint, publishing
+from basketmine.sources.folders import create_marker, exists, fingerprint, publishing, qualified
 from basketmine.sources.model_files import read_frequent_items, read_itemsets
 from basketmine.sources.quarantine import Quarantine
 from basketmine.sources.text import LINE_SCHEMA, read_baskets, write_itemsets, write_recommendations
@@ -51,8 +51,8 @@ def recommend_job(
         quarantine = Quarantine.within(draft, strict)
         baskets = read_baskets(spark, training, quarantine, "training", fraction, seed)
         user_baskets = read_baskets(spark, users, quarantine, "users")
-        model = mine(baskets, min_support)
-        write_recommendations(recommend(user_baskets, all_rules(model.itemsets)), draft, "append")
+        rules = improving_rules(all_rules(mine(baskets, min_support).itemsets))
+        write_recommendations(recommend(user_baskets, rules), draft, "append")
 
 
 def saved_model_recommend_job(
@@ -88,12 +88,12 @@ def mine_and_recommend_job(
 
     Both input files lie in ``source``; the results are ``<output>/itemsets`` and
     ``<output>/recommendations``. The model is kept in the shared folder ``temporary``, under a name
-    that ties it to this training file and support. A stopped run that is started again finds it
-    there and writes only what is missing. A finished run is refused.
+    that ties it to this output, this support and every file of the training input. A stopped run
+    that is started again finds it there and writes only what is missing. A finished run is refused.
     """
     check_share("min_support", min_support)
     training, itemset_folder = f"{source}/{training_name}", f"{output}/itemsets"
-    identity = f"{fingerprint(spark, training)} {min_support!r}"
+    identity = f"{fingerprint(spark, training)} {min_support!r} {qualified(spark, output)}"
     model_name = f"model-{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
     saved = f"{temporary}/{model_name}"
     if exists(spark, f"{output}/recommendations"):
@@ -113,11 +113,12 @@ def mine_and_recommend_job(
     if not exists(spark, itemset_folder):
         with publishing(spark, itemset_folder) as draft:
             invalid = Quarantine.within(saved).read(spark, "training", LINE_SCHEMA)
-            Quarantine.within(draft, strict).screen(invalid, "true", "training")
+            Quarantine.within(draft, strict).set_aside(invalid, "training")
             write_itemsets(itemsets, ranked, draft, "append")
             create_marker(spark, f"{draft}/_{model_name}")
 
     with publishing(spark, f"{output}/recommendations") as draft:
         quarantine = Quarantine.within(draft, strict)
         users = read_baskets(spark, f"{source}/{users_name}", quarantine, "users")
-        write_recommendations(recommend(users, all_rules(itemsets)), draft, "append")
+        rules = improving_rules(all_rules(itemsets))
+        write_recommendations(recommend(users, rules), draft, "append")

@@ -15,6 +15,7 @@ SETTINGS = {
     # Recording the Python call site of every column costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 def build_session(
@@ -22,4 +23,8 @@ def build_session(
 ) -> SparkSession:
     """Get or create a session. No result depends on it: every job accepts any session."""
     builder = SparkSession.builder.config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.conf.get(_MIN_SPLITS, None) is None:
+        # By default splits follow the number of live cores, but lines are numbered in two passes.
+        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
+    return spark

@@ -1,5 +1,6 @@
 """Output folders that appear whole or not at all, on any Hadoop file system with atomic rename."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,6 +27,17 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def without_globbing(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"([][*?{}\\])", r"\\\1", path)
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The full paths below a folder that match a glob pattern."""
+    file_system, location = _locate(spark, f"{without_globbing(folder)}/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, whose name says it all."""
     file_system, location = _locate(spark, path)
@@ -33,17 +45,27 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file or folder a name that is still free."""
-    file_system, location = _locate(spark, path)
-    if not file_system.rename(location, _locate(spark, new_path)[1]):
+    """Move a file or folder to a path that is still free, making its parent if need be."""
+    (file_system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(location, target):
         raise OSError(f"could not rename {path} to {new_path}")
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """Text that changes when a file, or the set of files in a folder, does."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one full form of a path, however it was written."""
     file_system, location = _locate(spark, path)
-    status, summary = file_system.getFileStatus(location), file_system.getContentSummary(location)
-    return f"{status.getPath().toString()} {status.getModificationTime()} {summary.getLength()}"
+    return file_system.makeQualified(location).toString()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Text that changes with the name, length or modification time of any file under ``path``.
+
+    Spark lists the files, as it would to read them, but opens none.
+    """
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    digest = "bit_xor(xxhash64(path, length, modificationTime))"
+    return "{} {}".format(*files.selectExpr("count(*)", digest).first())
 
 
 @contextmanager

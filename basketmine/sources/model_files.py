@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 from basketmine.functions.sets import spaced
 from basketmine.operators.baskets import order_by_rank
 from basketmine.operators.itemsets import usable_itemsets
+from basketmine.sources.folders import create_marker, exists
 from basketmine.sources.quarantine import Quarantine
-from basketmine.sources.text import parse_numbers, read_lines
+from basketmine.sources.text import parse_numbers, read_first_line, read_lines
+
+# A folder with a file of this name holds an itemset file whose counts may exceed 32 bits.
+_WIDE_COUNTS = "_WIDE_COUNTS"
 
 
 def write_counted_itemsets(itemsets: DataFrame, ranked: DataFrame, path: str) -> None:
     """Write an itemset file, with the items of each line in rank order."""
     ordered = order_by_rank(itemsets, ranked)
     ordered.select(spaced("concat(CAST(items AS ARRAY<BIGINT>), array(freq))")).write.text(path)
+    create_marker(itemsets.sparkSession, f"{path}/{_WIDE_COUNTS}")
 
 
 def write_frequent_items(ranked: DataFrame, path: str) -> None:
@@ -43,9 +48,10 @@ def read_itemsets(
     """Load ``items`` and ``freq`` from an itemset file; equal sets keep the greatest count.
 
     Invalid lines, lone numbers and counts below 1 go to the quarantine, or are an error without
-    one. So is a count beyond 32 bits, unless ``wide_counts`` is set, as a model of more than two
-    billion baskets needs.
+    one. So is a count beyond 32 bits in a file from elsewhere, unless ``wide_counts`` is set.
+    Whatever :func:`write_counted_itemsets` wrote loads back in full.
     """
+    wide_counts = wide_counts or exists(spark, f"{path}/{_WIDE_COUNTS}")
     rows = parse_itemset_lines(read_lines(spark, path), wide_counts)
     rows = (quarantine or Quarantine.refusing()).screen(rows, "items IS NULL", "itemsets")
     return usable_itemsets(rows)
@@ -58,7 +64,7 @@ def read_frequent_items(
 
     An invalid first line ranks nothing. It goes to the quarantine, or is an error without one.
     """
-    first = parse_numbers(read_lines(spark, path).where("line_no = 0"))
+    first = parse_numbers(read_first_line(spark, path))
     first = (quarantine or Quarantine.refusing()).screen(first, "numbers IS NULL", "ranking")
     positions = first.selectExpr("posexplode(numbers) AS (rank, item)")
     return positions.groupBy("item").max("rank").toDF("item", "rank")

@@ -44,6 +44,10 @@ class Quarantine:
             rows.where(faulty).write.parquet(f"{self.folder}/{name}")
         return rows
 
+    def set_aside(self, faulty: DataFrame, name: str) -> None:
+        """Like :meth:`screen` for rows that are all faulty, so the sound ones are not copied."""
+        self.screen(faulty, "true", name)
+
     def read(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
         """The columns in ``schema`` of table ``name``; no rows if there was no such fault."""
         path = f"{self.folder}/{name}"

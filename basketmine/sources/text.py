@@ -5,6 +5,7 @@ sign, ASCII digits) separated by single spaces. A path names one file or a folde
 """
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from basketmine.functions.thresholds import SAMPLE_SEED, check_share
 from basketmine.operators.baskets import order_by_rank, sample_baskets
 from basketmine.operators.itemsets import format_itemsets, sort_itemsets
 from basketmine.operators.ordering import ROW_BITS
+from basketmine.sources.folders import without_globbing
 from basketmine.sources.quarantine import Quarantine
 
 LINE_SCHEMA = "line_no bigint, line string"
@@ -22,7 +24,6 @@ LINE_SCHEMA = "line_no bigint, line string"
 # The quantifiers are possessive so that a line of any length needs no backtracking stack.
 _VALID_LINE = r"\A[\x00-\x20]*+([+-]?[0-9]++(?: [+-]?[0-9]++)*+)[\x00-\x20]*+\z"
 _BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -30,10 +31,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Files follow each other by name, digits compared as numbers. One pass counts the lines of each
     split; the running totals then number the lines where they lie, without a shuffle.
+
+    Both passes need the same splits, and fail otherwise. Those of a small input follow the number
+    of live cores, so a session whose executors come and go should fix
+    ``spark.sql.files.minPartitionNum``, as :func:`basketmine.build_session` does.
     """
-    if spark.conf.get(_MIN_SPLITS, None) is None:
-        # By default splits follow the number of live cores, and both passes need the same ones.
-        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
     lines = spark.read.text(path).selectExpr(
         "value AS line",
         "_metadata.file_path AS file",
@@ -54,6 +56,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return located.selectExpr(line_no, "line")
 
 
+def read_first_line(spark: SparkSession, path: str) -> DataFrame:
+    """Line 0 of :func:`read_lines`, if there is one. Only the start of one file is read."""
+    for file in sorted(spark.read.text(path).inputFiles(), key=_natural):
+        lines = spark.read.text(without_globbing(unquote(file)))
+        if first := lines.where("_metadata.file_block_start = 0").first():
+            return constant_table(spark, [(0, first.value)], LINE_SCHEMA)
+    return constant_table(spark, [], LINE_SCHEMA)
+
+
 def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write column ``line`` as it is ordered, so that :func:`read_lines` gives it back exactly."""
     # A reader drops a byte-order mark at the start of a file, so a line's own needs a second one.

@@ -17,6 +17,12 @@ from basketmine.execution import constant_table
 from basketmine.sources.folders import list_names, publishing
 
 _VERSION_FOLDER = re.compile(r"(snapshot|delta)=([0-9]+)")
+# Fewer deltas than this are never folded into a snapshot unasked.
+COMPACT_AFTER = 8
+
+
+class ExpiredVersionError(FileNotFoundError):
+    """A folder that a version consists of has been removed."""
 
 
 @dataclass(frozen=True)
@@ -35,28 +41,24 @@ class VersionedTable:
         return max((number for _, number in self._folders()), default=None)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of ``version``, by default the newest."""
-        folders = [entry for entry in self._folders() if version is None or entry[1] <= version]
-        base = max((number for kind, number in folders if kind == "snapshot"), default=None)
-        if base is None:
-            rows = constant_table(self.spark, [], self.schema)
-        else:
-            rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/snapshot={base}")
-        later = [number for _, number in folders if base is None or number > base]
-        rows = rows.select(*self._columns())
-        if not later:
-            return rows
-        deltas = self._deltas(later)
-        kept = rows.join(deltas, list(self.keys), "left_anti") if self.keys else rows
-        return kept.select(*rows.columns).union(self._surviving(deltas))
+        """The rows as of ``version``, by default the newest; none if nothing was ever written."""
+        folders = self._folders()
+        if not folders:
+            return self._merged([], [])
+        version = max(number for _, number in folders) if version is None else version
+        bases = [number for kind, number in folders if kind == "snapshot" and number <= version]
+        if not bases:
+            raise ExpiredVersionError(f"{self.path} has no snapshot for version {version}")
+        deltas = self._delta_paths(folders, max(bases), version)
+        return self._merged([f"{self.path}/snapshot={max(bases)}"], deltas)
 
     def difference(self, since: int, until: int) -> tuple[DataFrame, DataFrame]:
         """The rows of a keyed table that the deltas after ``since``, up to ``until``, took away,
         and the rows that they put in."""
-        deltas = self._deltas(range(since + 1, until + 1))
-        key = F.col(self.keys[0])
+        before, key = self.read(since), F.col(self.keys[0])
+        deltas = self._deltas(self._delta_paths(self._folders(), since, until))
         # Where keys rise with time, their range lets the scan skip most files.
-        in_range = self.read(since).where(key.between(*deltas.agg(F.min(key), F.max(key)).first()))
+        in_range = before.where(key.between(*deltas.agg(F.min(key), F.max(key)).first()))
         return in_range.join(deltas, list(self.keys), "left_semi"), self._surviving(deltas)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
@@ -67,12 +69,16 @@ class VersionedTable:
         self, rows: DataFrame, version: int | None = None, deleted: DataFrame | None = None
     ) -> None:
         """Write a delta of ``rows``. The keys in ``deleted`` lose their earlier rows even if the
-        delta has no new ones for them."""
-        delta = rows.selectExpr(*self._columns(), "false AS _deleted")
-        if deleted is not None:
-            markers = deleted.selectExpr(*self.keys, "true AS _deleted")
-            delta = delta.unionByName(markers, allowMissingColumns=True)
-        self._write("delta", version, delta)
+        delta has no new ones for them. Now and then this also compacts the table."""
+        folders = self._folders()
+        if not folders:
+            self.replace(rows, version)
+            return
+        self._write("delta", version, self._as_delta(rows, deleted))
+        # Snapshots lie ever farther apart, so rewriting costs each update about the same.
+        base = max((number for kind, number in folders if kind == "snapshot"), default=0)
+        if sum(number > base for _, number in folders) + 1 >= max(COMPACT_AFTER, base):
+            self.compact()
 
     def compact(self) -> None:
         """Save the newest version as a snapshot. Its readers then need no older folder."""
@@ -87,11 +93,35 @@ class VersionedTable:
         matches = map(_VERSION_FOLDER.fullmatch, list_names(self.spark, self.path))
         return [(match[1], int(match[2])) for match in matches if match]
 
-    def _deltas(self, versions: Sequence[int]) -> DataFrame:
+    def _delta_paths(self, folders: list[tuple[str, int]], since: int, until: int) -> list[str]:
+        wanted = [("delta", number) for number in range(since + 1, until + 1)]
+        if missing := set(wanted).difference(folders):
+            raise ExpiredVersionError(f"{self.path} has no delta {min(missing)[1]}")
+        return [f"{self.path}/delta={number}" for _, number in wanted]
+
+    def _deltas(self, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, delta bigint")
-        paths = [f"{self.path}/delta={version}" for version in versions]
         return reader.option("basePath", self.path).parquet(*paths)
 
+    def _as_delta(self, rows: DataFrame, deleted: DataFrame | None) -> DataFrame:
+        delta = rows.selectExpr(*self._columns(), "false AS _deleted")
+        if deleted is None:
+            return delta
+        markers = deleted.selectExpr(*self.keys, "true AS _deleted")
+        return delta.unionByName(markers, allowMissingColumns=True)
+
+    def _merged(self, snapshot_paths: Sequence[str], delta_paths: Sequence[str]) -> DataFrame:
+        if snapshot_paths:
+            rows = self.spark.read.schema(self.schema).parquet(*snapshot_paths)
+        else:
+            rows = constant_table(self.spark, [], self.schema)
+        rows = rows.select(*self._columns())
+        if not delta_paths:
+            return rows
+        deltas = self._deltas(delta_paths)
+        kept = rows.join(deltas, list(self.keys), "left_anti") if self.keys else rows
+        return kept.select(*rows.columns).union(self._surviving(deltas))
+
     def _surviving(self, deltas: DataFrame) -> DataFrame:
         if self.keys:
             age = f"rank() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY delta DESC) AS _age"

@@ -67,7 +67,7 @@ class ItemsetStream(StreamJob):
         else:
             tracked, history = self.model.versions.read(version - 1), self.baskets.read(version)
             counts = refresh_itemsets(tracked, arrived, history, self.min_support)
-        self.model.versions.replace(counts, version)
+        self.model.write(counts, self.min_support, basket_version=version, version=version)
 
     def result(self) -> DataFrame:
         return self.model.read()

@@ -164,3 +164,27 @@ def test_the_command_line_runs_a_table_job(spark, stored_baskets, tmp_path):
 def test_the_default_settings_of_the_mining_command():
     arguments = build_parser().parse_args(["mine", "in", "out"])
     assert (arguments.fraction, arguments.seed, arguments.min_support) == (0.02, 810, 0.092)
+
+
+def test_an_edit_of_the_same_length_is_mined_afresh(spark, tmp_path, monkeypatch):
+    def run(output):
+        folders = (f"{tmp_path}/{name}" for name in ("input", output, "temporary"))
+        recommender.mine_and_recommend_job(spark, *folders)
+        return lines_in(tmp_path / output / "itemsets")
+
+    write_lines(tmp_path / "input/training/part-0", ["1 2"])
+    write_lines(tmp_path / "input/users", ["3"])
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(recommender, "write_itemsets", stop)
+        run("output")
+    write_lines(tmp_path / "input/training/part-0", ["3 4"])
+    assert run("output") == ["3", "4", "4 3"]
+
+
+def test_an_exported_count_beyond_32_bits_loads_back(spark, tmp_path):
+    tallies = constant_table(spark, [([1, 2], 5 * 10**9)], "item_ids array<int>, weight bigint")
+    models.model_export_job(tallies, f"{tmp_path}/text")
+    saved = (f"{tmp_path}/text/itemsets", f"{tmp_path}/text/ranking")
+    models.model_import_job(spark, *saved, f"{tmp_path}/tables")
+    expected = dict.fromkeys([(1,), (2,), (1, 2)], 5 * 10**9)
+    assert counts_of(spark.read.parquet(f"{tmp_path}/tables/itemsets")) == expected

@@ -83,3 +83,16 @@ def test_a_ranking_file(spark, tmp_path):
     assert_rows(read_frequent_items(spark, ranking), [(4, 1), (9, 2), (2, 3)])
     broken = write_lines(tmp_path / "broken", ["junk", "1 2"])
     assert read_frequent_items(spark, broken, Quarantine(f"{tmp_path}/quarantine")).isEmpty()
+
+
+def test_the_ranking_is_the_first_line_of_the_first_file_that_has_one(spark, tmp_path):
+    for name, lines in [("part 1", []), ("part 9 [a] %41", ["7 8", "1"]), ("part 10", ["2"])]:
+        write_lines(tmp_path / "ranking" / name, lines)
+    assert_rows(read_frequent_items(spark, f"{tmp_path}/ranking"), [(7, 0), (8, 1)])
+
+
+def test_reading_changes_no_setting_of_the_session(spark, tmp_path):
+    foreign = spark.newSession()
+    before = foreign.conf.getAll
+    assert read_lines(foreign, write_lines(tmp_path / "lines", ["1"])).count() == 1
+    assert foreign.conf.getAll == before
