@@ -1,18 +1,24 @@
 """Calendar expressions that ignore the session's time zone."""
 
-from collections.abc import Iterable
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SECONDS_PER_DAY = 24 * 60 * 60
 
 
+def utc_day_sql(timestamp: str) -> str:
+    """SQL for the number of an instant's UTC day. Unlike a Python date, it never overflows."""
+    return f"int(floor(unix_seconds({timestamp}) / {_SECONDS_PER_DAY}))"
+
+
+def utc_midnight(day: int) -> Column:
+    """The instant at which the UTC day of that number begins."""
+    return F.timestamp_seconds(F.lit(day * _SECONDS_PER_DAY))
+
+
 def utc_date(timestamp: str) -> Column:
     """The UTC date of an instant."""
-    days = f"int(floor(unix_seconds({timestamp}) / {_SECONDS_PER_DAY}))"
-    return F.expr(f"date_from_unix_date({days})")
+    return F.expr(f"date_from_unix_date({utc_day_sql(timestamp)})")
 
 
 def utc_week(timestamp: str) -> Column:
@@ -23,9 +29,3 @@ def utc_week(timestamp: str) -> Column:
 def utc_month(timestamp: str) -> Column:
     """The first day of the UTC month of an instant."""
     return F.trunc(utc_date(timestamp), "month")
-
-
-def is_one_of(column: str, days: Iterable[date]) -> Column:
-    """Whether a date is among ``days``, as a filter that reaches a Parquet scan."""
-    literals = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return F.expr(f"{column} IN ({literals})" if literals else "false")

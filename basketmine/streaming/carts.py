@@ -1,56 +1,81 @@
 """Streams of cart events, which may come twice and arbitrarily late."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketmine.execution import materialize, measure
-from basketmine.functions.dates import is_one_of, utc_date
-from basketmine.operators.carts import cart_contents, join_visits, visit_pieces
+from basketmine.execution import materialize
+from basketmine.functions.dates import utc_day_sql
+from basketmine.functions.sets import array_literal
+from basketmine.operators.carts import item_moves, join_visits, last_moves, visit_pieces
 from basketmine.operators.ordering import top_per_group
 from basketmine.operators.recommend import RuleSet, recommend
 from basketmine.operators.rules import usable_rules
 from basketmine.sources.warehouse import SCHEMAS
-from basketmine.streaming.cart_state import moves_of_changed_carts
-from basketmine.streaming.job import StreamJob, days_in
+from basketmine.streaming.job import StreamJob, id_range
 
+# The part of the visits that pass two midnights or more. No day has this number.
+_LONG_VISITS = 2**31 - 1
 
-class TrendingItemStream(StreamJob):
-    """Rank the items most often added to carts, over windows that start at every UTC midnight.
 
-    The stream counts per day. Only the windows around the days of a batch are ranked again.
+class DistinctEventStream(StreamJob):
+    """A stream that counts each event once, without any state in the executors.
+
+    Copies of an event share its time, so the ids seen so far are kept in a table by day, and a
+    batch is compared with those of its own days only.
     """
 
     source_schema = SCHEMAS["cart_events"]
 
+    def __init__(self, spark: SparkSession, source: str, folder: str):
+        super().__init__(spark, source, folder)
+        self.seen = self._partitioned("seen", "event_id bigint, day int", part="day")
+
+    def _new_events(self, batch: DataFrame, version: int) -> tuple[DataFrame, list[int]]:
+        """One copy of each event that no earlier batch had, with its ``day``; and all days."""
+        events = batch.withColumn("day", F.expr(utc_day_sql("event_at")))
+        days = self.seen.parts_of(events)
+        earlier = self.seen.read(version - 1, days).select("event_id")
+        new = materialize(events.distinct().join(earlier, "event_id", "left_anti"))
+        self.seen.update(new, version)
+        return new, days
+
+
+class TrendingItemStream(DistinctEventStream):
+    """Rank the items most often added to carts, over windows that start at every UTC midnight.
+
+    The stream counts per day. Only the windows around the days of a batch are ranked again.
+    """
+
     def __init__(
         self, spark: SparkSession, source: str, folder: str, days: int = 7, places: int = 20
     ):
         super().__init__(spark, source, folder)
         self.days, self.places = days, places
-        self.daily_adds = self._table("daily_adds", "day date, item int, n_adds bigint")
+        self.daily_adds = self._partitioned("daily_adds", "day int, item int, n_adds bigint", "day")
         self.rankings = self._table(
             "rankings", "window_start date, place int, item int, n_adds bigint", ["window_start"]
         )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         adds = arrivals.where("kind = 'add' AND item IS NOT NULL AND event_at IS NOT NULL")
-        dated = adds.select("event_id", "item", utc_date("event_at").alias("day"))
-        return dated.dropDuplicates(["event_id"])
+        return adds.select("event_id", "item", "event_at")
 
     def write(self, batch: DataFrame, version: int) -> None:
-        adds = batch.groupBy("day", "item").agg(F.expr("count(*) AS n_adds"))
-        self.daily_adds.update(adds, version)
-        span = [timedelta(days=offset) for offset in range(self.days)]
-        starts = {day - offset for day in days_in(batch, "day") for offset in span}
+        new, days = self._new_events(batch, version)
+        total = F.expr("sum(n_adds) AS n_adds")
+        adds = self.daily_adds.read(version - 1, days).union(new.selectExpr("day", "item", "1L"))
+        self.daily_adds.replace(adds.groupBy("day", "item").agg(total), version)
+        starts = {day - offset for day in days for offset in range(self.days)}
+        covered = {start + offset for start in starts for offset in range(self.days)}
         totals = (
-            self.daily_adds.read(version)
-            .where(is_one_of("day", {start + offset for start in starts for offset in span}))
-            .selectExpr("*", f"explode(sequence(day - {self.days - 1}, day)) AS window_start")
-            .where(is_one_of("window_start", starts))
-            .groupBy("window_start", "item")
-            .agg(F.expr("sum(n_adds) AS n_adds"))
+            self.daily_adds.read(version, covered)
+            .selectExpr("*", f"explode(sequence(day - {self.days - 1}, day)) AS start")
+            .where(F.array_contains(array_literal(starts, "int"), F.col("start")))
+            .groupBy(F.expr("date_from_unix_date(start) AS window_start"), "item")
+            .agg(total)
         )
         ranked = top_per_group(totals, "window_start", "n_adds DESC, item", self.places)
         self.rankings.update(ranked, version)
@@ -60,62 +85,89 @@ class TrendingItemStream(StreamJob):
 
 
 class CartOfferStream(StreamJob):
-    """Keep the best offer for every cart as items are added and removed."""
+    """Keep the best offer for every cart as items are added and removed.
+
+    A streaming aggregate keeps the latest move per cart and item, and passes on those that a batch
+    touched. They are applied to the carts' stored contents, which are kept in ranges of
+    ``ids_per_part`` cart ids, so a batch reads only the ranges of its own carts.
+    """
 
     source_schema = SCHEMAS["cart_events"]
 
-    def __init__(self, spark: SparkSession, source: str, folder: str, rules: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        folder: str,
+        rules: DataFrame,
+        ids_per_part: int = 2**22,
+        n_parts: int = 4096,
+    ):
         super().__init__(spark, source, folder)
         self.rules = RuleSet(usable_rules(rules))
-        self.offers = self._table(
-            "offers", "cart_id bigint, n_items int, item int, confidence double", ["cart_id"]
+        self.offers = self._partitioned(
+            "offers",
+            "cart_id bigint, held array<int>, item int, confidence double",
+            part=id_range("cart_id", ids_per_part, n_parts),
+            keys=["cart_id"],
         )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return moves_of_changed_carts(arrivals)
+        return last_moves(item_moves(arrivals))
 
     def write(self, batch: DataFrame, version: int) -> None:
-        carts = cart_contents(batch).selectExpr("*", "size(items) AS n_items")
-        self.offers.update(recommend(carts, self.rules), version)
+        changes = batch.groupBy("cart_id").agg(
+            F.expr("collect_list(item) AS moved"),
+            F.expr("collect_list(IF(move.is_add, item, NULL)) AS added"),
+        )
+        stored = self.offers.read(version - 1, self.offers.parts_of(batch))
+        items = "concat(array_except(coalesce(held, array()), moved), added) AS items"
+        carts = changes.join(stored, "cart_id", "left").selectExpr("cart_id", items)
+        self.offers.update(recommend(carts.selectExpr("*", "items AS held"), self.rules), version)
 
     def result(self) -> DataFrame:
-        return self.offers.read()
+        offers = self.offers.read()
+        return offers.selectExpr("cart_id", "size(held) AS n_items", "item", "confidence")
 
 
-class VisitStream(StreamJob):
+class VisitStream(DistinctEventStream):
     """Cut each shopper's events into visits and keep one basket per visit.
 
     A late event may join two stored visits, which the joined one then replaces. Spark's session
     windows would need a watermark, and would pass all events of a shared account through one task.
+    Visits are stored by the day on which they start, so a batch reads only the days around its own,
+    and a part with the few visits that go on for days.
     """
 
-    source_schema = SCHEMAS["cart_events"]
-
     def __init__(self, spark: SparkSession, source: str, folder: str, gap_minutes: int = 30):
         super().__init__(spark, source, folder)
         self.gap = timedelta(minutes=gap_minutes)
-        self.visits = self._table(
+        first, last = utc_day_sql("started_at"), utc_day_sql("ended_at")
+        self.visits = self._partitioned(
             "visits",
             "shopper_id bigint, started_at timestamp_ltz, ended_at timestamp_ltz, "
             "n_events bigint, items array<int>",
-            keys=["shopper_id", "ended_at"],
+            part=f"IF({last} - {first} > 1, {_LONG_VISITS}, {first})",
+            keys=["shopper_id", "started_at", "ended_at"],
         )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         known = arrivals.where("event_at IS NOT NULL AND shopper_id IS NOT NULL")
-        return known.drop("cart_id", "received_at").dropDuplicates(["event_id"])
+        return known.drop("cart_id", "received_at")
 
     def write(self, batch: DataFrame, version: int) -> None:
-        gap = f"INTERVAL {int(self.gap.total_seconds())} SECONDS"
-        pieces, first = measure(visit_pieces(batch, self.gap), at="min(unix_micros(started_at))")
+        new, days = self._new_events(batch, version)
+        pieces, gap = materialize(visit_pieces(new, self.gap)), self.gap // timedelta.resolution
         active = pieces.groupBy(F.expr("shopper_id AS active")).agg(
-            F.expr(f"min(started_at) - {gap} AS since"), F.expr(f"max(ended_at) + {gap} AS until")
+            F.expr(f"unix_micros(min(started_at)) - {gap} AS since"),
+            F.expr(f"unix_micros(max(ended_at)) + {gap} AS until"),
         )
-        # Visits are keyed by their end so that this filter reaches the scan and skips old files.
-        is_recent = F.col("ended_at") >= F.timestamp_micros(F.lit(first["at"] or 0)) - F.expr(gap)
-        is_near = F.expr("shopper_id = active AND ended_at >= since AND started_at <= until")
-        recent = self.visits.read(version - 1).where(is_recent)
-        reopened = materialize(recent.join(active, is_near, "left_semi"))
+        reach = math.ceil(self.gap / timedelta(days=1))
+        nearby = {day + offset for day in days for offset in range(-reach - 1, reach + 1)}
+        stored = self.visits.read(version - 1, {*nearby, _LONG_VISITS})
+        is_near = "unix_micros(ended_at) >= since AND unix_micros(started_at) <= until"
+        reopened = stored.join(active, F.expr(f"shopper_id = active AND {is_near}"), "left_semi")
+        reopened = materialize(reopened)
         visits = join_visits(pieces.unionByName(reopened), self.gap)
         self.visits.update(visits, version, deleted=reopened)
 

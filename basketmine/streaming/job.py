@@ -3,12 +3,12 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from basketmine.execution import constant_table, materialize, shuffle_partitions
+from basketmine.sources.partitioned import PartitionedTable
 from basketmine.sources.versioned import VersionedTable
 
 # Late rows always count, so no watermark trims the state. Unless the session says otherwise, it
@@ -35,9 +35,10 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def days_in(batch: DataFrame, column: str) -> list[date]:
-    """The distinct dates of a column: a list that the calendar bounds, not the number of rows."""
-    return [day for (day,) in batch.select(column).distinct().collect()]
+def id_range(column: str, ids_per_part: int, n_parts: int) -> str:
+    """SQL for the part of an id. Ids that are in use together lie together, and the ranges wrap
+    around, so that even scattered ids make no more than ``n_parts``."""
+    return f"pmod({column} DIV {ids_per_part}, {n_parts})"
 
 
 class StreamJob(ABC):
@@ -95,7 +96,7 @@ class StreamJob(ABC):
         self.start(files_per_batch=files_per_batch).awaitTermination()
 
     def compact(self) -> None:
-        """Fold each table's deltas into a snapshot, which speeds up later batches and reads."""
+        """Fold all deltas into snapshots now; a running job does that by itself as they gather."""
         for table in self._tables:
             table.compact()
 
@@ -106,6 +107,14 @@ class StreamJob(ABC):
         self._tables.append(table)
         return table
 
+    def _partitioned(
+        self, name: str, schema: str, part: str, keys: Sequence[str] = ()
+    ) -> PartitionedTable:
+        table = PartitionedTable(self.spark, f"{self.folder}/{name}", schema, keys, part=part)
+        table.pin_layout()
+        self._tables.append(table)
+        return table
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The batch is computed exactly once, which also commits the stream's state. It belongs to
         # the stream's own session, where adaptive execution may be off; the union brings it home.

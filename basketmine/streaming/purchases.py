@@ -5,26 +5,35 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketmine.execution import measure
-from basketmine.functions.dates import is_one_of, utc_date, utc_week
-from basketmine.functions.thresholds import JOB_SUPPORT, MIN_CONFIDENCE, check_share, support_count
+from basketmine.execution import Lookup, materialize, measure
+from basketmine.functions.dates import utc_day_sql, utc_week
+from basketmine.functions.sets import array_literal
+from basketmine.functions.thresholds import (
+    JOB_SUPPORT,
+    MIN_CONFIDENCE,
+    check_share,
+    support_count,
+    support_count_column,
+)
 from basketmine.operators.baskets import as_baskets
 from basketmine.operators.containment import PatternIndex
+from basketmine.operators.counting import count_itemsets, extensions
 from basketmine.operators.incremental import add_item_counts
-from basketmine.operators.items import Census
-from basketmine.operators.mining import frequent_pairs
 from basketmine.operators.rules import usable_rules
-from basketmine.plans.baskets import BasketTable
+from basketmine.plans.baskets import as_unchanged, signed_baskets, winning_changes
 from basketmine.sources.warehouse import SCHEMAS
-from basketmine.streaming.job import StreamJob, days_in
+from basketmine.streaming.job import StreamJob, id_range
 
 
 class DailyPairStream(StreamJob):
     """Keep each UTC day's frequent item pairs, by purchase time.
 
     Undated baskets, and those received more than ``max_delay_hours`` after the purchase, are set
-    aside. That is read off each row rather than a watermark, so batch boundaries play no part,
-    and a batch touches only the last few days. Those days are counted again.
+    aside. That is read off each row rather than a watermark, so batch boundaries play no part.
+
+    A day keeps the counts of all its items, and of all pairs of its *tracked* items: those that had
+    half of the threshold when they were last chosen. A batch is added to these counts. Only when an
+    untracked item becomes frequent are they chosen anew and the day's baskets read again.
     """
 
     source_schema = SCHEMAS["baskets"]
@@ -42,7 +51,10 @@ class DailyPairStream(StreamJob):
         self.min_support, self.min_count = check_share("min_support", min_support), min_count
         self.max_delay = timedelta(hours=max_delay_hours)
         self.set_aside = self._table("set_aside", self.source_schema)
-        self.baskets = self._table("baskets", "sale_day date, items array<int>")
+        self.baskets = self._partitioned("baskets", "day int, items array<int>", part="day")
+        self.counts = self._partitioned(
+            "counts", "day int, items array<int>, freq bigint, is_tracked boolean", part="day"
+        )
         self.pairs = self._table(
             "pairs",
             "sale_day date, item_a int, item_b int, freq bigint, support double",
@@ -53,26 +65,51 @@ class DailyPairStream(StreamJob):
     def transform(self, arrivals: DataFrame) -> DataFrame:
         delay = F.unix_micros("received_at") - F.unix_micros("bought_at")
         in_time = delay <= self.max_delay // timedelta(microseconds=1)
-        return arrivals.withColumn("sale_day", F.when(in_time, utc_date("bought_at")))
+        return arrivals.withColumn("day", F.when(in_time, F.expr(utc_day_sql("bought_at"))))
 
     def write(self, batch: DataFrame, version: int) -> None:
-        self.set_aside.update(batch.where("sale_day IS NULL"), version)
-        accepted = as_baskets(batch.where("sale_day IS NOT NULL"), "item_ids")
-        self.baskets.update(accepted, version)
-        days = days_in(accepted, "sale_day")
-        # The filter reaches the scan, which skips the files of closed days by their statistics.
-        reopened = self.baskets.read(version).where(is_one_of("sale_day", days))
-        census = Census.of(reopened, by=["sale_day"])
-        pairs = frequent_pairs(reopened, census, self.min_support, self.min_count)
-        pairs = pairs.join(census.totals, "sale_day").selectExpr(
-            "*", "items[0] AS item_a", "items[1] AS item_b", "freq / n_baskets AS support"
+        self.set_aside.update(batch.where("day IS NULL"), version)
+        arrived = as_baskets(batch.where("day IS NOT NULL"), "item_ids").select("day", "items")
+        before = self.counts.read(version - 1, self.baskets.parts_of(arrived))
+        short = materialize(_short_counts(before, arrived))
+        floor = support_count_column("freq", self.min_support, self.min_count).alias("floor")
+        days = short.where("size(items) = 0").select("day", F.col("freq").alias("n_baskets"), floor)
+        days = Lookup.of(days)
+        singles = days.join_to(short.where("size(items) = 1"), ["day"])
+        stale = self.baskets.parts_of(singles.where("freq >= floor AND NOT is_tracked"))
+        is_stale = F.array_contains(array_literal(stale, "int"), F.col("day"))
+
+        is_tracked = F.when(is_stale, F.expr("2 * freq >= floor")).otherwise(F.col("is_tracked"))
+        singles = singles.withColumn("is_tracked", is_tracked).select(before.columns)
+        anew = extensions(singles.where(is_stale & F.col("is_tracked")), ["day"])
+        kept = before.where("size(items) = 2").where(~is_stale)
+        wanted = kept.selectExpr("day", "items", "freq AS known").union(anew.selectExpr("*", "0L"))
+        uncounted = arrived.union(self.baskets.read(version - 1, stale))
+        pairs = count_itemsets(uncounted, wanted, ["day"])
+        pairs = materialize(pairs.selectExpr("day", "items", "known + freq AS freq", "true"))
+
+        self.baskets.update(arrived, version)
+        self.counts.replace(short.where("size(items) = 0").union(singles).union(pairs), version)
+        sale_day = "date_from_unix_date(day) AS sale_day"
+        frequent = days.join_to(pairs, ["day"]).where("freq >= floor")
+        frequent = frequent.selectExpr(
+            "*", sale_day, "items[0] AS item_a", "items[1] AS item_b", "freq / n_baskets AS support"
         )
-        self.pairs.update(pairs, version, deleted=census.totals)
+        self.pairs.update(frequent, version, deleted=days.rows.selectExpr(sale_day))
 
     def result(self) -> DataFrame:
         return self.pairs.read()
 
 
+def _short_counts(before: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Add baskets to each day's counts of single items and of the empty set."""
+    members = arrived.selectExpr("day", "explode(concat(items, array(NULL)))", "1L", "false")
+    known = before.where("size(items) < 2").withColumn("items", F.get("items", 0))
+    sums = known.union(members).groupBy("day", "items")
+    sums = sums.agg(F.expr("sum(freq) AS freq"), F.expr("any(is_tracked) AS is_tracked"))
+    return sums.withColumn("items", F.expr("array_compact(array(items))"))
+
+
 class RuleMonitorStream(StreamJob):
     """Measure, per UTC week, how often the confident rules hold in arriving purchases."""
 
@@ -98,8 +135,9 @@ class RuleMonitorStream(StreamJob):
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         dated = as_baskets(arrivals.where("bought_at IS NOT NULL"), "item_ids")
+        weekly = dated.select("basket_id", "items", utc_week("bought_at").alias("week_start"))
         return (
-            self.rules.join_to(dated.select("items", utc_week("bought_at").alias("week_start")))
+            self.rules.join_to(weekly)
             .groupBy("rule_id", "week_start")
             .agg(
                 F.expr("count(*) AS n_antecedent"),
@@ -117,7 +155,10 @@ class RuleMonitorStream(StreamJob):
 
 
 class ItemCountStream(StreamJob):
-    """Keep item counts right while corrections and voids of ``baskets`` arrive in any order."""
+    """Keep item counts right while corrections and voids of ``baskets`` arrive in any order.
+
+    Baskets are stored in ranges of ``ids_per_part`` ids, and a batch reads only those it touches.
+    """
 
     source_schema = SCHEMAS["basket_changes"]
 
@@ -128,23 +169,29 @@ class ItemCountStream(StreamJob):
         folder: str,
         baskets: DataFrame,
         min_support: float = JOB_SUPPORT,
+        ids_per_part: int = 2**22,
+        n_parts: int = 4096,
     ):
         super().__init__(spark, source, folder)
         self.min_support = check_share("min_support", min_support)
-        self.baskets = BasketTable(spark, f"{folder}/baskets")
-        self._tables.append(self.baskets.versions)
+        part = id_range("basket_id", ids_per_part, n_parts)
+        self.baskets = self._partitioned("baskets", self.source_schema, part, keys=["basket_id"])
         # The row with a null item counts all baskets.
         self.counts = self._table("counts", "item int, freq bigint, is_frequent boolean")
         self._initial_baskets = baskets
 
     def prepare(self) -> None:
-        self.baskets.create(self._initial_baskets)
         if self.counts.latest_version() is None:
+            self.baskets.replace(as_unchanged(self._initial_baskets), 0)
             self._count(as_baskets(self.baskets.read(0), "item_ids"), 0)
 
     def write(self, batch: DataFrame, version: int) -> None:
-        self.baskets.merge(batch, version)
-        self._count(self.baskets.signed_changes(version - 1, version), version)
+        stored = self.baskets.read(version - 1, self.baskets.parts_of(batch))
+        stored = materialize(stored.join(batch, "basket_id", "left_semi"))
+        winners = materialize(winning_changes(batch, stored))
+        self.baskets.update(winners, version)
+        replaced = stored.join(winners, "basket_id", "left_semi")
+        self._count(signed_baskets(replaced, winners), version)
 
     def result(self) -> DataFrame:
         return self.counts.read().where("item IS NOT NULL")

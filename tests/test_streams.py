@@ -1,18 +1,28 @@
 """Streams give the batch answer whatever the order of arrival, and across a stop in mid-batch."""
 
+import os
+from collections import Counter, defaultdict
+from datetime import UTC, datetime, timedelta
+from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from basketmine.execution import constant_table
 from basketmine.functions.sets import spaced
 from basketmine.queries import sql, streams
-from basketmine.sources.versioned import VersionedTable
-from basketmine.sources.warehouse import read_table
+from basketmine.sources import folders, partitioned
+from basketmine.sources.partitioned import PartitionedTable
+from basketmine.sources.warehouse import SCHEMAS, read_table
 from basketmine.streaming.carts import CartOfferStream, TrendingItemStream, VisitStream
 from basketmine.streaming.lines import ItemsetStream, RecommendationStream
 from basketmine.streaming.purchases import DailyPairStream, ItemCountStream, RuleMonitorStream
 from tests.comparison import assert_same_table, run_sql
-from tests.helpers import write_lines
-from tests.odd_warehouse import write_table
+from tests.helpers import assert_rows, rule_rows, write_lines
+from tests.odd_warehouse import START, write_table
 
 # Per job: the table that arrives, the table it also needs, and the SQL of its result.
 JOBS = {
@@ -38,13 +48,15 @@ SIDE_TABLES = {
 
 
 def stop_after_first_write(patch):
-    write = VersionedTable._write
+    """Stop once a version is in place or, in a partitioned table, the first part of one."""
+    rename = folders.rename
 
-    def write_and_stop(*arguments):
-        write(*arguments)
+    def rename_and_stop(*arguments):
+        rename(*arguments)
         raise RuntimeError("stopped")
 
-    patch.setattr(VersionedTable, "_write", write_and_stop)
+    for module in (folders, partitioned):
+        patch.setattr(module, "rename", rename_and_stop)
 
 
 @pytest.mark.parametrize("job_type", JOBS)
@@ -84,3 +96,79 @@ def test_shuffled_arrivals_and_a_stop(
     if job_type in SIDE_TABLES:
         name, faulty = SIDE_TABLES[job_type]
         assert getattr(job, name).read().count() == run_sql(faulty, odd_warehouse).num_rows > 0
+
+
+def run_batches(spark, tmp_path, job_type, table, batches, *arguments):
+    """Deliver each batch as a file, and run a new job over them one at a time."""
+    (tmp_path / "arrivals").mkdir()
+    for number, rows in enumerate(batches):
+        write_table(path := tmp_path / f"arrivals/{number}.parquet", table, rows)
+        os.utime(path, (number, number))
+    job = job_type(spark, f"{tmp_path}/arrivals", f"{tmp_path}/job", *arguments)
+    job.catch_up(files_per_batch=1)
+    return job
+
+
+def add(event_id, at, item=5):
+    return event_id, event_id, 1, "add", item, at, START
+
+
+FIRST, LAST = datetime(1, 1, 1, tzinfo=UTC), datetime(9999, 12, 31, 23, 59, tzinfo=UTC)
+
+
+@pytest.mark.parametrize(("job_type", "n_rows"), [(TrendingItemStream, 14), (VisitStream, 2)])
+def test_the_first_and_last_day_of_the_calendar_stop_no_stream(spark, tmp_path, job_type, n_rows):
+    batches = [[add(1, FIRST), add(2, LAST)], [add(2, LAST), add(3, FIRST)]]
+    assert run_batches(spark, tmp_path, job_type, "cart_events", batches).result().count() == n_rows
+
+
+def test_daily_pairs_of_the_first_and_last_day_of_the_calendar(spark, tmp_path):
+    batches = [[(0, 1, 1, at, at, [1, 2]) for at in (FIRST, LAST)] * 2] * 2
+    result = run_batches(spark, tmp_path, DailyPairStream, "baskets", batches).result()
+    found = result.selectExpr("string(sale_day)", "freq")
+    assert_rows(found, [("0001-01-01", 4), ("9999-12-31", 4)])
+
+
+@pytest.fixture
+def rows_read(monkeypatch):
+    """The rows of the files that are opened, per partitioned table and version asked for."""
+    counts, read = defaultdict(Counter), PartitionedTable.read
+
+    def counting(table, version=None, parts=None):
+        rows = read(table, version, parts)
+        files = (urlparse(file).path for file in rows.inputFiles())
+        counts[Path(table.path).name][version] += sum(pq.read_metadata(f).num_rows for f in files)
+        return rows
+
+    monkeypatch.setattr(PartitionedTable, "read", counting)
+    return counts
+
+
+@pytest.mark.parametrize("job_type", [TrendingItemStream, VisitStream, CartOfferStream])
+def test_a_batch_of_events_reads_no_more_as_the_days_pass(spark, tmp_path, rows_read, job_type):
+    days = [[add(3 * n + k, START + timedelta(n, hours=k)) for k in range(3)] for n in range(5)]
+    batches = [today + yesterday[:1] for yesterday, today in pairwise([[], *days])]
+    options = {TrendingItemStream: [2], CartOfferStream: [rule_rows(spark, [([5], 6, 0.5)]), 3]}
+    run_batches(spark, tmp_path, job_type, "cart_events", batches, *options.get(job_type, []))
+    assert rows_read and all(0 < counts[4] == counts[3] for counts in rows_read.values())
+
+
+def test_an_old_correction_reads_only_its_own_range(spark, tmp_path, rows_read):
+    baskets = [(n, 1, 1, START, START, [5]) for n in range(100)]
+    options = [constant_table(spark, baskets, SCHEMAS["baskets"]), 0.5, 10]
+    voids = [(n, n, START, True, None, None, None, None) for n in (0, 99)]
+    job = run_batches(spark, tmp_path, ItemCountStream, "basket_changes", [voids] * 2, *options)
+    assert_rows(job.result(), [(5, 98, True)])
+    assert rows_read["baskets"][1] == 22
+
+
+def test_a_day_is_read_again_only_for_a_new_frequent_item_and_compacts_itself(
+    spark, tmp_path, rows_read, monkeypatch
+):
+    monkeypatch.setattr(partitioned, "COMPACT_AFTER", 4)
+    contents = [[[1, 2]] * 3 + [[1, 9]], [[1, 2]] * 4, [[1, 2]] * 4, [[1, 9]] * 2]
+    batches = [[(0, 1, 1, START, START, items) for items in batch] for batch in contents]
+    job = run_batches(spark, tmp_path, DailyPairStream, "baskets", batches)
+    assert_rows(job.result().select("item_a", "item_b", "freq"), [(1, 2, 11), (1, 9, 3)])
+    assert rows_read["baskets"] == {0: 0, 1: 0, 2: 0, 3: 12, 4: 14}
+    assert list(tmp_path.glob("job/baskets/part=*/snapshot=4"))
