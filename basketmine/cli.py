@@ -42,6 +42,8 @@ JOBS = {
     "refresh-model": models.itemset_refresh_job,
     "confident-rules": rules.confident_rules_job,
     "merge-rules": rules.rule_table_merge_job,
+    "rule-history": rules.rule_history_job,
+    "replay-offers": rules.offer_replay_job,
     "query": run_query,
 }
 

@@ -1,4 +1,4 @@
-"""Positions, neighbours and top rows, without sorting a whole table or group in one task."""
+"""Positions, totals, neighbours and top rows, without sorting a whole group in one task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.execution import materialize
+from basketmine.execution import Lookup, materialize
 from basketmine.functions.sets import array_literal
 
 # monotonically_increasing_id() keeps the partition number above a row number of this many bits.
@@ -32,6 +32,25 @@ def top_per_group(df: DataFrame, group: str, order: str, n: int) -> DataFrame:
     return df.selectExpr("*", place).where(f"place <= {n}")
 
 
+def running_total(df: DataFrame, group: str, order: str, value: str) -> DataFrame:
+    """Add the sum of ``value`` over a non-null group up to each row, ``so_far``, and ``in_all``.
+
+    Range partitioning cuts a large group into slices. Each is summed by itself and then offset by
+    the sums of the slices before it.
+    """
+    ranges = df.repartitionByRange(group, order).withColumn("_slice", F.spark_partition_id())
+    rows, keys = materialize(ranges), [group, "_slice"]
+    sums = rows.groupBy(keys).agg(F.sum(value).alias("_sum"))
+    offsets = sums.selectExpr(
+        *keys,
+        f"sum(_sum) OVER (PARTITION BY {group} ORDER BY _slice) - _sum AS _before",
+        f"sum(_sum) OVER (PARTITION BY {group}) AS in_all",
+    )
+    inside = f"sum({value}) OVER (PARTITION BY {group}, _slice ORDER BY {order})"
+    offset = Lookup.of(offsets).join_to(rows, keys)
+    return offset.selectExpr(*df.columns, f"_before + {inside} AS so_far", "in_all")
+
+
 def neighbours(df: DataFrame, group: str, order: Sequence[str], value: str) -> DataFrame:
     """The non-null ``value`` of every two consecutive rows of a group: ``earlier``, ``later``.
 

@@ -1,12 +1,17 @@
 """Jobs that derive, publish and maintain rule tables."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from basketmine.functions.dates import utc_day_sql, utc_midnight
 from basketmine.functions.thresholds import JOB_SUPPORT, MIN_CONFIDENCE, check_share
 from basketmine.operators.baskets import as_baskets
 from basketmine.operators.mining import frequent_itemsets
+from basketmine.operators.offer_replay import replay_offers
+from basketmine.operators.rule_history import extend_history, window_itemsets
 from basketmine.operators.rules import (
     IS_USABLE_RULE,
     candidate_rules,
@@ -18,6 +23,9 @@ from basketmine.sources.folders import exists, publishing
 from basketmine.sources.quarantine import Quarantine
 from basketmine.sources.versioned import VersionedTable
 
+# A history's version is the number of its last run day plus this, so that it is never negative.
+_VERSION_OF_DAY_ZERO = 10**9
+
 
 def checked_rules(
     itemsets: DataFrame, quarantine: Quarantine, by: Sequence[str] = ()
@@ -74,3 +82,46 @@ def rule_table_merge_job(
             quarantine = Quarantine.within(draft, strict)
             stored = quarantine.screen(stored_rules, f"NOT {IS_USABLE_RULE}", "rules")
             rule_table(spark, draft).replace(merge_rules(usable_rules(stored), fresh))
+
+
+def history_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table that :func:`rule_history_job` keeps."""
+    schema = "antecedent array<int>, consequent int, valid_from date, valid_to date"
+    return VersionedTable(spark, path, f"{schema}, confidence double")
+
+
+def rule_history_job(
+    baskets: DataFrame,
+    table: str,
+    window_days: int = 28,
+    min_support: float = JOB_SUPPORT,
+    min_count: int = 10,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> None:
+    """Keep a table of when each confident rule was in force, under nightly retraining.
+
+    Every UTC date with a basket is a run day, whose model is mined from the ``window_days`` up to
+    it. A run adds the run days after the last one stored, so hand it whole days only. Day by day or
+    all at once gives the same rows, and repeating a run changes nothing.
+    """
+    check_share("min_support", min_support)
+    if window_days < 1:
+        raise ValueError(f"window_days must be at least 1, not {window_days}")
+    history = history_table(baskets.sparkSession, table)
+    last_day, dated = -math.inf, baskets.where("bought_at IS NOT NULL")
+    if (version := history.latest_version()) is not None:
+        last_day = version - _VERSION_OF_DAY_ZERO
+        dated = dated.where(F.col("bought_at") >= utc_midnight(last_day + 2 - window_days))
+    dated = as_baskets(dated, "item_ids").selectExpr(f"{utc_day_sql('bought_at')} AS day", "items")
+    sizes = dict(dated.groupBy("day").count().collect())
+    if run_days := sorted(day for day in sizes if day > last_day):
+        itemsets = window_itemsets(dated, sizes, run_days, window_days, min_support, min_count)
+        rules = confident_rules(itemsets, min_confidence, ["day"])
+        extended = extend_history(history.read(), rules, run_days)
+        history.replace(extended, _VERSION_OF_DAY_ZERO + run_days[-1])
+
+
+def offer_replay_job(events: DataFrame, stored_rules: DataFrame, output: str) -> None:
+    """Write a table of the offers that the rules would have made to each cart, with outcomes."""
+    with publishing(events.sparkSession, output) as draft:
+        replay_offers(events, usable_rules(stored_rules)).write.parquet(draft)

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketmine.execution import scratch_folder
+from basketmine.execution import scratch_folder, spread
 from basketmine.functions.sets import spaced
 from basketmine.functions.thresholds import JOB_SUPPORT
 from basketmine.operators import baskets
 from basketmine.operators.exploration import size_quantiles
 from basketmine.operators.items import Census, rank_items
+from basketmine.operators.mining import mine
+from basketmine.operators.outliers import outlier_scores
 from basketmine.plans.baskets import merge_baskets_job
 from basketmine.queries import sql
 from basketmine.sources.warehouse import purchases, read_table, training_baskets, user_baskets
@@ -100,3 +102,23 @@ SELECT store_id, len(sizes) AS n_baskets, sizes[-1] AS max_size,
     sizes[(99 * n_baskets + 99) // 100] AS p99
 FROM (SELECT store_id, list_sort(list(len(items)::INTEGER)) AS sizes FROM {sql.PURCHASES}
       WHERE store_id IS NOT NULL GROUP BY store_id)"""
+
+
+def basket_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the frequent itemsets explain each basket, also against baskets of like size."""
+    bought = purchases(spark, data_dir)
+    return outlier_scores(spread(bought, "basket_id"), mine(bought, JOB_SUPPORT).itemsets)
+
+
+BASKET_OUTLIER_SCORES_SQL = f"""
+WITH model AS MATERIALIZED (SELECT items AS members, freq FROM {sql.itemsets(sql.PURCHASES)}),
+figures AS (
+    SELECT basket_id, count(*) FILTER (len(members) = 1)::INT AS n_frequent_items,
+        count(freq) AS n_itemsets, coalesce(sum(freq), 0) AS total
+    FROM {sql.PURCHASES}
+    LEFT JOIN {sql.containing(sql.PURCHASES, "(FROM model)", "members")} USING (basket_id)
+    GROUP BY basket_id)
+SELECT * EXCLUDE (total), coalesce(total / (SELECT sum(freq) FROM model), 0) AS score,
+    cume_dist() OVER (PARTITION BY n_frequent_items ORDER BY total) AS peer_share
+FROM figures
+"""

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketmine.execution import materialize
+from basketmine.functions.sets import spaced
 from basketmine.functions.thresholds import JOB_SUPPORT, MIN_CONFIDENCE
 from basketmine.operators import evaluation, shoppers
 from basketmine.operators import recommend as recommender
-from basketmine.operators.mining import frequent_itemsets
-from basketmine.operators.rules import all_rules
+from basketmine.operators.baskets import sample_baskets
+from basketmine.operators.mining import frequent_itemsets, mine
+from basketmine.operators.rules import all_rules, improving_rules
 from basketmine.queries import sql
 from basketmine.sources.warehouse import (
     catalogue,
+    numbered_baskets,
     purchases,
     read_table,
     rules_in_service,
@@ -214,3 +217,54 @@ _ACTIVITY_RULES = sql.rules(sql.itemsets(_USER_DAYS))
 EVENT_TYPE_RECOMMENDATIONS_SQL = f"""
 SELECT user_id, event_day, item AS suggestion, confidence
 FROM {sql.recommendations(_USER_DAYS, "user_id, event_day", _ACTIVITY_RULES, "NULL")}"""
+
+
+def recommendations_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best offer for each basket by the rules of its own store, all mined in one run."""
+    bought, store = purchases(spark, data_dir), ["store_id"]
+    model = mine(bought.where("store_id IS NOT NULL"), JOB_SUPPORT, min_count=10, by=store)
+    rules = recommender.RuleSet(improving_rules(all_rules(model.itemsets, store), store), store)
+    return recommender.recommend(bought.select("basket_id", "store_id", "items"), rules)
+
+
+_LOCATED = f"(FROM {sql.PURCHASES} WHERE store_id IS NOT NULL)"
+
+RECOMMENDATIONS_PER_STORE_SQL = f"""
+SELECT basket_id, store_id, coalesce(consequent, 0) AS item, coalesce(confidence, 0) AS confidence
+FROM {sql.PURCHASES} LEFT JOIN {sql.rules(sql.itemsets(_LOCATED, 0.092, 10, "store_id"))}
+    ON part = store_id AND list_has_all(items, antecedent) AND NOT list_contains(items, consequent)
+QUALIFY row_number() OVER (PARTITION BY basket_id ORDER BY confidence DESC, consequent) = 1
+"""
+
+
+def sample_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The itemsets and offers in which a model of the 2% sample differs from one of all lines."""
+    whole = materialize(numbered_baskets(spark, data_dir, "basket_lines").dropna())
+    users = numbered_baskets(spark, data_dir, "user_lines")
+    sample = materialize(sample_baskets(whole))
+    itemsets, offers = evaluation.sampling_differences(whole, sample, users, JOB_SUPPORT)
+    values = ["sample_value", "whole_value"]
+    itemsets = itemsets.select(F.lit("itemset"), spaced("items"), *values)
+    offers = offers.selectExpr("'recommendation'", "string(basket_id)", *values)
+    return itemsets.union(offers).toDF("kind", "subject", *values)
+
+
+def _count_in(source: str) -> str:
+    return f"(SELECT count(*) FROM {source} WHERE list_has_all(items, members))"
+
+
+SAMPLE_STABILITY_SQL = f"""
+WITH sampled AS MATERIALIZED {sql.SAMPLED_TRAINING}, unsampled AS MATERIALIZED {sql.TRAINING},
+users AS MATERIALIZED {sql.USERS},
+of_sample AS MATERIALIZED {sql.itemsets("sampled")},
+of_whole AS MATERIALIZED {sql.itemsets("unsampled")}
+SELECT 'itemset' AS kind, {sql.spaced("members")} AS subject,
+    {_count_in("sampled")} AS sample_value, {_count_in("unsampled")} AS whole_value
+FROM (SELECT items AS members FROM (FROM of_sample UNION ALL FROM of_whole)
+      GROUP BY items HAVING count(*) = 1)
+UNION ALL
+SELECT 'recommendation', line_no::VARCHAR, a.item, b.item
+FROM {sql.recommendations("users", "line_no", sql.rules("(FROM of_sample)"))} a
+JOIN {sql.recommendations("users", "line_no", sql.rules("(FROM of_whole)"))} b USING (line_no)
+WHERE a.item != b.item
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketmine.execution import scratch_folder
+from basketmine.execution import scratch_folder, spread
 from basketmine.functions.sets import spaced
 from basketmine.operators.itemsets import compare_models
 from basketmine.plans import baskets, models, rules
@@ -70,3 +70,62 @@ SELECT {sql.spaced("items")} AS itemset, earlier.freq AS freq_before, later.freq
 FROM {sql.itemsets(sql.PURCHASES)} earlier
 FULL JOIN {sql.itemsets(f"(FROM {sql.CHANGED_BASKETS} WHERE items IS NOT NULL)")} later
 USING (items)"""
+
+
+def rule_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each confident rule was in force, under nightly retraining on the last four weeks."""
+    table = scratch_folder(spark)
+    rules.rule_history_job(spread(read_table(spark, data_dir, "baskets"), "basket_id"), table)
+    return rules.history_table(spark, table).read().withColumn("antecedent", spaced("antecedent"))
+
+
+_DATED = f"""(
+    SELECT {sql.utc_date("bought_at")} AS day, items FROM {sql.PURCHASES}
+    WHERE bought_at IS NOT NULL)"""
+_WINDOWS = f"""(
+    SELECT run_day, items FROM (SELECT DISTINCT day AS run_day FROM {_DATED})
+    JOIN {_DATED} ON day BETWEEN run_day - 27 AND run_day)"""
+
+RULE_HISTORY_JOB_SQL = f"""
+WITH calendar AS (
+    SELECT day, row_number() OVER (ORDER BY day) AS run, lead(day) OVER (ORDER BY day) AS next_day
+    FROM (SELECT DISTINCT day FROM {_DATED})),
+held AS (
+    SELECT *, run - row_number() OVER (PARTITION BY antecedent, consequent ORDER BY run) AS stretch
+    FROM {sql.rules(sql.itemsets(_WINDOWS, 0.092, 10, "run_day"))} JOIN calendar ON day = part
+    WHERE confidence >= 0.8)
+SELECT {sql.spaced("held.antecedent")} AS antecedent, consequent, min(day) AS valid_from,
+    last(next_day ORDER BY day) AS valid_to, first(confidence ORDER BY day) AS confidence
+FROM held GROUP BY held.antecedent, consequent, stretch
+"""
+
+
+def offer_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offers that each cart would have seen, and whether it went on to add and to buy them."""
+    output, stored = scratch_folder(spark), read_table(spark, data_dir, "stored_rules")
+    rules.offer_replay_job(read_table(spark, data_dir, "cart_events"), stored, output)
+    return spark.read.parquet(output)
+
+
+OFFER_REPLAY_JOB_SQL = f"""
+WITH log AS MATERIALIZED (SELECT *, (event_at, event_id) AS moment FROM {sql.DATED_EVENTS}),
+contents AS MATERIALIZED (
+    SELECT event_id, list(item) AS items FROM (
+        SELECT now.event_id, move.item FROM log now
+        JOIN log move ON move.cart_id = now.cart_id AND move.moment <= now.moment
+        WHERE move.kind IN ('add', 'remove') AND move.item IS NOT NULL
+        GROUP BY ALL HAVING arg_max(move.kind, move.moment) = 'add')
+    GROUP BY event_id),
+offers AS (
+    FROM {sql.matches("contents", sql.USABLE_RULES)} QUALIFY row_number()
+        OVER (PARTITION BY event_id ORDER BY confidence DESC, consequent, rule_id) = 1),
+firsts AS (
+    FROM offers JOIN log USING (event_id)
+    QUALIFY row_number() OVER (PARTITION BY cart_id, consequent ORDER BY moment) = 1)
+SELECT o.cart_id, consequent AS item, o.event_id, rule_id, confidence,
+    count(*) FILTER (later.kind = 'add' AND later.item = consequent) > 0 AS was_added,
+    count(*) FILTER (later.kind = 'checkout' AND consequent IN later.items) > 0 AS was_bought
+FROM firsts o LEFT JOIN (FROM log LEFT JOIN contents USING (event_id)) later
+    ON later.cart_id = o.cart_id AND later.moment > o.moment
+GROUP BY ALL
+"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketmine.execution import spread
 from basketmine.operators.baskets import as_baskets, weighted
+from basketmine.operators.ordering import number_rows
 from basketmine.operators.rules import usable_rules
 from basketmine.sources.text import parse_baskets
 
@@ -68,6 +69,12 @@ def line_baskets(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return parse_baskets(spread(lines, "basket_id")).drop("line")
 
 
+def numbered_baskets(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Like :func:`line_baskets`, but ``basket_id`` is the line's number from 0."""
+    lines = number_rows(read_table(spark, folder, name), ["line_id"], "basket_id")
+    return parse_baskets(spread(lines, "basket_id")).select("basket_id", "items")
+
+
 def training_baskets(spark: SparkSession, folder: str) -> DataFrame:
     """The valid ``basket_lines``."""
     return line_baskets(spark, folder, "basket_lines").where("items IS NOT NULL")

@@ -4,14 +4,19 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise, product
 
-from basketmine.execution import Lookup, constant_table
+import pytest
+
+from basketmine.execution import BROADCAST_BYTES, KEY_ROWS, Lookup, constant_table
 from basketmine.operators.categories import category_ancestors
 from basketmine.operators.components import connected_components
-from basketmine.operators.ordering import neighbours, number_rows
+from basketmine.operators.ordering import neighbours, number_rows, running_total
 from basketmine.operators.pairs import pair_counts
 from basketmine.operators.sequences import next_visit_rules, sequential_patterns
+from basketmine.queries import all_queries, journeys, table_jobs
 from tests import brute_force
+from tests.comparison import assert_same_table, run_sql, sql_of
 from tests.helpers import assert_rows, basket_table, counts_of
+from tests.odd_warehouse import write_warehouse
 
 BULK_ORDERS = [list(range(-20, 400, step)) for step in (1, 2, 3, 5)]
 BASKETS = brute_force.random_baskets(5, 150) + BULK_ORDERS
@@ -85,3 +90,48 @@ def test_a_sequence_too_long_to_gather_still_counts(spark):
     steps = constant_table(spark, rows + rows[::9], "sequence_id int, position int, item int")
     found = sequential_patterns(steps, 0, min_count=18, long_sequence=50)
     assert counts_of(found) == {pattern: n for pattern, n in counts.items() if n >= 18}
+
+
+def test_equal_rows_of_a_hot_key_are_joined_by_many_tasks(spark, configure):
+    configure({BROADCAST_BYTES.key: -1, KEY_ROWS.key: 100, "spark.sql.adaptive.enabled": False})
+    lookup = Lookup.of(spark.range(3).toDF("key"))
+    joined = lookup.join_to(spark.range(10_000).selectExpr("id DIV 20000 AS key"), ["key"])
+    sizes = joined.rdd.glom().map(len).collect()
+    assert sum(sizes) == 10_000 and max(sizes) < 2500
+
+
+def test_running_totals_across_the_slices_of_a_hot_group(spark, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    rows = spark.range(300).selectExpr("int(id >= 280) AS group", "id", "2 AS n")
+    expected = [(n, 2 * n + 2, 560) for n in range(280)]
+    expected += [(280 + n, 2 * n + 2, 40) for n in range(20)]
+    assert_rows(running_total(rows, "group", "id", "n").drop("group", "n"), expected)
+
+
+@pytest.fixture(scope="module")
+def one_busy_cart(odd_tables, tmp_path_factory):
+    events = [(n, cart if n % 3 else 7, *rest) for n, cart, *rest in odd_tables["cart_events"]]
+    return write_warehouse(tmp_path_factory.mktemp("busy"), odd_tables | {"cart_events": events})
+
+
+@pytest.mark.parametrize("query", [journeys.cart_baskets_job, table_jobs.offer_replay_job])
+def test_a_cart_with_a_third_of_all_events(spark, one_busy_cart, configure, any_plan, query):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 70})
+    assert_same_table(query(spark, one_busy_cart).toArrow(), run_sql(sql_of(query), one_busy_cart))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "rule_usage",
+        "top_n_recommendations",
+        "recommendation_changes",
+        "recommendations_per_store",
+        "basket_outlier_scores",
+        "category_itemsets",
+    ],
+)
+def test_queries_whose_lookups_are_too_large_to_broadcast(spark, odd_warehouse, configure, name):
+    configure({BROADCAST_BYTES.key: -1})
+    query = all_queries()[name]
+    assert_same_table(query(spark, odd_warehouse).toArrow(), run_sql(sql_of(query), odd_warehouse))

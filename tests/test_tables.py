@@ -1,22 +1,28 @@
 """Tables that change: versions, basket upserts, model refreshes and rule merges."""
 
 import math
+import shutil
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import PySparkException
 
 from basketmine.execution import constant_table
+from basketmine.functions.sets import spaced
 from basketmine.operators import incremental
 from basketmine.plans import models
 from basketmine.plans.baskets import BasketTable, basket_upsert_job
-from basketmine.plans.rules import rule_table, rule_table_merge_job
-from basketmine.queries.table_jobs import BASKET_UPSERT_JOB_SQL
+from basketmine.plans.rules import history_table, rule_history_job, rule_table, rule_table_merge_job
+from basketmine.queries.table_jobs import BASKET_UPSERT_JOB_SQL, RULE_HISTORY_JOB_SQL
+from basketmine.sources import folders
+from basketmine.sources.partitioned import PartitionedTable
 from basketmine.sources.quarantine import Quarantine
-from basketmine.sources.versioned import VersionedTable
-from basketmine.sources.warehouse import read_table
+from basketmine.sources.versioned import ExpiredVersionError, VersionedTable
+from basketmine.sources.warehouse import SCHEMAS, read_table
 from tests import brute_force
 from tests.comparison import assert_same_table, run_sql
 from tests.helpers import assert_rows, basket_table, counts_of, rule_rows, stop
+from tests.odd_warehouse import START
 from tests.test_worked_example import BASKETS
 
 SCHEMA = "key int, value string"
@@ -108,3 +114,70 @@ def test_repeating_a_rule_merge_leaves_the_same_rules(spark, tmp_path):
         fresh = [([2], 1, 5 / 6, "updated"), ([3], 1, 0.8, new), ([3], 2, 0.8, new)]
         assert_rows(rule_table(spark, path).read(), [*fresh, ([8, 9], 7, 0.4, "kept")])
     assert_rows(Quarantine.within(path).read(spark, "rules", "consequent int"), [(5,)])
+
+
+def stored_baskets(spark, baskets):
+    rows = [(number, None, None, None, None, items) for number, items in enumerate(baskets)]
+    return constant_table(spark, rows, SCHEMAS["baskets"])
+
+
+def voids(spark, *ids):
+    rows = [(n, n, START, True, None, None, None, None) for n in ids]
+    return constant_table(spark, rows, SCHEMAS["basket_changes"])
+
+
+def test_a_changed_support_or_an_expired_version_gives_a_fresh_model(spark, tmp_path):
+    def refreshed_model(min_support):
+        models.itemset_refresh_job(spark, f"{tmp_path}/baskets", f"{tmp_path}/model", min_support)
+        return counts_of(models.ModelTable(spark, f"{tmp_path}/model").read())
+
+    table = BasketTable(spark, f"{tmp_path}/baskets")
+    table.create(stored_baskets(spark, BASKETS))
+    assert refreshed_model(0.5) == brute_force.frequent(BASKETS, 5)
+    assert refreshed_model(0.25) == brute_force.frequent(BASKETS, 3)
+
+    table.merge(voids(spark, 0, 1))
+    table.versions.compact()
+    shutil.rmtree(tmp_path / "baskets/snapshot=0")
+    with pytest.raises(ExpiredVersionError):
+        table.read(0)
+    assert refreshed_model(0.25) == brute_force.frequent(BASKETS[2:], 2)
+
+
+def test_a_partitioned_table_keeps_each_part_to_itself(spark, tmp_path, monkeypatch):
+    def rows(*values):
+        return constant_table(spark, values, SCHEMA)
+
+    table = PartitionedTable(spark, f"{tmp_path}/table", SCHEMA, ["key"], part="key DIV 10")
+    table.update(rows((1, "a"), (-25, "b"), (30, "c")), 1)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(folders, "rename", stop)
+        table.update(rows((1, "2")), 2, deleted=rows((30, None)))
+    assert_rows(table.read(), [(1, "a"), (-25, "b"), (30, "c")])
+    table.update(rows((1, "2")), 2, deleted=rows((30, None)))
+    for version in range(3, 10):
+        table.update(rows((1, str(version))), version)
+    assert_rows(table.read(), [(1, "9"), (-25, "b")])
+    assert_rows(table.read(4, parts=[0, 7]), [(1, "4")])
+    layers = {tuple(path.split("/")[-3:-1]) for path in table.read(parts=[0]).inputFiles()}
+    assert layers == {("part=0", "snapshot=8"), ("part=0", "delta=9")}
+
+    table.pin_layout()
+    with pytest.raises(ValueError, match="other parts"):
+        replace(table, part="key DIV 20").pin_layout()
+
+
+def test_a_rule_history_can_grow_in_steps_be_stopped_and_be_repeated(
+    spark, odd_warehouse, tmp_path, monkeypatch
+):
+    baskets, path = read_table(spark, odd_warehouse, "baskets"), f"{tmp_path}/history"
+    rule_history_job(baskets.where("bought_at < '2025-02-28T00:00:00Z'"), path)
+    earlier = history_table(spark, path).read().collect()
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(folders, "rename", stop)
+        rule_history_job(baskets, path)
+    assert_rows(history_table(spark, path).read(), map(tuple, earlier))
+    for _ in range(2):
+        rule_history_job(baskets, path)
+        found = history_table(spark, path).read().withColumn("antecedent", spaced("antecedent"))
+        assert_same_table(found.toArrow(), run_sql(RULE_HISTORY_JOB_SQL, odd_warehouse))
