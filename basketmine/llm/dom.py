@@ -78,12 +78,14 @@ class _Builder:
         self._nodes = [Node(-1, "body", "")]
         # Per open element: its tag, its node, and whether its content is shown.
         self._stack, self._open_tags = [("body", 0, True)], Counter()
-        self._pieces, self._names, self._linked_chars, self._in_link = [], "", 0, False
+        self._pieces, self._names, self._linked_chars = [], "", 0
+        # The depth at which the open link began, or 0. A link ends with the element around it.
+        self._link_depth = 0
 
     def add_text(self, source: str) -> None:
         if self._stack[-1][2] and (self._pieces or not source.isspace()):
             self._pieces.append(unescape(source))
-            self._linked_chars += len(self._pieces[-1].strip()) if self._in_link else 0
+            self._linked_chars += len(self._pieces[-1].strip()) if self._link_depth else 0
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _VOID:
@@ -94,14 +96,16 @@ class _Builder:
             if not attributes.endswith("/"):
                 self._push(tag, self._stack[-1][1], False)
         elif tag in _INLINE:
-            self._in_link |= tag == "a" and "href" in attributes.lower()
+            if tag == "a" and "href" in attributes.lower():
+                self._link_depth = len(self._stack)
             # An inline element that opens a block often says what the block is.
             self._names = self._names if self._pieces else names or self._names
         else:
             self._open_block(tag, names, is_hidden)
 
     def close(self, tag: str) -> None:
-        self._in_link &= tag != "a"
+        if tag == "a":
+            self._link_depth = 0
         if self._open_tags[tag]:
             while self._pop() != tag:
                 pass
@@ -141,6 +145,8 @@ class _Builder:
                 self._nodes.pop()
         self._stack.pop()
         self._open_tags[tag] -= 1
+        if len(self._stack) < self._link_depth:
+            self._link_depth = 0
         return tag
 
 

@@ -14,7 +14,6 @@ from itertools import batched, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from basketmine.llm import dom
 from basketmine.llm.sampling import bounded_sample
@@ -142,7 +141,7 @@ class MainTextModel:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, sample_pages: int = 1500, page_bytes: int = 1 << 17
+        cls, labelled: DataFrame, sample_pages: int = 2000, page_bytes: int = 1 << 17
     ) -> "MainTextModel":
         """Learn from pages with ``html`` and their right ``main_text``.
 

@@ -32,6 +32,11 @@ def test_blocks_of_text_and_their_parents(html, blocks):
     assert [(nodes[node.parent].tag, node.text) for node in nodes if node.text] == blocks
 
 
+def test_a_link_that_is_never_closed_ends_with_its_block():
+    nodes = dom.parse('<li><a href="/">home</li><p>text <a href="/">more</a> text')
+    assert [node.linked_chars for node in nodes if node.text] == [4, 4]
+
+
 @thorough
 @given(st.lists(st.sampled_from("< > </ <!-- --> = \" ' a p li svg script &amp &#x".split())))
 def test_any_markup_gives_a_tree(pieces):
