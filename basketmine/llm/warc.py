@@ -91,8 +91,10 @@ def _records(archive: bytes, max_bytes: int) -> Iterator[tuple[int, dict]]:
                 decoder = _decoder(archive[start + 8 : end], max_bytes)
         except (ArchiveError, zstandard.ZstdError) as error:
             yield start, {"error": str(error)}
-            following = archive.find(_DATA_MAGIC, start + 1)
-            end = following if following >= 0 else len(archive)
+            # The length of a damaged frame cannot be trusted, so the next one is searched for.
+            if end == start or isinstance(error, zstandard.ZstdError):
+                following = archive.find(_DATA_MAGIC, start + 1)
+                end = following if following >= 0 else len(archive)
 
 
 def _frame_end(archive: bytes, start: int) -> int:

@@ -83,7 +83,8 @@ def test_no_pages_give_an_archive_without_records(spark, tmp_path):
 
 def test_a_plain_dictionary_extension_frames_and_frames_without_a_size(spark, tmp_path):
     dictionary = zstandard.ZstdCompressionDict(HEAD.encode())
-    frame = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False).compress(RECORD)
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False)
+    frame = compressor.compress(RECORD)
     opening, extension = skippable(0x184D2A5D, HEAD.encode()), skippable(0x184D2A51, FRAME)
     first, second = records_of(spark, tmp_path, opening + frame + extension + frame)
     assert (first.offset, second.offset) == (len(opening), len(opening + frame + extension))
