@@ -24,6 +24,8 @@ from basketmine.operators.ordering import top_per_group
 # The number of the tree stands above the hash string, so one sorted array holds a whole forest.
 _STRING_BITS = 48
 _BLOCK_QUERIES = 4096
+# A shard or block of very long vectors takes fewer of them, so that it has about this many numbers.
+_GROUP_NUMBERS = 1 << 22
 _SHARD_ARRAYS = {"ids": "i8", "vectors": "f8", "offsets": "f8", "strings": "u8", "owners": "i4"}
 
 
@@ -41,8 +43,8 @@ class _Shard:
     def build(cls, ids: np.ndarray, vectors: np.ndarray, n_trees: int) -> "_Shard":
         # Each plane passes through the mean of a few vectors, so it cuts the data wherever it lies.
         normals = _normals(n_trees * _STRING_BITS, vectors.shape[1])
-        anchors = np.random.default_rng(1).choice(vectors, (len(normals), 8)).mean(axis=1)
-        offsets = np.einsum("ij,ij->i", normals, anchors)
+        anchors = np.random.default_rng(1).integers(len(vectors), size=(8, len(normals)))
+        offsets = np.mean([np.einsum("ij,ij->i", normals, vectors[rows]) for rows in anchors], 0)
         strings = _hash(vectors, offsets).ravel()
         order = strings.argsort(kind="stable")
         return cls(ids, vectors, offsets, strings[order], (order // n_trees).astype(np.int32))
@@ -105,7 +107,8 @@ def _groups(vectors: DataFrame, size: int) -> tuple[DataFrame, Lookup]:
     Also returns ``n_groups`` for each number of ``dimensions``.
     """
     rows = usable_vectors(vectors).selectExpr("*", "size(embedding) AS dimensions")
-    sizes = Lookup.of(rows.groupBy("dimensions").agg(F.expr(f"ceil(count(*) / {size}) n_groups")))
+    n_groups = f"ceil(count(*) / least({size}, {_GROUP_NUMBERS} / dimensions)) AS n_groups"
+    sizes = Lookup.of(rows.groupBy("dimensions").agg(F.expr(n_groups)))
     dealt = sizes.join_to(rows, ["dimensions"]).selectExpr(
         "dimensions",
         "pmod(xxhash64(vec_id), n_groups) AS group",

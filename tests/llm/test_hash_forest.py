@@ -36,7 +36,8 @@ def test_recall_on_queries_that_the_effort_was_not_measured_on(spark):
     assert effort < 0.7 and len(rows) == 600
     assert recall(rows, true_neighbours(points, range(0, 3000, 50))) >= 0.9
     for row in rows:
-        assert row.score == pytest.approx(math.dist(points[row.query_id], points[row.vec_id]), 1e-12)
+        distance = math.dist(points[row.query_id], points[row.vec_id])
+        assert row.score == pytest.approx(distance, 1e-12)
 
 
 def test_clusters_far_from_the_origin_need_few_candidates(spark):
