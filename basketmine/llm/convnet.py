@@ -44,7 +44,7 @@ def _rows(keys: np.ndarray) -> np.ndarray:
     return keys.ravel() >> _ROW_SHIFTS & (1 << _ROW_BITS) - 1
 
 
-def sigmoid(logits: np.ndarray | float) -> np.ndarray:
+def _sigmoid(logits: np.ndarray | float) -> np.ndarray:
     """The probability that belongs to log-odds."""
     return np.exp(-np.logaddexp(0.0, -np.asarray(logits, np.float64)))
 
@@ -125,7 +125,7 @@ class ConvNet:
     def _backward(self, keys: np.ndarray, label: int, rate: float) -> list[np.ndarray]:
         """Move the embeddings for one text, and return the gradients of the other weights."""
         words, vectors, features = self._forward(keys)
-        error = sigmoid(features @ self.output) - label
+        error = _sigmoid(features @ self.output) - label
         by_filter = error * self.output[:-2] * (features[:-2] > 0)
         if abs(error) > 1e-3:
             by_word = (by_filter[:, None] * self.filters).reshape(words.size, -1)

@@ -8,7 +8,7 @@ files are looked for in the folder that ``TOKENIZER_DIR`` names.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketmine.execution import Lookup, scratch_folder, spread
+from basketmine.execution import Lookup, scratch_folder, spread, written_table
 from basketmine.llm import bpe
 from basketmine.llm.hash_forest import nearest_neighbours
 from basketmine.llm.packing import pack
@@ -46,11 +46,14 @@ def is_held_out() -> Column:
     return F.expr("crc32(binary(string(doc_id))) % 5 = 0")
 
 
-def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """A model trained on those of ``docs`` that have a label and are not held out."""
-    labels = read_table(docs.sparkSession, data_dir, "labels").where(~is_held_out())
-    texts = docs.select("doc_id", "text", "lang")
-    return ToxicityModel.fit(Lookup.of(labels.select("doc_id", "toxic")).join_to(texts, ["doc_id"]))
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model trained on the documents that have a label and are not held out."""
+    docs = documents(spark, data_dir)
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    labels = Lookup.of(labels.select("doc_id", "toxic"))
+    labelled = labels.join_to(docs.select("doc_id", "text", "lang"), ["doc_id"])
+    # Fitting reads its rows three times, and a join that shuffles should not be repeated.
+    return ToxicityModel.fit(labelled if labels.fits_broadcast else written_table(labelled))
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +94,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's score, its label at 0.5, and whether its language's threshold rejects it."""
-    docs = documents(spark, data_dir)
-    return toxicity_model(docs, data_dir).classify(docs).select(
+    verdicts = toxicity_model(spark, data_dir).classify(documents(spark, data_dir))
+    return verdicts.select(
         "doc_id",
         is_held_out().alias("held_out"),
         "score",

@@ -24,8 +24,9 @@ from basketmine.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents below their language's threshold; all of them if none has a label."""
-    return queries.toxicity_model(docs, sf_dir).keep_clean(docs)
+    """Keep the rows below their language's threshold, by a model of the corpus folder's labelled
+    documents. If it has none, all rows stay."""
+    return queries.toxicity_model(spark, sf_dir).keep_clean(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
