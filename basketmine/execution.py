@@ -7,12 +7,14 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import Any
 from urllib.parse import urlparse
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -98,6 +100,18 @@ def measure(
     return store(df.observe(observation, *metrics)), observation.get
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run steps that do not depend on each other at the same time, and return their results.
+
+    The small stages of one then fill the cores that another leaves idle. All steps have ended
+    before the first failure is raised.
+    """
+    shared_folder(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """How many tasks a step gets that Spark cannot resize: the session's number of shuffle
     partitions if one was chosen, else one per core."""

@@ -1,14 +1,15 @@
 """The main jobs: from basket text files to itemsets and to one recommendation per user."""
 
 import hashlib
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from basketmine.execution import materialize
+from basketmine.execution import concurrently, materialize
 from basketmine.functions.thresholds import JOB_SUPPORT, SAMPLE_FRACTION, SAMPLE_SEED, check_share
 from basketmine.operators.baskets import prune_baskets
 from basketmine.operators.mining import mine
-from basketmine.operators.recommend import recommend
+from basketmine.operators.recommend import RuleSet, recommend
 from basketmine.operators.rules import all_rules, improving_rules
 from basketmine.plans.rules import checked_rules
 from basketmine.sources.folders import create_marker, exists, fingerprint, publishing, qualified
@@ -49,10 +50,19 @@ def recommend_job(
     check_share("min_support", min_support)
     with publishing(spark, output) as draft:
         quarantine = Quarantine.within(draft, strict)
-        baskets = read_baskets(spark, training, quarantine, "training", fraction, seed)
-        user_baskets = read_baskets(spark, users, quarantine, "users")
-        rules = improving_rules(all_rules(mine(baskets, min_support).itemsets))
-        write_recommendations(recommend(user_baskets, rules), draft, "append")
+
+        def mined_rules() -> RuleSet:
+            baskets = read_baskets(spark, training, quarantine, "training", fraction, seed)
+            return _deciding_rules(mine(baskets, min_support).itemsets)
+
+        read_users = partial(read_baskets, spark, users, quarantine, "users")
+        answers = recommend(*concurrently(spark, read_users, mined_rules))
+        write_recommendations(answers, draft, "append")
+
+
+def _deciding_rules(itemsets: DataFrame) -> RuleSet:
+    """Rules that give the same answers as all rules of the itemsets, but are far fewer."""
+    return RuleSet(improving_rules(all_rules(itemsets)))
 
 
 def saved_model_recommend_job(
@@ -67,10 +77,16 @@ def saved_model_recommend_job(
     """Write one item, or 0, per user line from a saved itemset file and ranking file."""
     with publishing(spark, output) as draft:
         quarantine = Quarantine.within(draft, strict)
-        saved = materialize(read_itemsets(spark, itemsets, quarantine, wide_counts))
-        rules = checked_rules(saved, quarantine)
-        ranked = read_frequent_items(spark, ranking, quarantine)
-        baskets = prune_baskets(read_baskets(spark, users, quarantine, "users"), ranked)
+
+        def saved_rules() -> RuleSet:
+            saved = materialize(read_itemsets(spark, itemsets, quarantine, wide_counts))
+            return RuleSet(checked_rules(saved, quarantine))
+
+        def pruned_users() -> DataFrame:
+            ranked = materialize(read_frequent_items(spark, ranking, quarantine))
+            return prune_baskets(read_baskets(spark, users, quarantine, "users"), ranked)
+
+        rules, baskets = concurrently(spark, saved_rules, pruned_users)
         write_recommendations(recommend(baskets, rules), draft, "append")
 
 
@@ -119,6 +135,6 @@ def mine_and_recommend_job(
 
     with publishing(spark, f"{output}/recommendations") as draft:
         quarantine = Quarantine.within(draft, strict)
-        users = read_baskets(spark, f"{source}/{users_name}", quarantine, "users")
-        rules = improving_rules(all_rules(itemsets))
+        read_users = partial(read_baskets, spark, f"{source}/{users_name}", quarantine, "users")
+        users, rules = concurrently(spark, read_users, partial(_deciding_rules, itemsets))
         write_recommendations(recommend(users, rules), draft, "append")

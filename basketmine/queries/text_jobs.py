@@ -14,7 +14,7 @@ from basketmine.plans import baskets, models, recommender
 from basketmine.queries import sql
 from basketmine.sources import model_files, text
 from basketmine.sources.quarantine import Quarantine
-from basketmine.sources.replay import export_lines
+from basketmine.sources.replay import export_all_lines, export_lines
 from basketmine.sources.warehouse import (
     read_table,
     rules_in_service,
@@ -50,10 +50,9 @@ MINE_JOB_SQL = _itemset_lines_sql(sql.SAMPLED_TRAINING)
 
 def recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item that the recommender job, trained on a 2% sample, writes for each user line."""
-    training = export_lines(spark, data_dir, "basket_lines")
-    users = export_lines(spark, data_dir, "user_lines")
+    source = export_all_lines(spark, data_dir, training="basket_lines", users="user_lines")
     output = scratch_folder(spark)
-    recommender.recommend_job(spark, training, users, output)
+    recommender.recommend_job(spark, f"{source}/training", f"{source}/users", output)
     return _written_items(spark, output)
 
 
@@ -63,9 +62,8 @@ RECOMMEND_JOB_SQL = _answers_sql(sql.rules(sql.itemsets(sql.SAMPLED_TRAINING)))
 def mine_and_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of both folders that one restartable run over the whole training file delivers."""
     run = scratch_folder(spark)
-    export_lines(spark, data_dir, "basket_lines", f"{run}/input/training")
-    export_lines(spark, data_dir, "user_lines", f"{run}/input/users")
-    recommender.mine_and_recommend_job(spark, f"{run}/input", f"{run}/output", f"{run}/temporary")
+    source = export_all_lines(spark, data_dir, training="basket_lines", users="user_lines")
+    recommender.mine_and_recommend_job(spark, source, f"{run}/output", f"{run}/temporary")
     itemsets, answers = (
         text.read_lines(spark, f"{run}/output/{name}").selectExpr(f"'{name}' AS folder", "*")
         for name in ("itemsets", "recommendations")
@@ -82,10 +80,9 @@ FROM ({_answers_sql(sql.rules(sql.itemsets(sql.TRAINING)))})"""
 
 def saved_model_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item written for each user line from the saved model of an earlier season."""
-    names = ("itemset_lines", "ranking_lines", "user_lines")
-    itemsets, ranking, users = (export_lines(spark, data_dir, name) for name in names)
-    output = scratch_folder(spark)
-    recommender.saved_model_recommend_job(spark, itemsets, ranking, users, output)
+    tables = {"itemsets": "itemset_lines", "ranking": "ranking_lines", "users": "user_lines"}
+    source, output = export_all_lines(spark, data_dir, **tables), scratch_folder(spark)
+    recommender.saved_model_recommend_job(spark, *(f"{source}/{name}" for name in tables), output)
     return _written_items(spark, output)
 
 

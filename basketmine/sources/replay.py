@@ -1,9 +1,11 @@
 """Feeding warehouse tables, unchanged, to the jobs that read files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketmine.execution import scratch_folder, shuffle_partitions
+from basketmine.execution import concurrently, scratch_folder, shuffle_partitions
 from basketmine.sources.text import write_lines
 from basketmine.sources.warehouse import read_table
 
@@ -17,6 +19,14 @@ def export_lines(spark: SparkSession, folder: str, name: str, path: str | None =
     return path
 
 
+def export_all_lines(spark: SparkSession, folder: str, **names: str) -> str:
+    """Export several tables of lines into a new folder, each under its keyword, and return that."""
+    path = scratch_folder(spark)
+    exports = (partial(export_lines, spark, folder, n, f"{path}/{key}") for key, n in names.items())
+    concurrently(spark, *exports)
+    return path
+
+
 def split_by_arrival(rows: DataFrame, arrival: str) -> tuple[DataFrame, DataFrame]:
     """The earlier and the later half of ``rows``, by a non-null integer SQL expression."""
     median = rows.selectExpr(f"percentile_approx({arrival}, 0.5, 100)").first()[0]
