@@ -57,14 +57,15 @@ def _with_openings(moves: DataFrame) -> DataFrame:
     rows = moves.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
     rows = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS row"))
     rows = rows.selectExpr("*", f"int(shiftright(row, {ROW_BITS})) AS task")
-    heads = rows.where(f"row % {1 << ROW_BITS} = 0").selectExpr("cart_id", "row AS head")
-    heads = materialize(heads)
-    cut_carts = Lookup.of(heads.select("cart_id").distinct()).join_to(rows, ["cart_id"])
-    # Each task's moves shrink to one per item before they meet the tasks after it.
-    latest = last_moves(cut_carts.where("item IS NOT NULL"), ["cart_id", "task"])
-    is_earlier = f"task < shiftright(head, {ROW_BITS})"
-    earlier = Lookup.of(heads).join_to(latest, ["cart_id"], condition=is_earlier)
-    held = last_moves(earlier, ["head"]).where("move.is_add").groupBy(F.expr("head AS row"))
+    heads = rows.where(f"row % {1 << ROW_BITS} = 0").groupBy("cart_id")
+    cut = Lookup.of(heads.agg(F.expr("max(task) AS last_task")))
+    earlier = cut.join_to(rows.where("item IS NOT NULL"), ["cart_id"], condition="task < last_task")
+    # A task's last move of an item stands in all later tasks, up to the next that moves the item.
+    until = "nvl(lead(task) OVER (PARTITION BY cart_id, item ORDER BY task), last_task) AS until"
+    latest = last_moves(earlier, ["cart_id", "task", "last_task"]).selectExpr("*", until)
+    later_tasks = F.expr("explode(sequence(task + 1, until)) AS task")
+    held = latest.where("move.is_add").select("item", later_tasks)
+    held = held.groupBy(F.expr(f"shiftleft(bigint(task), {ROW_BITS}) AS row"))
     openings = Lookup.of(held.agg(F.expr("collect_list(item) AS opening")))
     log = openings.join_to(rows, ["row"], "left")
     if not openings.fits_broadcast:
@@ -76,7 +77,7 @@ def _with_openings(moves: DataFrame) -> DataFrame:
 def _replay(log: DataFrame, rules: RuleSet) -> DataFrame:
     """A row for each event's best offer, each add and each item of a checkout, by ``role``.
 
-    Items that the rules never offer are left out.
+    Items that the rules never offer are left out, and so are most repeated purchases of a cart.
     """
     shared = rules.best_first
 
@@ -113,9 +114,10 @@ def _replay(log: DataFrame, rules: RuleSet) -> DataFrame:
             checkouts = np.pad(np.asarray(events["is_checkout"]), (0, 64 - len(events) % 64))
             checkouts = np.packbits(checkouts, bitorder="little").view("<u8")
             bought, at = set_bits(bits[offered] & checkouts)
+            is_last = np.diff(bought * len(events) + carts.searchsorted(carts[at]), append=-1) != 0
             yield from found("offer", slots, targets[fired], fired).to_batches()
             yield from found("add", adds, codes[adds]).to_batches()
-            yield from found("purchase", at, offered[bought]).to_batches()
+            yield from found("purchase", at[is_last], offered[bought[is_last]]).to_batches()
             word, bit = divmod(len(events) - 1, 64)
             cart, held = carts[-1], np.flatnonzero(bits[:, word] >> bit & 1)
 
