@@ -55,7 +55,10 @@ def encode(docs: DataFrame, path: str, broadcast_bytes: int = 64 << 20) -> DataF
 
 
 def _frequent_words(texts: DataFrame, vocabulary: Broadcast, max_bytes: int) -> DataFrame:
-    """The most frequent words, ``word`` and ``n``, as far as they fit ``max_bytes`` with ids."""
+    """The most frequent words, ``word`` and ``n``, as far as they fit ``max_bytes`` with ids.
+
+    A task leaves out the words that it saw only once in many megabytes, so ``n`` is a lower bound.
+    """
 
     def repeated(counts: list[pa.Table]) -> list[pa.RecordBatch]:
         return add_counts(counts).filter(pc.field("n") > 1).to_batches() if counts else []
