@@ -135,7 +135,7 @@ def frequent_subsets(
     """
 
     def lists(sets: np.ndarray) -> pa.ListArray:
-        offsets = np.arange(len(sets) + 1) * sets.shape[1]
+        offsets = np.arange(len(sets) + 1, dtype=np.int32) * sets.shape[1]
         return pa.ListArray.from_arrays(offsets, items.take(sets.ravel()))
 
     def extend(sets, bits, freq, n_later, own):
@@ -144,7 +144,7 @@ def frequent_subsets(
         if sets.shape[1] >= max_size or not len(own):
             return
         chunk_of = n_later[own].cumsum() * (bits.shape[1] + sets.shape[1]) // _WORKING_WORDS
-        for rows in np.split(own, np.flatnonzero(np.diff(chunk_of)) + 1):
+        for rows in np.split(own, np.flatnonzero(np.diff(chunk_of)) + 1) if chunk_of[-1] else [own]:
             low = rows.repeat(n_later[rows])
             high = low + 1 + np.arange(len(low)) - low.searchsorted(low)
             if goal:
@@ -154,7 +154,8 @@ def frequent_subsets(
                 low, high = low[hopeful], high[hopeful]
             both = bits[low] & bits[high]
             counts = np.einsum("ij,j->i", np.bitwise_count(both), word_weights)
-            kept = np.flatnonzero(counts >= min_count)
+            if not len(kept := np.flatnonzero(counts >= min_count)):
+                continue
             low, every = low[kept], np.arange(len(kept))
             longer = np.column_stack([sets[low], sets[high[kept], -1]])
             siblings = low.searchsorted(low, "right") - every - 1
@@ -168,13 +169,26 @@ def frequent_subsets(
     order = order[totals[order] >= min_count]
     items, singles = encoded.dictionary.take(order), np.arange(len(order))
     prices = goal.prices[np.unique(codes, return_index=True)[1][order]] if goal else None
-    if weights.sum() >= min_count and share.start == 0:
-        yield lists(np.empty((1, 0), int)), weights.sum(keepdims=True)
+    n_empty = int(weights.sum() >= min_count and share.start == 0)
+    yield lists(np.empty((n_empty, 0), int)), np.full(n_empty, weights.sum())
     if max_size >= 1:
         bitmaps, word_weights = _bitmaps(baskets, weights, items if max_size > 1 else items[:0])
         yield from extend(singles[:, None], bitmaps, totals[order], singles[::-1], singles[share])
 
 
+def gathered(
+    chunks: Iterator[tuple[pa.ListArray, np.ndarray]], most_items: float
+) -> tuple[pa.ListArray, pa.Array]:
+    """One or more chunks of sets and counts as one; a single null row beyond ``most_items``."""
+    sets, counts, n_items = [], [], 0
+    for items, freq in chunks:
+        if (n_items := n_items + len(items.values)) > most_items:
+            return pa.nulls(1, items.type), pa.nulls(1, pa.int64())
+        sets.append(items)
+        counts.append(freq)
+    return pa.concat_arrays(sets), pa.array(np.concatenate(counts))
+
+
 class SetMatcher:
     """Tests given non-empty itemsets against baskets.
 

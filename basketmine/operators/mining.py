@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.execution import TASK_ITEMS, Lookup, materialize, measure, shuffle_partitions
-from basketmine.functions.kernels import RevenueGoal, frequent_subsets
+from basketmine.functions.kernels import RevenueGoal, frequent_subsets, gathered
 from basketmine.functions.thresholds import DEFAULT_SUPPORT, check_share
 from basketmine.operators.baskets import (
     as_baskets,
@@ -212,36 +212,27 @@ def _search_parts(
     """Search each ``part`` of an anchor's ``n_parts`` in one task. A part whose sets have more
     than ``most_items`` items is given up, and has only a row with a null ``freq``."""
     keys, longest = [*by, "item"], max_size - 1 if max_size else math.inf
-    revenue = ["prices", "price", "min_revenue"] if _is_priced(parts) else []
+    settings, contents = ["part", "n_parts", "min_count"], ["items", "weight"]
+    if is_priced := _is_priced(parts):
+        settings, contents = [*settings, "price", "min_revenue"], [*contents, "prices"]
     # Neighbouring ranks cost about the same, so dealing them out in turn balances the tasks.
     # The parts of one anchor stride by a prime, away from those of its neighbours.
     first_task = f"pmod(hash({', '.join(by)}), {partitions})" if by else "0"
     task = f"int(({first_task} + rank + 7919L * part) % {partitions}) AS task"
-    columns = [*keys, "part", "n_parts", "min_count", "items", "weight", *revenue]
-    parts = parts.selectExpr(task, *columns)
+    parts = parts.selectExpr(task, *keys, *settings, *contents)
 
     def search_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.concat_batches(list(batches))
-        anchor, goal, pending, n_items = rows[:1].to_pylist()[0], None, [], 0
-        if revenue:
+        anchor, goal = rows[:1].select(settings).to_pylist()[0], None
+        if is_priced:
             prices = rows["prices"].flatten().to_numpy()
             goal = RevenueGoal(prices, anchor["price"], anchor["min_revenue"])
-
-        def found(items: pa.Array, freq: pa.Array) -> pa.RecordBatch:
-            columns = {key: pa.repeat(rows[key][0], len(items)) for key in keys}
-            return pa.record_batch({**columns, "items": items, "freq": freq})
-
         share = slice(anchor["part"], None, anchor["n_parts"])
         baskets = rows["items"], rows["weight"].to_numpy()
-        for items, freq in frequent_subsets(*baskets, anchor["min_count"], longest, share, goal):
-            pending.append(found(items, pa.array(freq)))
-            if (n_items := n_items + len(items.values)) > most_items:
-                yield found(pa.nulls(1, items.type), pa.nulls(1, pa.int64()))
-                return
-            if most_items == math.inf:
-                yield pending.pop()
-        if pending:
-            yield pa.concat_batches(pending)
+        chunks = frequent_subsets(*baskets, anchor["min_count"], longest, share, goal)
+        for items, freq in chunks if most_items == math.inf else [gathered(chunks, most_items)]:
+            columns = {key: pa.repeat(rows[key][0], len(items)) for key in keys}
+            yield pa.record_batch({**columns, "items": items, "freq": freq})
 
     schema = parts.selectExpr(*keys, "items", "weight AS freq").schema.toNullable()
     groups = parts.repartitionById(partitions, "task").groupBy("task", *keys, "part")

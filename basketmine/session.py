@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when that costs the next aggregate a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A few bytes of baskets can mean much work, so small shuffles still go to all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Iterative jobs and streams checkpoint often; let Spark drop the files nothing points to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning a small job.
