@@ -227,7 +227,8 @@ def _with_turns(facts: DataFrame) -> DataFrame:
     They are sorted first, so that a retried task numbers them as the lost one did.
     """
     turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
-    return facts.sortWithinPartitions(F.xxhash64(*facts.columns)).withColumn("_turn", turn)
+    ordered = facts.sortWithinPartitions(F.xxhash64(*facts.columns), *facts.columns)
+    return ordered.withColumn("_turn", turn)
 
 
 def _row_bytes(schema: StructType) -> str:

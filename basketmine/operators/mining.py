@@ -256,10 +256,12 @@ def _verify(
     earlier_ranks = "explode(sequence(0, rank - 1)) AS rank"
     earlier = anchors.where("rank > 0").selectExpr(*family, earlier_ranks)
     singles = earlier.join(ranked.selectExpr(*by, "rank", "array(item) AS items"), [*by, "rank"])
-    hopes = _lowered(anchors).selectExpr(*keys, "min_count AS lowered").join(anchors, keys)
-    guess = guess.join(hopes.select(*family, "lowered"), keys).withColumns(
-        {"items": F.sort_array("items"), "freq": F.expr("freq / lowered * min_count")}
-    )
+    # After a retry, the parts of an anchor may have seen different samples and found a set twice.
+    guess = guess.withColumn("items", F.sort_array("items")).dropDuplicates([*keys, "items"])
+    # A guessed count is scaled up as much as its threshold was scaled down.
+    lowered = _lowered(anchors).selectExpr(*keys, "min_count AS lowered")
+    guess = guess.join(anchors.select(*family).join(lowered, keys), keys)
+    guess = guess.withColumn("freq", F.expr("freq / lowered * min_count"))
 
     def count(candidates: DataFrame) -> DataFrame:
         sets = candidates.selectExpr("*", "array_prepend(items, item) AS members")

@@ -118,9 +118,9 @@ def test_reach_is_within_five_percent_or_two_shoppers(spark, shop):
 
 def test_reach_of_broad_and_of_narrow_itemsets_in_several_slices(spark, monkeypatch):
     monkeypatch.setattr(shoppers, "_SKETCH_BYTES", 3 << 14)
-    broad = [(shopper, [1, 2] if shopper % 4 == 0 else [1]) for shopper in range(160_000)]
-    rows = broad + [(shopper % 7, [3]) for shopper in range(40_000)]
-    baskets = constant_table(spark, rows, "shopper_id bigint, items array<int>")
+    broad = spark.range(160_000).selectExpr("id", "IF(id % 4 = 0, array(1, 2), array(1))")
+    narrow = spark.range(40_000).selectExpr("id % 7", "array(3)")
+    baskets = broad.union(narrow).toDF("shopper_id", "items")
     reach = shoppers.itemset_reach(baskets, mine(baskets, 0.2))
     found = {tuple(row["items"]): row.n_shoppers for row in reach.collect()}
     assert found == pytest.approx({(1,): 160_000, (2,): 40_000, (1, 2): 40_000, (3,): 7}, rel=0.03)
