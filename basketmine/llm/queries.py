@@ -125,5 +125,5 @@ FROM firsts
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every possible credential in the documents, with the forest's verdict on it."""
+    """Every possible credential in the documents, and whether the forest takes it for a secret."""
     return SecretScanner.fit(starter_findings(spark)).scan(documents(spark, data_dir))
