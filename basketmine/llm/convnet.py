@@ -1,12 +1,14 @@
 """A convolutional text classifier in NumPy (Kim, 2014) on hashed word embeddings.
 
-A word's vector is the sum of three rows of one table: two for its hash, so that a collision shares
-only a part, and one for the hash of its stem. Filters of several widths slide over the whole text,
-each keeps its strongest response, and a logistic layer weighs those and the length of the text.
+A word's vector is the sum of several rows of one table: two for its hash, so that a collision
+shares only a part, and one for each of its stems, so that what is learned of a word carries over
+to its inflections and compounds. Filters of several widths slide over the whole text, each keeps
+its strongest response, and a logistic layer weighs those.
 """
 
 from collections.abc import Sequence
-from itertools import batched
+from itertools import batched, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,34 +16,47 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from basketmine.llm.optimiser import Adam
+from basketmine.llm.tasks import SLICE_BYTES, runs
 from basketmine.llm.words import Characters, Words, hash_words
 
 _ROW_BITS = 20
-_ROW_SHIFTS = np.arange(3)[:, None] * _ROW_BITS
-_STEM_LETTERS = 5
+_STEM_LETTERS = (3, 4, 5, 6, 7)
 # A long text passes under the filters this many words at a time.
 _STRIDE = 4096
 _BATCH_TEXTS = 16
 _LONGEST_GRADIENT = 0.3
-_STANDARD_ERRORS = 3
+_STANDARD_ERRORS = 5
+# In the starting estimate, one text speaks for a row at most this many times.
+_REPEATS = 8
 
 
-def word_keys(texts: pa.Array) -> pa.ListArray:
-    """Each text's lower-cased runs of letters and digits, as three packed row numbers per word."""
+class HashedText(NamedTuple):
+    """Word ``i`` has the table rows ``rows[:, codes[i]]``. Code 0 is the margin around a text."""
+
+    rows: np.ndarray
+    codes: np.ndarray
+
+
+def hash_texts(texts: pa.Array) -> list[HashedText]:
+    """Each text's lower-cased runs of letters and digits. Neighbouring texts share ``rows``."""
+    slices = runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+    return [text for run in slices for text in _hash_slice(texts[run])]
+
+
+def _hash_slice(texts: pa.Array) -> list[HashedText]:
     codes, starts, cut = Characters.of(texts)
     points = np.arange(codes.max(initial=0) + 1, dtype="<u4")
     in_word = np.strings.isalnum(points.view("<U1"))[codes]
     cut[1:] |= in_word[1:] != in_word[:-1]
     words = Words.cut(texts, starts[cut], keep=in_word[cut])
     lower = pc.utf8_lower(words.distinct.cast(pa.string()))
-    stems = pc.utf8_slice_codeunits(lower, 0, _STEM_LETTERS)
-    whole, stem = hash_words(lower) >> 64 - 2 * _ROW_BITS, hash_words(stems) % (1 << _ROW_BITS)
-    keys = (whole << _ROW_BITS | stem).astype(np.int64)
-    return pa.ListArray.from_arrays(words.offsets, keys[words.codes])
-
-
-def _rows(keys: np.ndarray) -> np.ndarray:
-    return keys.ravel() >> _ROW_SHIFTS & (1 << _ROW_BITS) - 1
+    whole = hash_words(lower)
+    hashes = [whole >> _ROW_BITS, whole >> 2 * _ROW_BITS]
+    for letters in _STEM_LETTERS:
+        stems = pc.utf8_slice_codeunits(lower, 0, letters).dictionary_encode()
+        hashes.append((hash_words(stems.dictionary) + letters)[stems.indices.to_numpy()])
+    rows = np.pad((np.stack(hashes) % (1 << _ROW_BITS)).astype(np.int32), [(0, 0), (1, 0)])
+    return [HashedText(rows, words.codes[a:b] + 1) for a, b in pairwise(words.offsets)]
 
 
 def _sigmoid(logits: np.ndarray | float) -> np.ndarray:
@@ -66,35 +81,34 @@ class ConvNet:
         self._mask = word_of_column < np.repeat(widths, filters)[:, None]
         self.filters = (self._random.normal(0, 0.3, self._mask.shape) * self._mask).astype("f4")
         self.biases = np.zeros(len(self.filters), np.float32)
-        self.output = np.zeros(len(self.filters) + 2, np.float32)
+        self.output = np.zeros(len(self.filters) + 1, np.float32)
 
-    def logit(self, keys: np.ndarray) -> float:
-        """The log-odds of the positive class for the words of one text."""
-        return float(self._forward(keys)[2] @ self.output)
+    def logit(self, text: HashedText) -> float:
+        """The log-odds of the positive class for one text."""
+        return float(self._forward(text)[2] @ self.output)
 
-    def _embed(self, keys: np.ndarray) -> np.ndarray:
-        return self.embeddings.take(_rows(keys), axis=0).sum(axis=0)
+    def _embed(self, text: HashedText, codes: np.ndarray) -> np.ndarray:
+        return self.embeddings.take(text.rows.take(codes.ravel(), axis=1), axis=0).sum(axis=0)
 
-    def _forward(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _forward(self, text: HashedText) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The words under each filter where it responds most, their vectors, and the features."""
         margin = np.zeros(self._width, np.int64)
-        padded = np.concatenate([margin, keys, margin])
+        padded = np.concatenate([margin, text.codes, margin])
         n_filters, dimensions = len(self.filters), self.embeddings.shape[1]
         best, place = np.full(n_filters, -np.inf, np.float32), np.zeros(n_filters, np.int64)
         for start in range(0, len(padded) - self._width + 1, _STRIDE):
-            vectors = self._embed(padded[start : start + _STRIDE + self._width - 1]).ravel()
+            vectors = self._embed(text, padded[start : start + _STRIDE + self._width - 1]).ravel()
             windows = sliding_window_view(vectors, self.filters.shape[1])[::dimensions]
             responses = self.filters @ np.ascontiguousarray(windows).T
             strongest = responses.argmax(axis=1)
             peak = responses[np.arange(n_filters), strongest]
             best, place = np.maximum(best, peak), np.where(peak > best, start + strongest, place)
         words = padded[place[:, None] + np.arange(self._width)]
-        length = np.log1p(len(keys)) - 6
-        features = np.append(np.maximum(best + self.biases, 0), [length, 1])
-        return words, self._embed(words).reshape(n_filters, -1), features
+        features = np.append(np.maximum(best + self.biases, 0), 1)
+        return words, self._embed(text, words).reshape(n_filters, -1), features
 
     def fit(
-        self, texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int = 5, min_steps: int = 400
+        self, texts: Sequence[HashedText], labels: np.ndarray, epochs: int = 5, min_steps: int = 400
     ) -> "ConvNet":
         """Minimise the logistic loss: Adam for filters and output, plain steps for embeddings."""
         self._start_from_counts(texts, labels)
@@ -103,41 +117,42 @@ class ConvNet:
         batches = list(batched(order, _BATCH_TEXTS))
         optimiser = Adam([self.filters, self.biases, self.output])
         for batch, pace in zip(batches, np.linspace(1, 0, len(batches), endpoint=False)):
-            gradients = [self._backward(texts[i], labels[i], 0.3 * pace) for i in batch]
+            gradients = [self._backward(texts[i], labels[i], 0.1 * pace) for i in batch]
             optimiser.step([sum(parts) for parts in zip(*gradients)], 0.01 * pace)
         return self
 
-    def _start_from_counts(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> None:
+    def _start_from_counts(self, texts: Sequence[HashedText], labels: np.ndarray) -> None:
         """Start each row at a cautious estimate of how much it favours the positive class.
 
         Max pooling only trains the words that already stand out. From a random start a telling
         word would seldom stand out among thousands, and the network would learn texts by heart.
         """
         counts = np.zeros((2, len(self.embeddings)))
-        for keys, label in zip(texts, labels):
-            counts[label, _rows(keys)] += 1
+        for text, label in zip(texts, labels):
+            rows, repeats = np.unique(text.rows[:, text.codes], return_counts=True)
+            counts[label, rows] += np.minimum(repeats, _REPEATS)
         shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
         negative, positive = np.log1p(counts / shares)
         doubt = _STANDARD_ERRORS / np.sqrt(counts[1] + shares[1])
         self.embeddings[1:, 0] = 0.3 * np.maximum(positive - negative - doubt, 0)[1:]
-        self.output[:-2] = 0.05
+        self.output[:-1] = 0.05
 
-    def _backward(self, keys: np.ndarray, label: int, rate: float) -> list[np.ndarray]:
+    def _backward(self, text: HashedText, label: int, rate: float) -> list[np.ndarray]:
         """Move the embeddings for one text, and return the gradients of the other weights."""
-        words, vectors, features = self._forward(keys)
+        words, vectors, features = self._forward(text)
         error = _sigmoid(features @ self.output) - label
-        by_filter = error * self.output[:-2] * (features[:-2] > 0)
+        by_filter = error * self.output[:-1] * (features[:-1] > 0)
         if abs(error) > 1e-3:
             by_word = (by_filter[:, None] * self.filters).reshape(words.size, -1)
-            self._move(words.ravel(), by_word, rate)
+            self._move(text, words.ravel(), by_word, rate)
         return [by_filter[:, None] * vectors * self._mask, by_filter, error * features]
 
-    def _move(self, words: np.ndarray, gradients: np.ndarray, rate: float) -> None:
+    def _move(self, text: HashedText, words: np.ndarray, by_word: np.ndarray, rate: float) -> None:
         """Step against the gradients, clipped so that no single text can make a word telling."""
         distinct = np.unique(words)
-        sums = (distinct[:, None] == words) @ gradients
+        sums = (distinct[:, None] == words) @ by_word
         sums /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True) / _LONGEST_GRADIENT, 1)
-        for rows in _rows(distinct):
+        for rows in text.rows[:, distinct]:
             self.embeddings[rows] -= rate * sums
         # Row 0 stands for the margins around a text.
         self.embeddings[0] = 0

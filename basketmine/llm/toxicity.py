@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketmine.execution import Lookup
-from basketmine.llm.convnet import ConvNet, word_keys
-from basketmine.llm.tasks import map_texts, share
+from basketmine.llm.convnet import ConvNet, hash_texts
+from basketmine.llm.tasks import map_texts, share, utf8
 
 # One labelled text in this many is never fitted, so that there is something to calibrate on.
 _FOLDS = 10
@@ -87,21 +87,19 @@ def _sample(rows: DataFrame, max_bytes: int) -> Column:
 
 
 def _train(sample: DataFrame) -> ConvNet:
-    distinct = sample.select("toxic", "lot", "text").dropDuplicates(["toxic", "lot"])
-    keys = map_texts(word_keys, "array<bigint>", "text").alias("keys")
-    examples = distinct.select("toxic", "lot", keys).toArrow()
+    examples = sample.select("toxic", "lot", utf8("text").alias("text"))
+    examples = examples.dropDuplicates(["toxic", "lot"]).toArrow()
     network = ConvNet()
     if not len(examples):
         network.output[-1] = -_GRID_END
         return network
     examples = examples.sort_by([("lot", "ascending"), ("toxic", "ascending")])
-    return network.fit(examples["keys"].to_numpy(), examples["toxic"].to_numpy())
+    return network.fit(hash_texts(examples["text"].combine_chunks()), examples["toxic"].to_numpy())
 
 
 def _logit(network: Broadcast) -> Column:
     def logits(texts: pa.Array) -> pa.Array:
-        keys = word_keys(texts).to_numpy(zero_copy_only=False)
-        return pa.array(map(network.value.logit, keys), pa.float64())
+        return pa.array(map(network.value.logit, hash_texts(texts)), pa.float64())
 
     return map_texts(logits, "double", "text")
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from basketmine.execution import constant_table
-from basketmine.llm.convnet import ConvNet, word_keys
+from basketmine.llm.convnet import ConvNet, hash_texts
 from basketmine.llm.toxicity import ToxicityModel, calibrate
 from tests.helpers import assert_rows
 from tests.llm.corpus import document_table, odd_rows, prose, texts_array, with_clashing_columns
@@ -74,12 +74,24 @@ def test_without_labels_nothing_is_rejected(spark):
 def test_wider_filters_learn_word_order():
     labels = np.arange(1200) % 2
     texts = [text_with(n, ["blorg you", "you blorg"][label]) for n, label in enumerate(labels)]
-    keys = word_keys(texts_array(texts)).to_numpy(zero_copy_only=False)
+    keys = hash_texts(texts_array(texts))
     network = ConvNet().fit(keys[:1000], labels[:1000])
     hits = [(network.logit(words) > 0) == label for words, label in zip(keys[1000:], labels[1000:])]
     assert np.mean(hits) >= 0.95
 
 
+def test_few_labels_carry_over_to_unseen_forms_of_a_short_stem():
+    def forms(seed: int) -> list[str]:
+        draw = random.Random(seed)
+        return ["zog" + "".join(draw.sample("aeioulmnrst", 4)) for _ in range(2)]
+
+    labels = (np.arange(500) % 8 == 0).astype(int)
+    texts = [text_with(n, *forms(n) * label) for n, label in enumerate(labels.tolist())]
+    hashed = hash_texts(texts_array(texts))
+    network = ConvNet().fit(hashed[:100], labels[:100])
+    assert [network.logit(text) > 0 for text in hashed[100:]] == labels[100:].tolist()
+
+
 def test_each_language_gets_the_threshold_with_the_fewest_errors(spark):
     rows = [("high", 0, 1.9), ("high", 1, 3.0), (None, 0, -4.0), (None, 1, -1.9)] * 10
     rows += [("fine", 0, -3.0), ("fine", 1, 30.0), ("few", 0, 2.0)]
