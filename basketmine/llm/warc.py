@@ -1,31 +1,24 @@
-"""Reading web archives (WARC, ISO 28500) that are compressed with Zstandard.
-
-Such a file may start with a skippable frame that holds a compression dictionary, itself compressed
-or not. Every other frame is one record, or a skippable frame that readers ignore.
-"""
+"""Reading web archives (WARC, ISO 28500) with one Zstandard frame per record."""
 
 import base64
 import hashlib
+import io
 import re
-import struct
-from collections.abc import Iterator
+from collections.abc import Iterable
 from datetime import datetime
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
-import zstandard
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from basketmine.execution import Lookup, measure
+from basketmine.llm.frames import ArchiveError, FrameFile, Split
 from basketmine.llm.tasks import SLICE_BYTES, Batches
 
-# The magic numbers of a data frame, of skippable frames, and of the one that holds a dictionary.
-_DATA_MAGIC = b"\x28\xb5\x2f\xfd"
-SKIPPABLE_MAGIC = range(0x184D2A50, 0x184D2A60)
-DICTIONARY_MAGIC = 0x184D2A5D
-
 # The fields that every record must have, and the further ones of each type.
 _MANDATORY = ("warc-record-id", "warc-type", "warc-date", "content-length")
 _MANDATORY_BY_TYPE = {
@@ -38,17 +31,22 @@ _MANDATORY_BY_TYPE = {
 }
 _FIELD = re.compile(r"([!#$%&'*+.^_`|~0-9A-Za-z-]+):(.*)")
 _FOLD = re.compile(r"\r\n[ \t]+")
-_RECORD = (
-    "path string, offset bigint, record_type string, headers map<string, string>, "
-    "payload binary, error string"
+_HADOOP_PATH = re.compile(r"([^:/]+):(?://([^/]*))?(/.*)", re.DOTALL)
+_RECORD = pa.schema(
+    {
+        "path": pa.string(),
+        "offset": pa.int64(),
+        "record_type": pa.string(),
+        "headers": pa.map_(pa.string(), pa.string()),
+        "payload": pa.binary(),
+        "error": pa.string(),
+    }
 )
 
 
-class ArchiveError(ValueError):
-    """A frame or record that breaks the format."""
-
-
-def read_records(spark: SparkSession, path: str, max_record_bytes: int = 1 << 30) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, max_record_bytes: int = 1 << 30, split_bytes: int = 64 << 20
+) -> DataFrame:
     """The records of all ``*.warc.zst`` files under ``path``, one row each.
 
     A row has the file's ``path``, the ``offset`` of the frame, ``record_type``, ``headers`` with
@@ -56,76 +54,81 @@ def read_records(spark: SparkSession, path: str, max_record_bytes: int = 1 << 30
     breaks a rule for headers, lengths or digests, or unpacks to more than ``max_record_bytes`` has
     only an ``error``, and reading goes on at the next frame. An empty file has no rows.
 
-    A task holds one compressed file at a time, which Spark limits to 2 GB, and unpacks it record
-    by record.
+    A file above ``split_bytes`` may have any size: it is shared among tasks, which each hold one
+    record at a time. Spark cannot read a part of a binary file, so they open it with Arrow. On a
+    file system that Arrow cannot reach, a task takes the whole file, which Spark limits to 2 GB.
     """
-    schema = StructType.fromDDL(_RECORD)
-    arrow_schema = to_arrow_schema(schema)
+    options = {"pathGlobFilter": "*.warc.zst", "recursiveFileLookup": True}
+    files, is_large = spark.read.load(path, "binaryFile", **options), F.col("length") > split_bytes
+    large = files.where(is_large).select("path")
+    example = large.agg(F.min("path")).first()[0]
+    if example is None or not _can_open(example):
+        return _read_whole(files, max_record_bytes)
+    small = _read_whole(files.where(~is_large), max_record_bytes)
+    return small.union(_read_in_splits(large, max_record_bytes, split_bytes))
+
 
+def _read_whole(files: DataFrame, max_bytes: int) -> DataFrame:
     def read(batches: Batches) -> Batches:
         for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                rows, n_bytes = [], 0
-                for offset, record in _records(content.as_py(), max_record_bytes):
-                    rows.append({"path": name, "offset": offset, **record})
-                    n_bytes += 1024 + len(record.get("payload", b""))
-                    if n_bytes >= SLICE_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                        rows, n_bytes = [], 0
-                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                frames = FrameFile(io.BytesIO(content.as_py()), max_bytes)
+                yield from _record_batches(path, frames.contents(Split(0, frames.size)))
 
-    options = {"pathGlobFilter": "*.warc.zst", "recursiveFileLookup": True}
-    files = spark.read.load(path, "binaryFile", **options)
-    return files.select("path", "content").mapInArrow(read, schema)
-
-
-def _records(archive: bytes, max_bytes: int) -> Iterator[tuple[int, dict]]:
-    """The offset of each frame that is not skipped, with its record or its error."""
-    decoder, end = zstandard.ZstdDecompressor(), 0
-    while (start := end) < len(archive):
-        try:
-            end = _frame_end(archive, start)
-            if archive.startswith(_DATA_MAGIC, start):
-                yield start, _checked_record(_unpack(decoder, archive[start:end], max_bytes))
-            elif struct.unpack_from("<I", archive, start)[0] == DICTIONARY_MAGIC:
-                decoder = _decoder(archive[start + 8 : end], max_bytes)
-        except (ArchiveError, zstandard.ZstdError) as error:
-            yield start, {"error": str(error)}
-            # The length of a damaged frame cannot be trusted, so the next one is searched for.
-            if end == start or isinstance(error, zstandard.ZstdError):
-                following = archive.find(_DATA_MAGIC, start + 1)
-                end = following if following >= 0 else len(archive)
-
-
-def _frame_end(archive: bytes, start: int) -> int:
-    """Where the frame at ``start`` ends, by its own header or those of its blocks (RFC 8878)."""
-    header = archive[start : start + 18]
-    if int.from_bytes(header[:4], "little") in SKIPPABLE_MAGIC:
-        end = start + 8 + int.from_bytes(header[4:8], "little")
-    elif header.startswith(_DATA_MAGIC):
-        end, is_last = start + zstandard.frame_header_size(header), False
-        while not is_last and end <= len(archive):
-            block = int.from_bytes(archive[end : end + 3], "little")
-            is_last, is_run, size = block & 1, block >> 1 & 3 == 1, block >> 3
-            end += 3 + (1 if is_run else size)
-        end += 4 * zstandard.get_frame_parameters(header).has_checksum
-    else:
-        raise ArchiveError("not a Zstandard frame")
-    if end > len(archive):
-        raise ArchiveError("the frame is cut off")
-    return end
-
-
-def _unpack(decoder: zstandard.ZstdDecompressor, frame: bytes, max_bytes: int) -> bytes:
-    if zstandard.frame_content_size(frame) > max_bytes:
-        raise ArchiveError(f"the frame holds more than {max_bytes} bytes")
-    return decoder.decompress(frame, max_output_size=max_bytes)
-
-
-def _decoder(dictionary: bytes, max_bytes: int) -> zstandard.ZstdDecompressor:
-    if dictionary.startswith(_DATA_MAGIC):
-        dictionary = _unpack(zstandard.ZstdDecompressor(), dictionary, max_bytes)
-    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
+    return files.select("path", "content").mapInArrow(read, from_arrow_schema(_RECORD))
+
+
+def _read_in_splits(paths: DataFrame, max_bytes: int, split_bytes: int) -> DataFrame:
+    def cut(batches: Batches) -> Batches:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with _open(path) as file:
+                splits = list(FrameFile(file, max_bytes).splits(split_bytes))
+            bounds = [pa.array(column, pa.int64()) for column in zip(*splits)]
+            yield pa.record_batch([[path] * len(splits), *bounds], ["path", *Split._fields])
+
+    def read(batches: Batches) -> Batches:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            with _open(path := row.pop("path")) as file:
+                yield from _record_batches(path, FrameFile(file, max_bytes).contents(Split(**row)))
+
+    splits = paths.mapInArrow(cut, "path string, start bigint, end bigint, dictionary bigint")
+    splits, found = measure(splits, n="count(*)")
+    dealt = splits.repartitionByRange(found["n"], "path", "start")
+    return dealt.mapInArrow(read, from_arrow_schema(_RECORD))
+
+
+def _open(path: str) -> BinaryIO:
+    """Open a path as Hadoop prints it, which unlike a URI escapes no character."""
+    scheme, authority, name = _HADOOP_PATH.fullmatch(path).groups("")
+    scheme = "s3" if scheme == "s3a" else scheme
+    file_system, location = FileSystem.from_uri(f"{scheme}://{authority}{quote(name)}")
+    return io.BufferedReader(file_system.open_input_file(location), SLICE_BYTES)
+
+
+def _can_open(path: str) -> bool:
+    try:
+        _open(path).close()
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def _record_batches(path: str, contents: Iterable[tuple[int, bytes | ArchiveError]]) -> Batches:
+    rows, n_bytes = [], 0
+    for offset, content in contents:
+        rows.append({"path": path, "offset": offset, **_record_or_error(content)})
+        n_bytes += 1024 + len(rows[-1].get("payload", b""))
+        if n_bytes >= SLICE_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, _RECORD)
+            rows, n_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(rows, _RECORD)
+
+
+def _record_or_error(content: bytes | ArchiveError) -> dict:
+    try:
+        return _checked_record(content) if isinstance(content, bytes) else {"error": str(content)}
+    except ArchiveError as error:
+        return {"error": str(error)}
 
 
 def _checked_record(record: bytes) -> dict:

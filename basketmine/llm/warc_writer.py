@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.execution import Lookup
+from basketmine.llm.frames import DICTIONARY_MAGIC, SKIPPABLE_MAGIC
 from basketmine.llm.sampling import bounded_sample
 from basketmine.llm.tasks import Batches, text_slices, utf8
-from basketmine.llm.warc import DICTIONARY_MAGIC, SKIPPABLE_MAGIC
 from basketmine.sources.folders import list_names, publishing, rename
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"

@@ -2,16 +2,22 @@
 
 import base64
 import hashlib
+import io
+import random
 import struct
 
 import pytest
 import zstandard
+from hypothesis import given
+from hypothesis import strategies as st
 
 from basketmine.execution import constant_table
-from basketmine.llm.warc import ArchiveError, page_index, read_records
+from basketmine.llm import warc
+from basketmine.llm.frames import ArchiveError, FrameFile, Split
+from basketmine.llm.warc import page_index, read_records
 from basketmine.llm.warc_writer import write_archives
 from tests.helpers import assert_rows
-from tests.llm.corpus import prose, with_clashing_columns
+from tests.llm.corpus import prose, thorough, with_clashing_columns
 
 HEAD = (
     "WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:test:1>\r\n"
@@ -117,3 +123,52 @@ def test_each_broken_rule_is_named_and_reading_goes_on(spark, tmp_path):
         assert error in row.error and row.payload is None
     with pytest.raises(ArchiveError, match="faulty records"):
         page_index(read_records(spark, str(tmp_path)))
+
+
+def with_dictionary(dictionary: bytes, n_records: int) -> bytes:
+    trained = zstandard.ZstdCompressionDict(dictionary)
+    frame = zstandard.ZstdCompressor(dict_data=trained, write_checksum=True).compress(RECORD)
+    return skippable(0x184D2A5D, dictionary) + frame * n_records
+
+
+# Noise does not compress, so the inner frame stands in the outer one byte for byte.
+NESTED = zstandard.compress(random.Random(0).randbytes(9000) + FRAME)
+PIECES = [FRAME, NESTED, b"junk", FRAME[:-4] + bytes(4), with_dictionary(HEAD.encode(), 2)]
+
+
+@thorough
+@given(st.lists(st.sampled_from(PIECES), max_size=12), st.integers(1, 2000))
+def test_splits_hold_the_same_frames_and_faults_as_the_whole_file(pieces, split_bytes):
+    def read(splits):
+        return [(at, str(content)) for split in splits for at, content in frames.contents(split)]
+
+    frames = FrameFile(io.BytesIO(FRAME.join(pieces)), 1 << 20)
+    assert read(list(frames.splits(split_bytes))) == read([Split(0, frames.size)])
+
+
+def test_a_large_file_is_shared_among_tasks(spark, tmp_path):
+    assert FRAME in NESTED
+    joined = with_dictionary(HEAD.encode(), 150) + NESTED + with_dictionary(RECORD[40:], 150)
+    (tmp_path / "large 100% #1.warc.zst").write_bytes(joined)
+    (tmp_path / "small.warc.zst").write_bytes(FRAME)
+    whole = read_records(spark, str(tmp_path)).orderBy("path", "offset").collect()
+    split = read_records(spark, str(tmp_path), split_bytes=2000)
+    assert sum(row.payload == b"hello" for row in whole) == 301
+    assert split.orderBy("path", "offset").collect() == whole
+    assert split.selectExpr("spark_partition_id()").distinct().count() > 5
+
+
+def test_a_file_beyond_two_gigabytes(spark, tmp_path):
+    with open(tmp_path / "sparse.warc.zst", "wb") as file:
+        file.write(FRAME + struct.pack("<II", 0x184D2A50, 3 << 30))
+        last = file.seek(3 << 30, io.SEEK_CUR)
+        file.write(FRAME)
+    found = read_records(spark, str(tmp_path)).select("offset", "payload").collect()
+    assert sorted(map(tuple, found)) == [(0, b"hello"), (last, b"hello")]
+
+
+def test_files_that_only_spark_can_open_are_read_whole(spark, tmp_path, monkeypatch):
+    open_file = warc._open
+    monkeypatch.setattr(warc, "_open", lambda path: open_file(f"unknown{path}"))
+    rows = records_of(spark, tmp_path, FRAME * 3, split_bytes=10)
+    assert [row.payload for row in rows] == [b"hello"] * 3
