@@ -6,21 +6,22 @@ to its inflections and compounds. Filters of several widths slide over the whole
 its strongest response, and a logistic layer weighs those.
 """
 
-from collections.abc import Sequence
-from itertools import batched, pairwise
+from collections.abc import Iterator, Sequence
+from itertools import batched, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 
 from basketmine.llm.optimiser import Adam
 from basketmine.llm.tasks import SLICE_BYTES, runs
 from basketmine.llm.words import Characters, Words, hash_words
 
 _ROW_BITS = 20
-_STEM_LETTERS = (3, 4, 5, 6, 7)
+_STEM_LETTERS = range(3, 8)
+# 2**64 over the golden ratio, the multiplier of Fibonacci hashing.
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # A long text passes under the filters this many words at a time.
 _STRIDE = 4096
 _BATCH_TEXTS = 16
@@ -51,14 +52,23 @@ def _hash_slice(texts: pa.Array) -> list[HashedText]:
     words = Words.cut(texts, starts[cut], keep=in_word[cut])
     lower = pc.utf8_lower(words.distinct.cast(pa.string()))
     whole = hash_words(lower)
-    hashes = [whole >> _ROW_BITS, whole >> 2 * _ROW_BITS]
-    for letters in _STEM_LETTERS:
-        stems = pc.utf8_slice_codeunits(lower, 0, letters).dictionary_encode()
-        hashes.append((hash_words(stems.dictionary) + letters)[stems.indices.to_numpy()])
+    hashes = [whole, whole >> _ROW_BITS, *_stem_rows(lower)]
     rows = np.pad((np.stack(hashes) % (1 << _ROW_BITS)).astype(np.int32), [(0, 0), (1, 0)])
     return [HashedText(rows, words.codes[a:b] + 1) for a, b in pairwise(words.offsets)]
 
 
+def _stem_rows(words: pa.Array) -> Iterator[np.ndarray]:
+    """Per length of stem, the row of each word, from a hash that takes in a letter at a time."""
+    codes, _, opens_word = Characters.of(words)
+    bounds = np.append(np.flatnonzero(opens_word), len(codes))
+    hashes = np.zeros(len(words), np.uint64)
+    for place in range(max(_STEM_LETTERS)):
+        at = bounds[:-1] + place
+        hashes = (hashes ^ hashes >> 32 ^ codes.take(at, mode="clip") * (at < bounds[1:])) * _GOLDEN
+        if place + 1 in _STEM_LETTERS:
+            yield hashes >> 64 - _ROW_BITS
+
+
 def _sigmoid(logits: np.ndarray | float) -> np.ndarray:
     """The probability that belongs to log-odds."""
     return np.exp(-np.logaddexp(0.0, -np.asarray(logits, np.float64)))
@@ -83,29 +93,44 @@ class ConvNet:
         self.biases = np.zeros(len(self.filters), np.float32)
         self.output = np.zeros(len(self.filters) + 1, np.float32)
 
-    def logit(self, text: HashedText) -> float:
-        """The log-odds of the positive class for one text."""
-        return float(self._forward(text)[2] @ self.output)
-
-    def _embed(self, text: HashedText, codes: np.ndarray) -> np.ndarray:
-        return self.embeddings.take(text.rows.take(codes.ravel(), axis=1), axis=0).sum(axis=0)
-
-    def _forward(self, text: HashedText) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The words under each filter where it responds most, their vectors, and the features."""
+    def logits(self, texts: Sequence[HashedText]) -> np.ndarray:
+        """The log-odds of the positive class for each text. Shared words are embedded once."""
+        found = []
+        for _, (first, *others) in groupby(texts, lambda text: id(text.rows)):
+            vectors = self._embed(first.rows)
+            for text in (first, *others):
+                parts = (vectors.take(codes, axis=0) for codes in self._strides(text))
+                best = np.max([self._responses(part).max(axis=1) for part in parts], axis=0)
+                found.append(self._features(best) @ self.output)
+        return np.array(found, np.float64)
+
+    def _embed(self, rows: np.ndarray) -> np.ndarray:
+        return self.embeddings.take(rows, axis=0).sum(axis=0)
+
+    def _strides(self, text: HashedText) -> Iterator[np.ndarray]:
+        """The codes of a text and its margins, in parts that overlap so that no window is lost."""
         margin = np.zeros(self._width, np.int64)
         padded = np.concatenate([margin, text.codes, margin])
-        n_filters, dimensions = len(self.filters), self.embeddings.shape[1]
-        best, place = np.full(n_filters, -np.inf, np.float32), np.zeros(n_filters, np.int64)
         for start in range(0, len(padded) - self._width + 1, _STRIDE):
-            vectors = self._embed(text, padded[start : start + _STRIDE + self._width - 1]).ravel()
-            windows = sliding_window_view(vectors, self.filters.shape[1])[::dimensions]
-            responses = self.filters @ np.ascontiguousarray(windows).T
-            strongest = responses.argmax(axis=1)
-            peak = responses[np.arange(n_filters), strongest]
-            best, place = np.maximum(best, peak), np.where(peak > best, start + strongest, place)
-        words = padded[place[:, None] + np.arange(self._width)]
-        features = np.append(np.maximum(best + self.biases, 0), 1)
-        return words, self._embed(text, words).reshape(n_filters, -1), features
+            yield padded[start : start + _STRIDE + self._width - 1]
+
+    def _responses(self, vectors: np.ndarray) -> np.ndarray:
+        """What each filter (row) makes of each window (column) of consecutive word vectors."""
+        n_windows = len(vectors) - self._width + 1
+        return self.filters @ np.vstack([vectors[n : n + n_windows].T for n in range(self._width)])
+
+    def _features(self, best: np.ndarray) -> np.ndarray:
+        return np.append(np.maximum(best + self.biases, 0), 1)
+
+    def _strongest(self, text: HashedText) -> tuple[np.ndarray, np.ndarray]:
+        """Each filter's strongest response to a text, and the codes of the words under it."""
+        filters, peaks, words = np.arange(len(self.filters)), [], []
+        for codes in self._strides(text):
+            responses = self._responses(self._embed(text.rows.take(codes, axis=1)))
+            places = responses.argmax(axis=1)
+            peaks.append(responses[filters, places])
+            words.append(codes[places[:, None] + np.arange(self._width)])
+        return np.max(peaks, axis=0), np.array(words)[np.argmax(peaks, axis=0), filters]
 
     def fit(
         self, texts: Sequence[HashedText], labels: np.ndarray, epochs: int = 5, min_steps: int = 400
@@ -139,7 +164,9 @@ class ConvNet:
 
     def _backward(self, text: HashedText, label: int, rate: float) -> list[np.ndarray]:
         """Move the embeddings for one text, and return the gradients of the other weights."""
-        words, vectors, features = self._forward(text)
+        best, words = self._strongest(text)
+        vectors = self._embed(text.rows[:, words]).reshape(self.filters.shape)
+        features = self._features(best)
         error = _sigmoid(features @ self.output) - label
         by_filter = error * self.output[:-1] * (features[:-1] > 0)
         if abs(error) > 1e-3:

@@ -99,7 +99,7 @@ def _train(sample: DataFrame) -> ConvNet:
 
 def _logit(network: Broadcast) -> Column:
     def logits(texts: pa.Array) -> pa.Array:
-        return pa.array(map(network.value.logit, hash_texts(texts)), pa.float64())
+        return pa.array(network.value.logits(hash_texts(texts)))
 
     return map_texts(logits, "double", "text")
 

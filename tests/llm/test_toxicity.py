@@ -76,8 +76,7 @@ def test_wider_filters_learn_word_order():
     texts = [text_with(n, ["blorg you", "you blorg"][label]) for n, label in enumerate(labels)]
     keys = hash_texts(texts_array(texts))
     network = ConvNet().fit(keys[:1000], labels[:1000])
-    hits = [(network.logit(words) > 0) == label for words, label in zip(keys[1000:], labels[1000:])]
-    assert np.mean(hits) >= 0.95
+    assert np.mean((network.logits(keys[1000:]) > 0) == labels[1000:]) >= 0.95
 
 
 def test_few_labels_carry_over_to_unseen_forms_of_a_short_stem():
@@ -89,7 +88,7 @@ def test_few_labels_carry_over_to_unseen_forms_of_a_short_stem():
     texts = [text_with(n, *forms(n) * label) for n, label in enumerate(labels.tolist())]
     hashed = hash_texts(texts_array(texts))
     network = ConvNet().fit(hashed[:100], labels[:100])
-    assert [network.logit(text) > 0 for text in hashed[100:]] == labels[100:].tolist()
+    assert (network.logits(hashed[100:]) > 0).tolist() == labels[100:].tolist()
 
 
 def test_each_language_gets_the_threshold_with_the_fewest_errors(spark):
