@@ -8,7 +8,7 @@ files are looked for in the folder that ``TOKENIZER_DIR`` names.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketmine.execution import Lookup, scratch_folder, spread, written_table
+from basketmine.execution import scratch_folder, spread
 from basketmine.llm import bpe
 from basketmine.llm.hash_forest import nearest_neighbours
 from basketmine.llm.packing import pack
@@ -48,12 +48,8 @@ def is_held_out() -> Column:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """A model trained on the documents that have a label and are not held out."""
-    docs = documents(spark, data_dir)
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
-    labels = Lookup.of(labels.select("doc_id", "toxic"))
-    labelled = labels.join_to(docs.select("doc_id", "text", "lang"), ["doc_id"])
-    # Fitting reads its rows three times, and a join that shuffles should not be repeated.
-    return ToxicityModel.fit(labelled if labels.fits_broadcast else written_table(labelled))
+    return ToxicityModel.fit(documents(spark, data_dir), labels)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

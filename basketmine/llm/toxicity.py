@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketmine.execution import Lookup
+from basketmine.execution import Lookup, materialize
 from basketmine.llm.convnet import ConvNet, hash_texts
 from basketmine.llm.tasks import map_texts, share, utf8
 
@@ -29,24 +29,41 @@ class ToxicityModel:
     thresholds: Lookup
 
     @classmethod
-    def fit(cls, labelled: DataFrame, sample_bytes: int = 32 << 20) -> "ToxicityModel":
-        """Learn from rows with ``text``, ``lang`` and ``toxic``; a label not 0 or 1 is ignored.
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, sample_bytes: int = 32 << 20
+    ) -> "ToxicityModel":
+        """Learn from the ``docs`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
         The network is fitted to a sample of distinct texts, at most half of ``sample_bytes`` per
-        label. All labelled rows outside the sample calibrate the thresholds. Without any labelled
-        row every text scores close to 0.
+        label. All labelled rows outside the sample calibrate the thresholds. A null id has no
+        label, and a repeated id has all of its labels. Without any labelled row every text scores
+        close to 0. However many labels there are, only the texts of the sample are shuffled.
         """
+        labels = labels.selectExpr("doc_id", "try_cast(toxic AS int) AS toxic")
+        labels = Lookup.of(labels.where("toxic IN (0, 1)"))
         # Copies of a text draw the same lot, so they never lie on both sides of a cut.
-        rows = labelled.where("int(toxic) IN (0, 1)").selectExpr(
+        rows = docs.selectExpr(
+            "doc_id",
             "text",
             "lang",
-            "int(toxic) AS toxic",
             f"pmod(xxhash64(coalesce(text, '')), {_LOTS}) AS lot",
+            "nvl(octet_length(text), 0) AS n_bytes",
         )
-        in_sample = _sample(rows, sample_bytes // 2)
-        network = share(_train(rows.where(in_sample)))
-        scored = rows.where(~in_sample).select("lang", "toxic", _logit(network).alias("logit"))
-        return cls(network, Lookup.of(calibrate(scored)))
+        entries = materialize(labels.join_to(rows.drop("text", "lang"), ["doc_id"]))
+        in_sample = _sample(entries, sample_bytes // 2)
+        chosen = entries.where(in_sample).groupBy("toxic", "lot")
+        chosen = chosen.agg(F.min("doc_id").alias("doc_id"))
+        network = share(_train(rows.join(F.broadcast(chosen), ["doc_id", "lot"])))
+
+        def scored(texts: DataFrame) -> DataFrame:
+            return texts.withColumn("logit", _logit(network)).drop("text")
+
+        def not_fitted(table: DataFrame) -> DataFrame:
+            return labels.join_to(table, ["doc_id"]).where(~in_sample)
+
+        # If the labels cannot come to the texts, the scores go to the labels.
+        rest = scored(not_fitted(rows)) if labels.fits_broadcast else not_fitted(scored(rows))
+        return cls(network, Lookup.of(calibrate(rest)))
 
     def classify(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``score`` from 0 to 1, ``threshold`` and ``rejected`` for every row.
@@ -74,9 +91,9 @@ class ToxicityModel:
 def _sample(rows: DataFrame, max_bytes: int) -> Column:
     """A condition that picks, per label, the lowest lots whose texts fit ``max_bytes``."""
     level = F.expr("floor(16 * log2(lot + 1))")
-    eligible = F.expr(f"lot % {_FOLDS} > 0 AND coalesce(octet_length(text), 0) <= {max_bytes // 8}")
+    eligible = F.expr(f"lot % {_FOLDS} > 0 AND n_bytes <= {max_bytes // 8}")
     # A text also costs a fixed amount, which bounds the number of rows as well.
-    texts = rows.where(eligible).selectExpr("toxic", "lot", "nvl(octet_length(text), 0) + 256 AS n")
+    texts = rows.where(eligible).selectExpr("toxic", "lot", "n_bytes + 256 AS n")
     sizes = texts.distinct().groupBy("toxic", level.alias("level")).agg(F.sum("n")).collect()
     used, last = [0, 0], [-1, -1]
     for label, number, size in sorted(sizes):

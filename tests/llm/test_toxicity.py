@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from basketmine.execution import constant_table
+from basketmine.execution import BROADCAST_BYTES, Lookup, constant_table
 from basketmine.llm.convnet import ConvNet, hash_texts
 from basketmine.llm.toxicity import ToxicityModel, calibrate
 from tests.helpers import assert_rows
@@ -28,15 +28,38 @@ def example(seed: int) -> tuple[str, int]:
     return text_with(seed, *random.Random(seed).sample(INSULTS, 2 * toxic)), toxic
 
 
-def labelled_table(spark, rows):
-    return with_clashing_columns(constant_table(spark, rows, "text string, toxic int, lang string"))
+def labelled_tables(spark, rows):
+    """Rows of text, label and language as documents and their labels."""
+    schema = "doc_id bigint, text string, toxic int, lang string"
+    table = constant_table(spark, [(n, *row) for n, row in enumerate(rows)], schema)
+    return with_clashing_columns(table.drop("toxic")), with_clashing_columns(table.drop("text"))
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def fitted(spark) -> ToxicityModel:
     rows = [(*example(seed), ["en", "de", None][seed % 3]) for seed in range(600)]
     odd = [(None, 0, "en"), ("", 0, None), ("blorg", None, "en"), ("an", 7, "en"), *rows[:5]]
-    return ToxicityModel.fit(labelled_table(spark, rows + odd), sample_bytes=300_000)
+    return ToxicityModel.fit(*labelled_tables(spark, rows + odd), sample_bytes=300_000)
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    return fitted(spark)
+
+
+def test_labels_too_many_to_broadcast_give_the_same_model_without_moving_texts(
+    spark, model, configure, monkeypatch
+):
+    def spy(lookup, facts, *arguments):
+        joined.update(facts.columns)
+        return join_to(lookup, facts, *arguments)
+
+    joined, join_to = set(), Lookup.join_to
+    monkeypatch.setattr(Lookup, "join_to", spy)
+    configure({BROADCAST_BYTES.key: -1})
+    other = fitted(spark)
+    assert "logit" in joined and "text" not in joined
+    assert np.array_equal(other.network.value.embeddings, model.network.value.embeddings)
+    assert dict(other.thresholds.rows.collect()) == dict(model.thresholds.rows.collect()) != {}
 
 
 def test_held_out_texts_are_classified(spark, model):
@@ -66,7 +89,7 @@ def test_odd_clean_rows_stay_with_all_their_columns(spark, model):
 
 
 def test_without_labels_nothing_is_rejected(spark):
-    model = ToxicityModel.fit(labelled_table(spark, []))
+    model = ToxicityModel.fit(*labelled_tables(spark, []))
     assert model.keep_clean(document_table(spark, [(1, "blorg")])).count() == 1
     assert model.classify(document_table(spark, [])).collect() == []
 
