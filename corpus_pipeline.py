@@ -12,7 +12,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketmine.execution import spread, written_table
+from basketmine.execution import constant_table, spread, written_table
 from basketmine.llm import queries
 from basketmine.llm.packing import pack
 from basketmine.llm.secret_examples import starter_findings
@@ -21,6 +21,7 @@ from basketmine.llm.simhash import drop_near_duplicates
 from basketmine.llm.token_counts import count_tokens
 from basketmine.llm.vocabularies import tokenizer_file
 from basketmine.session import build_session
+from basketmine.sources.folders import publishing
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,16 +55,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet under
-    ``spark.checkpoint.dir`` and read again as the next stage's input."""
+def stage_results(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
+    """The corpus's ``documents``, followed by what each stage made of them. Each result is written
+    as Parquet under ``spark.checkpoint.dir`` and read again as the next stage's input."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written_table(stage(spark, spread(docs, "doc_id"), sf_dir))
-    return docs
+    results = {"documents": docs}
+    for name, stage in STAGES:
+        docs = results[name] = written_table(stage(spark, spread(docs, "doc_id"), sf_dir))
+    return results
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to ``documents``, and return the batches."""
+    return stage_results(spark, sf_dir)["packing"]
+
+
+def publish(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Write what training needs to a new folder, which appears whole or not at all.
+
+    The token positions in ``batches.parquet`` refer to the masked texts in ``documents.parquet``.
+    ``stages.parquet`` has the number of rows at the start and after each stage.
+    """
+    with publishing(spark, output) as draft:
+        results = stage_results(spark, sf_dir)
+        results["secret_scans"].write.parquet(f"{draft}/documents.parquet")
+        results["packing"].write.parquet(f"{draft}/batches.parquet")
+        counts = [(step, name, rows.count()) for step, (name, rows) in enumerate(results.items())]
+        report = constant_table(spark, counts, "step int, stage string, n_rows bigint")
+        report.coalesce(1).write.parquet(f"{draft}/stages.parquet")
 
 
 if __name__ == "__main__":
     if len(sys.argv) != 3:
         sys.exit(__doc__)
-    run(build_session(), sys.argv[1]).write.parquet(sys.argv[2])
+    publish(build_session(), *sys.argv[1:])

@@ -57,6 +57,24 @@ def test_an_empty_corpus_gives_no_batches(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
 
 
+def test_the_published_batches_come_with_the_masked_texts_that_they_refer_to(spark, tmp_path):
+    clean, leak = prose(1, 50), prose(2, 50) + " password={} end"
+    rows = [(1, clean), (2, clean), (3, leak.format("c41f09be77d25a60e3"))]
+    folder, output = write_corpus(spark, tmp_path, rows, []), f"{tmp_path}/out"
+    corpus_pipeline.publish(spark, folder, output)
+
+    docs, batches, stages = (
+        queries.read_table(spark, output, name) for name in ("documents", "batches", "stages")
+    )
+    kept = [(1, clean), (3, leak.format("[SECRET]"))]
+    model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(queries.PIECE_MODEL))
+    assert_rows(docs.select("doc_id", "text"), kept)
+    assert_rows(batches.select("doc_id", "n_tokens"), [(n, len(model.encode(t))) for n, t in kept])
+    assert [row.n_rows for row in stages.orderBy("step").collect()] == [3, 3, 2, 2, 2]
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.publish(spark, folder, output)
+
+
 def test_held_out_labels_never_reach_the_classifier(spark, tmp_path):
     held_out = [n for n in range(300) if zlib.crc32(str(n).encode()) % 5 == 0]
     rows = [(n, example(n)[0]) for n in range(300)]
