@@ -40,6 +40,8 @@ BROADCAST_BYTES = Limit("spark.basketmine.broadcastBytes", 64 * 2**20)
 INLINE_ITEMS = Limit("spark.basketmine.inlineItems", 1024)
 # The most items, of baskets or of itemsets, that one task gathers before its work is split.
 TASK_ITEMS = Limit("spark.basketmine.taskItems", 16_000_000)
+# About the most items that one task sorts; a step with more gets more tasks.
+SORT_ITEMS = Limit("spark.basketmine.sortItems", 16_000_000)
 # The most rows of one key that a task joins, when the other side is too large to broadcast.
 KEY_ROWS = Limit("spark.basketmine.keyRows", 1_000_000)
 
@@ -120,6 +122,11 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(chosen or spark.sparkContext.defaultParallelism)
 
 
+def sorting_tasks(df: DataFrame, n_items: float) -> int:
+    """How many tasks share a sort of ``n_items`` items, so that no share grows with the data."""
+    return max(shuffle_partitions(df), math.ceil(n_items / SORT_ITEMS.of(df)))
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits; leave a large scan alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -51,16 +51,21 @@ def running_total(df: DataFrame, group: str, order: str, value: str) -> DataFram
     return offset.selectExpr(*df.columns, f"_before + {inside} AS so_far", "in_all")
 
 
-def neighbours(df: DataFrame, group: str, order: Sequence[str], value: str) -> DataFrame:
+def neighbours(
+    df: DataFrame, group: str, order: Sequence[str], value: str, n_slices: int | None = None
+) -> DataFrame:
     """The non-null ``value`` of every two consecutive rows of a group: ``earlier``, ``later``.
 
     Range partitioning cuts a hot group into slices of ordinary size. Rows are paired within each
     slice, and the last row of a slice with the first row of the next. ``order`` must have no ties.
+    A caller that knows the size of the rows can ask for ``n_slices``, each sorted by its own task.
     """
-    ranges = df.select(group, *order, value).repartitionByRange(group, *order)
+    ranged_by = [n_slices, group, *order] if n_slices else [group, *order]
+    ranges = df.select(group, *order, value).repartitionByRange(*ranged_by)
     rows = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    slices = rows.repartitionById(n_slices, "_slice") if n_slices else rows
     sort_key = ", ".join(order)
-    inside = rows.selectExpr(
+    inside = slices.selectExpr(
         f"{value} AS earlier",
         f"lead({value}) OVER (PARTITION BY {group}, _slice ORDER BY {sort_key}) AS later",
     )

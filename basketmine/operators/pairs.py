@@ -4,12 +4,13 @@ No basket is ever expanded into its pairs. The best sellers, which make up most
 are counted among themselves in a small matrix, where the baskets lie. The other items are dealt
 into *lanes*. A basket is sent once to each lane in which it has an item, and the lane's task sums
 up the companions of its own items. A very long basket is thus shared among all lanes, and pairs
-that are too rare never leave the task. Lanes multiply with the data; one that would still overload
-a task is cut into *tiles* by basket, and their counts are summed afterwards.
+that are too rare never leave the task. Lanes and tasks multiply with the data; a lane that would
+still overload a task is cut into *tiles* by basket, and their counts are summed afterwards.
 
 The operators here take one row per basket, with a ``basket_id``, integer items and no weight.
 """
 
+import math
 from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import accumulate, batched
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.execution import INLINE_ITEMS, TASK_ITEMS, Lookup, shuffle_partitions
+from basketmine.execution import INLINE_ITEMS, TASK_ITEMS, Lookup, shuffle_partitions, sorting_tasks
 from basketmine.functions.kernels import co_occurrences, indicator_matrix
 from basketmine.functions.sets import array_literal
 from basketmine.operators.baskets import item_type, relabel_baskets
@@ -30,6 +31,8 @@ _BEST_SELLERS = 128
 _WORTH_PRUNING = 0.05
 # Ids are reduced by a prime before they are dealt, so a regular spacing favours no lane.
 _LANE_PRIME = 8191
+# One task sends about as many items to the lanes as this many tasks receive, at most.
+_RECEIVERS_PER_SENDER = 4
 _BATCHES_PER_BLOCK = 32
 
 
@@ -111,11 +114,14 @@ def _lane_counts(
 ) -> DataFrame:
     """The counts of the pairs that are not of two best sellers; some below ``min_count`` too."""
     is_dealt = f"item NOT IN ({', '.join(map(str, best_sellers)) or 'NULL'})"
-    n_tiles = _tiles_per_lane(census.counts.where(is_dealt), census.n_mentions)
+    volumes = _lane_volumes(census.counts.where(is_dealt), census.n_mentions)
+    limit, n_tasks = TASK_ITEMS.of(baskets), sorting_tasks(baskets, sum(volumes))
+    n_tiles = [max(math.ceil(volume / limit), 1) for volume in volumes]
     n_lanes, first_tile = len(n_tiles), list(accumulate(n_tiles, initial=0))
     lanes = f"transform(filter(items, item -> {is_dealt}), item -> {_lane_sql(n_lanes)})"
     tiles = (
-        baskets.selectExpr("*", f"explode(array_distinct({lanes})) AS lane")
+        _among_senders(baskets.select("basket_id", "items"), n_tasks // _RECEIVERS_PER_SENDER)
+        .selectExpr("*", f"explode(array_distinct({lanes})) AS lane")
         .withColumn("n_tiles", F.get(array_literal(n_tiles, "int"), "lane"))
         .withColumn("first_tile", F.get(array_literal(first_tile, "int"), "lane"))
         .selectExpr("first_tile + pmod(hash(basket_id), n_tiles) AS tile", "items")
@@ -132,27 +138,35 @@ def _lane_counts(
             two_sided=two_sided,
         )
 
+    # A task sorts all of its tiles before it counts the first.
     pairs = (
-        tiles.repartitionById(shuffle_partitions(baskets), "tile")
+        tiles.repartitionById(n_tasks, "tile")
         .groupBy("tile")
         .applyInArrow(count_tile, _pair_schema(baskets))
     )
-    return _summed(pairs) if max(n_tiles) > 1 else pairs
+    return _summed(pairs.repartition(n_tasks, "item_a", "item_b")) if max(n_tiles) > 1 else pairs
+
+
+def _among_senders(baskets: DataFrame, n_senders: int) -> DataFrame:
+    """Cut large splits down, since a task buffers all the copies of baskets that it sends."""
+    if n_senders <= shuffle_partitions(baskets) or n_senders <= baskets.rdd.getNumPartitions():
+        return baskets
+    return baskets.repartition(n_senders, "basket_id")
 
 
 def _lane_sql(n_lanes: int) -> str:
     return f"int(pmod(item, {_LANE_PRIME})) % {n_lanes}"
 
 
-def _tiles_per_lane(dealt: DataFrame, n_mentions: float) -> list[int]:
-    """Enough lanes and tiles for the ``dealt`` items that no task gathers more than its limit."""
+def _lane_volumes(dealt: DataFrame, n_mentions: float) -> list[float]:
+    """The most items that each lane receives, with enough lanes for most of them to fit a task."""
     partitions, limit = shuffle_partitions(dealt), TASK_ITEMS.of(dealt)
     if n_mentions <= limit:
-        return [1] * min(partitions, _LANE_PRIME)
+        return [n_mentions] * min(partitions, _LANE_PRIME)
     (volume,) = dealt.selectExpr("coalesce(sum(volume), 0)").first()
     n_lanes = min(max(partitions, int(2 * volume / limit)), _LANE_PRIME)
     volumes = dict(dealt.groupBy(F.expr(_lane_sql(n_lanes))).sum("volume").collect())
-    return [int(min(volumes.get(lane, 0), n_mentions) / limit) + 1 for lane in range(n_lanes)]
+    return [min(volumes.get(lane, 0), n_mentions) for lane in range(n_lanes)]
 
 
 def _pair_schema(baskets: DataFrame) -> str:

@@ -4,7 +4,7 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.execution import Lookup, materialize, measure, shuffle_partitions
+from basketmine.execution import Lookup, materialize, measure, shuffle_partitions, sorting_tasks
 from basketmine.functions.sets import all_but_last
 from basketmine.functions.thresholds import support_count
 from basketmine.operators.baskets import item_type
@@ -87,7 +87,10 @@ def next_visit_rules(baskets: DataFrame, min_support: float, min_count: int = 1)
     transitions, the ``confidence`` to those that start with the item.
     """
     known = baskets.where("shopper_id IS NOT NULL AND bought_at IS NOT NULL")
-    transitions = neighbours(known, "shopper_id", ["bought_at", "basket_id"], "items")
+    # A basket is in two transitions, and even an empty one takes room.
+    (n_items,) = known.selectExpr("2 * coalesce(sum(size(items) + 1), 0)").first()
+    n_slices = sorting_tasks(known, n_items)
+    transitions = neighbours(known, "shopper_id", ["bought_at", "basket_id"], "items", n_slices)
     # A transition is counted as one basket of codes, whose last bit marks the later visit's items.
     codes = "concat(transform(earlier, item -> 2L * item), transform(later, item -> 2L * item + 1))"
     coded = materialize(
