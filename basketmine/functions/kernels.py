@@ -353,6 +353,7 @@ def co_occurrences(
     is_own: Callable[[np.ndarray], np.ndarray] | None = None,
     followers: pa.Array | None = None,
     two_sided: bool = False,
+    mirrored: bool = False,
 ) -> Iterator[pa.RecordBatch]:
     """Count pairs of integer items as a sparse matrix product, a few of its rows at a time.
 
@@ -360,6 +361,9 @@ def co_occurrences(
     leave the task. A pair belongs to its smaller item, unless that is one of the ``followers``,
     which own no pair. Only the pairs of the items that ``is_own`` picks are counted, and if
     ``two_sided`` only those of an even and an odd item.
+
+    If ``mirrored``, a picked item is ``item_a`` to all its companions, and ``item_b`` to those
+    that are followers.
     """
     # Items are coded so that the owner of a pair has the smaller code.
     followers = followers.to_numpy() if followers else np.empty(0, np.int8)
@@ -386,10 +390,16 @@ def co_occurrences(
     for chunk_owners, chunk_rows in zip(np.split(owners, cuts), np.split(rows, cuts)):
         owner = np.repeat(chunk_owners, sizes[chunk_rows])
         other = coded_baskets.take(chunk_rows).flatten().to_numpy()
-        cells, freq = np.unique((owner * len(items) + other)[owner < other], return_counts=True)
-        a, b = (items[side] for side in np.divmod(cells[freq >= min_count], len(items)))
-        pairs = {"item_a": np.minimum(a, b), "item_b": np.maximum(a, b)}
-        yield pa.record_batch({**pairs, "freq": freq[freq >= min_count]})
+        is_counted = owner != other if mirrored else owner < other
+        cells, freq = np.unique((owner * len(items) + other)[is_counted], return_counts=True)
+        owner, other = np.divmod(cells[freq >= min_count], len(items))
+        a, b, freq = items[owner], items[other], freq[freq >= min_count]
+        if mirrored:
+            back = other >= len(leaders)
+            a, b, freq = np.append(a, b[back]), np.append(b, a[back]), np.append(freq, freq[back])
+        else:
+            a, b = np.minimum(a, b), np.maximum(a, b)
+        yield pa.record_batch({"item_a": a, "item_b": b, "freq": freq})
 
 
 def indicator_matrix(baskets: pa.ListArray, items: pa.Array) -> np.ndarray:

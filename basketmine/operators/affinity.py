@@ -13,13 +13,13 @@ from basketmine.operators.components import connected_components
 from basketmine.operators.counting import count_itemsets
 from basketmine.operators.items import Census
 from basketmine.operators.ordering import top_per_group
-from basketmine.operators.pairs import both_ways, pair_counts, with_item_counts
+from basketmine.operators.pairs import pair_counts, with_item_counts
 
 
 def bought_together(baskets: DataFrame, n: int, min_count: int) -> DataFrame:
     """Each ``item``'s ``n`` most common companions by ``place``, with confidence and lift."""
     census = Census.of(baskets)
-    companions = both_ways(pair_counts(baskets, min_count, census))
+    companions = pair_counts(baskets, min_count, census, mirrored=True)
     best = top_per_group(companions, "item_a", "freq DESC, item_b", n)
     return with_item_counts(best, census.counts).selectExpr(
         "item_a AS item",

@@ -37,12 +37,19 @@ _BATCHES_PER_BLOCK = 32
 
 
 def pair_counts(
-    baskets: DataFrame, min_count: int = 1, census: Census | None = None, two_sided: bool = False
+    baskets: DataFrame,
+    min_count: int = 1,
+    census: Census | None = None,
+    two_sided: bool = False,
+    mirrored: bool = False,
 ) -> DataFrame:
     """The pairs ``item_a < item_b`` that share ``min_count`` baskets or more, with that ``freq``.
 
     If ``two_sided``, only the pairs of an even and an odd item are counted. A caller that has the
     baskets' ``census`` saves a pass by handing it over.
+
+    If ``mirrored``, each pair comes in both orders. Unlike with :func:`both_ways`, all rows of an
+    ``item_a`` that is no best seller come from one task, which can drop all but the best of them.
     """
     census = census or Census.of(baskets)
     counts = frequent_items(census.counts, min_count)
@@ -50,8 +57,8 @@ def pair_counts(
     dense = _dense_counts(baskets, best_sellers.sort(), two_sided)
     if min_count > 1 and _rare_share(census, min_count) >= _WORTH_PRUNING:
         baskets = relabel_baskets(baskets, counts.selectExpr("item", "array(item) AS labels"))
-    sparse = _lane_counts(baskets, census, best_sellers, min_count, two_sided)
-    return dense.union(sparse).where(f"freq >= {min_count}")
+    sparse = _lane_counts(baskets, census, best_sellers, min_count, two_sided, mirrored)
+    return (both_ways(dense) if mirrored else dense).union(sparse).where(f"freq >= {min_count}")
 
 
 def _rare_share(census: Census, min_count: int) -> float:
@@ -110,7 +117,12 @@ def with_item_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _lane_counts(
-    baskets: DataFrame, census: Census, best_sellers: pa.Array, min_count: int, two_sided: bool
+    baskets: DataFrame,
+    census: Census,
+    best_sellers: pa.Array,
+    min_count: int,
+    two_sided: bool,
+    mirrored: bool,
 ) -> DataFrame:
     """The counts of the pairs that are not of two best sellers; some below ``min_count`` too."""
     is_dealt = f"item NOT IN ({', '.join(map(str, best_sellers)) or 'NULL'})"
@@ -136,6 +148,7 @@ def _lane_counts(
             is_own=lambda items: items % _LANE_PRIME % n_lanes == lane,
             followers=best_sellers,
             two_sided=two_sided,
+            mirrored=mirrored,
         )
 
     # A task sorts all of its tiles before it counts the first.
@@ -144,7 +157,8 @@ def _lane_counts(
         .groupBy("tile")
         .applyInArrow(count_tile, _pair_schema(baskets))
     )
-    return _summed(pairs.repartition(n_tasks, "item_a", "item_b")) if max(n_tiles) > 1 else pairs
+    keys = ["item_a"] if mirrored else ["item_a", "item_b"]
+    return _summed(pairs.repartition(n_tasks, *keys)) if max(n_tiles) > 1 else pairs
 
 
 def _among_senders(baskets: DataFrame, n_senders: int) -> DataFrame:

@@ -7,7 +7,8 @@ from itertools import combinations, pairwise, product
 import pytest
 
 from basketmine.execution import INLINE_ITEMS, SORT_ITEMS, TASK_ITEMS, materialize
-from basketmine.operators import sequences
+from basketmine.operators import affinity, sequences
+from basketmine.operators.ordering import top_per_group
 from basketmine.operators.pairs import pair_counts
 from tests.helpers import assert_rows, basket_table
 
@@ -51,3 +52,34 @@ def test_visits_are_ordered_by_as_many_tasks_as_they_need(spark, configure, monk
     assert_rows(found, [(*pair, n) for pair, n in counts.items()])
     (transitions,) = stored
     assert max(rows_per_task(transitions)) < 150
+
+
+@pytest.mark.parametrize("task_items", [1500, 150], ids=["whole_lanes", "split_lanes"])
+def test_the_companions_of_an_item_meet_in_one_of_many_tasks(
+    spark, configure, monkeypatch, task_items
+):
+    configure({TASK_ITEMS.key: task_items, SORT_ITEMS.key: 1000, INLINE_ITEMS.key: 2})
+    ranked = []
+
+    def rank(df, *arguments):
+        ranked.append(materialize(df))
+        return top_per_group(ranked[-1], *arguments)
+
+    monkeypatch.setattr(affinity, "top_per_group", rank)
+    baskets = even_baskets(600)
+    companions = {item: [] for item in range(400)}
+    for (a, b), n in pairs_in(baskets).items():
+        if n >= 2:
+            companions[a].append((-n, b))
+            companions[b].append((-n, a))
+    expected = [
+        (item, place, other, -n)
+        for item, others in companions.items()
+        for place, (n, other) in enumerate(sorted(others)[:3], 1)
+    ]
+    found = affinity.bought_together(basket_table(spark, baskets), n=3, min_count=2)
+    assert_rows(found.drop("confidence", "lift"), expected)
+    (pairs,) = ranked
+    assert max(rows_per_task(pairs)) < pairs.count() / 16
+    homes = pairs.selectExpr("item_a", "spark_partition_id()").distinct()
+    assert homes.groupBy("item_a").count().where("count > 1").count() == 2
