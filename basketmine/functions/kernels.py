@@ -21,6 +21,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Working arrays are cut to about this many 64-bit words.
 _WORKING_WORDS = 1 << 20
+# Baskets are indexed for pair counting in runs of about this many items.
+_RUN_ITEMS = 1 << 18
 
 
 def _lengths(lists: pa.ListArray) -> np.ndarray:
@@ -347,8 +349,40 @@ def cart_bitmaps(
     return bits
 
 
+class _BasketRun:
+    """Consecutive baskets of coded items, with the mentions of the owners sorted by owner.
+
+    It keeps 32-bit numbers per item; the wider arrays that sorting needs go before the next run.
+    """
+
+    def __init__(
+        self,
+        codes: np.ndarray,
+        lengths: np.ndarray,
+        items: np.ndarray,
+        is_owner: np.ndarray,
+        two_sided: bool,
+    ):
+        # Each basket has two lists, one per side. Without sides, the first holds all of its items.
+        homes = 2 * np.repeat(np.arange(len(lengths)), lengths) + (items[codes] & two_sided)
+        self.n_items, self.sizes = len(items), np.bincount(homes, minlength=2 * len(lengths))
+        members = codes[homes.argsort(kind="stable")] if two_sided else codes
+        self.lists = pa.LargeListArray.from_arrays(np.append(0, self.sizes.cumsum()), members)
+        mentions = np.flatnonzero(is_owner[codes])
+        mentions = mentions[codes[mentions].argsort()]
+        self.owners, self.rows = codes[mentions], (homes[mentions] ^ two_sided).astype(np.int32)
+
+    def cells(self, owner_range: tuple[int, int], mirrored: bool) -> np.ndarray:
+        """``owner * n_items + other`` for each meeting that an owner in the range counts."""
+        chunk = slice(*self.owners.searchsorted(np.array(owner_range, self.owners.dtype)))
+        rows, cell_type = self.rows[chunk], np.uint32 if self.n_items < 1 << 16 else np.int64
+        owner = np.repeat(self.owners[chunk].astype(cell_type), self.sizes[rows])
+        other = self.lists.take(rows).flatten().to_numpy().astype(cell_type)
+        return (owner * self.n_items + other)[owner != other if mirrored else owner < other]
+
+
 def co_occurrences(
-    baskets: pa.ListArray,
+    baskets: pa.ListArray | pa.ChunkedArray,
     min_count: int,
     is_own: Callable[[np.ndarray], np.ndarray] | None = None,
     followers: pa.Array | None = None,
@@ -367,31 +401,28 @@ def co_occurrences(
     """
     # Items are coded so that the owner of a pair has the smaller code.
     followers = followers.to_numpy() if followers else np.empty(0, np.int8)
-    leaders = np.setdiff1d(baskets.flatten().unique().to_numpy(), followers)
+    mentioned = pc.list_flatten(baskets)
+    seen, n_seen = (column.to_numpy() for column in mentioned.value_counts().flatten())
+    leaders = np.setdiff1d(seen, followers)
     items = np.concatenate([leaders, followers])
-    codes = _codes(baskets, pa.array(items))
-    # Each basket has two lists, one per side. Without sides, the first holds all of its items.
-    homes = 2 * row_numbers(baskets) + (items[codes] & two_sided)
-    sizes = np.bincount(homes, minlength=2 * len(baskets))
-    members = codes[homes.argsort(kind="stable")] if two_sided else codes
-    coded_baskets = pa.LargeListArray.from_arrays(np.append(0, sizes.cumsum()), members)
-
-    # The mentions of the owners that can reach the threshold, sorted by owner.
     is_owner = np.zeros(len(items), bool)
     is_owner[: len(leaders)] = is_own(leaders) if is_own else True
-    is_owner &= np.bincount(codes, minlength=len(items)) >= min_count
-    mentions = np.flatnonzero(is_owner[codes])
-    mentions = mentions[codes[mentions].argsort()]
-    owners, rows = codes[mentions], homes[mentions] ^ two_sided
+    is_owner &= np.isin(items, seen[n_seen >= min_count])
+
+    codes = pc.index_in(mentioned, pa.array(items)).to_numpy()
+    lengths = pc.list_value_length(baskets).fill_null(0).to_numpy()
+    starts = lengths.cumsum() - lengths
+    cuts = np.flatnonzero(np.diff(starts // _RUN_ITEMS)) + 1
+    runs, volumes = [], np.zeros(len(items), np.int64)
+    for run_codes, run_lengths in zip(np.split(codes, starts[cuts]), np.split(lengths, cuts)):
+        runs.append(run := _BasketRun(run_codes, run_lengths, items, is_owner, two_sided))
+        np.add.at(volumes, run.owners, run.sizes[run.rows])
 
     # A chunk holds whole owners, so its counts are final.
-    chunk_of_owner = np.bincount(owners, sizes[rows]).cumsum() // _WORKING_WORDS
-    cuts = np.flatnonzero(np.diff(chunk_of_owner[owners])) + 1
-    for chunk_owners, chunk_rows in zip(np.split(owners, cuts), np.split(rows, cuts)):
-        owner = np.repeat(chunk_owners, sizes[chunk_rows])
-        other = coded_baskets.take(chunk_rows).flatten().to_numpy()
-        is_counted = owner != other if mirrored else owner < other
-        cells, freq = np.unique((owner * len(items) + other)[is_counted], return_counts=True)
+    bounds = np.flatnonzero(np.diff(volumes.cumsum() // _WORKING_WORDS)) + 1
+    for chunk in itertools.pairwise([0, *bounds, len(items)]):
+        cells = np.concatenate([run.cells(chunk, mirrored) for run in runs])
+        cells, freq = np.unique(cells, return_counts=True)
         owner, other = np.divmod(cells[freq >= min_count], len(items))
         a, b, freq = items[owner], items[other], freq[freq >= min_count]
         if mirrored:

@@ -13,7 +13,7 @@ The operators here take one row per basket, with a ``basket_id``, integer items
 import math
 from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import accumulate, batched
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,9 @@ _WORTH_PRUNING = 0.05
 _LANE_PRIME = 8191
 # One task sends about as many items to the lanes as this many tasks receive, at most.
 _RECEIVERS_PER_SENDER = 4
+# A block of lossy counting ends with the batch that reaches either size.
 _BATCHES_PER_BLOCK = 32
+_ITEMS_PER_BLOCK = 8_000_000
 
 
 def pair_counts(
@@ -89,13 +91,23 @@ def approx_heavy_pairs(baskets: DataFrame, min_support: float, error: float) ->
     """The pairs that may reach ``min_support``, with counts at most ``error * N`` too low.
 
     Each block of baskets forgets the pairs in no more than a share ``error`` of its rows (lossy
-    counting; Manku and Motwani, 2002), so baskets are not shuffled and few counts are.
+    counting; Manku and Motwani, 2002), so baskets are not shuffled and few counts are. A task
+    holds one block at a time, and long baskets make for blocks of fewer rows.
     """
 
+    def count_block(items: pa.ChunkedArray) -> Iterator[pa.RecordBatch]:
+        return co_occurrences(items, int(error * len(items)) + 1)
+
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in batched(batches, _BATCHES_PER_BLOCK):
-            items = pa.concat_batches(block)["items"]
-            yield from co_occurrences(items, int(error * len(items)) + 1)
+        block, n_items = [], 0
+        for batch in batches:
+            block.append(batch["items"])
+            n_items += len(batch["items"].flatten())
+            if len(block) == _BATCHES_PER_BLOCK or n_items >= _ITEMS_PER_BLOCK:
+                yield from count_block(pa.chunked_array(block))
+                block, n_items = [], 0
+        if block:
+            yield from count_block(pa.chunked_array(block))
 
     estimates = _summed(baskets.select("items").mapInArrow(count_blocks, _pair_schema(baskets)))
     return estimates.where(F.col("freq") >= (min_support - error) * baskets.count())
@@ -140,7 +152,7 @@ def _lane_counts(
     )
 
     def count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.concat_batches(list(batches))
+        tile = pa.Table.from_batches(batches)
         lane = bisect_right(first_tile, tile["tile"][0].as_py()) - 1
         return co_occurrences(
             tile["items"],

@@ -1,15 +1,19 @@
 """What one task holds must not grow with the data."""
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations, pairwise, product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from basketmine.execution import INLINE_ITEMS, SORT_ITEMS, TASK_ITEMS, materialize
+from basketmine.functions.kernels import co_occurrences
 from basketmine.operators import affinity, sequences
 from basketmine.operators.ordering import top_per_group
-from basketmine.operators.pairs import pair_counts
+from basketmine.operators.pairs import approx_heavy_pairs, pair_counts
 from tests.helpers import assert_rows, basket_table
 
 
@@ -83,3 +87,47 @@ def test_the_companions_of_an_item_meet_in_one_of_many_tasks(
     assert max(rows_per_task(pairs)) < pairs.count() / 16
     homes = pairs.selectExpr("item_a", "spark_partition_id()").distinct()
     assert homes.groupBy("item_a").count().where("count > 1").count() == 2
+
+
+def counted(batches):
+    rows = [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
+    counts = {(a, b): freq for a, b, freq in rows}
+    assert len(counts) == len(rows)
+    return counts
+
+
+@pytest.mark.parametrize("two_sided", [False, True])
+def test_a_block_with_a_best_seller_is_counted_in_few_bytes_per_item(two_sided):
+    baskets = [[-1, *basket] for basket in even_baskets(100, size=9)]
+    block = pa.array(baskets, pa.list_(pa.int32())).take(np.arange(300_000) % 100)
+    tracemalloc.start()
+    try:
+        found = counted(co_occurrences(block, 1, two_sided=two_sided))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    counts = pairs_in(baskets).items()
+    assert found == {pair: 3000 * n for pair, n in counts if sum(pair) % 2 or not two_sided}
+    assert peak < 32 * len(block.flatten())
+
+
+@pytest.mark.parametrize("n_items", [65_534, 65_536, 70_000])
+def test_pairs_of_a_range_around_the_end_of_32_bit_cells(n_items):
+    baskets = [[item, item + 1] for item in range(0, n_items, 2)]
+    assert counted(co_occurrences(pa.array(baskets), 1)) == pairs_in(baskets)
+
+
+def test_long_baskets_make_blocks_of_fewer_rows(spark, configure, monkeypatch):
+    def count_if_small(block, min_count):
+        if len(block) > 30:
+            raise MemoryError("the block is too large")
+        return co_occurrences(block, min_count)
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 10})
+    monkeypatch.setattr("basketmine.operators.pairs._ITEMS_PER_BLOCK", 600)
+    monkeypatch.setattr("basketmine.operators.pairs.co_occurrences", count_if_small)
+    baskets = even_baskets(200, n_items=50, size=20)
+    estimates = approx_heavy_pairs(basket_table(spark, baskets).coalesce(1), 0.2, 0.05)
+    found, counts = counted(estimates.toArrow().to_batches()), pairs_in(baskets)
+    assert found and found.keys() >= {pair for pair, n in counts.items() if n >= 40}
+    assert all(counts[pair] >= 30 and 0 <= counts[pair] - n <= 10 for pair, n in found.items())
