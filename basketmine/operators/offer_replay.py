Pass on only the rows that decide an outcome in offer_replay_job

Symptom: offer_replay_job sorted and shuffled a row for nearly every offer, add and purchase, though most were repeats or concerned items never offered to that cart.
Evidence: on 3 million events the replay stage shuffled 2,396,307 rows (81 MB) for 610,094 results, and its sort took 84 MB per task.
Fix: each block of events reports a rule's first offer to a cart, and only the adds and purchases that can follow an offer.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1902 -> 735 s, shuffle 1.52 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 131 -> 33 s, peak JVM execution memory of a task 839 -> 302 MB; at 6 GB of input CPU 10336 -> 3410 s, shuffle 9.37 -> 5.26 GB, spill 7.76 -> 2.01 GB, read 4.78 -> 4.75 GB, longest task 796 -> 195 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1632 -> 925 s, shuffle 1.46 -> 0.82 GB, spill 0.19 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 110 -> 37 s, peak JVM execution memory of a task 805 -> 302 MB.

@@ -27,10 +27,10 @@ def replay_offers(events: DataFrame, rules: DataFrame) -> DataFrame:
     tells whether a later event adds the item, ``was_bought`` whether a later checkout holds it.
     Rules beyond the broadcast limit are replayed slice by slice, and the best per event is kept.
     """
-    log = _with_openings(item_moves(events))
-    replays = [_replay(log, RuleSet(part)) for part in Lookup.of(rules).slices()]
-    found = union_all(replays)
-    if len(replays) > 1:
+    log, parts = _with_openings(item_moves(events)), Lookup.of(rules).slices()
+    is_contested = len(parts) > 1
+    found = union_all(_replay(log, RuleSet(part), is_contested) for part in parts)
+    if is_contested:
         contest = "PARTITION BY event_id, role ORDER BY confidence DESC, item, rule_id"
         found = found.selectExpr("*", f"rank() OVER ({contest}) AS place")
         found = found.where("role != 'offer' OR place = 1")
@@ -74,10 +74,12 @@ def _with_openings(moves: DataFrame) -> DataFrame:
     return log.withColumn("event_at", F.unix_micros("event_at"))
 
 
-def _replay(log: DataFrame, rules: RuleSet) -> DataFrame:
-    """A row for each event's best offer, each add and each item of a checkout, by ``role``.
+def _replay(log: DataFrame, rules: RuleSet, is_contested: bool) -> DataFrame:
+    """The offers, adds and items of checkouts that can decide an outcome, by ``role``.
 
-    Items that the rules never offer are left out, and so are most repeated purchases of a cart.
+    Within a block of events, only a rule's first offer to a cart is reported, unless it
+    ``is_contested`` by other rules that may beat it. Adds and purchases are reported for the items
+    offered to their cart, and for the block's first cart, which may have had offers before.
     """
     shared = rules.best_first
 
@@ -95,6 +97,10 @@ def _replay(log: DataFrame, rules: RuleSet) -> DataFrame:
             roles = pa.repeat(role, len(slots))
             return pa.table([*place.columns, roles, items.take(codes), *offer.columns], names)
 
+        def outcomes(role: str, slots: np.ndarray, codes: np.ndarray) -> pa.Table:
+            matters = (starts[slots] == 0) | np.isin(starts[slots] * len(items) + codes, offers)
+            return found(role, slots[matters], codes[matters])
+
         targets = codes_of(consequents)
         offered = np.unique(targets)
         for events in (batch[block] for batch in batches for block in matcher.blocks(len(batch))):
@@ -110,14 +116,19 @@ def _replay(log: DataFrame, rules: RuleSet) -> DataFrame:
                 len(items),
             )
             fired, slots = set_bits(first_rules(matcher.holders(bits) & ~bits[targets]))
+            starts = carts.searchsorted(carts)
+            if not is_contested:
+                is_first = np.diff(fired * len(events) + starts[slots], prepend=-1) != 0
+                fired, slots = fired[is_first], slots[is_first]
+            offers = starts[slots] * len(items) + targets[fired]
             adds = np.flatnonzero(is_add & np.isin(codes, offered))
             checkouts = np.pad(np.asarray(events["is_checkout"]), (0, 64 - len(events) % 64))
             checkouts = np.packbits(checkouts, bitorder="little").view("<u8")
             bought, at = set_bits(bits[offered] & checkouts)
-            is_last = np.diff(bought * len(events) + carts.searchsorted(carts[at]), append=-1) != 0
+            is_last = np.diff(bought * len(events) + starts[at], append=-1) != 0
             yield from found("offer", slots, targets[fired], fired).to_batches()
-            yield from found("add", adds, codes[adds]).to_batches()
-            yield from found("purchase", at[is_last], offered[bought[is_last]]).to_batches()
+            yield from outcomes("add", adds, codes[adds]).to_batches()
+            yield from outcomes("purchase", at[is_last], offered[bought[is_last]]).to_batches()
             word, bit = divmod(len(events) - 1, 64)
             cart, held = carts[-1], np.flatnonzero(bits[:, word] >> bit & 1)
 
