Hand empty arrays instead of nulls to Python in offer_replay_job

Symptom: the replay stage of offer_replay_job spent 54 s of JVM CPU on 3 million events, though the JVM only passes them on.
Evidence: stack samples of a small reproduction sat in Arrow's ListVector.setValueCount, which Spark calls for every row and which walks all null arrays since the last filled one; the opening column was null on nearly every row.
Fix: rows without an opening carry an empty array, which the replay reads the same way.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1902 -> 735 s, shuffle 1.52 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 131 -> 33 s, peak JVM execution memory of a task 839 -> 302 MB; at 6 GB of input CPU 10336 -> 3410 s, shuffle 9.37 -> 5.26 GB, spill 7.76 -> 2.01 GB, read 4.78 -> 4.75 GB, longest task 796 -> 195 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1632 -> 925 s, shuffle 1.46 -> 0.82 GB, spill 0.19 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 110 -> 37 s, peak JVM execution memory of a task 805 -> 302 MB.

@@ -70,7 +70,9 @@ def _with_openings(moves: DataFrame) -> DataFrame:
     log = openings.join_to(rows, ["row"], "left")
     if not openings.fits_broadcast:
         log = log.repartitionById(partitions, "task").sortWithinPartitions("row")
-    log = log.select("cart_id", "move.*", "item", "is_checkout", "opening")
+    # Spark's Arrow writer takes quadratic time over a run of null arrays, but not of empty ones.
+    opening = "coalesce(opening, array()) AS opening"
+    log = log.selectExpr("cart_id", "move.*", "item", "is_checkout", opening)
     return log.withColumn("event_at", F.unix_micros("event_at"))
 
 

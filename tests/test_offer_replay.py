@@ -81,3 +81,16 @@ def test_only_what_decides_an_outcome_leaves_the_replay(spark, monkeypatch):
     events = [(20 * c + n, c, *step, n) for c in range(200) for n, step in enumerate(steps)]
     assert_rows(replayed(spark, events, rules), one_by_one(events, rules))
     assert reported[0].count() < 400
+
+
+def test_no_null_arrays_are_handed_to_python(spark, monkeypatch, any_plan):
+    logs, replay = [], offer_replay._replay
+
+    def record(log, *arguments):
+        logs.append(log)
+        return replay(log, *arguments)
+
+    monkeypatch.setattr(offer_replay, "_replay", record)
+    events, rules = [(n, n // 50, "add", n % 9, n) for n in range(100)], [([0, 1], 8, 0.5)]
+    assert_rows(replayed(spark, events, rules), one_by_one(events, rules))
+    assert logs[0].where("opening IS NULL").isEmpty()
