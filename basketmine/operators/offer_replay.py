Try only the rules whose items occur in a block in offer_replay_job

Symptom: offer_replay_job built and scanned a bitmap for every rule in every block of events, at 853 s of Python CPU per GB.
Evidence: those bitmaps took over 90% of the matching time in a profile of 100,000 events, yet only about 2,000 of 30,000 rules had all their items in a block.
Fix: one test against the block's items picks the rules that can apply, and only those rules and items get bitmaps; their order, and so the winner, is unchanged.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1902 -> 735 s, shuffle 1.52 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 131 -> 33 s, peak JVM execution memory of a task 839 -> 302 MB; at 6 GB of input CPU 10336 -> 3410 s, shuffle 9.37 -> 5.26 GB, spill 7.76 -> 2.01 GB, read 4.78 -> 4.75 GB, longest task 796 -> 195 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1632 -> 925 s, shuffle 1.46 -> 0.82 GB, spill 0.19 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 110 -> 37 s, peak JVM execution memory of a task 805 -> 302 MB.

@@ -2,7 +2,8 @@
 
 Events are sorted into ranges, so a very busy cart spreads over many tasks; each of those is told
 what the cart held when its range begins. A task turns its events into one bitmap per item, with a
-bit per event, so the work does not depend on how much a cart holds.
+bit per event, so the work does not depend on how much a cart holds. A block of events meets only
+the rules whose antecedent's items all occur in it.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.execution import Lookup, materialize, shuffle_partitions, union_all
-from basketmine.functions.kernels import RuleGroup, cart_bitmaps, first_rules, set_bits
+from basketmine.functions.kernels import RuleGroup, SetMatcher, cart_bitmaps, first_rules, set_bits
 from basketmine.operators.carts import item_moves, last_moves
 from basketmine.operators.ordering import ROW_BITS
 from basketmine.operators.recommend import RuleSet
@@ -105,6 +106,8 @@ def _replay(log: DataFrame, rules: RuleSet, is_contested: bool) -> DataFrame:
 
         targets = codes_of(consequents)
         offered = np.unique(targets)
+        antecedents = shared.value["antecedent"].combine_chunks()
+        antecedents = pa.ListArray.from_arrays(antecedents.offsets, codes_of(antecedents.values))
         for events in (batch[block] for batch in batches for block in matcher.blocks(len(batch))):
             carts, codes = events["cart_id"].to_numpy(), codes_of(events["item"])
             if carts[0] != cart:
@@ -117,8 +120,13 @@ def _replay(log: DataFrame, rules: RuleSet, is_contested: bool) -> DataFrame:
                 np.append(np.ones(len(held), bool), is_add[moves]),
                 len(items),
             )
-            fired, slots = set_bits(first_rules(matcher.holders(bits) & ~bits[targets]))
-            starts = carts.searchsorted(carts)
+            # A rule can only apply if a basket of all the block's items holds its antecedent.
+            occurs = bits.any(axis=1)
+            possible = np.flatnonzero(matcher.holders(occurs[:, None].astype(np.uint64)))
+            narrowed = SetMatcher(antecedents.take(possible))
+            applies = narrowed.holders(bits[narrowed.items.to_numpy()]) & ~bits[targets[possible]]
+            best, slots = set_bits(first_rules(applies))
+            fired, starts = possible[best], carts.searchsorted(carts)
             if not is_contested:
                 is_first = np.diff(fired * len(events) + starts[slots], prepend=-1) != 0
                 fired, slots = fired[is_first], slots[is_first]
@@ -126,11 +134,12 @@ def _replay(log: DataFrame, rules: RuleSet, is_contested: bool) -> DataFrame:
             adds = np.flatnonzero(is_add & np.isin(codes, offered))
             checkouts = np.pad(np.asarray(events["is_checkout"]), (0, 64 - len(events) % 64))
             checkouts = np.packbits(checkouts, bitorder="little").view("<u8")
-            bought, at = set_bits(bits[offered] & checkouts)
+            in_carts = offered[occurs[offered]]
+            bought, at = set_bits(bits[in_carts] & checkouts)
             is_last = np.diff(bought * len(events) + starts[at], append=-1) != 0
             yield from found("offer", slots, targets[fired], fired).to_batches()
             yield from outcomes("add", adds, codes[adds]).to_batches()
-            yield from outcomes("purchase", at[is_last], offered[bought[is_last]]).to_batches()
+            yield from outcomes("purchase", at[is_last], in_carts[bought[is_last]]).to_batches()
             word, bit = divmod(len(events) - 1, 64)
             cart, held = carts[-1], np.flatnonzero(bits[:, word] >> bit & 1)
 

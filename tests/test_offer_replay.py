@@ -6,6 +6,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from basketmine.execution import constant_table, materialize, union_all
+from basketmine.functions.kernels import first_rules
 from basketmine.operators import offer_replay
 from tests.helpers import assert_rows
 
@@ -94,3 +95,16 @@ def test_no_null_arrays_are_handed_to_python(spark, monkeypatch, any_plan):
     events, rules = [(n, n // 50, "add", n % 9, n) for n in range(100)], [([0, 1], 8, 0.5)]
     assert_rows(replayed(spark, events, rules), one_by_one(events, rules))
     assert logs[0].where("opening IS NULL").isEmpty()
+
+
+def test_events_meet_only_the_rules_whose_items_occur(spark, monkeypatch):
+    def first_of_few(applies):
+        if len(applies) > 2:
+            raise MemoryError("too many rules are tried")
+        return first_rules(applies)
+
+    monkeypatch.setattr(offer_replay, "first_rules", first_of_few)
+    rules = [*(([0, absent], 1, 0.9) for absent in range(100, 400)), ([0], 2, 0.5), ([1], 3, 0.7)]
+    events = [(n, n // 4, "add", n % 4, n) for n in range(100)]
+    events += [(n, n, "view", 100, n) for n in range(100, 200)]
+    assert_rows(replayed(spark, events, rules), one_by_one(events, rules))
