Keep best sellers out of the pair shuffle of next_visit_rules

Symptom: next_visit_rules shuffled 355 MB for 0.03 GB of baskets.
Evidence: 255 MB of it were 2,891,732 copies of transitions sent to the counting tasks, each with all its best sellers, for items of either visit.
Fix: two-sided counts tally every pair with a best seller where the rows lie, as long as those counts fit one task; transitions then travel without best sellers, and only for items of the earlier visit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 792 -> 807 s, shuffle 4.56 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.05 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 3062 -> 2528 s, shuffle 27.42 -> 7.58 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 6.28 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 269 -> 201 MB; with hot keys, at 1 GB of input CPU 846 -> 769 s, shuffle 4.61 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.04 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -440,6 +440,16 @@ def indicator_matrix(baskets: pa.ListArray, items: pa.Array) -> np.ndarray:
     return matrix[:, :-1]
 
 
+def companion_counts(baskets: pa.ListArray, chosen: np.ndarray, items: pa.Array) -> np.ndarray:
+    """For each row of Booleans in ``chosen``, how many of its baskets hold each of ``items``."""
+    codes = _codes(baskets, items)
+    codes, rows = codes[codes >= 0], row_numbers(baskets)[codes >= 0]
+    counts = np.empty((len(chosen), len(items)), np.int64)
+    for number, is_chosen in enumerate(np.ascontiguousarray(chosen)):
+        counts[number] = np.bincount(codes.compress(is_chosen.take(rows)), minlength=len(items))
+    return counts
+
+
 def sketch_size(registers: np.ndarray) -> int:
     """The number of distinct values behind a HyperLogLog sketch; few leave many registers empty."""
     n, levels = len(registers), np.bincount(registers)

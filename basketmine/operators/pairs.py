@@ -7,6 +7,9 @@ up the companions of its own items. A very long basket is thus shared among all
 that are too rare never leave the task. Lanes and tasks multiply with the data; a lane that would
 still overload a task is cut into *tiles* by basket, and their counts are summed afterwards.
 
+Two-sided counts of a limited range of frequent items need less. All pairs with a best seller are
+counted in place, so baskets travel without their best sellers, and only their even items are dealt.
+
 The operators here take one row per basket, with a ``basket_id``, integer items and no weight.
 """
 
@@ -21,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.execution import INLINE_ITEMS, TASK_ITEMS, Lookup, shuffle_partitions, sorting_tasks
-from basketmine.functions.kernels import co_occurrences, indicator_matrix
+from basketmine.functions.kernels import co_occurrences, companion_counts, indicator_matrix
 from basketmine.functions.sets import array_literal
 from basketmine.operators.baskets import item_type, relabel_baskets
 from basketmine.operators.items import Census, frequent_items, most_frequent
@@ -56,33 +59,64 @@ def pair_counts(
     census = census or Census.of(baskets)
     counts = frequent_items(census.counts, min_count)
     best_sellers = most_frequent(counts, min(_BEST_SELLERS, INLINE_ITEMS.of(baskets)))
-    dense = _dense_counts(baskets, best_sellers.sort(), two_sided)
-    if min_count > 1 and _rare_share(census, min_count) >= _WORTH_PRUNING:
+    is_dealt = f"item NOT IN ({', '.join(map(str, best_sellers)) or 'NULL'})"
+    prune = min_count > 1 and _rare_share(census, min_count) >= _WORTH_PRUNING
+    followers, others = best_sellers, None
+    if two_sided and not mirrored and _fit_one_task(counts, len(best_sellers)):
+        counts, prune = counts.where(is_dealt), True
+        others = counts.select("item").toArrow()["item"].combine_chunks()
+        is_dealt, followers = f"{is_dealt} AND item % 2 = 0", others.filter(_is_odd(others))
+    dense = _dense_counts(baskets, best_sellers.sort(), two_sided, others)
+    if prune:
         baskets = relabel_baskets(baskets, counts.selectExpr("item", "array(item) AS labels"))
-    sparse = _lane_counts(baskets, census, best_sellers, min_count, two_sided, mirrored)
+    sparse = _lane_counts(baskets, census, is_dealt, followers, min_count, two_sided, mirrored)
     return (both_ways(dense) if mirrored else dense).union(sparse).where(f"freq >= {min_count}")
 
 
+def _fit_one_task(counts: DataFrame, n_best_sellers: int) -> bool:
+    """Whether a task can hold a count for every best seller with every item of ``counts``."""
+    return n_best_sellers > 0 and n_best_sellers * counts.count() <= TASK_ITEMS.of(counts)
+
+
+def _is_odd(items: pa.Array) -> np.ndarray:
+    return items.to_numpy() % 2 == 1
+
+
 def _rare_share(census: Census, min_count: int) -> float:
     """The part of the baskets' contents that is too rare to be in any pair."""
     (n_rare,) = census.counts.where(f"freq < {min_count}").selectExpr("sum(freq)").first()
     return n_rare / census.n_mentions if n_rare else 0.0
 
 
-def _dense_counts(baskets: DataFrame, items: pa.Array, two_sided: bool) -> DataFrame:
-    """The positive counts of the pairs among a few ascending ``items``."""
-    is_odd = items.to_numpy() % 2 == 1
+def _dense_counts(
+    baskets: DataFrame, items: pa.Array, two_sided: bool, others: pa.Array | None = None
+) -> DataFrame:
+    """The positive counts of the pairs among a few ascending ``items``, and of each of those with
+    the ``others`` of the opposite side."""
+    is_odd = _is_odd(items)
     left, right = (np.flatnonzero(side | (not two_sided)) for side in (is_odd, ~is_odd))
+    sides = []
+    if others:
+        sides = [(left, others.filter(~_is_odd(others))), (right, others.filter(_is_odd(others)))]
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(items), len(items)), np.int64)
+        with_others = [np.zeros((len(side), len(opposite)), np.int64) for side, opposite in sides]
         for batch in batches:
-            held = indicator_matrix(batch["items"], items).T.astype(np.float32, order="C")
+            holders = indicator_matrix(batch["items"], items).T
+            held = holders.astype(np.float32, order="C")
             total[np.ix_(left, right)] += (held[left] @ held[right].T).astype(np.int64)
+            for (side, opposite), freq in zip(sides, with_others):
+                freq += companion_counts(batch["items"], holders[side], opposite)
         total = np.triu(np.maximum(total, total.T), 1)
         a, b = total.nonzero()
         pairs = {"item_a": items.take(a), "item_b": items.take(b)}
         yield pa.record_batch({**pairs, "freq": total[a, b]})
+        for (side, opposite), counts in zip(sides, with_others):
+            for item, freq in zip(items.to_numpy()[side], counts):
+                met = opposite.to_numpy()[freq > 0]
+                pairs = {"item_a": np.minimum(item, met), "item_b": np.maximum(item, met)}
+                yield pa.record_batch({**pairs, "freq": freq[freq > 0]})
 
     return _summed(baskets.select("items").mapInArrow(count_partition, _pair_schema(baskets)))
 
@@ -131,13 +165,16 @@ def with_item_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
 def _lane_counts(
     baskets: DataFrame,
     census: Census,
-    best_sellers: pa.Array,
+    is_dealt: str,
+    followers: pa.Array,
     min_count: int,
     two_sided: bool,
     mirrored: bool,
 ) -> DataFrame:
-    """The counts of the pairs that are not of two best sellers; some below ``min_count`` too."""
-    is_dealt = f"item NOT IN ({', '.join(map(str, best_sellers)) or 'NULL'})"
+    """The counts of the pairs that are not of two ``followers``; some below ``min_count`` too.
+
+    Every other ``item`` of the baskets meets the SQL condition ``is_dealt``.
+    """
     volumes = _lane_volumes(census.counts.where(is_dealt), census.n_mentions)
     limit, n_tasks = TASK_ITEMS.of(baskets), sorting_tasks(baskets, sum(volumes))
     n_tiles = [max(math.ceil(volume / limit), 1) for volume in volumes]
@@ -158,7 +195,7 @@ def _lane_counts(
             tile["items"],
             min_count if n_tiles[lane] == 1 else 1,
             is_own=lambda items: items % _LANE_PRIME % n_lanes == lane,
-            followers=best_sellers,
+            followers=followers,
             two_sided=two_sided,
             mirrored=mirrored,
         )
