Shuffle the visits of ordinary shoppers once in next_visit_rules

Symptom: next_visit_rules shuffled every basket twice, with a checkpoint between, just to put each shopper's visits in order.
Evidence: the ordering stage read a second 47 MB copy of the baskets; only the cutting of very busy shoppers into ranges needs it, and those held 4% of the rows.
Fix: a sample finds the shoppers who fill a 64th of a task or more, and only they go through ranges; all others are shuffled once, by shopper. The list of busy shoppers is measured before it is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 792 -> 807 s, shuffle 4.56 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.05 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 3062 -> 2528 s, shuffle 27.42 -> 7.58 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 6.28 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 269 -> 201 MB; with hot keys, at 1 GB of input CPU 846 -> 769 s, shuffle 4.61 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.04 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -1,5 +1,6 @@
 """Positions, totals, neighbours and top rows, without sorting a whole group in one task."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -11,6 +12,10 @@ from basketmine.functions.sets import array_literal
 
 # monotonically_increasing_id() keeps the partition number above a row number of this many bits.
 ROW_BITS = 33
+# A group is hot if it fills this share of a slice. Smaller ones even out among the tasks.
+_HOT_SHARE = 1 / 64
+# The sample that finds the hot groups has about this many rows of the smallest one.
+_SAMPLED_ROWS = 20
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -52,23 +57,52 @@ def running_total(df: DataFrame, group: str, order: str, value: str) -> DataFram
 
 
 def neighbours(
-    df: DataFrame, group: str, order: Sequence[str], value: str, n_slices: int | None = None
+    df: DataFrame,
+    group: str,
+    order: Sequence[str],
+    value: str,
+    n_slices: int | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """The non-null ``value`` of every two consecutive rows of a group: ``earlier``, ``later``.
 
-    Range partitioning cuts a hot group into slices of ordinary size. Rows are paired within each
-    slice, and the last row of a slice with the first row of the next. ``order`` must have no ties.
+    Range partitioning cuts a hot group into slices of ordinary size. ``order`` must have no ties.
     A caller that knows the size of the rows can ask for ``n_slices``, each sorted by its own task.
+
+    Ranges cost a checkpoint and a second shuffle. Given ``n_rows`` as well, only the hot groups
+    pay for that, and the others are shuffled once. A sample tells them apart; it changes no result.
     """
+    if not (n_slices and n_rows):
+        return _neighbours_in_ranges(df, group, order, value, n_slices)
+    rows, slice_rows = df.select(group, *order, value), n_rows / n_slices
+    share = min(1.0, _SAMPLED_ROWS / (_HOT_SHARE * slice_rows))
+    sample = rows.select(group).sample(share, seed=0)
+    sizes = sample.groupBy(group).agg((F.count("*") / (share * slice_rows)).alias("_slices"))
+    hot = Lookup.of(sizes.where(F.col("_slices") > _HOT_SHARE), n_slices="sum(_slices)")
+    ordinary = hot.join_to(rows, [group], "left_anti").repartition(n_slices, group)
+    pairs = _with_next(ordinary, group, order, value).where("later IS NOT NULL")
+    if hot.n_rows == 0:
+        return pairs
+    # Range partitioning reads its input twice, first to choose its ranges.
+    hot_rows = materialize(hot.join_to(rows, [group], "left_semi"))
+    hot_slices = math.ceil(hot.metrics["n_slices"])
+    return pairs.union(_neighbours_in_ranges(hot_rows, group, order, value, hot_slices))
+
+
+def _with_next(rows: DataFrame, keys: str, order: Sequence[str], value: str) -> DataFrame:
+    window = f"PARTITION BY {keys} ORDER BY {', '.join(order)}"
+    return rows.selectExpr(f"{value} AS earlier", f"lead({value}) OVER ({window}) AS later")
+
+
+def _neighbours_in_ranges(
+    df: DataFrame, group: str, order: Sequence[str], value: str, n_slices: int | None
+) -> DataFrame:
+    """Pair the rows within each slice, and the last row of a slice with the first of the next."""
     ranged_by = [n_slices, group, *order] if n_slices else [group, *order]
     ranges = df.select(group, *order, value).repartitionByRange(*ranged_by)
     rows = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-    slices = rows.repartitionById(n_slices, "_slice") if n_slices else rows
-    sort_key = ", ".join(order)
-    inside = slices.selectExpr(
-        f"{value} AS earlier",
-        f"lead({value}) OVER (PARTITION BY {group}, _slice ORDER BY {sort_key}) AS later",
-    )
+    slices = rows.repartitionById(rows.rdd.getNumPartitions() or 1, "_slice") if n_slices else rows
+    inside = _with_next(slices, f"{group}, _slice", order, value)
     row = F.struct(group, *order, value)
     ends = rows.groupBy("_slice").agg(F.min(row).alias("head"), F.max(row).alias("tail"))
     ends = ends.selectExpr("_slice", "posexplode(array(head, tail)) AS (is_tail, edge)")

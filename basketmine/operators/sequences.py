@@ -88,9 +88,9 @@ def next_visit_rules(baskets: DataFrame, min_support: float, min_count: int = 1)
     """
     known = baskets.where("shopper_id IS NOT NULL AND bought_at IS NOT NULL")
     # A basket is in two transitions, and even an empty one takes room.
-    (n_items,) = known.selectExpr("2 * coalesce(sum(size(items) + 1), 0)").first()
-    n_slices = sorting_tasks(known, n_items)
-    transitions = neighbours(known, "shopper_id", ["bought_at", "basket_id"], "items", n_slices)
+    n_visits, n_items = known.selectExpr("count(*)", "2 * nvl(sum(size(items) + 1), 0)").first()
+    order, n_slices = ["bought_at", "basket_id"], sorting_tasks(known, n_items)
+    transitions = neighbours(known, "shopper_id", order, "items", n_slices, n_visits)
     # A transition is counted as one basket of codes, whose last bit marks the later visit's items.
     codes = "concat(transform(earlier, item -> 2L * item), transform(later, item -> 2L * item + 1))"
     coded = materialize(

@@ -6,8 +6,8 @@ from itertools import pairwise, product
 
 import pytest
 
-from basketmine.execution import INLINE_ITEMS, TASK_ITEMS, constant_table
-from basketmine.operators import pairs
+from basketmine.execution import INLINE_ITEMS, TASK_ITEMS, constant_table, materialize
+from basketmine.operators import ordering, pairs
 from basketmine.operators.baskets import as_baskets
 from basketmine.operators.sequences import next_visit_rules
 from tests.helpers import assert_rows, basket_table
@@ -66,3 +66,27 @@ def test_two_sided_baskets_travel_without_best_sellers_and_once_per_even_item(
     )
     found = pairs.pair_counts(basket_table(spark, baskets), 2, two_sided=True)
     assert_rows(found, [(*pair, n) for pair, n in counts.items() if n >= 2])
+
+
+@pytest.mark.parametrize("n_guest_visits", [0, 2000])
+def test_only_a_busy_shopper_is_cut_into_ranges(spark, monkeypatch, any_plan, n_guest_visits):
+    stored = []
+
+    def store(df):
+        stored.append(materialize(df))
+        return stored[-1]
+
+    monkeypatch.setattr(ordering, "materialize", store)
+    shoppers = [1 + n // 3 for n in range(6000)] + [0] * n_guest_visits
+    visits = [(n, shopper, -n // 2, [n % 5, 5 + n % 3]) for n, shopper in enumerate(shoppers)]
+    found = next_visit_rules(constant_table(spark, visits, VISIT_SCHEMA), 0)
+    assert_rows(found, one_by_one(visits, 1))
+    assert {rows.count() for rows in stored} == {n_guest_visits} - {0}
+
+
+def test_neighbours_keep_a_null_group_and_skip_a_null_later_value(spark, any_plan):
+    groups = {None: range(300), 1: range(300, 900), 2: [900, None, 901], 3: [902]}
+    rows = [(key, n, value) for key, values in groups.items() for n, value in enumerate(values)]
+    table = constant_table(spark, rows, "shopper int, time int, value int")
+    expected = [(a, b) for values in groups.values() for a, b in pairwise(values) if b is not None]
+    assert_rows(ordering.neighbours(table, "shopper", ["time"], "value", 4, len(rows)), expected)
