@@ -9,20 +9,26 @@ from basketmine.operators.baskets import as_baskets, merge_baskets
 from basketmine.operators.carts import checked_out_baskets
 from basketmine.sources.folders import publishing
 from basketmine.sources.quarantine import Quarantine
-from basketmine.sources.text import parse_numbers, read_lines
+from basketmine.sources.text import Suspects, parse_numbers, read_lines
 from basketmine.sources.versioned import VersionedTable
 from basketmine.sources.warehouse import SCHEMAS
 
 
 def basket_ingest_job(spark: SparkSession, source: str, output: str, strict: bool = False) -> None:
     """Load a basket file into a Parquet table of ``line_no`` and ``item_ids``, as written."""
+
+    def parsed(lines: DataFrame, all_valid: bool = False) -> DataFrame:
+        return parse_numbers(lines, all_valid=all_valid).withColumnRenamed("numbers", "item_ids")
+
     with publishing(spark, output) as draft:
-        rows = parse_numbers(read_lines(spark, source)).withColumnRenamed("numbers", "item_ids")
-        seen = Observation()
+        suspects, seen = Suspects(), Observation()
+        lines = read_lines(spark, source, suspects)
+        rows = parsed(lines, all_valid=suspects.lines is None)
         counted = rows.observe(seen, F.expr("count_if(item_ids IS NULL) AS n_invalid"))
         counted.where("item_ids IS NOT NULL").drop("line").write.parquet(draft)
         if seen.get["n_invalid"]:
-            Quarantine.within(draft, strict).set_aside(rows.where("item_ids IS NULL"), "baskets")
+            invalid = parsed(suspects.lines or lines).where("item_ids IS NULL")
+            Quarantine.within(draft, strict).set_aside(invalid, "baskets")
 
 
 def merge_baskets_job(

@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketmine.execution import constant_table, materialize
+from basketmine.execution import constant_table, materialize, measure
 from basketmine.functions.sets import distinct_items
 from basketmine.functions.thresholds import SAMPLE_SEED, check_share
 from basketmine.operators.baskets import order_by_rank, sample_baskets
@@ -23,10 +23,24 @@ LINE_SCHEMA = "line_no bigint, line string"
 
 # The quantifiers are possessive so that a line of any length needs no backtracking stack.
 _VALID_LINE = r"\A[\x00-\x20]*+([+-]?[0-9]++(?: [+-]?[0-9]++)*+)[\x00-\x20]*+\z"
+# Nine digits always fit 32 bits, so such a line is known to be valid without being parsed.
+_PLAIN_LINE = r"\A[\x00-\x20]*+[+-]?[0-9]{1,9}+(?: [+-]?[0-9]{1,9}+)*+[\x00-\x20]*+\z"
+# The most other lines that one task keeps while it counts, so that a broken file cannot fill it.
+_KEPT_LINES = 50_000
 _BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+class Suspects:
+    """Receives from :func:`read_lines` some numbered ``lines`` that include all invalid ones.
+
+    These are the few that the counting pass has kept, so the text need not be read again to find
+    them. Where a task met too many, they are all lines; where none met any, ``None``.
+    """
+
+    lines: DataFrame | None = None
+
+
+def read_lines(spark: SparkSession, path: str, suspects: Suspects | None = None) -> DataFrame:
     """Each ``line`` with its ``line_no`` from 0, however the text is cut into files and splits.
 
     Files follow each other by name, digits compared as numbers. One pass counts the lines of each
@@ -43,7 +57,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "monotonically_increasing_id() AS id",
     )
     lines = lines.selectExpr("*", "xxhash64(file, start) AS split")
-    splits = lines.groupBy("file", "start", "split").agg(F.min("id"), F.max("id")).collect()
+    keys = ["file", "start", "split"]
+    ends, kept = _ends_and_suspects(lines, keys) if suspects else (lines, None)
+    splits = ends.groupBy(keys).agg(F.min("id"), F.max("id")).collect()
     offsets, n_before = [], 0
     for *_, split, first, last in sorted(splits, key=lambda row: (_natural(row.file), row.start)):
         offsets.append((split, first, last, n_before - first))
@@ -51,6 +67,28 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     # Four numbers per split, or 26 MB for 100 TB of text: less than Spark's own list of the splits.
     schema = "counted bigint, first bigint, last bigint, shift bigint"
     offsets = F.broadcast(constant_table(spark, offsets, schema))
+    if suspects:
+        suspects.lines = None if kept is None else _numbered(kept, offsets)
+    return _numbered(lines, offsets)
+
+
+def _ends_and_suspects(lines: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """From one pass: ids that include the first and last of each split, and any suspect lines."""
+    # This counter advances only on the lines for which it is evaluated.
+    nth = f"IF(line RLIKE r'{_PLAIN_LINE}', NULL, monotonically_increasing_id() % {1 << ROW_BITS})"
+    kept = F.expr(f"IF(nth < {_KEPT_LINES}, struct(id, line), NULL) AS kept")
+    groups = lines.withColumn("nth", F.expr(nth)).groupBy(*keys, kept)
+    groups = groups.agg(F.expr("array(min(id), max(id)) AS ids"), F.expr("max(nth) AS nth"))
+    groups, found = measure(groups, most="coalesce(max(nth) + 1, 0)")
+    ends = groups.selectExpr(*keys, "explode(ids) AS id")
+    if found["most"] == 0:
+        return ends, None
+    if found["most"] > _KEPT_LINES:
+        return ends, lines
+    return ends, groups.where("kept IS NOT NULL").select("split", "kept.*")
+
+
+def _numbered(lines: DataFrame, offsets: DataFrame) -> DataFrame:
     located = lines.join(offsets, F.expr("split = counted AND id BETWEEN first AND last"), "left")
     line_no = "coalesce(id + shift, raise_error('the input changed while it was read')) AS line_no"
     return located.selectExpr(line_no, "line")
@@ -79,10 +117,14 @@ def _natural(name: str) -> tuple[list, str]:
     return [int(part) if index % 2 else part for index, part in enumerate(parts)], name
 
 
-def parse_numbers(lines: DataFrame, number_type: str = "int") -> DataFrame:
-    """Add ``numbers``: the integers of ``line`` in their order, or null if the line is invalid."""
-    tokens = f"split(nullif(regexp_extract(line, r'{_VALID_LINE}'), ''), ' ')"
-    numbers = f"try_cast({tokens} AS ARRAY<{number_type}>)"
+def parse_numbers(lines: DataFrame, number_type: str = "int", all_valid: bool = False) -> DataFrame:
+    """Add ``numbers``: the integers of ``line`` in their order, or null if the line is invalid.
+
+    Lines that are known to be ``all_valid`` are only trimmed, not matched again.
+    """
+    matched = f"nullif(regexp_extract(line, r'{_VALID_LINE}'), '')"
+    trimmed = f"btrim(line, string(X'{bytes(range(0x21)).hex()}'))"
+    numbers = f"try_cast(split({trimmed if all_valid else matched}, ' ') AS ARRAY<{number_type}>)"
     # Catalyst copies a plain column's expression into every filter on it, but not a generator's.
     parsed = lines.selectExpr("*", f"explode(array({numbers})) AS numbers")
     all_or_none = "IF(exists(numbers, number -> number IS NULL), NULL, numbers)"
